@@ -1,0 +1,105 @@
+"""The few file operations that DataFrames do not offer, through the cluster's Hadoop file systems."""
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    """The location of ``names`` below ``folder``."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def base_name(location: str) -> str:
+    """The last part of a location."""
+    return location.rstrip("/").rpartition("/")[2]
+
+
+def _locate(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and full path, as Spark's own listings spell it."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at ``location``."""
+    system, path = _locate(spark, location)
+    return system.isDirectory(path)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern, in name order."""
+    system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a glob pattern."""
+    system, path = _locate(spark, pattern)
+    return bool(system.globStatus(path))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Nothing may be at ``target`` yet."""
+    system, target_path = _locate(spark, target)
+    if system.exists(target_path):
+        raise FileExistsError(target)
+    system.mkdirs(target_path.getParent())
+    if not system.rename(_locate(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_json(spark: SparkSession, location: str, content: dict[str, Any]) -> None:
+    """Create a small JSON file that is either absent or complete."""
+    unfinished = f"{location}.{uuid.uuid4().hex}"
+    system, path = _locate(spark, unfinished)
+    stream = system.create(path, False)
+    try:
+        stream.write(json.dumps(content, sort_keys=True).encode())
+    finally:
+        stream.close()
+    move(spark, unfinished, location)
+
+
+def read_json(spark: SparkSession, location: str) -> dict[str, Any] | None:
+    """The content of a small JSON file, or None if there is none."""
+    system, path = _locate(spark, location)
+    if not system.exists(path):
+        return None
+    stream = system.open(path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Create a new folder that every executor can reach and that lasts until the application ends.
+
+    It lies in the shared folder named by ``spark.checkpoint.dir``. Only a local session may leave
+    that unset, in which case the machine's temporary folder serves.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"file:{tempfile.gettempdir()}"
+    folder = child(root, f"quayside-{label}-{uuid.uuid4().hex}")
+    system, path = _locate(spark, folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
