@@ -2,4 +2,5 @@
 
 from quayside.config import DEFAULTS, FocalBank, Settings
 
+__version__ = "0.1.0"
 __all__ = ["DEFAULTS", "FocalBank", "Settings"]

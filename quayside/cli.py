@@ -1,22 +1,20 @@
 """The command line: the daily run, backfills, single reports and streams."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import DEFAULTS, Settings
-from quayside.incremental import vessel_master
 from quayside.operators.lending import focal_borrowers
-from quayside.plans import audits, credit, daily, drilldown, estimates, fishing, owners, tables
+from quayside.plans import audits, credit, daily, drilldown, estimates, fishing, merges, owners, tables
 from quayside.plans.fleet import Fleet
 from quayside.session import build_session
 from quayside.sources import sinks, storage
-from quayside.sources.inputs import locations_under
+from quayside.sources.inputs import Locations, locations_under
 from quayside.sources.schemas import SOURCE_COLUMNS, SourceError
 from quayside.streaming.base import StreamJob, read_stream
 from quayside.streaming.catch import CatchTotals
@@ -25,7 +23,7 @@ from quayside.streaming.patterns import EventBursts, EventWindows, RoleChangeAnn
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (tables, audits, owners, credit, fishing, estimates, vessel_master, drilldown)
+    for module in (tables, audits, owners, credit, fishing, estimates, merges, drilldown)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -40,10 +38,10 @@ STREAMS: dict[str, tuple[str, Callable[[Fleet, str], StreamJob]]] = {
     "borrower_alerts": (
         "ledger",
         lambda fleet, folder: BorrowerAlerts(
-            fleet.spark, folder, focal_borrowers(fleet.bank_segments, fleet.sources.register)
+            fleet.spark, folder, focal_borrowers(fleet.bank_segments, fleet.register)
         ),
     ),
-    "catch_totals": ("fangstdata", lambda fleet, folder: CatchTotals(fleet.spark, folder, fleet.sources.register)),
+    "catch_totals": ("fangstdata", lambda fleet, folder: CatchTotals(fleet.spark, folder, fleet.register)),
 }
 
 
@@ -55,12 +53,12 @@ def _years(text: str) -> range:
 def _source(text: str) -> tuple[str, str]:
     name, _, location = text.partition("=")
     if name not in SOURCE_COLUMNS or not location:
-        raise argparse.ArgumentTypeError(f"expected NAME=LOCATION with one of {', '.join(SOURCE_COLUMNS)}")
+        raise ArgumentTypeError(f"expected NAME=LOCATION with one of {', '.join(SOURCE_COLUMNS)}")
     return name, location
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
     shared.add_argument("--sources", metavar="FOLDER", help="folder that holds <source>.parquet for each source")
     shared.add_argument(
         "--source", type=_source, action="append", default=[], metavar="NAME=LOCATION", help="where one source lies"
@@ -71,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--age-year", type=int, default=DEFAULTS.age_year)
     shared.add_argument("--ledger-files", type=int, default=DEFAULTS.ledger_files)
 
-    parser = argparse.ArgumentParser(prog="quayside", description=__doc__)
+    parser = ArgumentParser(prog="quayside", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the reports")
 
@@ -96,34 +94,28 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="the folder in which the files arrive")
     stream.add_argument("--output", required=True, help="the job's own folder, for its tables and checkpoint")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; default: catch up and stop")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
     stream.set_defaults(action=_stream)
     return parser
 
 
-def _daily(spark: SparkSession, locations: dict[str, str], settings: Settings, options: argparse.Namespace) -> DataFrame:
+def _daily(spark: SparkSession, locations: Locations, settings: Settings, options: Namespace) -> DataFrame:
     run_time = options.run_time or datetime.now(UTC)
     return daily.DailyRun(spark, locations, options.output, run_time, settings, rebuild=options.rebuild).run()
 
 
-def _backfill(
-    spark: SparkSession, locations: dict[str, str], settings: Settings, options: argparse.Namespace
-) -> DataFrame:
+def _backfill(spark: SparkSession, locations: Locations, settings: Settings, options: Namespace) -> DataFrame:
     return daily.gold_backfill(spark, locations, options.output, options.dates or None, settings)
 
 
-def _report(
-    spark: SparkSession, locations: dict[str, str], settings: Settings, options: argparse.Namespace
-) -> DataFrame:
+def _report(spark: SparkSession, locations: Locations, settings: Settings, options: Namespace) -> DataFrame:
     job = REPORTS[options.name]
-    offered = {"settings": settings, "output_dir": options.output}
-    result = job(spark, locations, **{name: offered[name] for name in inspect.signature(job).parameters & offered.keys()})
+    offered, accepted = {"settings": settings, "output_dir": options.output}, inspect.signature(job).parameters
+    result = job(spark, locations, **{name: value for name, value in offered.items() if name in accepted})
     return sinks.publish(result, storage.child(options.output, "reports", options.name)) if options.output else result
 
 
-def _stream(
-    spark: SparkSession, locations: dict[str, str], settings: Settings, options: argparse.Namespace
-) -> DataFrame:
+def _stream(spark: SparkSession, locations: Locations, settings: Settings, options: Namespace) -> DataFrame:
     source, make_job = STREAMS[options.name]
     job = make_job(Fleet(spark, locations, settings), options.output)
     job.start(read_stream(spark, options.inbox, source, options.files_per_batch), options.every).awaitTermination()
@@ -143,10 +135,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("quayside").setLevel(logging.INFO)
     locations = (locations_under(options.sources) if options.sources else {}) | dict(options.source)
     try:
-        settings = replace(DEFAULTS, **{name: value for name, value in vars(options).items() if hasattr(DEFAULTS, name)})
+        settings = Settings(**{name: value for name, value in vars(options).items() if hasattr(DEFAULTS, name)})
     except ValueError as error:
         parser.error(str(error))
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        options.action(SparkSession.getActiveSession() or build_session(), locations, settings, options).show(truncate=40)
+        options.action(spark, locations, settings, options).show(truncate=40)
     except SourceError as error:
         parser.exit(1, f"quayside: {error}\n")

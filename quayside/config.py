@@ -1,6 +1,7 @@
 """The business parameters shared by all jobs."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 
 @dataclass(frozen=True)
@@ -55,3 +56,6 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+# The run that the default years belong to. A scheduled job passes its own time, as the command line does.
+DEFAULT_RUN_TIME = datetime(2026, 2, 28, 8, tzinfo=UTC)

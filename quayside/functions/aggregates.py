@@ -22,6 +22,17 @@ def any_flag(condition: Expression) -> Column:
     return F.max(F.when(as_column(condition), 1).otherwise(0))
 
 
+def distinct_days(day: str) -> Column:
+    """The exact number of distinct dates in a group that lies within one calendar year.
+
+    Each day of the year is a bit in one of six words. Unlike ``count(DISTINCT ...)``, this needs no
+    shuffle of its own.
+    """
+    number = f"dayofyear({day})"
+    words = (f"bit_or(if(shiftright({number}, 6) = {word}, shiftleft(1L, {number} & 63), 0L))" for word in range(6))
+    return F.expr(f"bigint({' + '.join(f'bit_count({word})' for word in words)})")
+
+
 def listed(value: Expression, separator: str) -> Column:
     """The distinct texts in code point order, joined; null when there is none."""
     values = F.sort_array(F.collect_set(as_column(value)))

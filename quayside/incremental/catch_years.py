@@ -2,13 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.config import DEFAULTS, Settings
 from quayside.operators import catch
 from quayside.operators.joins import lookup
 from quayside.operators.rows import stack
-from quayside.sources import sinks, storage
+from quayside.operators.series import file_labels
+from quayside.sources import catalog, sinks, storage
 from quayside.sources.schemas import SOURCE_COLUMNS, empty_table
 
 log = logging.getLogger(__name__)
@@ -28,12 +30,17 @@ class CatchYears:
         self.years = settings.catch_years
         self.table = storage.child(folder, "catch_agg")
         self.cells = storage.child(folder, "cells")
+        self.species_file = storage.child(folder, "species.json")
 
     def read(self) -> DataFrame:
         """The stored table."""
         no_lines = catch.lines_in_years(empty_table(self.spark, SOURCE_COLUMNS["fangstdata"]), self.years)
         return sinks.read_partitions(self.table, like=self._rows(catch.landing_cells(no_lines)))
 
+    def merged_files(self) -> list[int]:
+        """The year files that the table covers, oldest first."""
+        return [int(folder.rpartition("=")[2]) for folder in storage.matching(self.spark, f"{self.cells}/file_year=*")]
+
     def merge(self, landings: DataFrame) -> list[int]:
         """Merge in the complete files of one or more ``file_year``, and return the catch years that changed.
 
@@ -42,25 +49,49 @@ class CatchYears:
         merging the delivery again finds the same differences and completes the work.
         """
         delivery = landings.where(f"file_year BETWEEN {self.years[0]} AND {self.years[-1]}")
-        file_years = [row.file_year for row in delivery.select("file_year").distinct().collect()]
-        new = sinks.stage(catch.landing_cells(catch.lines_in_years(delivery, self.years)))
+        file_years = file_labels(delivery, "file_year")
+        cells = catch.landing_cells(catch.lines_in_years(delivery, self.years), self._coded_species(delivery))
+        draft = sinks.write_draft(cells, self.cells, ["file_year"])
+
+        new, redelivered = draft.read(), F.col("file_year").isin(file_years)
         stored = sinks.read_partitions(self.cells, like=new)
-        replaced, kept = stored.where(stored.file_year.isin(file_years)), stored.where(~stored.file_year.isin(file_years))
+        years, rows = self._upsert(new, replaced=stored.where(redelivered), kept=stored.where(~redelivered))
+        log.info("year files %s change the catch years %s", file_years, years)
+        if years:
+            sinks.write_draft(rows, self.table, ["year"]).publish_partitions("year", years)
+            draft.publish_partitions("file_year", file_years)
+        else:
+            draft.discard()
+        return years
 
-        unpaired = new.union(replaced).groupBy(*new.columns).count().where("count = 1")
-        affected, seen = sinks.stage_and_measure(unpaired.select(catch.VESSEL_YEAR).distinct(), years="collect_set(year)")
+    def _upsert(self, new: DataFrame, replaced: DataFrame, kept: DataFrame) -> tuple[list[int], DataFrame]:
+        """The catch years that change when the ``new`` cells take the place of ``replaced``, and all their rows.
+
+        A year that is not stored, because it is new or a stop interrupted its replacement, is built in full.
+        """
+        cells = new.union(kept)
+        is_stored = F.col("year").isin(list(catalog.year_folders(self.spark, self.table)))
+        unpaired = new.union(replaced).where(is_stored).groupBy(*new.columns).count().where("count = 1")
+        affected, seen = sinks.stage_and_measure(
+            stack([unpaired.select(catch.VESSEL_YEAR), cells.where(~is_stored).select("year").distinct()]),
+            years="collect_set(year)",
+        )
         years = sorted(seen["years"])
-        log.info("year files %s change the catch years %s", sorted(file_years), years)
-        if not years:
-            return []
-
-        in_years = f"year IN ({', '.join(map(str, years))})"
-        rebuilt = self._rows(lookup(new.union(kept).where(in_years), affected, catch.VESSEL_YEAR, "semi", nulls_match=True))
-        current = sinks.read_partitions(self.table, like=rebuilt).where(in_years)
-        unchanged = lookup(current, affected, catch.VESSEL_YEAR, "anti", nulls_match=True)
-        sinks.replace_partitions(stack([unchanged, rebuilt]), self.table, "year", years)
-        sinks.replace_partitions(new, self.cells, "file_year", file_years)
-        return years
+
+        def by_affected_key(rows: DataFrame, how: str) -> DataFrame:
+            in_years = rows.where(is_stored & F.col("year").isin(years))
+            return lookup(in_years, affected, catch.VESSEL_YEAR, how, nulls_match=True)
+
+        rebuilt = self._rows(cells.where(~is_stored).union(by_affected_key(cells, "semi")))
+        return years, stack([rebuilt, by_affected_key(sinks.read_partitions(self.table, like=rebuilt), "anti")])
+
+    def _coded_species(self, delivery: DataFrame) -> Column:
+        """The species that the cells hold as bits: chosen from the first delivery, and the same ever after."""
+        stored = storage.read_json(self.spark, self.species_file)
+        if stored is None:
+            stored = catch.common_species(delivery).first().asDict()
+            storage.write_json(self.spark, self.species_file, stored)
+        return F.lit(stored["species"]).cast("array<string>")
 
     def _rows(self, cells: DataFrame) -> DataFrame:
         return catch.credit_owners(catch.merge_cells(cells), self.register, "last_file_year")

@@ -4,13 +4,13 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.config import DEFAULTS, Settings
 from quayside.functions.columns import named
 from quayside.operators.events import COMPANY_SOURCE, newest_per_source, tracked
 from quayside.operators.joins import lookup
 from quayside.operators.rows import stack
+from quayside.operators.series import file_labels
 from quayside.sources.batch_tables import KeyedTable
 from quayside.sources.schemas import SOURCE_COLUMNS
 
@@ -31,6 +31,10 @@ class NewestEvents:
         record = self.table.last_record()
         return [date.fromisoformat(day) for day in record["files"]] if record else []
 
+    def catch_up(self, ledger: DataFrame) -> bool:
+        """Merge all the files of ``ledger`` that are new, and tell whether there were any."""
+        return self.merge(ledger, file_labels(ledger, "file_date"))
+
     def merge(self, ledger: DataFrame, files: Iterable[date]) -> bool:
         """Merge these files of ``ledger`` in one step, and tell whether there was anything to do.
 
@@ -52,7 +56,7 @@ class NewestEvents:
             self.table.rewrite(number, newest_per_source(arrived), note)
             return True
 
-        stored = self.read().withColumns({"is_stored": F.lit(True), "expired": F.expr(f"file_date < DATE'{window[0]}'")})
+        stored = self.read().selectExpr("*", "true AS is_stored", f"file_date < DATE'{window[0]}' AS expired")
         vacant = stored.where("expired").select(COMPANY_SOURCE)
         successors = lookup(events_of(day for day in window if day in before), vacant, COMPANY_SOURCE, "semi")
         event = "struct(valid_time, summary, file_date)"

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.register import ATTRIBUTES
+from quayside.operators.series import file_labels
 from quayside.sources.batch_tables import KeyedTable
-from quayside.sources.inputs import Locations, Sources
 from quayside.sources.schemas import SOURCE_COLUMNS
-from quayside.sources.sinks import output_table
 
 MASTER_COLUMNS = {name: SOURCE_COLUMNS["fartoy"][name] for name in ("vessel_id", *ATTRIBUTES)} | {
     "first_seen": "date",
@@ -38,7 +37,7 @@ class VesselMaster:
         last = self.last_merged()
         if last and day <= last:
             return False
-        listed = snapshot.selectExpr("vessel_id", f"struct({', '.join(ATTRIBUTES)}) AS listed")
+        listed = snapshot.selectExpr("vessel_id", f"struct({', '.join(ATTRIBUTES)}) AS listed", f"DATE'{day}' AS seen")
         merged = self.read().join(listed, "vessel_id", "full")
         # A snapshot moves last_seen on for nearly every vessel, so the table is written in full.
         self.table.rewrite(
@@ -46,8 +45,8 @@ class VesselMaster:
             merged.selectExpr(
                 "vessel_id",
                 *(f"if(listed IS NULL, {name}, listed.{name}) AS {name}" for name in ATTRIBUTES),
-                f"coalesce(first_seen, DATE'{day}') AS first_seen",
-                f"if(listed IS NULL, last_seen, DATE'{day}') AS last_seen",
+                "coalesce(first_seen, seen) AS first_seen",
+                "coalesce(seen, last_seen) AS last_seen",
                 "listed IS NOT NULL AS is_active",
             ),
         )
@@ -55,12 +54,5 @@ class VesselMaster:
 
     def catch_up(self, snapshots: DataFrame) -> list[date]:
         """Merge, oldest first, the snapshots after the last merged one, and return their dates."""
-        days = sorted(row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect())
+        days = file_labels(snapshots, "snapshot_date")
         return [day for day in days if self.merge(snapshots.where(F.col("snapshot_date") == day), day)]
-
-
-def register_upsert(spark: SparkSession, locations: Locations, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored master table of vessels up to date with the register's snapshots, and return it."""
-    master = VesselMaster(spark, output_table(spark, output_dir, "vessel_master"))
-    master.catch_up(Sources(spark, locations).whole("fartoy"))
-    return master.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.aggregates import sum_where
+from quayside.functions.aggregates import distinct_days, sum_where
 from quayside.functions.columns import named
 from quayside.functions.measures import thousands
 from quayside.operators.joins import lookup
@@ -26,7 +26,9 @@ SMALLEST_SPREAD = 0.05
 REVIEW_SCORE = 4.0
 
 
-def vessel_figures(register: DataFrame, landings: DataFrame, ais_stats: DataFrame, figures: DataFrame, year: int) -> DataFrame:
+def vessel_figures(
+    register: DataFrame, landings: DataFrame, ais_stats: DataFrame, figures: DataFrame, year: int
+) -> DataFrame:
     """One row per registered vessel with what the checks compare.
 
     AIS days and accounts belong to the company, so they are set against the owner's whole catch
@@ -39,13 +41,14 @@ def vessel_figures(register: DataFrame, landings: DataFrame, ais_stats: DataFram
             *named(
                 tonnes=thousands("sum(rundvekt)"),
                 value_knok=thousands(sum_where("fangstverdi > 0", "fangstverdi")),
-                landing_days="count(DISTINCT siste_fangstdato)",
+                landing_days=distinct_days("siste_fangstdato"),
             )
         )
     )
     sized = register.selectExpr("vessel_id", "orgnr", "length", "engine_power_kw", "string(vessel_id) AS fartoy_id")
     # The register writes 0 for a measure that it does not know.
-    vessels = stage(sized.replace(0.0, None, ["length", "engine_power_kw"]).join(caught, "fartoy_id", "left").drop("fartoy_id"))
+    sized = sized.replace(0.0, None, ["length", "engine_power_kw"])
+    vessels = stage(sized.join(caught, "fartoy_id", "left").drop("fartoy_id"))
     owners = (
         vessels.groupBy("orgnr")
         .agg(*named(owner_value_knok="sum(value_knok)", owner_landing_days="max(landing_days)"))
@@ -66,7 +69,8 @@ def anomaly_scores(vessels: DataFrame) -> DataFrame:
     logs = {name: [f"if({figure} >= 0, log1p({figure}), NULL)" for figure in pair] for name, pair in CHECKS.items()}
     vessels, slopes = stage_and_measure(vessels, **{name: f"regr_slope({y}, {x})" for name, (y, x) in logs.items()})
     residuals = {name: F.expr(f"{y} - {slopes[name] or 0.0!r}D * {x}") for name, (y, x) in logs.items()}
-    quartiles = vessels.agg(*(F.percentile_approx(residual, [0.25, 0.5, 0.75]) for residual in residuals.values())).first()
+    sketches = [F.percentile_approx(residual, [0.25, 0.5, 0.75]) for residual in residuals.values()]
+    quartiles = vessels.agg(*sketches).first()
 
     deviations = {}
     for (name, residual), found in zip(residuals.items(), quartiles):

@@ -3,7 +3,9 @@
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quayside.functions.aggregates import distinct_days
 from quayside.functions.columns import named
 from quayside.operators.landings import CATCH_YEAR, caught_in, weighed_lines
 
@@ -23,16 +25,18 @@ def standardized_catch_index(landings: DataFrame, years: range) -> DataFrame:
         tied = np.linalg.matrix_power(matrix.notna().to_numpy(), len(matrix))[0]
         free = np.flatnonzero(tied)[1:]
         effects = np.where(tied, 0.0, np.nan)
-        effects[free] = np.linalg.solve(matrix.fillna(0).to_numpy()[np.ix_(free, free)], diagonal["deviation"].to_numpy()[free])
+        effects[free] = np.linalg.solve(matrix.fillna(0).iloc[free, free], diagonal["deviation"].iloc[free])
         return diagonal[["gear", "year", "n_vessels"]].assign(catch_index=np.exp(effects))
 
     rates = (
         weighed_lines(caught_in(landings, years[0], years[-1]))
         .where("redskap_hovedgruppe IS NOT NULL")
         .groupBy(*named(gear="redskap_hovedgruppe", year=CATCH_YEAR), "fartoy_id")
-        .agg(*named(log_rate="ln(sum(rundvekt) / count(DISTINCT siste_fangstdato))"))
+        .agg(*named(log_rate=F.ln(F.sum("rundvekt") / distinct_days("siste_fangstdato"))))
+    )
+    vessels = rates.groupBy("gear", "fartoy_id").agg(
+        *named(seen="collect_list(struct(year, log_rate))", mean="avg(log_rate)")
     )
-    vessels = rates.groupBy("gear", "fartoy_id").agg(*named(seen="collect_list(struct(year, log_rate))", mean="avg(log_rate)"))
     equations = (
         vessels.selectExpr("gear", "mean", "seen.year AS years", "inline(seen)")
         .selectExpr("*", "explode(years) AS other_year")

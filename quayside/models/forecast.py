@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from quayside.functions.aggregates import distinct_days
 from quayside.functions.columns import named
 from quayside.functions.measures import thousands
 from quayside.models.linear import least_squares, linear_form
@@ -38,15 +39,14 @@ def catch_forecast(landings: DataFrame, year: int) -> DataFrame:
         .agg(
             *named(
                 tonnes=thousands("sum(rundvekt)"),
-                landing_days="count(DISTINCT siste_fangstdato)",
+                landing_days=distinct_days("siste_fangstdato"),
                 first_day="dayofyear(min(siste_fangstdato))",
                 last_day="dayofyear(max(siste_fangstdato))",
             )
         )
     )
-    history = stage(
-        totals.select("fartoy_id", "year", "tonnes", *named(next_tonnes=f"coalesce(max(tonnes) {NEXT_YEAR}, 0)", **FEATURES))
-    )
+    outcome = f"coalesce(max(tonnes) {NEXT_YEAR}, 0)"
+    history = stage(totals.select("fartoy_id", "year", "tonnes", *named(next_tonnes=outcome, **FEATURES)))
     features = list(FEATURES)
     change = least_squares(history.where(f"year < {year}"), features, "log1p(next_tonnes) - log_tonnes", RIDGE)
     return history.where(f"year = {year}").selectExpr(

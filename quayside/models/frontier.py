@@ -22,7 +22,8 @@ def capacity_frontier(landings: DataFrame, register: DataFrame, year: int, level
     finds the slopes; the surface is then shifted so that a share ``level`` of the vessels lies
     on or below it.
     """
-    caught = weighed_lines(caught_in(landings, year, year)).groupBy("fartoy_id").agg(*named(tonnes=thousands("sum(rundvekt)")))
+    lines = weighed_lines(caught_in(landings, year, year))
+    caught = lines.groupBy("fartoy_id").agg(*named(tonnes=thousands("sum(rundvekt)")))
     measured = register.where("length > 0 AND engine_power_kw > 0").withColumn("fartoy_id", F.expr("string(vessel_id)"))
     vessels = stage(measured.join(caught, "fartoy_id").select("vessel_id", "length", "engine_power_kw", "tonnes"))
 

@@ -21,7 +21,9 @@ def cross_products(rows: DataFrame, terms: Sequence[str], weight: str = "1D") ->
     return matrix + np.triu(matrix, 1).T
 
 
-def least_squares(rows: DataFrame, features: Sequence[str], target: str, ridge: float, weight: str = "1D") -> np.ndarray:
+def least_squares(
+    rows: DataFrame, features: Sequence[str], target: str, ridge: float, weight: str = "1D"
+) -> np.ndarray:
     """The coefficients that minimise the weighted squared error plus ``ridge`` times their squared size.
 
     The penalty keeps the fit defined with few or no rows, where the coefficients tend to zero.
@@ -32,5 +34,5 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str, ridge:
 
 def linear_form(coefficients: Sequence[float], features: Sequence[str]) -> str:
     """The sum of the features times their coefficients, as a SQL expression."""
-    terms = (f"{float(coefficient)!r}D * ({feature})" for coefficient, feature in zip(coefficients, features, strict=True))
+    terms = (f"{float(factor)!r}D * ({feature})" for factor, feature in zip(coefficients, features, strict=True))
     return f"({' + '.join(terms)})"

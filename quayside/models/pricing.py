@@ -53,7 +53,8 @@ def impute_values(landings: DataFrame) -> DataFrame:
     for number, (keys, half_trust) in enumerate(EFFECTS):
         alike = f"OVER (PARTITION BY {', '.join(keys)})"
         effect = F.expr(f"sum(n * residual) {alike} / (sum(n) {alike} + {half_trust}D)")
-        fitted = fitted.withColumn(f"effect_{number}", effect).withColumn("residual", F.expr(f"residual - effect_{number}"))
+        fitted = fitted.withColumn(f"effect_{number}", effect)
+        fitted = fitted.withColumn("residual", F.expr(f"residual - effect_{number}"))
     fitted = stage(fitted)
 
     scored, log_price = lines.where("line_kind IN ('test', 'missing')"), base

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import named
 from quayside.operators.chunks import map_chunks
 from quayside.operators.joins import lookup
-from quayside.operators.rows import top_per_key
+from quayside.operators.rows import task_count, top_per_key
 from quayside.sources.sinks import stage, stage_and_measure
 
 # Ways to sort vessels so that similar ones come close: by their leading species in order of weight,
@@ -21,7 +21,8 @@ ORDERINGS = [
     "concat(sort_array(slice(species, 1, 3)), slice(species, 1, 1))",
 ]
 VESSELS_PER_RUN = 512
-RUNS_PER_TASK = range(2, 500)
+FEWEST_RUNS_PER_TASK = 2
+MOST_RUNS_PER_TASK = 500
 
 CLUSTERING_SPECIES = 256
 CLUSTERING_SEED = 1
@@ -51,28 +52,28 @@ def similar_vessels(profiles: DataFrame, count: int, run_length: int = VESSELS_P
     def best_in_run(run: pd.DataFrame) -> pd.DataFrame:
         run = run.drop_duplicates("fartoy_id")
         ids = run["fartoy_id"].to_numpy()
+        rows = np.repeat(np.arange(len(ids)), run["species"].map(len))
         columns, species = pd.factorize(np.concatenate(run["species"].to_list()))
         matrix = np.zeros((len(ids), len(species)))
-        matrix[np.repeat(np.arange(len(ids)), run["species"].map(len)), columns] = np.concatenate(run["shares"].to_list())
+        matrix[rows, columns] = np.concatenate(run["shares"].to_list())
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
         cosines = np.minimum(matrix @ matrix.T, 1.0)
         np.fill_diagonal(cosines, -1.0)
         wanted = min(count, len(ids) - 1)
-        best = np.argpartition(-cosines, wanted, axis=1)[:, :wanted]
-        similarity = np.take_along_axis(cosines, best, axis=1).ravel()
-        return pd.DataFrame({"fartoy_id": np.repeat(ids, wanted), "peer_id": ids[best.ravel()], "similarity": similarity})
+        own = np.repeat(np.arange(len(ids)), wanted)
+        peer = np.argpartition(-cosines, wanted, axis=1)[:, :wanted].ravel()
+        return pd.DataFrame({"fartoy_id": ids[own], "peer_id": ids[peer], "similarity": cosines[own, peer]})
 
     run_length = max(run_length, len(ORDERINGS) * (count + 1))
     profiles, seen = stage_and_measure(profiles.drop("total_kg"), n="count(*)")
     n_runs = seen["n"] * len(ORDERINGS) // run_length
-    cores = profiles.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, n_runs // RUNS_PER_TASK.stop, min(cores, n_runs // RUNS_PER_TASK.start))
+    n_tasks = max(1, n_runs // MOST_RUNS_PER_TASK, min(task_count(profiles), n_runs // FEWEST_RUNS_PER_TASK))
 
     placed = profiles.selectExpr("*", f"posexplode(array({', '.join(ORDERINGS)})) AS (ordering, leading)")
     order = ["ordering", "leading", F.expr("floor(shares[0] * 10)"), F.expr("float(get(shares, 1))"), "fartoy_id"]
     in_order = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop("ordering", "leading")
     found = map_chunks(in_order, best_in_run, "fartoy_id string, peer_id string, similarity double", run_length)
-    candidates = found.repartition("fartoy_id").groupBy("fartoy_id", "peer_id").agg(*named(similarity="max(similarity)"))
+    candidates = found.repartition("fartoy_id").dropDuplicates(["fartoy_id", "peer_id"])
     best = top_per_key(candidates, ["fartoy_id"], [F.desc("similarity"), "peer_id"], count, "peer_rank")
     return best.select("fartoy_id", "peer_rank", "peer_id", "similarity")
 
@@ -88,11 +89,11 @@ def fishing_patterns(profiles: DataFrame, n_patterns: int) -> DataFrame:
     weights = profiles.selectExpr(entries).groupBy("species").agg(*named(weight="sum(shares * shares)"))
     axes = sorted(row.species for row in weights.orderBy(F.desc("weight"), "species").take(CLUSTERING_SPECIES))
     if axes:
-        share_of = F.map_from_arrays("species", "shares")
-        dense = F.transform(F.lit(axes), lambda name: F.coalesce(F.try_element_at("share_of", name), F.lit(0.0)))
-        vectors = profiles.withColumn("share_of", share_of).withColumn("features", array_to_vector(dense))
-        model = KMeans(k=n_patterns, seed=CLUSTERING_SEED, maxIter=50, tol=1e-3, predictionCol="cluster_no").fit(vectors)
-        members = stage(model.transform(vectors).drop("share_of", "features"))
+        places = F.transform(F.lit(axes), lambda name: F.array_position("species", name).cast("int") - 1)
+        dense = F.transform(places, lambda place: F.coalesce(F.get("shares", place), F.lit(0.0)))
+        vectors = stage(profiles.withColumn("features", array_to_vector(dense)))
+        k_means = KMeans(k=n_patterns, seed=CLUSTERING_SEED, maxIter=50, tol=1e-3, predictionCol="cluster_no")
+        members = k_means.fit(vectors).transform(vectors)
     else:
         members = profiles.withColumn("cluster_no", F.lit(0))
 

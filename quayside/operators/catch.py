@@ -32,15 +32,16 @@ def lines_in_years(landings: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def unreadable_years(landings: DataFrame) -> DataFrame:
-    """The values of ``fangstar`` that are not a year, with the number of lines that are lost to each."""
-    lines = landings.groupBy("fangstar").agg(*named(n_lines="count(*)"))
-    return lines.where(F.when(four_digit_year("fangstar").isNull(), F.col("n_lines")) > 0)
+    """One row that counts the lines whose ``fangstar`` is not a year, and which ``lines_in_years`` leaves out."""
+    lines = landings.groupBy("fangstar").agg(*named(n="count(*)"))
+    lost = sum_where(four_digit_year("fangstar").isNull(), "n")
+    return lines.agg(F.coalesce(lost, F.lit(0)).alias("lines_with_unreadable_year"))
 
 
-def common_species(landings: DataFrame) -> Column:
-    """The array of the most frequent species, as many as there are bits in a word."""
-    frequent = landings.groupBy("art").count().orderBy(F.desc("count"), "art").limit(BITS_PER_WORD)
-    return frequent.agg(F.sort_array(F.collect_list("art"))).scalar()
+def common_species(landings: DataFrame) -> DataFrame:
+    """One row with an array of as many ``species`` as a word has bits. The most frequent come first."""
+    frequent = landings.where("art IS NOT NULL").groupBy("art").count().orderBy(F.desc("count"), "art")
+    return frequent.limit(BITS_PER_WORD).agg(*named(species="sort_array(collect_list(struct(count, art)), false).art"))
 
 
 def landing_cells(lines: DataFrame, coded_species: Column | None = None) -> DataFrame:
@@ -102,7 +103,7 @@ def merge_cells(cells: DataFrame) -> DataFrame:
 
 def vessel_years(landings: DataFrame, years: Sequence[int]) -> DataFrame:
     """One unrounded row per vessel, catch year and call sign. It depends on the landings alone."""
-    return merge_cells(landing_cells(lines_in_years(landings, years), common_species(landings)))
+    return merge_cells(landing_cells(lines_in_years(landings, years), common_species(landings).scalar()))
 
 
 def sign_holders(register: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def owner_concentration(catch: DataFrame) -> DataFrame:
     smaller value and subtracted once for every greater one.
     """
     group = ["year", "length_group"]
-    owners = owned(catch).where("catch_value_knok > 0").groupBy(*group, "orgnr").agg(*named(knok="sum(catch_value_knok)"))
+    earning = owned(catch).where("catch_value_knok > 0")
+    owners = earning.groupBy(*group, "orgnr").agg(*named(knok="sum(catch_value_knok)"))
     return (
         value_ranks(owners, group, "knok")
         .groupBy(*group)

@@ -22,7 +22,7 @@ def _deletion_signatures(texts: DataFrame, text: str, distance: int) -> DataFram
     for _ in range(distance):
         # Cuts go from left to right, and a cut past the end deletes nothing.
         cuts = variants.selectExpr(text, "variant", "explode(sequence(cut, length(variant) + 1)) AS cut")
-        variants = cuts.selectExpr(text, "overlay(variant PLACING '' FROM cut FOR 1) AS variant", "cut")
+        variants = cuts.selectExpr(text, "left(variant, cut - 1) || substr(variant, cut + 1) AS variant", "cut")
     return variants.selectExpr(text, "xxhash64(variant) AS signature")
 
 
@@ -30,11 +30,12 @@ def _segment_signatures(texts: DataFrame, text: str, distance: int, slack: int)
     """The segments of a text, for partners whose length and offsets differ by up to ``slack``."""
     parts = distance + 1
     start, end = f"int(segment * width div {parts})", f"int((segment + 1) * width div {parts})"
+    letters = f"substr({text}, {start} + shift + 1, {end} - {start})"
     return (
         texts.selectExpr(text, f"explode(sequence(length({text}) - {slack}, length({text}) + {slack})) AS width")
         .selectExpr("*", f"explode(sequence(0, {distance})) AS segment")
         .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
-        .selectExpr(text, f"xxhash64(width, segment, substr({text}, {start} + shift + 1, {end} - {start})) AS signature")
+        .selectExpr(text, f"xxhash64(width, segment, {letters}) AS signature")
     )
 
 
@@ -54,8 +55,9 @@ def close_pairs(queries: DataFrame, candidates: DataFrame, max_distance: int) ->
     offered = _deletion_signatures(short_candidates, candidate, max_distance).union(
         _segment_signatures(long_candidates, candidate, max_distance, slack=max_distance)
     )
+    # Spark takes the signatures to be as few as the texts, so it must not be left to broadcast them.
     return (
-        lookup(offered, sought, "signature", "inner")
+        lookup(offered, sought.hint("merge"), "signature", "inner")
         .select(query, candidate, F.levenshtein(query, candidate, max_distance).alias("distance"))
         .where("distance >= 0")
     )

@@ -6,8 +6,6 @@ transmitters, or a company-year with two statements, therefore doubles a row;
 company's vessels.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,14 +42,19 @@ EVENTS = [*(column for name in EVENT_COLUMNS.values() for column in (name, f"{na
 CAPACITY_KEY = ["year", "length_group", "gear_type"]
 
 
-def company_facts(ais_stats: DataFrame, segments: DataFrame, bank: FocalBank, *more: DataFrame) -> DataFrame:
-    """AIS activity, lending and any further tables with one row per company, as one such table.
+def owner_facts(register: DataFrame, ais_stats: DataFrame, segments: DataFrame, bank: FocalBank) -> DataFrame:
+    """Every owner in the register with its AIS activity and lending.
 
     Joining these narrow tables to each other first means that the wide vessel rows are shuffled by
     company once instead of once per table.
     """
     lending = with_segment_label(segments, bank).select("orgnr", *LENDING)
-    return reduce(lambda facts, table: facts.join(table, "orgnr", "full"), [lending, *more], ais_stats)
+    return owned(register).select("orgnr").distinct().join(ais_stats, "orgnr", "left").join(lending, "orgnr", "left")
+
+
+def with_owner_facts(vessels: DataFrame, owners: DataFrame, events: DataFrame) -> DataFrame:
+    """Vessels with the ``owner_facts`` and the latest events of their owner."""
+    return lookup(vessels, owners.join(events, "orgnr", "left"), "orgnr")
 
 
 def with_same_year_accounts(catch: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -92,6 +95,11 @@ def with_own_catch(vessels: DataFrame, catch: DataFrame) -> DataFrame:
     return lookup(keyed, catch, ["fartoy_id", "orgnr"]).drop("fartoy_id")
 
 
+def catch_change() -> Column:
+    """The change in catch from the year before, in percent."""
+    return rounded(percent_change("catch_tonnes", "prior_catch"), 1).alias("yoy_catch_pct")
+
+
 def efficiency_ratios() -> list[Column]:
     """Tonnes per AIS day (``cpue``) and kroner per tonne."""
     return named(
@@ -100,28 +108,20 @@ def efficiency_ratios() -> list[Column]:
     )
 
 
-def fleet_panel(
-    catch: DataFrame,
-    ais_stats: DataFrame,
-    accounts: DataFrame,
-    positions: DataFrame,
-    segments: DataFrame,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
+def fleet_panel(catch: DataFrame, accounts: DataFrame, positions: DataFrame, owners: DataFrame) -> DataFrame:
     """The owned rows of ``catch_agg`` with AIS activity, same-year accounts, position and bank segment."""
     rows = with_same_year_accounts(owned(catch), accounts)
     rows = lookup(rows, positions.drop("mmsi"), "callsign")
-    rows = lookup(rows, company_facts(ais_stats, segments, settings.focal_bank), "orgnr")
+    rows = lookup(rows, owners, "orgnr")
     return rows.selectExpr(*catch.columns, *ACTIVITY, *AMOUNTS, *POSITION, *LENDING)
 
 
 def portfolio_vessel(
     register: DataFrame,
     catch: DataFrame,
-    ais_stats: DataFrame,
     accounts: DataFrame,
     positions: DataFrame,
-    segments: DataFrame,
+    owners: DataFrame,
     benchmarks: DataFrame,
     events: DataFrame,
     settings: Settings = DEFAULTS,
@@ -135,16 +135,15 @@ def portfolio_vessel(
     results = against_prior_year(catch, accounts, year)
     results = lookup(results, benchmarks.withColumnRenamed("gear_type", "primary_gear"), PEER_GROUP)
 
-    companies = company_facts(ais_stats, segments, settings.focal_bank, events)
     vessels = lookup(vessel_profiles(owned(register), settings.age_year), positions, "callsign")
     vessels = with_own_catch(with_accounts_of(vessels, accounts, year), results)
-    return lookup(vessels, companies, "orgnr").select(
+    return with_owner_facts(vessels, owners, events).select(
         *IDENTITY,
         "mmsi",
         *SPECIFICATIONS,
         *CATCH,
         *PRIOR_CATCH,
-        rounded(percent_change("catch_tonnes", "prior_catch"), 1).alias("yoy_catch_pct"),
+        catch_change(),
         *efficiency_ratios(),
         *ACTIVITY,
         *POSITION,

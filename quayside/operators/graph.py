@@ -130,7 +130,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, chunk_size: int = EDGE
         schema = "node string, component string, distance bigint, source string"
         offers = map_chunks(_kept_together(labelled, "component"), local_search, schema, chunk_size)
         offer = "struct(distance IS NULL AS unreached, distance, source)"
-        chosen = offers.groupBy("node", "component").agg(*named(best=f"min({offer})", torn=f"min({offer}) != max({offer})"))
+        chosen = offers.groupBy("node", "component").agg(
+            *named(best=f"min({offer})", torn=f"min({offer}) != max({offer})")
+        )
         chosen, measured = stage_and_measure(chosen.where("NOT best.unreached"), n_torn="count_if(torn)")
         best = chosen.select("node", "best.distance", "best.source")
         if not measured["n_torn"]:

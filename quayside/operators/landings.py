@@ -7,7 +7,7 @@ that follow are therefore bounded by the calendar or the list of species, not by
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.aggregates import sum_where, total
+from quayside.functions.aggregates import distinct_days, sum_where, total
 from quayside.functions.columns import named
 from quayside.functions.measures import percent_change, thousands
 from quayside.operators.rows import top_per_key
@@ -57,7 +57,7 @@ def vessel_year_trends(landings: DataFrame, years: range) -> DataFrame:
     fished = (
         weighed_lines(caught_in(landings, years[0], years[-1]))
         .groupBy("fartoy_id", *named(year=CATCH_YEAR))
-        .agg(*named(tonnes=thousands("sum(rundvekt)"), landing_days="count(DISTINCT siste_fangstdato)"))
+        .agg(*named(tonnes=thousands("sum(rundvekt)"), landing_days=distinct_days("siste_fangstdato")))
         .withColumn("idle_years", F.expr(f"lead(year, 1, {years.stop}) OVER ({by_year}) - year - 1"))
     )
     every_year = fished.selectExpr("*", "explode(sequence(0, idle_years)) AS later").selectExpr(

@@ -164,7 +164,9 @@ def exposure_by_species(shares: DataFrame, register: DataFrame, landings: DataFr
     )
 
 
-def credit_watchlist(borrowers: DataFrame, catch: DataFrame, figures: DataFrame, events: DataFrame, year: int) -> DataFrame:
+def credit_watchlist(
+    borrowers: DataFrame, catch: DataFrame, figures: DataFrame, events: DataFrame, year: int
+) -> DataFrame:
     """The ``focal_borrowers`` with a warning sign in ``year``. Missing data is no warning sign.
 
     The signs are a catch value that more than halved, a loss, negative equity, and a recent
@@ -194,7 +196,8 @@ def credit_watchlist(borrowers: DataFrame, catch: DataFrame, figures: DataFrame,
             "(kunngj_count_60d = 1) IS TRUE AS announced",
         )
     )
-    return signals.withColumn("n_signals", F.expr(" + ".join(f"int({name})" for name in SIGNALS))).where("n_signals > 0")
+    n_signals = F.expr(" + ".join(f"int({name})" for name in SIGNALS))
+    return signals.withColumn("n_signals", n_signals).where("n_signals > 0")
 
 
 def lending_prospects(catch: DataFrame, figures: DataFrame, segments: DataFrame, year: int, count: int) -> DataFrame:
@@ -211,6 +214,6 @@ def lending_prospects(catch: DataFrame, figures: DataFrame, segments: DataFrame,
         .join(segments, "orgnr", "left")
         .where("is_dnb IS DISTINCT FROM 1")
     )
-    return top_per_key(prospects, ["length_group"], [F.desc("catch_value_knok"), "orgnr"], count, "prospect_rank").select(
-        "length_group", "prospect_rank", "orgnr", "catch_value_knok", "net_income_knok", "other_belop", "other_bank_names"
-    )
+    ranked = top_per_key(prospects, ["length_group"], [F.desc("catch_value_knok"), "orgnr"], count, "prospect_rank")
+    shown = ["catch_value_knok", "net_income_knok", "other_belop", "other_bank_names"]
+    return ranked.select("length_group", "prospect_rank", "orgnr", *shown)

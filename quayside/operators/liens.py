@@ -17,7 +17,8 @@ from quayside.functions.liens import (
     whole_kroner,
 )
 from quayside.operators.joins import lookup
-from quayside.operators.rows import first_per_key
+from quayside.operators.rows import first_per_key, spread
+from quayside.sources.sinks import stage
 
 LIEN_ROW = ["orgnr", "dokumentnummer", "snapshot_date"]
 
@@ -29,7 +30,7 @@ def parse_liens(losore: DataFrame) -> DataFrame:
     """
     # Coming out of a generator, the document is parsed once. As a plain column, it would be parsed
     # again in each filter that Spark pushes towards the scan.
-    parsed = losore.select("*", F.explode(F.array(parse_document("full_json"))).alias("document"))
+    parsed = spread(losore).select("*", F.explode(F.array(parse_document("full_json"))).alias("document"))
     amount = "get(document.krav.belop, 0).belop"
     return parsed.select(
         *losore.columns,
@@ -175,7 +176,7 @@ def lender_switches(liens: DataFrame) -> DataFrame:
 
     Both windows run over the snapshot dates of one document, so they hold at most a row per day.
     """
-    held = (
+    held = stage(
         lien_roles(liens.where("dokumentnummer IS NOT NULL AND snapshot_date IS NOT NULL"))
         .where(f"role_group = '{CREDITOR_GROUP}' AND holder_id IS NOT NULL")
         .selectExpr("dokumentnummer", "snapshot_date AS seen", "holder_id AS creditor_id")
@@ -184,10 +185,9 @@ def lender_switches(liens: DataFrame) -> DataFrame:
     by_document = "OVER (PARTITION BY dokumentnummer ORDER BY seen)"
     by_creditor = "OVER (PARTITION BY dokumentnummer, creditor_id ORDER BY seen)"
     dates = (
-        held.groupBy("dokumentnummer", "seen")
-        .agg(*named(n_creditors="count(creditor_id)"))
-        .where("n_creditors > 0")
-        .selectExpr("dokumentnummer", "seen", f"lag(seen) {by_document} AS before", f"lead(seen) {by_document} AS after")
+        held.select("dokumentnummer", "seen")
+        .distinct()
+        .selectExpr("*", f"lag(seen) {by_document} AS before", f"lead(seen) {by_document} AS after")
     )
     spells = held.selectExpr("*", f"lag(seen) {by_creditor} AS held_before", f"lead(seen) {by_creditor} AS held_after")
     moves = lookup(spells, dates, ["dokumentnummer", "seen"]).selectExpr(

@@ -12,7 +12,8 @@ from quayside.functions.text import clean_call_sign, trimmed_upper
 from quayside.operators.catch import lines_in_years
 from quayside.operators.edit_distance import close_pairs
 from quayside.operators.joins import lookup
-from quayside.operators.rows import first_per_key, stack
+from quayside.operators.rows import first_per_key, spread, stack
+from quayside.sources.sinks import stage
 
 
 def callsign_conflicts(register: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -90,8 +91,8 @@ def recover_unmatched_landings(landings: DataFrame, register: DataFrame, snapsho
     by_sign = only_vessel(register.select("vessel_id", "orgnr", sign), "by_sign").join(
         only_vessel(former, "by_former_sign"), "clean", "full"
     )
-    tried = lookup(lookup(unmatched, by_id, "fartoy_id").withColumn("clean", clean_call_sign("callsign")), by_sign, "clean")
-    return tried.selectExpr(
+    with_id = lookup(unmatched, by_id, "fartoy_id").withColumn("clean", clean_call_sign("callsign"))
+    return lookup(with_id, by_sign, "clean").selectExpr(
         "fartoy_id",
         "callsign",
         "n_lines",
@@ -106,17 +107,19 @@ def recover_unmatched_landings(landings: DataFrame, register: DataFrame, snapsho
 
 def match_vessel_names(landings: DataFrame, register: DataFrame, max_distance: int) -> DataFrame:
     """For each name on the landings without a vessel id, the nearest registered name within ``max_distance`` edits."""
-    noted = (
-        landings.where("fartoy_id IS NULL")
+    noted = stage(
+        landings.where("fartoy_id IS NULL AND trim(fartoynavn) != ''")
         .groupBy(trimmed_upper("fartoynavn").alias("note_name"))
         .agg(*named(n_lines="count(*)"))
-        .where("note_name IS NOT NULL")
     )
-    registered = (
-        register.groupBy(trimmed_upper("name").alias("register_name"))
+    registered = stage(
+        register.where("trim(name) != ''")
+        .groupBy(trimmed_upper("name").alias("register_name"))
         .agg(*named(n_vessels="count(*)", vessel_id="if(count(*) = 1, max(vessel_id), NULL)"))
-        .where("register_name IS NOT NULL")
     )
-    pairs = close_pairs(noted.select("note_name"), registered.select("register_name"), max_distance)
-    nearest = lookup(first_per_key(pairs, ["note_name"], ["distance", "register_name"]), registered, "register_name")
-    return noted.join(nearest, "note_name", "left").fillna({"n_vessels": 0})
+    names, same = registered.select("register_name"), F.expr("note_name = register_name")
+    exact = noted.join(names, same).selectExpr("note_name", "register_name", "0 AS distance")
+    misspelt = stage(noted.join(names, same, "anti").select("note_name"))
+    pairs = close_pairs(spread(misspelt), spread(names), max_distance)
+    nearest = exact.union(first_per_key(pairs, ["note_name"], ["distance", "register_name"]))
+    return noted.join(lookup(nearest, registered, "register_name"), "note_name", "left").fillna({"n_vessels": 0})

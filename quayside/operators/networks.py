@@ -18,7 +18,7 @@ def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def identity_clusters(snapshots: DataFrame, static_reports: DataFrame) -> DataFrame:
-    """Every vessel (``v:``), transmitter (``m:``) and call sign (``c:``), with the cluster of all it was ever tied to."""
+    """Every vessel (``v:``), transmitter (``m:``) and call sign (``c:``), with the cluster of all its ties."""
     vessels = snapshots.selectExpr("'v:' AS kind", "vessel_id AS id", "radio_call_sign AS sign")
     transmitters = static_reports.selectExpr("'m:' AS kind", "mmsino AS id", "callsign AS sign")
     sign = F.concat(F.lit("c:"), trimmed_upper("sign"))
@@ -44,7 +44,10 @@ def connected_borrowers(shares: DataFrame) -> DataFrame:
     members = _with_component(borrowers, _joint_lien_edges(shares))
     groups = members.groupBy("component").agg(
         *named(
-            group_id="min(orgnr)", n_companies="count(*)", group_total_nok="sum(total_nok)", group_focal_nok="sum(focal_nok)"
+            group_id="min(orgnr)",
+            n_companies="count(*)",
+            group_total_nok="sum(total_nok)",
+            group_focal_nok="sum(focal_nok)",
         )
     )
     return lookup(members.select("orgnr", "component"), groups, "component").drop("component")

@@ -1,11 +1,11 @@
 """Benchmarks among vessels of the same length group and gear."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from quayside.functions.columns import named
 from quayside.operators.catch import CATCH_KEY, owned
 from quayside.operators.joins import lookup
-from quayside.operators.ranking import exact_percentiles, percentile_of_ranks, value_ranks
+from quayside.operators.ranking import percentile_of_ranks, value_ranks
 from quayside.sources.sinks import stage
 
 PEER_GROUP = ["length_group", "primary_gear"]
@@ -22,23 +22,24 @@ def active_owned(catch: DataFrame, year: int | None = None) -> DataFrame:
 
 def ref_groups(catch: DataFrame, year: int) -> DataFrame:
     """Per peer group in ``year``: its rows, the exact quartiles of catch, and median value and landing days."""
-    peers = active_owned(catch, year).selectExpr(
-        *PEER_GROUP, "catch_tonnes AS tonnes", "catch_value_knok AS knok", "double(landing_days) AS days"
+    amounts = active_owned(catch, year).selectExpr(
+        *PEER_GROUP,
+        "stack(3, 'tonnes', catch_tonnes, 'knok', catch_value_knok, 'days', double(landing_days)) AS (measure, amount)",
     )
-    amounts = stage(peers).unpivot(PEER_GROUP, ["tonnes", "knok", "days"], "measure", "amount")
-    quartiles = exact_percentiles(amounts, [*PEER_GROUP, "measure"], "amount", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    ranks = value_ranks(amounts, [*PEER_GROUP, "measure"], "amount")
 
-    def of(measure: str, column: str) -> str:
-        return f"max(if(measure = '{measure}', {column}, NULL))"
+    def percentile(measure: str, fraction: float) -> Column:
+        return percentile_of_ranks(f"if(measure = '{measure}', amount, NULL)", fraction)
 
-    return quartiles.groupBy("length_group", *named(gear_type="primary_gear")).agg(
+    # None of the three measures is ever null here, so they share n_group.
+    return ranks.groupBy("length_group", *named(gear_type="primary_gear")).agg(
         *named(
-            ref_n_vessels=of("tonnes", "n_group"),
-            ref_catch_p25=of("tonnes", "p25"),
-            ref_catch_p50=of("tonnes", "p50"),
-            ref_catch_p75=of("tonnes", "p75"),
-            ref_value_p50=of("knok", "p50"),
-            ref_landing_days_p50=of("days", "p50"),
+            ref_n_vessels="max(n_group)",
+            ref_catch_p25=percentile("tonnes", 0.25),
+            ref_catch_p50=percentile("tonnes", 0.5),
+            ref_catch_p75=percentile("tonnes", 0.75),
+            ref_value_p50=percentile("knok", 0.5),
+            ref_landing_days_p50=percentile("days", 0.5),
         )
     )
 

@@ -18,7 +18,8 @@ SKETCH_ACCURACY = 2000
 
 def priced_lines(landings: DataFrame) -> DataFrame:
     """The dated lines of a known species with positive weight and value, with ``nok_per_kg`` and ``month_start``."""
-    return landings.where("art IS NOT NULL AND siste_fangstdato IS NOT NULL AND rundvekt > 0 AND fangstverdi > 0").selectExpr(
+    usable = landings.where("art IS NOT NULL AND siste_fangstdato IS NOT NULL AND rundvekt > 0 AND fangstverdi > 0")
+    return usable.selectExpr(
         "*", "try_divide(fangstverdi, rundvekt) AS nok_per_kg", "trunc(siste_fangstdato, 'month') AS month_start"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import named
 from quayside.functions.text import four_digit_year
-from quayside.operators.rows import repeat_rows, stack
+from quayside.operators.rows import mark_repeats, stack
 
 # Types whose values can be counted together with those of a wider type.
 WIDER_TYPE = {"int": "bigint", "date": "timestamp_ntz"}
@@ -55,24 +55,17 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def screen_landings(landings: DataFrame) -> DataFrame:
-    """Every landing line with ``status``: its first fault, ``repeat`` for a further copy, or ``ok``.
-
-    Copies are counted and written out again rather than numbered in a window, which would sort all
-    copies of one line in one task.
-    """
-    fault = (
+    """Every landing line with ``status``: its first fault, ``repeat`` for a further copy of a sound line, or ``ok``."""
+    status = (
         F.when(four_digit_year("fangstar").isNull(), "bad_year")
         .when(F.expr("fartoy_id IS NULL OR trim(fartoy_id) = ''"), "no_vessel")
         .when(F.expr("siste_fangstdato IS NULL"), "no_date")
         .when(F.expr("rundvekt IS NULL OR rundvekt <= 0"), "bad_weight")
         .when(F.expr("fangstverdi < 0"), "negative_value")
+        .when(F.col("is_repeat"), "repeat")
+        .otherwise("ok")
     )
-    lines = landings.groupBy(*landings.columns).agg(*named(copies="count(*)")).withColumn("fault", fault)
-    first = lines.selectExpr(*landings.columns, "coalesce(fault, 'ok') AS status")
-    further = lines.where("copies > 1").selectExpr(
-        *landings.columns, "coalesce(fault, 'repeat') AS status", "copies - 1 AS copies"
-    )
-    return stack([first, repeat_rows(further, "copies")])
+    return mark_repeats(landings, "is_repeat").withColumn("status", status).drop("is_repeat")
 
 
 def status_totals(screened: DataFrame) -> DataFrame:

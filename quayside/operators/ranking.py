@@ -47,14 +47,22 @@ def cumulate(
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = pieces.select(
         "piece",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"running_{name}") for name in sums),
+        *(F.sum(name).over(earlier).alias(f"before_{name}") for name in sums),
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in sums),
-        *(F.max(name).over(earlier).alias(f"running_{name}") for name in maxima),
+        *(F.max(name).over(earlier).alias(f"before_{name}") for name in maxima),
     )
     so_far = Window.partitionBy("piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in sums}
-    running |= {f"running_{name}": F.greatest(f"running_{name}", F.max(name).over(so_far)) for name in maxima}
-    return rows.join(carried, "piece").withColumns(running).drop("piece")
+    local = rows.select(
+        "*",
+        *(F.sum(name).over(so_far).alias(f"within_{name}") for name in sums),
+        *(F.max(name).over(so_far).alias(f"within_{name}") for name in maxima),
+    )
+    return local.join(carried, "piece").selectExpr(
+        *frame.columns,
+        *(f"coalesce(before_{name}, 0) + within_{name} AS running_{name}" for name in sums),
+        *(f"total_{name}" for name in sums),
+        *(f"greatest(before_{name}, within_{name}) AS running_{name}" for name in maxima),
+    )
 
 
 def value_ranks(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -52,7 +52,9 @@ def owner_history(snapshots: DataFrame) -> DataFrame:
         .withColumn("starts", F.expr(f"if({continues}, 0, 1)"))
         .withColumn("period", F.expr(f"sum(starts) {BY_VESSEL}"))
         .groupBy("vessel_id", "orgnr", "period")
-        .agg(*named(valid_from="min(snapshot_date)", valid_to="max_by(next_date, snapshot_date)", n_snapshots="count(*)"))
+        .agg(
+            *named(valid_from="min(snapshot_date)", valid_to="max_by(next_date, snapshot_date)", n_snapshots="count(*)")
+        )
         .drop("period")
     )
 
@@ -67,7 +69,8 @@ def with_snapshot_in_force(rows: DataFrame, day: str, snapshots: DataFrame) -> D
     )
     last_day = snapshots.agg(F.max("snapshot_date")).scalar()
     within_calendar = F.when(F.col(day) > last_day, last_day).otherwise(F.col(day))
-    return rows.withColumn("calendar_day", within_calendar).join(F.broadcast(days), "calendar_day", "left").drop("calendar_day")
+    dated = rows.withColumn("calendar_day", within_calendar)
+    return dated.join(F.broadcast(days), "calendar_day", "left").drop("calendar_day")
 
 
 def catch_by_owner_as_of(landings: DataFrame, snapshots: DataFrame, register: DataFrame) -> DataFrame:
@@ -136,10 +139,10 @@ def portfolio_changes(snapshots: DataFrame, liens: DataFrame, bank: FocalBank) -
     known = roles.where(fetched.isNull() | (fetched <= F.when(F.col("is_new"), new_date).otherwise(old_date)))
     lending = with_segment_label(summarise_creditors(known, ["orgnr", "is_new"]), bank)
 
-    vessels = owned(snapshots).where(fetched >= F.coalesce(old_date, new_date)).withColumn("is_new", fetched == new_date)
+    vessels = owned(snapshots).where(fetched >= F.coalesce(old_date, new_date))
     state = "struct(orgnr, bank_segment, dnb_belop)"
     return (
-        lookup(vessels, lending, ["orgnr", "is_new"])
+        lookup(vessels.withColumn("is_new", fetched == new_date), lending, ["orgnr", "is_new"])
         .groupBy("vessel_id")
         .agg(*named(old=f"max(if(is_new, NULL, {state}))", new=f"max(if(is_new, {state}, NULL))"))
         .where("old IS DISTINCT FROM new")

@@ -12,6 +12,23 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def task_count(frame: DataFrame) -> int:
+    """One task per core: a fixed partition count for rows that are few in bytes but much work.
+
+    Left to itself, Spark sizes partitions by their bytes and would put such rows in a single task.
+    """
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has fewer splits than the cluster has cores, ahead of costly work per row.
+
+    A source large enough to occupy the cluster is left as it is.
+    """
+    cores = task_count(scan)
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -29,12 +46,17 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_key(frame, keys, order, 1, "place_in_key").drop("place_in_key")
 
 
-def repeat_rows(frame: DataFrame, copies: str, per_task: int = 100_000) -> DataFrame:
-    """Every row as many times as its positive column ``copies`` says, without that column.
+def mark_repeats(frame: DataFrame, flag: str, per_task: int = 100_000) -> DataFrame:
+    """All rows, with a column ``flag`` that is false for one of each set of identical rows and true for the others.
 
-    A row with very many copies is first cut into lots, which are spread over the cluster.
+    A window would sort all copies of a row in one task. Here they are counted before the shuffle
+    and written out again after it, and whatever exceeds ``per_task`` copies is spread over the cluster.
     """
-    lots = frame.withColumn("lot_start", F.expr(f"explode(sequence(0L, {copies} - 1, {per_task}L))"))
-    spread = lots.repartition(*lots.columns)
-    copy_no = F.expr(f"explode(sequence(1L, least({copies} - lot_start, {per_task}L)))")
-    return spread.withColumn("copy_no", copy_no).drop(copies, "lot_start", "copy_no")
+    counted = frame.groupBy(*frame.columns).agg(F.expr("count(*) AS n_copies"))
+    first_lots = counted.withColumn("lot_start", F.expr("1L"))
+    further_lots = counted.where(f"n_copies > {per_task}").withColumn(
+        "lot_start", F.expr(f"explode(sequence({per_task + 1}L, n_copies, {per_task}L))")
+    )
+    lots = first_lots.union(further_lots.repartition(task_count(frame), *further_lots.columns))
+    copy_no = F.expr(f"explode(sequence(lot_start, least(n_copies, lot_start + {per_task - 1})))")
+    return lots.withColumn("copy_no", copy_no).select(*frame.columns, F.expr(f"copy_no > 1 AS {flag}"))

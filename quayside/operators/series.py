@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import named
 
 
+def file_labels(table: DataFrame, file_column: str) -> list:
+    """The dates or years of the files, ascending. The list is bounded by the calendar."""
+    return sorted(label for (label,) in table.select(file_column).dropna().distinct().collect())
+
+
 def latest_files(table: DataFrame, file_column: str, count: int) -> DataFrame:
     """The rows of the last ``count`` files. The cut-off reaches the scan, which skips older data."""
     files = table.selectExpr(f"{file_column} AS file")

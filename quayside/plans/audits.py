@@ -10,11 +10,11 @@ from quayside.plans.fleet import Fleet
 from quayside.session import run_together
 from quayside.sources.inputs import Locations, Sources
 from quayside.sources.schemas import SOURCE_COLUMNS
-from quayside.sources.sinks import output_table, publish_screened, stage
+from quayside.sources.sinks import output_table, publish_screened
 
 
 def source_column_profile(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Rows, nulls, blanks and distinct values of every source column. Stops if a column or its type is not as declared."""
+    """Rows, nulls, blanks and distinct values of every source column. Stops if one is not as declared."""
     sources = Sources(spark, locations)
     tables = run_together(spark, (partial(sources.read, name, exact_types=True) for name in SOURCE_COLUMNS))
     return quality.column_profile(dict(zip(SOURCE_COLUMNS, tables)))
@@ -49,7 +49,7 @@ def ledger_lateness(spark: SparkSession, locations: Locations) -> DataFrame:
 def callsign_conflicts(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The call signs with several vessels or transmitters, which multiply catch and gold rows."""
     fleet = Fleet(spark, locations, settings)
-    return linkage.callsign_conflicts(fleet.sources.register, fleet.callsign_mmsi_pairs)
+    return linkage.callsign_conflicts(fleet.register, fleet.callsign_mmsi_pairs)
 
 
 def source_link_coverage(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +73,9 @@ def source_link_coverage(spark: SparkSession, locations: Locations, settings: Se
 def gold_key_audit(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The keys that occur more than once in ``fleet_panel`` and ``portfolio_vessel``."""
     fleet = Fleet(spark, locations, settings)
-    fleet.catch_agg = stage(fleet.catch_agg)
+    fleet.keep("catch_agg", "positions", "finstat_clean", "register")
+    # These three are grouped by the keys on which they are joined, so they cannot repeat a row.
+    fleet.leave_out("bank_segments", "latest_events", "ref_groups")
     return quality.repeated_gold_keys(fleet.fleet_panel, fleet.portfolio_vessel)
 
 

@@ -33,7 +33,7 @@ def company_exposure(spark: SparkSession, locations: Locations, settings: Settin
 def creditor_market_share(spark: SparkSession, locations: Locations) -> DataFrame:
     """Each lender's borrowers, vessels and share of the secured lending to vessel owners."""
     fleet = Fleet(spark, locations)
-    return lending.creditor_market_share(fleet.current_liens, fleet.sources.register)
+    return lending.creditor_market_share(fleet.current_liens, fleet.register)
 
 
 def shared_borrower_pairs(spark: SparkSession, locations: Locations) -> DataFrame:
@@ -51,14 +51,14 @@ def bank_segment_summary(spark: SparkSession, locations: Locations, settings: Se
 def exposure_by_municipality(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """Secured lending spread over the home municipalities of the borrowers' vessels."""
     fleet = Fleet(spark, locations, settings)
-    return lending.exposure_by_municipality(fleet.current_liens, fleet.sources.register)
+    return lending.exposure_by_municipality(fleet.current_liens, fleet.register)
 
 
 def exposure_by_species(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """How much secured lending depends on each species, by the borrowers' catch value in the report year."""
     fleet = Fleet(spark, locations, settings)
     landings = fleet.sources.whole("fangstdata")
-    return lending.exposure_by_species(fleet.current_liens, fleet.sources.register, landings, settings.report_year)
+    return lending.exposure_by_species(fleet.current_liens, fleet.register, landings, settings.report_year)
 
 
 def portfolio_daily_changes(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,7 +70,7 @@ def portfolio_daily_changes(spark: SparkSession, locations: Locations, settings:
 def credit_watchlist(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The focal bank's vessel-owning borrowers with warning signs in catch, accounts or announcements."""
     fleet, year = Fleet(spark, locations, settings), settings.report_year
-    borrowers = lending.focal_borrowers(fleet.bank_segments, fleet.sources.register)
+    borrowers = lending.focal_borrowers(fleet.bank_segments, fleet.register)
     catch = fleet.catch_volumes(year - 1, year)
     return lending.credit_watchlist(borrowers, catch, fleet.report_year_figures, fleet.latest_events, year)
 

@@ -7,8 +7,8 @@ Layout of the output folder::
     intermediate/<table>/
     _attempts/<date>/<number>.json
 
-Every table records the source files and settings it was built from, and is kept for as long as
-they are the same. That one rule gives both a restart after a stop and an incremental rerun.
+Every table records the source files, settings and library version it was built from, and is kept
+while they are the same. That one rule gives both a restart after a stop and an incremental rerun.
 """
 
 import logging
@@ -17,10 +17,11 @@ from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quayside.config import DEFAULTS, Settings
+from quayside import __version__
+from quayside.config import DEFAULT_RUN_TIME, DEFAULTS, Settings
 from quayside.operators.rows import stack
+from quayside.operators.series import file_labels
 from quayside.plans.fleet import Fleet
 from quayside.session import run_together
 from quayside.sources import manifests, sinks, storage
@@ -28,15 +29,18 @@ from quayside.sources.inputs import Locations, Sources
 
 log = logging.getLogger(__name__)
 
-# The stored tables, and the sources that each is built from. Gold tables are published in this order.
+# The stored tables, and the sources that each is built from.
 PANEL_SOURCES = ("fartoy", "fangstdata", "ais_stats", "ais_live", "nsr", "losore", "finstat")
 INTERMEDIATE_TABLES = {
     "vessel_years": ("fangstdata",),
+    "register": ("fartoy",),
     "bank_segments": ("losore",),
     "callsign_mmsi_pairs": ("nsr",),
     "finstat_clean": ("finstat",),
     "latest_events": ("ledger",),
     "catch_agg": ("fangstdata", "fartoy"),
+    "owner_facts": ("fartoy", "ais_stats", "losore"),
+    "positions": ("nsr", "ais_live"),
     "ref_groups": ("fangstdata", "fartoy"),
 }
 GOLD_TABLES = {
@@ -45,6 +49,14 @@ GOLD_TABLES = {
     "capacity_utilization": PANEL_SOURCES,
 }
 
+# The tables of one step are built side by side, from those of the steps before.
+STEPS = [
+    ["vessel_years", "register", "bank_segments", "callsign_mmsi_pairs", "finstat_clean", "latest_events"],
+    ["catch_agg", "owner_facts", "positions"],
+    ["fleet_panel", "ref_groups"],
+    ["portfolio_vessel", "capacity_utilization"],
+]
+
 SCHEDULED_TIME = time(8, 0, tzinfo=UTC)
 
 
@@ -91,63 +103,61 @@ class DailyRun:
             log.info("%s: %d bytes in %d file(s)", source, seen["bytes"], seen["files"])
         self._attempt = self._note_attempt()
         if not all(map(self._is_current, GOLD_TABLES)):
-            self._build()
+            self.fleet.sources.check()
+            for step in STEPS:
+                self._provide(step)
         sizes = {name: (self.records[name]["rows"], self.records[name]["cols"]) for name in GOLD_TABLES}
         return manifests.write_manifest(self.spark, self.output_dir, self.run_time, sizes)
 
     def prepare(self, name: str) -> None:
         """Bring a single table up to date, ahead of the runs that share it."""
         self._inspect()
-        self._provide(name)
+        self._provide([name])
 
     def _inspect(self) -> None:
         self._fingerprints = self.fleet.sources.fingerprints()
         found = {name: sinks.read_record(self.spark, table) for name, table in self.tables.items()}
         self.records = {name: record for name, record in found.items() if record and not self.rebuild}
 
-    def _build(self) -> None:
-        chains = [["vessel_years", "catch_agg"], ["bank_segments"], ["callsign_mmsi_pairs"], ["finstat_clean"], ["latest_events"]]
-        self._provide_together(chains)
-        self._provide_together([["fleet_panel"], ["ref_groups"]])
-        self._provide("portfolio_vessel", "capacity_utilization")
-
-    def _provide_together(self, chains: Iterable[list[str]]) -> None:
-        run_together(self.spark, (partial(self._provide, *chain) for chain in chains))
-
     def _built_from(self, name: str) -> dict:
         sources = (INTERMEDIATE_TABLES | GOLD_TABLES)[name]
-        return {"settings": repr(self.fleet.settings), **{source: self._fingerprints[source] for source in sources}}
+        files = {source: self._fingerprints[source] for source in sources}
+        return {"version": __version__, "settings": repr(self.fleet.settings), **files}
 
     def _is_current(self, name: str) -> bool:
         return self.records.get(name, {}).get("built_from") == self._built_from(name)
 
-    def _provide(self, *names: str) -> None:
-        """Make the stored tables current, one after the other, and let later tables read them."""
+    def _provide(self, names: list[str]) -> None:
+        """Make these stored tables current, and let later tables read them. Gold tables appear in the order given."""
+        stale = [name for name in names if not self._is_current(name)]
+        drafts = run_together(self.spark, (partial(self._build, name) for name in stale))
+        for name, draft in zip(stale, drafts):
+            if name in GOLD_TABLES:
+                if self.before_publish:
+                    self.before_publish(name, draft.read())
+                manifests.withdraw_manifest(self.spark, self.output_dir, self.run_time.date())
+                self._publish(name, draft)
         for name in names:
-            if self._is_current(name):
-                log.info("%s: up to date", name)
-                setattr(self.fleet, name, self.spark.read.parquet(self.tables[name]))
-            else:
-                setattr(self.fleet, name, self._publish(name))
-
-    def _publish(self, name: str) -> DataFrame:
-        record = {"attempt": self._attempt, "built_from": self._built_from(name), **self._left_out_of(name)}
-        table, rows = self.tables[name], getattr(self.fleet, name)
-        draft, n_rows = sinks.write_draft(rows, table)
-        if name in GOLD_TABLES:
-            if self.before_publish:
-                self.before_publish(name, sinks.read_back(self.spark, draft, rows.schema))
-            manifests.withdraw_manifest(self.spark, self.output_dir, self.run_time.date())
-        self.records[name] = record | {"rows": n_rows, "cols": len(rows.columns)}
-        sinks.promote(self.spark, draft, table, self.records[name])
-        self.rebuilt.add(name)
-        log.info("%s: wrote %d rows", name, n_rows)
-        return sinks.read_back(self.spark, table, rows.schema)
+            setattr(self.fleet, name, self.spark.read.schema(self.records[name]["schema"]).parquet(self.tables[name]))
+
+    def _build(self, name: str) -> sinks.Draft:
+        """Write a table's draft. An intermediate table is published at once, so that a failure elsewhere keeps it."""
+        left_out = self.fleet.report_unreadable_liens() if name == "bank_segments" else {}
+
+        def write() -> sinks.Draft:
+            return sinks.write_draft(getattr(self.fleet, name), self.tables[name])
 
-    def _left_out_of(self, name: str) -> dict[str, int]:
         if name == "vessel_years":
-            return {"lines_with_unreadable_year": self.fleet.report_unreadable_years()}
-        return self.fleet.report_unreadable_liens() if name == "bank_segments" else {}
+            draft, left_out = run_together(self.spark, [write, self.fleet.report_unreadable_years])
+        else:
+            draft = write()
+        if name in INTERMEDIATE_TABLES:
+            self._publish(name, draft, **left_out)
+        return draft
+
+    def _publish(self, name: str, draft: sinks.Draft, **left_out: int) -> None:
+        self.records[name] = draft.publish(attempt=self._attempt, built_from=self._built_from(name), **left_out)
+        self.rebuilt.add(name)
 
     def _note_attempt(self) -> int:
         folder = storage.child(self.output_dir, "_attempts", str(self.run_time.date()))
@@ -156,30 +166,14 @@ class DailyRun:
         return attempt
 
 
-def latest_register_dates(sources: Sources, count: int) -> list[date]:
-    """The dates of the last ``count`` register snapshots, oldest first."""
-    dates = sources.whole("fartoy").select("snapshot_date").dropna().distinct().orderBy(F.desc("snapshot_date"))
-    return sorted(row.snapshot_date for row in dates.take(count))
-
-
-def scheduled_run_time(sources: Sources) -> datetime:
-    """The time of the scheduled run on the day of the latest register snapshot, or today if it has no date."""
-    days = latest_register_dates(sources, 1) or [datetime.now(UTC).date()]
-    return datetime.combine(days[0], SCHEDULED_TIME)
-
-
 def daily_gold_run(
     spark: SparkSession,
     locations: Locations,
     output_dir: str | None = None,
-    run_time: datetime | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Publish the three gold tables and return the run's manifest.
-
-    Without a ``run_time``, it is the scheduled run (08:00 UTC) of the day of the latest register snapshot.
-    """
-    run_time = run_time or scheduled_run_time(Sources(spark, locations))
+    """Publish the three gold tables and return the run's manifest."""
     return DailyRun(spark, locations, output_dir or storage.scratch_folder(spark, "gold"), run_time, settings).run()
 
 
@@ -197,10 +191,12 @@ def gold_backfill(
     date, so they are summed once for all dates.
     """
     root = output_dir or storage.scratch_folder(spark, "backfill")
-    days = latest_register_dates(Sources(spark, locations), 3) if run_dates is None else sorted(set(run_dates))
+    if run_dates is None:
+        run_dates = file_labels(Sources(spark, locations).whole("fartoy"), "snapshot_date")[-3:]
     runs = []
-    for day in days:
-        run = DailyRun(spark, locations, storage.child(root, str(day)), datetime.combine(day, SCHEDULED_TIME), settings, as_of=day)
+    for day in sorted(set(run_dates)):
+        run_time = datetime.combine(day, SCHEDULED_TIME)
+        run = DailyRun(spark, locations, storage.child(root, str(day)), run_time, settings, as_of=day)
         run.tables["vessel_years"] = storage.child(root, "intermediate", "vessel_years")
         runs.append(run)
     if runs:

@@ -8,16 +8,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.config import DEFAULTS, Settings
+from quayside.config import DEFAULT_RUN_TIME, DEFAULTS, Settings
 from quayside.functions.aggregates import any_flag, listed, rounded_mean, rounded_mean_of_tenths, sum_where
 from quayside.functions.columns import named
-from quayside.functions.measures import percent_change, ratio, rounded, thousands
+from quayside.functions.measures import ratio, rounded, thousands
 from quayside.functions.text import four_digit_year, orgnr_from_number, utc_stamp
 from quayside.operators import ais, catch, events, gold, liens, peers, series
 from quayside.operators.joins import lookup
 from quayside.operators.ranking import exact_percentiles
 from quayside.operators.rows import stack
-from quayside.plans.daily import scheduled_run_time
 from quayside.plans.fleet import Fleet
 from quayside.session import run_together
 from quayside.sources import manifests
@@ -61,7 +60,7 @@ def export_accounts(
 
 
 def source_manifest(
-    spark: SparkSession, locations: Locations, output_dir: str | None = None, run_time: datetime | None = None
+    spark: SparkSession, locations: Locations, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Write a dated manifest of the sources' sizes, in the form that the gold tables' manifest has."""
     sources = Sources(spark, locations)
@@ -71,7 +70,7 @@ def source_manifest(
 
     sizes = dict(zip(SOURCE_COLUMNS, run_together(spark, (partial(size, name) for name in SOURCE_COLUMNS))))
     folder = output_table(spark, output_dir, "sources")
-    return manifests.write_manifest(spark, folder, run_time or scheduled_run_time(sources), sizes)
+    return manifests.write_manifest(spark, folder, run_time, sizes)
 
 
 # Which rows count
@@ -125,7 +124,8 @@ def call_sign_sightings(spark: SparkSession, locations: Locations) -> DataFrame:
 
 def document_amounts(spark: SparkSession, locations: Locations) -> DataFrame:
     """For every lien row: whether its document could be read, its amount, and its number of roles."""
-    return Fleet(spark, locations).liens.selectExpr(*liens.LIEN_ROW, "well_formed", "amount_nok", "array_size(roles) AS n_roles")
+    parsed = Fleet(spark, locations).liens
+    return parsed.selectExpr(*liens.LIEN_ROW, "well_formed", "amount_nok", "array_size(roles) AS n_roles")
 
 
 def document_roles(spark: SparkSession, locations: Locations) -> DataFrame:
@@ -135,7 +135,8 @@ def document_roles(spark: SparkSession, locations: Locations) -> DataFrame:
 
 def stated_catch_years(spark: SparkSession, locations: Locations) -> DataFrame:
     """Each vessel id and catch year as written on the landing notes, beside the numbers they are read as."""
-    written = Sources(spark, locations).whole("fangstdata").groupBy("fartoy_id", "fangstar").agg(*named(n_lines="count(*)"))
+    lines = Sources(spark, locations).whole("fangstdata")
+    written = lines.groupBy("fartoy_id", "fangstar").agg(*named(n_lines="count(*)"))
     return written.select("*", *named(vessel_id="try_cast(fartoy_id AS bigint)", year=four_digit_year("fangstar")))
 
 
@@ -174,8 +175,9 @@ def vessel_specifications(spark: SparkSession, locations: Locations, settings: S
 def resolved_vessel_names(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """For every row of ``catch_agg``: the name on the notes, the name in the register, and the one that is shown."""
     fleet = Fleet(spark, locations, settings)
-    matched = lookup(fleet.vessel_years, catch.sign_holders(fleet.sources.register), "callsign")
-    return matched.select(*catch.CATCH_KEY, "note_name", "register_name", catch.preferred_name("note_name").alias("vessel_name"))
+    matched = lookup(fleet.vessel_years, catch.sign_holders(fleet.register), "callsign")
+    shown = catch.preferred_name("note_name").alias("vessel_name")
+    return matched.select(*catch.CATCH_KEY, "note_name", "register_name", shown)
 
 
 def company_segments(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
@@ -196,14 +198,13 @@ def lines_with_owner(spark: SparkSession, locations: Locations, settings: Settin
 
 
 def _vessels(fleet: Fleet) -> DataFrame:
-    return gold.vessel_profiles(fleet.sources.register, fleet.settings.age_year).select(gold.IDENTITY)
+    return gold.vessel_profiles(fleet.register, fleet.settings.age_year).select(gold.IDENTITY)
 
 
 def vessels_with_company_facts(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The registered vessels with their owner's AIS activity, lenders and latest events."""
     fleet = Fleet(spark, locations, settings)
-    facts = gold.company_facts(fleet.sources.whole("ais_stats"), fleet.bank_segments, settings.focal_bank, fleet.latest_events)
-    return lookup(_vessels(fleet), facts, "orgnr")
+    return gold.with_owner_facts(_vessels(fleet), fleet.owner_facts, fleet.latest_events)
 
 
 def vessels_with_positions(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
@@ -228,7 +229,8 @@ def vessels_with_accounts(spark: SparkSession, locations: Locations, settings: S
 def catch_with_accounts(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The value of every vessel-year's catch, with its owner's accounts of the same year."""
     fleet = Fleet(spark, locations, settings)
-    return gold.with_same_year_accounts(fleet.catch_volumes().select(*catch.CATCH_KEY, "catch_value_knok"), fleet.finstat_clean)
+    earned = fleet.catch_volumes().select(*catch.CATCH_KEY, "catch_value_knok")
+    return gold.with_same_year_accounts(earned, fleet.finstat_clean)
 
 
 def catch_with_prior_year(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
@@ -239,8 +241,8 @@ def catch_with_prior_year(spark: SparkSession, locations: Locations, settings: S
 
 def catch_growth(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The change in each vessel's catch from the year before the report year, in percent."""
-    years = catch_with_prior_year(spark, locations, settings).select("fartoy_id", "orgnr", "catch_tonnes", "prior_catch")
-    return years.withColumn("yoy_catch_pct", rounded(percent_change("catch_tonnes", "prior_catch"), 1))
+    years = catch_with_prior_year(spark, locations, settings)
+    return years.select("fartoy_id", "orgnr", "catch_tonnes", "prior_catch", gold.catch_change())
 
 
 def _catch_with_effort(fleet: Fleet) -> DataFrame:
@@ -321,7 +323,9 @@ def catch_rate_by_gear(spark: SparkSession, locations: Locations, settings: Sett
 def secured_by_snapshot(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """What each day's fetch of liens adds to the amounts of the focal bank and of other lenders."""
     groups = classified_creditors(spark, locations, settings).groupBy("snapshot_date")
-    return groups.agg(*named(dnb_belop=sum_where("is_focal", "amount_nok"), other_belop=sum_where("is_other", "amount_nok")))
+    return groups.agg(
+        *named(dnb_belop=sum_where("is_focal", "amount_nok"), other_belop=sum_where("is_other", "amount_nok"))
+    )
 
 
 def lender_flags_by_document(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
@@ -343,5 +347,5 @@ def announcement_rows(spark: SparkSession, locations: Locations, settings: Setti
 
 
 def latest_events_ever(spark: SparkSession, locations: Locations) -> DataFrame:
-    """``latest_events`` over the whole ledger, which also shows the events that have dropped out of the recent files."""
+    """``latest_events`` over the whole ledger, including events that are older than the recent files."""
     return events.latest_events(Sources(spark, locations).whole("ledger")).drop("kunngj_count_60d")

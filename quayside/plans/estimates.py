@@ -57,7 +57,7 @@ def vessel_anomaly_scores(spark: SparkSession, locations: Locations, settings: S
     """Every registered vessel scored by how unusually its catch, AIS activity, size and accounts fit together."""
     fleet = Fleet(spark, locations, settings)
     figures = anomalies.vessel_figures(
-        register=fleet.sources.register,
+        register=fleet.register,
         landings=fleet.sources.whole("fangstdata"),
         ais_stats=fleet.sources.whole("ais_stats"),
         figures=fleet.report_year_figures,

@@ -82,7 +82,7 @@ def price_quantiles_approx(spark: SparkSession, locations: Locations) -> DataFra
 def live_fleet_grid(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """Where the registered fleet was last heard, in cells of one degree."""
     fleet = Fleet(spark, locations, settings)
-    return ais.live_fleet_grid(fleet.sources.register, fleet.positions)
+    return ais.live_fleet_grid(fleet.register, fleet.positions)
 
 
 def silent_active_vessels(
@@ -90,4 +90,4 @@ def silent_active_vessels(
 ) -> DataFrame:
     """The vessels that landed fish in the last ``days`` days but have not been heard on AIS since."""
     fleet = Fleet(spark, locations, settings)
-    return ais.silent_active_vessels(fleet.sources.register, fleet.sources.whole("fangstdata"), fleet.positions, days)
+    return ais.silent_active_vessels(fleet.register, fleet.sources.whole("fangstdata"), fleet.positions, days)

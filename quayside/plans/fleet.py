@@ -2,14 +2,15 @@
 
 import logging
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.config import DEFAULTS, Settings
 from quayside.operators import accounts, ais, catch, events, gold, liens, peers
+from quayside.session import run_together
 from quayside.sources.inputs import Locations, Sources
+from quayside.sources.schemas import empty_table
 from quayside.sources.sinks import stage
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,11 @@ class Fleet:
         self.settings = settings
         self.sources = Sources(spark, locations, settings, as_of)
 
+    @cached_property
+    def register(self) -> DataFrame:
+        """The latest snapshot of the vessel register."""
+        return self.sources.register
+
     @cached_property
     def vessel_years(self) -> DataFrame:
         """Catch per vessel, year and call sign, before it meets the register."""
@@ -36,12 +42,12 @@ class Fleet:
     @cached_property
     def catch_agg(self) -> DataFrame:
         """Catch per vessel, owner, year and call sign."""
-        return catch.credit_owners(self.vessel_years, self.sources.register)
+        return catch.credit_owners(self.vessel_years, self.register)
 
     def catch_volumes(self, *years: int) -> DataFrame:
         """``catch_agg`` without names and species, in all catch years or only the given ones."""
         kept = [year for year in self.settings.catch_years if not years or year in years]
-        return catch.catch_volumes(self.sources.landings, self.sources.register, kept)
+        return catch.catch_volumes(self.sources.landings, self.register, kept)
 
     @cached_property
     def ref_groups(self) -> DataFrame:
@@ -88,28 +94,26 @@ class Fleet:
         """Transmitters and their last positions by call sign."""
         return ais.positions_by_call_sign(self.callsign_mmsi_pairs, self.sources.whole("ais_live"))
 
+    @cached_property
+    def owner_facts(self) -> DataFrame:
+        """AIS activity and lending per vessel owner."""
+        ais_stats = self.sources.whole("ais_stats")
+        return gold.owner_facts(self.register, ais_stats, self.bank_segments, self.settings.focal_bank)
+
     @cached_property
     def fleet_panel(self) -> DataFrame:
         """The gold table of vessel-years."""
-        return gold.fleet_panel(
-            catch=self.catch_agg,
-            ais_stats=self.sources.whole("ais_stats"),
-            accounts=self.finstat_clean,
-            positions=self.positions,
-            segments=self.bank_segments,
-            settings=self.settings,
-        )
+        return gold.fleet_panel(self.catch_agg, self.finstat_clean, self.positions, self.owner_facts)
 
     @cached_property
     def portfolio_vessel(self) -> DataFrame:
         """The gold table of vessels."""
         return gold.portfolio_vessel(
-            register=self.sources.register,
+            register=self.register,
             catch=self.catch_agg,
-            ais_stats=self.sources.whole("ais_stats"),
             accounts=self.finstat_clean,
             positions=self.positions,
-            segments=self.bank_segments,
+            owners=self.owner_facts,
             benchmarks=self.ref_groups,
             events=self.latest_events,
             settings=self.settings,
@@ -120,17 +124,31 @@ class Fleet:
         """The gold table of peer groups."""
         return gold.capacity_utilization(self.fleet_panel)
 
-    def report_unreadable_years(self) -> int:
+    def keep(self, *names: str) -> None:
+        """Compute these tables side by side into the scratch folder, for the tables planned after them to read."""
+
+        def store(name: str) -> None:
+            setattr(self, name, stage(getattr(self, name)))
+
+        run_together(self.spark, (partial(store, name) for name in names))
+
+    def leave_out(self, *names: str) -> None:
+        """Replace these tables by empty ones, for a job that uses neither their columns nor their rows."""
+        for name in names:
+            setattr(self, name, empty_table(self.spark, dict(getattr(self, name).dtypes)))
+
+    def report_unreadable_years(self) -> dict[str, int]:
         """Count and log the landing lines that are left out because their catch year is not a year."""
-        lost = catch.unreadable_years(self.sources.landings).agg(F.sum("n_lines"), F.max("fangstar")).first()
-        if lost[0]:
-            log.warning("fangstdata: left out %d lines with an unreadable fangstar, such as %r", *lost)
-        return lost[0] or 0
+        return _report("fangstdata", catch.unreadable_years(self.sources.landings))
 
     def report_unreadable_liens(self) -> dict[str, int]:
         """Count and log the documents and amounts that cannot be read, keeping the parsed rows for later use."""
-        self.liens = stage(self.liens)
-        failures = liens.parse_failures(self.liens).first().asDict()
-        if any(failures.values()):
-            log.warning("losore: %s", ", ".join(f"{n} {what.replace('_', ' ')}" for what, n in failures.items()))
-        return failures
+        self.keep("liens")
+        return _report("losore", liens.parse_failures(self.liens))
+
+
+def _report(source: str, counts: DataFrame) -> dict[str, int]:
+    faults = counts.first().asDict()
+    if any(faults.values()):
+        log.warning("%s: %s", source, ", ".join(f"{n} {fault.replace('_', ' ')}" for fault, n in faults.items()))
+    return faults

@@ -1,4 +1,4 @@
-SELECT *, (SELECT max(snapshot_date) FROM fartoy) || 'T08:00:00Z' AS uploaded_at
+SELECT *, '2026-02-28T08:00:00Z' AS uploaded_at
 FROM (
     SELECT 'fartoy', count(*), 11 FROM fartoy
     UNION ALL SELECT 'fangstdata', count(*), 13 FROM fangstdata

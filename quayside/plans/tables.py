@@ -8,7 +8,7 @@ from quayside.config import DEFAULTS, Settings
 from quayside.operators import gold, peers
 from quayside.plans.fleet import Fleet
 from quayside.sources.inputs import Locations
-from quayside.sources.sinks import output_table, publish, stage, stage_and_measure
+from quayside.sources.sinks import output_table, publish, stage_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,8 @@ def portfolio_vessel(
     """Publish the gold table of owned vessels with their catch, trend, peers, accounts, lenders and events."""
     fleet = Fleet(spark, locations, settings)
     year = settings.report_year
-    fleet.catch_agg = stage(fleet.catch_agg.where(f"year IN ({year - 1}, {year})"))
+    fleet.catch_agg = fleet.catch_agg.where(f"year IN ({year - 1}, {year})")
+    fleet.keep("catch_agg", "owner_facts", "positions", "latest_events", "finstat_clean")
     return publish(fleet.portfolio_vessel, output_table(spark, output_dir, "portfolio_vessel"))
 
 

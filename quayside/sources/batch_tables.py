@@ -58,8 +58,7 @@ class _Batches:
             return
         folder = storage.child(self.folder, f"batch-{number:012d}-{'full' if full else 'part'}")
         typed = rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in self._stored_columns.items()))
-        draft, n_rows = sinks.write_draft(typed, folder)
-        sinks.promote(self.spark, draft, folder, {"rows": n_rows, **(note or {})})
+        sinks.write_draft(typed, folder).publish(**note or {})
 
 
 class AppendTable(_Batches):

@@ -1,14 +1,15 @@
 """The eight sources as one object, whichever way each of them is laid out in storage."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import DEFAULTS, Settings
 from quayside.operators import series
+from quayside.session import run_together
 from quayside.sources import catalog, readers, storage
 from quayside.sources.schemas import SERIES_COLUMN, SOURCE_COLUMNS, SourceError, empty_table
 
@@ -96,6 +97,13 @@ class Sources:
             return self._read_selected("ledger", readers.read_intact_deliveries)
         return series.latest_files(self.whole("ledger"), "file_date", self.settings.ledger_files)
 
+    def check(self) -> None:
+        """Open all that the gold tables read, so that a missing source or column stops a run before its work begins."""
+        selections = ["register", "landings", "static_reports", "recent_events"]
+        opening = [partial(getattr, self, name) for name in selections]
+        opening += [partial(self.whole, source) for source in SOURCE_COLUMNS if source not in SERIES_COLUMN]
+        run_together(self.spark, opening)
+
     def fingerprints(self) -> dict[str, dict]:
         """Per source: size and digest of the files that the gold tables would be built from, and any cut-off date."""
         found = catalog.fingerprints(self.spark, {source: self._selected_paths(source) for source in SOURCE_COLUMNS})
@@ -135,6 +143,6 @@ class Sources:
             arrived = [path for path in arrived if (catalog.delivery_date(path) or self.as_of) <= self.as_of]
         return arrived[-1:] if source == "fartoy" else arrived[-self.settings.ledger_files :]
 
-    def _read_selected(self, source: str, read) -> DataFrame:
+    def _read_selected(self, source: str, read: Callable[..., DataFrame]) -> DataFrame:
         paths = self._selected_paths(source)
         return read(self.spark, paths, source) if paths else empty_table(self.spark, SOURCE_COLUMNS[source])

@@ -23,7 +23,9 @@ def manifest_path(output_dir: str, day: date) -> str:
     return storage.child(output_dir, "manifests", f"{day}.parquet")
 
 
-def write_manifest(spark: SparkSession, output_dir: str, run_time: datetime, sizes: Mapping[str, tuple[int, int]]) -> DataFrame:
+def write_manifest(
+    spark: SparkSession, output_dir: str, run_time: datetime, sizes: Mapping[str, tuple[int, int]]
+) -> DataFrame:
     """Replace the manifest of the run's UTC date with these numbers of rows and columns, and read it back."""
     moment = in_utc(run_time).replace(tzinfo=None)
     entries = ", ".join(f"'{name}', {rows}L, {cols}" for name, (rows, cols) in sizes.items())

@@ -118,11 +118,13 @@ def conform(stored: DataFrame, source: str, *, exact_types: bool = False, keep_e
         raise SourceError(f"source {source}: {'; '.join(drift)}")
     if drift:
         log.warning("source %s is cast to its declared types: %s", source, "; ".join(drift))
+    ready = set(stored.dtypes)
+    columns = [name if (name, kind) in ready else _cast(name, found[name], kind) for name, kind in declared.items()]
     extra = [f"`{name}`" for name in stored.columns if keep_extra and name.lower() not in declared]
-    return stored.selectExpr(*(_as_declared(name, found[name], kind) for name, kind in declared.items()), *extra)
+    return stored.selectExpr(*columns, *extra)
 
 
-def _as_declared(name: str, stored_type: str, declared_type: str) -> str:
+def _cast(name: str, stored_type: str, declared_type: str) -> str:
     # An id stored as a floating-point number must become '987654321' rather than '9.87654321E8'.
     numeric_id = declared_type == "string" and stored_type in ("float", "double")
     value = f"cast({name} AS bigint)" if numeric_id else name

@@ -8,7 +8,8 @@ the table was built from. One job at a time may write a given table.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
@@ -43,35 +44,65 @@ def read_back(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(table).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
-def write_draft(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> tuple[str, int]:
-    """Write the next version of ``table`` out of sight. Returns its folder and its number of rows."""
-    draft = _beside(frame.sparkSession, table, "_drafts")
-    return draft, _write(frame, draft, partition_by, n_rows="count(*)")["n_rows"]
-
-
 def withdraw(spark: SparkSession, table: str) -> None:
     """Take the current version of a table, if any, out of sight and keep it under ``_replaced/``."""
     if storage.exists(spark, table):
         storage.move(spark, table, _beside(spark, table, "_replaced"))
 
 
-def promote(spark: SparkSession, draft: str, table: str, record: dict[str, Any]) -> None:
-    """Make a complete draft the current version of ``table``."""
-    withdraw(spark, table)
-    storage.move(spark, draft, table)
-    storage.write_json(spark, storage.child(table, RECORD_FILE), record)
-
-
 def read_record(spark: SparkSession, table: str) -> dict[str, Any] | None:
     """The record of a finished table; None if the table is absent or unfinished."""
     return storage.read_json(spark, storage.child(table, RECORD_FILE))
 
 
+@dataclass(frozen=True)
+class Draft:
+    """The next version of ``table``: completely written to ``folder``, but not yet visible."""
+
+    spark: SparkSession
+    table: str
+    folder: str
+    schema: StructType
+    n_rows: int
+
+    def read(self) -> DataFrame:
+        """The rows of the draft, until it is published."""
+        return read_back(self.spark, self.folder, self.schema)
+
+    def publish(self, **notes: Any) -> dict[str, Any]:
+        """Make this the current version, report its size, and return its record, which includes ``notes``."""
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self.schema)
+        record = {"rows": self.n_rows, "cols": len(self.schema), "schema": columns, **notes}
+        withdraw(self.spark, self.table)
+        storage.move(self.spark, self.folder, self.table)
+        storage.write_json(self.spark, storage.child(self.table, RECORD_FILE), record)
+        log.info("%s: wrote %d rows", self.table, self.n_rows)
+        return record
+
+    def publish_partitions(self, column: str, values: Iterable[int]) -> None:
+        """Replace only the partitions ``column=<value>``. One that the draft has no rows for is left empty."""
+        for name in (f"{column}={value}" for value in values):
+            written, partition = storage.child(self.folder, name), storage.child(self.table, name)
+            withdraw(self.spark, partition)
+            if storage.exists(self.spark, written):
+                storage.move(self.spark, written, partition)
+        self.discard()
+
+    def discard(self) -> None:
+        """Remove what is left of the draft. The table is not touched."""
+        storage.remove_own_folder(self.spark, self.folder)
+
+
+def write_draft(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> Draft:
+    """Write the next version of ``table`` out of sight."""
+    spark = frame.sparkSession
+    folder = _beside(spark, table, "_drafts")
+    return Draft(spark, table, folder, frame.schema, _write(frame, folder, partition_by, n="count(*)")["n"])
+
+
 def publish(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace ``table`` with these rows, report their number, and return them as read from there."""
-    draft, n_rows = write_draft(frame, table, partition_by)
-    promote(frame.sparkSession, draft, table, {"rows": n_rows, "cols": len(frame.columns)})
-    log.info("%s: wrote %d rows", table, n_rows)
+    write_draft(frame, table, partition_by).publish()
     return read_back(frame.sparkSession, table, frame.schema)
 
 
@@ -84,17 +115,6 @@ def publish_screened(frame: DataFrame, table: str, accepted: str, partition_by:
     return publish(screened, table, ["outcome", *partition_by])
 
 
-def replace_partitions(frame: DataFrame, table: str, column: str, values: Sequence[int]) -> None:
-    """Replace the partitions ``column=<value>`` of a table with these rows, and leave the others untouched."""
-    spark = frame.sparkSession
-    draft, _ = write_draft(frame.hint("rebalance", column), table, [column])
-    for value in values:
-        written, partition = storage.child(draft, f"{column}={value}"), storage.child(table, f"{column}={value}")
-        withdraw(spark, partition)
-        if storage.exists(spark, written):
-            storage.move(spark, written, partition)
-
-
 def read_partitions(table: str, like: DataFrame) -> DataFrame:
     """A partitioned table with the columns of ``like``; without rows if nothing has been written yet."""
     spark = like.sparkSession

@@ -63,6 +63,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named folder that this run created itself."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)
+
+
 def write_json(spark: SparkSession, location: str, content: dict[str, Any]) -> None:
     """Create a small JSON file that is either absent or complete."""
     unfinished = f"{location}.{uuid.uuid4().hex}"

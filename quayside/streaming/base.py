@@ -20,18 +20,20 @@ def read_stream(spark: SparkSession, folder: str, source: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.parquet(folder)
-    return rows.withColumn("file_date", F.coalesce("file_date", date_in_file_name())) if "file_date" in columns else rows
+    if "file_date" in columns:
+        return rows.withColumn("file_date", F.coalesce("file_date", date_in_file_name()))
+    return rows
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key, which includes ``valid_time``, is not in ``stored``.
 
-    A repeat has the time of its original, so the part of the table that is older than anything in
-    the batch is skipped at the scan.
+    A repeat has the time of its original, so stored rows that are older than anything in the batch
+    are left out. The result is sorted by time, which lets later scans skip such rows unread.
     """
     earliest = rows.agg(F.min("valid_time")).scalar()
     candidates = stored.where(F.isnull("valid_time") | (F.col("valid_time") >= earliest)).select(*keys)
-    return lookup(rows, candidates, keys, "anti", nulls_match=True)
+    return lookup(rows, candidates, keys, "anti", nulls_match=True).sortWithinPartitions("valid_time")
 
 
 class StreamJob(ABC):

@@ -30,7 +30,10 @@ class CatchTotals(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(
-            "radiokallesignal_seddel AS callsign", "trunc(siste_fangstdato, 'month') AS month_start", "rundvekt", "fangstverdi"
+            "radiokallesignal_seddel AS callsign",
+            "trunc(siste_fangstdato, 'month') AS month_start",
+            "rundvekt",
+            "fangstverdi",
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
@@ -42,10 +45,12 @@ class CatchTotals(StreamJob):
             .groupBy(*OWNER_MONTH)
             .agg(*named(**{f"added_{name}": f"sum({name} * coalesce(n_vessels, 1))" for name in SUMS}))
         )
-        updated = lookup(added, self.totals.read(before=number), OWNER_MONTH, nulls_match=True).selectExpr(
+        stored = self.totals.read(before=number, matching=batch.select("month_start").distinct())
+        updated = lookup(added, stored, OWNER_MONTH, nulls_match=True).selectExpr(
             *OWNER_MONTH, *(f"coalesce({name}, 0) + added_{name} AS {name}" for name in SUMS)
         )
         self.totals.merge(number, updated)
 
     def result(self) -> DataFrame:
-        return self.totals.read().select(*OWNER_MONTH, "n_lines", *named(tonnes=thousands("kg"), value_knok=thousands("nok")))
+        amounts = named(tonnes=thousands("kg"), value_knok=thousands("nok"))
+        return self.totals.read().select(*OWNER_MONTH, "n_lines", *amounts)

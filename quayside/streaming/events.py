@@ -1,5 +1,7 @@
 """Streaming jobs that store, rank and announce ledger events one by one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from quayside.sources.sinks import stage
 from quayside.streaming.base import StreamJob, not_yet_stored
 
 EVENT_COLUMNS = {name: SOURCE_COLUMNS["ledger"][name] for name in EVENT_KEY}
+ALERT_COLUMNS = EVENT_COLUMNS | {"dnb_belop": "bigint", "n_vessels": "bigint"}
 
 
 class LedgerIngest(StreamJob):
@@ -29,10 +32,9 @@ class LedgerIngest(StreamJob):
     def process(self, batch: DataFrame, number: int) -> None:
         events = batch.where("orgnr IS NOT NULL").groupBy(*EVENT_KEY).agg(*named(first_file_date="min(file_date)"))
         new = not_yet_stored(events, self.events.read(before=number), EVENT_KEY)
-        run_together(
-            self.spark,
-            [lambda: self.events.append(number, new), lambda: self.quarantine.append(number, batch.where("orgnr IS NULL"))],
-        )
+        nameless = batch.where("orgnr IS NULL")
+        writes = [partial(self.events.append, number, new), partial(self.quarantine.append, number, nameless)]
+        run_together(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.events.read()
@@ -74,7 +76,7 @@ class BorrowerAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, watched: DataFrame) -> None:
         super().__init__(spark, folder)
         self.watched = stage(watched)
-        self.alerts = AppendTable(spark, self.path("alerts"), EVENT_COLUMNS | {"dnb_belop": "bigint", "n_vessels": "bigint"})
+        self.alerts = AppendTable(spark, self.path("alerts"), ALERT_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("data_source").isin(ANNOUNCEMENTS, VESSEL_EVENTS)).select(EVENT_KEY)

@@ -1,5 +1,7 @@
 """Streaming jobs that look at events together in event time: windows, bursts and sequences."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,10 @@ class EventWindows(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         counted, set_aside = batch.where(self.in_time), batch.where(f"NOT ({self.in_time})")
-        run_together(self.spark, [lambda: self._count(counted, number), lambda: self.quarantine.append(number, set_aside)])
+        writes = [partial(self._count, number, counted), partial(self.quarantine.append, number, set_aside)]
+        run_together(self.spark, writes)
 
-    def _count(self, rows: DataFrame, number: int) -> None:
+    def _count(self, number: int, rows: DataFrame) -> None:
         daily = rows.groupBy(*named(day="date(valid_time)"), "data_source", "orgnr").agg(*named(n_rows="count(*)"))
         self.activity.append(number, daily)
 
@@ -101,7 +104,7 @@ class EventBursts(StreamJob):
         self.bursts.merge(number, self._changes(stack([fresh, stored.withColumn("is_stored", F.lit(True))])))
 
     def _changes(self, spans: DataFrame) -> DataFrame:
-        """Join up spans that are close. Gives the bursts that gained events, and deletes the stored ones they swallow."""
+        """Join up close spans: the bursts that gained events, and deletions of the stored ones they swallow."""
         in_order = "PARTITION BY orgnr ORDER BY first_time, last_time"
         reach = f"max(last_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         merged = (
@@ -174,7 +177,8 @@ class RoleChangeAnnouncements(StreamJob):
         return both_sides.where("orgnr IS NOT NULL AND valid_time IS NOT NULL").select(*MOMENT_COLUMNS)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.moments.append(number, not_yet_stored(batch.distinct(), self.moments.read(before=number), list(MOMENT_COLUMNS)))
+        new = not_yet_stored(batch.distinct(), self.moments.read(before=number), list(MOMENT_COLUMNS))
+        self.moments.append(number, new)
 
         # A new moment can only affect its company's announcements from that time on.
         touched = self.moments.read_batch(number).groupBy("orgnr").agg(*named(since="min(valid_time)"))

@@ -24,7 +24,8 @@ def arrow_table(source: str, rows: Iterable[dict]) -> pa.Table:
     """Rows of a source. The columns that a row does not name are null."""
     rows = list(rows)
     assert {name for row in rows for name in row} <= set(SOURCE_COLUMNS[source])
-    return pa.Table.from_pylist(rows, pa.schema({name: ARROW_TYPES[kind] for name, kind in SOURCE_COLUMNS[source].items()}))
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in SOURCE_COLUMNS[source].items()})
+    return pa.Table.from_pylist(rows, schema)
 
 
 def frame(spark: SparkSession, source: str, *rows: dict, **shared) -> DataFrame:

@@ -53,6 +53,6 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same column names, types and rows as ``sql`` gives over the sources in ``folder``."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
-        columns = [(name, SPARK_TYPES.get(str(kind), str(kind))) for name, kind in zip(expected.columns, expected.types)]
+        columns = [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
         assert result.dtypes == columns, f"\n got    {result.dtypes}\n wanted {columns}"
         assert_same_rows(result.collect(), expected.fetchall())

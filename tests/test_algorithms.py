@@ -11,7 +11,7 @@ from quayside.operators.edit_distance import close_pairs
 from quayside.operators.graph import connected_components, nearest_sources
 from quayside.operators.lending import shared_borrower_pairs
 from quayside.operators.ranking import exact_percentiles, value_ranks
-from quayside.operators.rows import repeat_rows
+from quayside.operators.rows import mark_repeats
 from quayside.plans import audits
 from quayside.plans.fleet import Fleet
 from quayside.plans.sql import statement
@@ -63,9 +63,10 @@ def test_ranks_count_smaller_equal_and_greater_values(spark, samples):
     assert len(result) == len(expected) and set(result) == expected
 
 
-def test_rows_are_repeated_across_lots(spark):
-    repeated = repeat_rows(spark.sql("VALUES ('a', 1L), ('b', 10L), ('c', 23L) AS t(name, n)"), "n", per_task=10)
-    assert values(repeated.groupBy("name").count()) == [("a", 1), ("b", 10), ("c", 23)]
+def test_one_of_each_set_of_copies_is_not_a_repeat(spark):
+    rows = spark.createDataFrame(zip(["a"] + ["b"] * 10 + ["c"] * 11 + [None] * 23), "name string")
+    counts = mark_repeats(rows, "again", per_task=10).groupBy("name").pivot("again", [False, True]).count()
+    assert values(counts) == [(None, 1, 22), ("a", 1, None), ("b", 1, 9), ("c", 1, 10)]
 
 
 def test_no_close_pair_is_missed_at_any_length(spark):
@@ -98,7 +99,8 @@ def test_names_get_their_nearest_registered_vessel(spark, awkward_dir):
     for note in set(noted) - {""}:
         distance, name = min((edit_distance(note, name), name) for name in registered if name)
         ids = registered[name]
-        match = (name, distance, len(ids), ids[0] if len(ids) == 1 else None) if distance <= 2 else (None, None, 0, None)
+        only_id = ids[0] if len(ids) == 1 else None
+        match = (name, distance, len(ids), only_id) if distance <= 2 else (None, None, 0, None)
         expected.append((note, noted.count(note), *match))
     assert_same_rows(audits.vessel_name_matches(spark, awkward_dir).collect(), expected)
 
@@ -116,6 +118,10 @@ def made_up_graph(chain_length: int) -> list[tuple[str, str]]:
     return [*chain, *hub, *tangle, *tangle[:5], ("loop", "loop"), ("Ｚ", "between"), ("between", "🐟")]
 
 
+def edge_frame(spark, edges):
+    return spark.createDataFrame(edges, "a string, b string")
+
+
 def search(edges: list[tuple[str, str]], sources: list[str]) -> dict[str, tuple[int, str]]:
     neighbours = defaultdict(set)
     for a, b in edges:
@@ -134,7 +140,7 @@ def search(edges: list[tuple[str, str]], sources: list[str]) -> dict[str, tuple[
 def test_components_of_chains_hubs_and_cycles(spark, chunk_size):
     edges = made_up_graph(chain_length=500)
     members = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(edges, "a string, b string"), chunk_size).collect():
+    for node, component in connected_components(edge_frame(spark, edges), chunk_size).collect():
         members[component].append(node)
     assert sum(map(len, members.values())) == len({node for edge in edges for node in edge})
     assert all(sorted(nodes) == sorted(search(edges, [component])) for component, nodes in members.items())
@@ -144,6 +150,6 @@ def test_components_of_chains_hubs_and_cycles(spark, chunk_size):
 def test_nearest_sources_by_distance_then_name(spark, chunk_size, chain_length):
     edges, sources = made_up_graph(chain_length), ["c0000", "c0010", "s7", "s30", "t1", "t2", "🐟", "Ｚ", "absent"]
     found = nearest_sources(
-        spark.createDataFrame(edges, "a string, b string"), spark.createDataFrame(zip(sources), "node string"), chunk_size
+        edge_frame(spark, edges), spark.createDataFrame(zip(sources), "node string"), chunk_size
     )
     assert_same_rows(found.collect(), [(node, *label) for node, label in search(edges, sources).items()])

@@ -14,8 +14,10 @@ def test_every_report_is_listed_with_a_description(capsys):
 
 
 def test_a_report_follows_the_settings_and_is_written(spark, awkward_dir, tmp_path):
-    main(["report", "finstat_clean", "--sources", awkward_dir, "--output", str(tmp_path), "--accounts-years", "2019-2020"])
-    assert values(spark.read.parquet(str(tmp_path / "reports/finstat_clean")).select("year").distinct()) == [(2019,), (2020,)]
+    options = ["--sources", awkward_dir, "--output", str(tmp_path), "--accounts-years", "2019-2020"]
+    main(["report", "finstat_clean", *options])
+    written = spark.read.parquet(str(tmp_path / "reports/finstat_clean"))
+    assert set(values(written, "year")) == {(2019,), (2020,)}
 
 
 def test_a_stream_catches_up_and_stops(spark, tmp_path, capsys):

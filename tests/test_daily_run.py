@@ -110,3 +110,11 @@ def test_a_missing_source_stops_the_run_before_anything_is_written(spark, awkwar
     with pytest.raises(SourceError, match="ais_live is missing"):
         DailyRun(spark, locations, str(tmp_path / "gold"), RUN_TIME).run()
     assert not (tmp_path / "gold").exists()
+
+
+def test_a_missing_column_stops_the_run_before_any_table_is_built(spark, awkward_dir, tmp_path):
+    incomplete = write_file(tmp_path / "ais_stats.parquet", arrow_table("ais_stats", []).drop(["ais_days"]))
+    locations = locations_under(awkward_dir) | {"ais_stats": incomplete}
+    with pytest.raises(SourceError, match="ais_stats lacks the column.* ais_days"):
+        DailyRun(spark, locations, str(tmp_path / "gold"), RUN_TIME).run()
+    assert not file_versions(tmp_path / "gold")

@@ -54,7 +54,8 @@ def test_approximate_benchmarks_are_within_one_percent_of_rank(spark, folder):
 
 
 def test_price_bands_are_within_half_a_percent_of_rank(spark, folder):
-    groups = f"SELECT art, year(siste_fangstdato), list(fangstverdi / rundvekt) FROM fangstdata WHERE {PRICED} GROUP BY ALL"
+    groups = f"""
+        SELECT art, year(siste_fangstdato), list(fangstverdi / rundvekt) FROM fangstdata WHERE {PRICED} GROUP BY ALL"""
     found = {row[:2]: row[2:] for row in fishing.price_quantiles_approx(spark, folder).collect()}
     for *key, prices in connect(folder).sql(groups).fetchall():
         n, *guesses = found.pop(tuple(key))
@@ -126,16 +127,17 @@ def test_fishing_patterns_are_tight_and_stable(spark, large_dir):
     assert sorted(found["cluster_no"].unique()) == list(range(6))
     means = shares.groupby(found["cluster_no"]).mean().to_numpy()
     distances = ((shares.to_numpy()[:, None] - means) ** 2).sum(axis=2)
-    assert found["squared_distance"].to_numpy() == pytest.approx(distances[range(len(found)), found["cluster_no"]], abs=1e-9)
+    to_own_mean = distances[range(len(found)), found["cluster_no"]]
+    assert found["squared_distance"].to_numpy() == pytest.approx(to_own_mean, abs=1e-9)
     assert (distances.argmin(axis=1) == found["cluster_no"]).mean() >= 0.95
     assert found["squared_distance"].sum() <= 0.55 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
 def test_imputed_values_beat_the_median_price_on_held_out_lines(spark, large_dir):
     training = f"fangstdata WHERE {PRICED} AND day(siste_fangstdato) <= 24"
-    medians = dict(connect(large_dir).sql(f"SELECT art, median(fangstverdi / rundvekt) FROM {training} GROUP BY ALL").fetchall())
+    medians = connect(large_dir).sql(f"SELECT art, median(fangstverdi / rundvekt) FROM {training} GROUP BY ALL")
     held_out = estimates.catch_value_imputation(spark, large_dir).where("line_kind = 'test'").toPandas()
-    baseline = held_out["rundvekt"] * held_out["art"].map(medians)
+    baseline = held_out["rundvekt"] * held_out["art"].map(dict(medians.fetchall()))
 
     def error(guess: pd.Series) -> float:
         return (guess / held_out["fangstverdi"] - 1).abs().median()
@@ -149,7 +151,8 @@ def test_imputation_covers_odd_lines_and_ignores_held_out_values(spark, awkward_
     predicted = values(pricing.impute_values(landings).drop("fangstverdi"))
     assert_same_rows(predicted, values(pricing.impute_values(inflated).drop("fangstverdi")))
     wanted = "coalesce(fangstverdi, 0) = 0 OR (fangstverdi > 0 AND day(siste_fangstdato) > 24)"
-    assert len(predicted) == landings.dropna(subset=["art", "siste_fangstdato"]).where("rundvekt > 0").where(wanted).count()
+    weighed = landings.dropna(subset=["art", "siste_fangstdato"]).where("rundvekt > 0")
+    assert len(predicted) == weighed.where(wanted).count()
     assert all(0 < row[-1] < math.inf for row in predicted)
 
 
@@ -180,7 +183,8 @@ def test_loss_risk_ranks_and_is_calibrated_on_the_held_out_year(spark, large_dir
 
 def test_loss_risk_does_not_look_ahead_and_copes_without_history(spark, awkward_dir):
     trends = owners.financial_trends(spark, awkward_dir)
-    scores = [values(loss_risk.loss_risk(rows, 2024).drop("made_loss")) for rows in (trends, trends.where("year < 2024"))]
+    past = trends.where("year < 2024")
+    scores = [values(loss_risk.loss_risk(rows, 2024).drop("made_loss")) for rows in (trends, past)]
     assert_same_rows(*scores)
     assert len(scores[0]) == trends.where("year = 2023").count() and all(0 < chance < 1 for _, chance in scores[0])
     assert set(values(loss_risk.loss_risk(trends.where("year = 2023"), 2024), "loss_probability")) == {(0.5,)}
@@ -213,5 +217,5 @@ def test_a_planted_anomaly_scores_highest_and_is_explained(spark):
 
 
 def test_every_registered_vessel_gets_one_finite_anomaly_score(spark, folder):
-    scored = estimates.vessel_anomaly_scores(spark, folder)
-    assert values(scored.where("anomaly_score BETWEEN 0 AND 1e6"), "vessel_id") == values(Sources(spark, folder).register, "vessel_id")
+    scored = estimates.vessel_anomaly_scores(spark, folder).where("anomaly_score BETWEEN 0 AND 1e6")
+    assert values(scored, "vessel_id") == values(Sources(spark, folder).register, "vessel_id")

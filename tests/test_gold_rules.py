@@ -1,7 +1,7 @@
 """The business rules of the gold tables, on cases worked out by hand."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -25,6 +25,11 @@ def catch_of(spark, lines, vessels):
     return catch.catch_agg(landings, register, DEFAULTS.catch_years)
 
 
+def owners_of(spark, vessels):
+    activity = frame(spark, "ais_stats", {"orgnr": "000000001", "ais_days": 4}, {"orgnr": "000000002", "ais_days": 0})
+    return gold.owner_facts(frame(spark, "fartoy", *vessels, **VESSEL), activity, segments_of(spark), DNB)
+
+
 def test_creditors_are_focal_other_or_neither(spark):
     cases = {
         ((LISTED, None),): (1, 0, 100, 0, 1, None, "DNB only"),
@@ -56,10 +61,9 @@ def test_another_bank_can_be_the_focal_one(spark):
 
 
 def test_only_company_statements_of_the_chosen_years_are_kept(spark):
-    statements = [{}, {"regnskapstypekode": "K"}, {"regnskapsar": 2025}, {"offentlignr": 1234567891.0}, {"offentlignr": 2.5}]
-    finstat = frame(
-        spark, "finstat", *statements, offentlignr=12345678.0, regnskapsar=2024, regnskapstypekode="R", totaleinntekter=1500.0
-    )
+    filed = {"offentlignr": 12345678.0, "regnskapsar": 2024, "regnskapstypekode": "R", "totaleinntekter": 1500.0}
+    kept = [{}, {"offentlignr": 1234567891.0}, {"offentlignr": 2.5}]
+    finstat = frame(spark, "finstat", *kept, {"regnskapstypekode": "K"}, {"regnskapsar": 2025}, **filed)
     cleaned = accounts.finstat_clean(finstat, DEFAULTS.accounts_years)
     assert values(cleaned, "orgnr", "revenue_knok") == [("000000002", 1.5), ("012345678", 1.5), ("123456789", 1.5)]
 
@@ -79,7 +83,8 @@ def test_latest_event_breaks_ties_by_summary_and_flags_announcements(spark):
         data_source="kunngjoring",
     )
     columns = ["orgnr", "latest_kunngj_event", "latest_kunngj_event_ts", "kunngj_count_60d"]
-    assert values(events.latest_events(ledger), *columns) == [("1", "b", noon, 1), ("2", None, None, 0), ("3", None, None, 1)]
+    latest = events.latest_events(ledger)
+    assert values(latest, *columns) == [("1", "b", noon, 1), ("2", None, None, 0), ("3", None, None, 1)]
 
 
 def test_catch_is_summed_then_rounded(spark):
@@ -89,8 +94,8 @@ def test_catch_is_summed_then_rounded(spark):
         trip | {"redskap_hovedgruppe": "Trål", "rundvekt": 50.0, "fangstverdi": -900.0},
         {"fartoy_id": "2"},
     ]
-    columns = ["fartoy_id", "catch_tonnes", "catch_value_knok", "gear_types", "primary_gear", "landing_days", "n_species"]
-    assert values(catch_of(spark, lines, [{}]), *columns) == [
+    columns = ["catch_tonnes", "catch_value_knok", "gear_types", "primary_gear", "landing_days", "n_species"]
+    assert values(catch_of(spark, lines, [{}]), "fartoy_id", *columns) == [
         ("1", 1.3, 3.0, "Garn/Trål", "Trål", 1, 1),
         ("2", None, 0.0, None, None, 0, 0),
     ]
@@ -103,9 +108,9 @@ def test_a_shared_call_sign_credits_every_holder(spark):
 
 
 def test_distinct_counts_stay_exact_beyond_their_bit_masks(spark):
-    first = date(2023, 12, 1).toordinal()
+    first = date(2023, 12, 1)
     lines = [
-        {"siste_fangstdato": date.fromordinal(first + n % 500), "art": f"S{n % 150}", "redskap_hovedgruppe": f"G{n % 7}"}
+        {"siste_fangstdato": first + timedelta(n % 500), "art": f"S{n % 150}", "redskap_hovedgruppe": f"G{n % 7}"}
         for n in range(1500)
     ]
     assert values(catch_of(spark, lines, [{}]), "landing_days", "n_species") == [(500, 150)]
@@ -119,14 +124,13 @@ def test_quartiles_are_interpolated_over_vessels_with_a_catch(spark):
 
 def test_a_second_transmitter_doubles_a_row_and_its_weight_in_the_means(spark):
     lines = [{"rundvekt": 10_000.0}, {"fartoy_id": "2", "radiokallesignal_seddel": "LA2", "rundvekt": 40_000.0}]
-    caught = catch_of(spark, lines, [{}, {"vessel_id": 2, "radio_call_sign": "LA2", "orgnr": "000000002"}])
+    vessels = [{}, {"vessel_id": 2, "radio_call_sign": "LA2", "orgnr": "000000002"}]
     pairs = ais.callsign_mmsi_pairs(frame(spark, "nsr", {"mmsino": 1}, {"mmsino": 1}, {"mmsino": 2}, callsign="LA1"))
     panel = gold.fleet_panel(
-        catch=caught,
-        ais_stats=frame(spark, "ais_stats", {"orgnr": "000000001", "ais_days": 4}, {"orgnr": "000000002", "ais_days": 0}),
+        catch=catch_of(spark, lines, vessels),
         accounts=accounts.finstat_clean(frame(spark, "finstat"), DEFAULTS.accounts_years),
         positions=ais.positions_by_call_sign(pairs, frame(spark, "ais_live")),
-        segments=segments_of(spark),
+        owners=owners_of(spark, vessels),
     )
     assert values(panel, "fartoy_id", "bank_segment") == [("1", None), ("1", None), ("2", None)]
     capacity = gold.capacity_utilization(panel)
@@ -147,15 +151,17 @@ def test_portfolio_figures(spark):
     portfolio = gold.portfolio_vessel(
         register=frame(spark, "fartoy", *vessels, **VESSEL),
         catch=caught,
-        ais_stats=frame(spark, "ais_stats", {"orgnr": "000000001", "ais_days": 4}),
         accounts=accounts.finstat_clean(frame(spark, "finstat"), DEFAULTS.accounts_years),
         positions=ais.positions_by_call_sign(ais.callsign_mmsi_pairs(frame(spark, "nsr")), frame(spark, "ais_live")),
-        segments=segments_of(spark),
+        owners=owners_of(spark, vessels),
         benchmarks=peers.ref_groups(caught, 2024),
         events=events.latest_events(frame(spark, "ledger")),
     )
-    figures = ["vessel_age", "prior_catch", "yoy_catch_pct", "cpue", "nok_per_tonne", "ref_catch_p50", "vs_ref_catch_ratio"]
-    assert values(portfolio, "vessel_id", *figures) == [(1, 26, 20.0, 50.0, 7.5, 20_000.0, 23.0, 1.33), (2, *[None] * 7)]
+    figures = ["prior_catch", "yoy_catch_pct", "cpue", "nok_per_tonne", "ref_catch_p50", "vs_ref_catch_ratio"]
+    assert values(portfolio, "vessel_id", "vessel_age", *figures) == [
+        (1, 26, 20.0, 50.0, 7.5, 20_000.0, 23.0, 1.33),
+        (2, *[None] * 7),
+    ]
     assert len(portfolio.columns) == 64
 
 
@@ -164,7 +170,9 @@ def test_rounding_follows_the_binary_value_with_halves_away_from_zero(spark):
     assert tuple(spark.range(1).select(cases).first()) == (1.0, 0.28, -3.0, 0.3)
 
 
-@pytest.mark.parametrize("change", [{"catch_years": range(0)}, {"accounts_years": range(2020, 2026, 2)}, {"ledger_files": 0}])
+@pytest.mark.parametrize(
+    "change", [{"catch_years": range(0)}, {"accounts_years": range(2020, 2026, 2)}, {"ledger_files": 0}]
+)
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
         replace(DEFAULTS, **change)

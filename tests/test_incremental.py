@@ -2,14 +2,17 @@
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.config import Settings
 from quayside.incremental.catch_years import CatchYears
 from quayside.incremental.newest_events import NewestEvents
 from quayside.incremental.vessel_master import VesselMaster
+from quayside.plans import merges
 from quayside.plans.sql import statement
 from quayside.sources.inputs import Sources
+from quayside.sources.sinks import withdraw
 from tests.awkward_data import LEDGER_FILES, SNAPSHOTS
 from tests.builders import file_versions, frame, values
 from tests.comparison import assert_matches_sql
@@ -43,6 +46,23 @@ def test_a_corrected_year_file_replaces_its_earlier_version(spark, tmp_path):
     assert values(table.read(), *columns) == [(2024, 0.1, 1, 2, 2025)]
 
 
+def test_a_stop_between_withdrawing_a_year_and_replacing_it_loses_nothing(spark, tmp_path, monkeypatch):
+    def lines(file_year, fartoy_id):
+        return frame(spark, "fangstdata", {}, fangstar="2024", file_year=file_year, fartoy_id=fartoy_id)
+
+    def withdraw_and_stop(*arguments):
+        withdraw(*arguments)
+        raise InterruptedError
+
+    table = CatchYears(spark, str(tmp_path), frame(spark, "fartoy"))
+    table.merge(lines(2024, "early"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("quayside.sources.sinks.withdraw", withdraw_and_stop)
+        table.merge(lines(2025, "late"))
+    table.merge(lines(2025, "late"))
+    assert values(table.read(), "fartoy_id") == [("early",), ("late",)]
+
+
 def test_an_expired_winner_gives_way_or_takes_its_key_with_it(spark, tmp_path):
     days = [date(2026, 1, day) for day in (1, 2, 3)]
     ledger = frame(
@@ -78,3 +98,13 @@ def test_the_vessel_master_goes_on_from_its_last_snapshot(spark, awkward_dir, tm
     assert restarted.catch_up(snapshots) == SNAPSHOTS[3:]
     assert restarted.catch_up(snapshots) == []
     assert_matches_sql(restarted.read(), statement("register_upsert"), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"), [(merges.refresh_catch_years, "catch_agg"), (merges.refresh_newest_events, "newest_events")]
+)
+def test_a_refresh_without_new_deliveries_writes_nothing(spark, awkward_dir, tmp_path, job, expected):
+    job(spark, awkward_dir, str(tmp_path))
+    files = file_versions(tmp_path)
+    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)).drop("last_file_year"), statement(expected), awkward_dir)
+    assert file_versions(tmp_path) == files

@@ -16,7 +16,7 @@ def test_publishing_replaces_a_table_and_keeps_the_version_before(spark, tmp_pat
     table = str(tmp_path / "numbers")
     sinks.publish(spark.range(5), table)
     assert sinks.publish(spark.range(3), table).count() == spark.read.parquet(table).count() == 3
-    assert sinks.read_record(spark, table) == {"rows": 3, "cols": 1}
+    assert sinks.read_record(spark, table) == {"rows": 3, "cols": 1, "schema": "`id` bigint"}
     (replaced,) = (tmp_path / "_replaced").iterdir()
     assert spark.read.parquet(str(replaced)).count() == 5
     largest = max((tmp_path / "numbers").glob("*.parquet"), key=lambda piece: piece.stat().st_size)
