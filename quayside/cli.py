@@ -8,12 +8,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside import storage
 from quayside.config import DEFAULTS, Settings
 from quayside.operators.lending import focal_borrowers
 from quayside.plans import audits, credit, daily, drilldown, estimates, fishing, merges, owners, tables
 from quayside.plans.fleet import Fleet
 from quayside.session import build_session
-from quayside.sources import sinks, storage
+from quayside.sources import sinks
 from quayside.sources.inputs import Locations, locations_under
 from quayside.sources.schemas import SOURCE_COLUMNS, SourceError
 from quayside.streaming.base import StreamJob, read_stream
@@ -127,8 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in REPORTS.items():
-            print(f"{name:30}{job.__doc__.splitlines()[0].replace('``', '')}")
+        print("\n".join(f"{name:30}{job.__doc__.splitlines()[0].replace('``', '')}" for name, job in REPORTS.items()))
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.config import DEFAULTS, Settings
 from quayside.operators import catch
 from quayside.operators.joins import lookup
 from quayside.operators.rows import stack
 from quayside.operators.series import file_labels
-from quayside.sources import catalog, sinks, storage
+from quayside.sources import catalog, sinks
 from quayside.sources.schemas import SOURCE_COLUMNS, empty_table
+from quayside.staging import stage_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -51,14 +53,14 @@ class CatchYears:
         delivery = landings.where(f"file_year BETWEEN {self.years[0]} AND {self.years[-1]}")
         file_years = file_labels(delivery, "file_year")
         cells = catch.landing_cells(catch.lines_in_years(delivery, self.years), self._coded_species(delivery))
-        draft = sinks.write_draft(cells, self.cells, ["file_year"])
+        draft = sinks.Draft(cells, self.cells, ["file_year"])
 
         new, redelivered = draft.read(), F.col("file_year").isin(file_years)
         stored = sinks.read_partitions(self.cells, like=new)
         years, rows = self._upsert(new, replaced=stored.where(redelivered), kept=stored.where(~redelivered))
         log.info("year files %s change the catch years %s", file_years, years)
         if years:
-            sinks.write_draft(rows, self.table, ["year"]).publish_partitions("year", years)
+            sinks.Draft(rows, self.table, ["year"]).publish_partitions("year", years)
             draft.publish_partitions("file_year", file_years)
         else:
             draft.discard()
@@ -72,7 +74,7 @@ class CatchYears:
         cells = new.union(kept)
         is_stored = F.col("year").isin(list(catalog.year_folders(self.spark, self.table)))
         unpaired = new.union(replaced).where(is_stored).groupBy(*new.columns).count().where("count = 1")
-        affected, seen = sinks.stage_and_measure(
+        affected, seen = stage_and_measure(
             stack([unpaired.select(catch.VESSEL_YEAR), cells.where(~is_stored).select("year").distinct()]),
             years="collect_set(year)",
         )

@@ -8,7 +8,7 @@ from quayside.functions.columns import named
 from quayside.functions.measures import thousands
 from quayside.operators.joins import lookup
 from quayside.operators.landings import caught_in, weighed_lines
-from quayside.sources.sinks import stage, stage_and_measure
+from quayside.staging import stage, stage_and_measure
 
 # Each check says that one figure should follow from another.
 CHECKS = {

@@ -7,7 +7,7 @@ from quayside.functions.columns import named
 from quayside.functions.measures import thousands
 from quayside.models.linear import least_squares, linear_form
 from quayside.operators.landings import CATCH_YEAR, caught_in, weighed_lines
-from quayside.sources.sinks import stage
+from quayside.staging import stage
 
 BY_YEAR = "PARTITION BY fartoy_id ORDER BY year"
 EARLIER_YEARS = f"OVER ({BY_YEAR} RANGE BETWEEN 4 PRECEDING AND 1 PRECEDING)"

@@ -7,7 +7,7 @@ from quayside.functions.columns import named
 from quayside.functions.measures import thousands
 from quayside.models.linear import least_squares, linear_form
 from quayside.operators.landings import caught_in, weighed_lines
-from quayside.sources.sinks import stage
+from quayside.staging import stage
 
 FEATURES = ["1", "ln(length)", "ln(engine_power_kw)"]
 RIDGE = 1e-3

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import named
 from quayside.models.linear import linear_form
-from quayside.sources.sinks import stage_and_measure
+from quayside.staging import stage_and_measure
 
 
 def _bounded(value: str, limit: float) -> str:

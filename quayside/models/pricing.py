@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import named
 from quayside.operators.joins import lookup
 from quayside.operators.prices import LINE_COLUMNS
-from quayside.sources.sinks import stage, stage_and_measure
+from quayside.staging import stage, stage_and_measure
 
 # Valued lines after this day of the month are held out, to show how good the estimates are.
 LAST_TRAINING_DAY = 24

@@ -11,7 +11,7 @@ from quayside.functions.columns import named
 from quayside.operators.chunks import map_chunks
 from quayside.operators.joins import lookup
 from quayside.operators.rows import task_count, top_per_key
-from quayside.sources.sinks import stage, stage_and_measure
+from quayside.staging import stage, stage_and_measure
 
 # Ways to sort vessels so that similar ones come close: by their leading species in order of weight,
 # by the two leading ones in either order, and by the three leading ones in any order.
@@ -78,20 +78,27 @@ def similar_vessels(profiles: DataFrame, count: int, run_length: int = VESSELS_P
     return best.select("fartoy_id", "peer_rank", "peer_id", "similarity")
 
 
-def fishing_patterns(profiles: DataFrame, n_patterns: int) -> DataFrame:
+def _as_vectors(profiles: DataFrame, axes: list[str]) -> DataFrame:
+    """Add ``features``: the share of each species in ``axes``, then the share of all the others together."""
+    places = F.transform(F.lit(axes), lambda name: F.array_position("species", name).cast("int") - 1)
+    listed = F.transform(places, lambda place: F.coalesce(F.get("shares", place), F.lit(0.0)))
+    others = F.filter("shares", lambda _, place: ~F.get("species", place).isin(axes))
+    rest = F.aggregate(others, F.lit(0.0), lambda so_far, share: so_far + share)
+    return profiles.withColumn("features", array_to_vector(F.array_append(listed, rest)))
+
+
+def fishing_patterns(profiles: DataFrame, n_patterns: int, n_axes: int = CLUSTERING_SPECIES) -> DataFrame:
     """Each of the ``species_profiles`` with its k-means cluster and its squared distance to the cluster's mean.
 
-    The clusters are learned on the 256 species that carry the most weight in the profiles, which
-    keeps the vectors small whatever the landing notes call a species. The distances use all species.
+    While the clusters are learned, any species beyond the ``n_axes`` weightiest count as one, which
+    keeps the vectors small whatever the landing notes call a species. The distances keep all apart.
     """
     profiles = stage(profiles)
     entries = "inline(arrays_zip(species, shares))"
     weights = profiles.selectExpr(entries).groupBy("species").agg(*named(weight="sum(shares * shares)"))
-    axes = sorted(row.species for row in weights.orderBy(F.desc("weight"), "species").take(CLUSTERING_SPECIES))
+    axes = sorted(row.species for row in weights.orderBy(F.desc("weight"), "species").take(n_axes))
     if axes:
-        places = F.transform(F.lit(axes), lambda name: F.array_position("species", name).cast("int") - 1)
-        dense = F.transform(places, lambda place: F.coalesce(F.get("shares", place), F.lit(0.0)))
-        vectors = stage(profiles.withColumn("features", array_to_vector(dense)))
+        vectors = stage(_as_vectors(profiles, axes))
         k_means = KMeans(k=n_patterns, seed=CLUSTERING_SEED, maxIter=50, tol=1e-3, predictionCol="cluster_no")
         members = k_means.fit(vectors).transform(vectors)
     else:

@@ -17,7 +17,7 @@ from quayside.functions.columns import named
 from quayside.operators.chunks import map_chunks
 from quayside.operators.joins import lookup
 from quayside.operators.rows import stack
-from quayside.sources.sinks import stage, stage_and_measure
+from quayside.staging import stage, stage_and_measure
 
 EDGES_PER_CHUNK = 500_000
 

@@ -192,10 +192,11 @@ def cohort_retention(landings: DataFrame) -> DataFrame:
 
 def activity_sketches(landings: DataFrame) -> DataFrame:
     """Per gear and month: the lines, and mergeable HyperLogLog sketches of vessels and vessel landing days."""
-    days = dated_lines(landings).groupBy("redskap_hovedgruppe", "fartoy_id", "siste_fangstdato").count()
-    return days.groupBy(*named(gear="redskap_hovedgruppe", year=CATCH_YEAR, month="month(siste_fangstdato)")).agg(
+    month = named(gear="redskap_hovedgruppe", year=CATCH_YEAR, month="month(siste_fangstdato)")
+    months = dated_lines(landings).groupBy(*month)
+    return months.agg(
         *named(
-            n_lines="sum(count)",
+            n_lines="count(*)",
             vessels=f"hll_sketch_agg(xxhash64(fartoy_id), {SKETCH_BITS})",
             landing_days=f"hll_sketch_agg(xxhash64(fartoy_id, siste_fangstdato), {SKETCH_BITS})",
         )

@@ -16,7 +16,7 @@ from quayside.operators.joins import lookup
 from quayside.operators.landings import caught_in
 from quayside.operators.ranking import value_ranks
 from quayside.operators.rows import top_per_key
-from quayside.sources.sinks import stage
+from quayside.staging import stage
 
 CREDITORS_PER_BLOCK = 256
 SIGNALS = ["value_drop", "made_loss", "negative_equity", "announced"]

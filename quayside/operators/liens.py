@@ -18,7 +18,7 @@ from quayside.functions.liens import (
 )
 from quayside.operators.joins import lookup
 from quayside.operators.rows import first_per_key, spread
-from quayside.sources.sinks import stage
+from quayside.staging import stage
 
 LIEN_ROW = ["orgnr", "dokumentnummer", "snapshot_date"]
 

@@ -13,7 +13,7 @@ from quayside.operators.catch import lines_in_years
 from quayside.operators.edit_distance import close_pairs
 from quayside.operators.joins import lookup
 from quayside.operators.rows import first_per_key, spread, stack
-from quayside.sources.sinks import stage
+from quayside.staging import stage
 
 
 def callsign_conflicts(register: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from quayside.functions.text import trimmed_upper
 from quayside.operators.graph import connected_components, nearest_sources
 from quayside.operators.joins import lookup
 from quayside.operators.lending import borrower_debt
-from quayside.sources.sinks import stage
+from quayside.staging import stage
 
 
 def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from quayside.functions.columns import named
 from quayside.operators.catch import CATCH_KEY, owned
 from quayside.operators.joins import lookup
 from quayside.operators.ranking import percentile_of_ranks, value_ranks
-from quayside.sources.sinks import stage
+from quayside.staging import stage
 
 PEER_GROUP = ["length_group", "primary_gear"]
 

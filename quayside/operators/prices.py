@@ -8,7 +8,7 @@ from quayside.functions.columns import named
 from quayside.operators.joins import lookup
 from quayside.operators.landings import CATCH_YEAR
 from quayside.operators.ranking import exact_percentiles
-from quayside.sources.sinks import stage
+from quayside.staging import stage
 
 LINE_COLUMNS = ["fartoy_id", "art", "siste_fangstdato", "rundvekt", "fangstverdi"]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import Expression, as_column, named
 from quayside.operators.joins import lookup
-from quayside.sources.sinks import stage_and_measure
+from quayside.staging import stage_and_measure
 
 BANDS_PER_LOG_UNIT = 256
 SPLITS_PER_PASS = 1024
@@ -21,7 +21,7 @@ VALUES_PER_TASK = 2_000_000
 
 def value_band(value: str) -> Column:
     """A band number that never decreases with the value. A band spans about 0.4% at any magnitude."""
-    return F.expr(f"floor(signum({value}) * log1p(abs({value})) * {BANDS_PER_LOG_UNIT})")
+    return F.expr(f"floor(nanvl(signum({value}) * log1p(abs({value})), double('inf')) * {BANDS_PER_LOG_UNIT})")
 
 
 def cumulate(

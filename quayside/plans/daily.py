@@ -18,14 +18,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside import __version__
+from quayside import __version__, storage
 from quayside.config import DEFAULT_RUN_TIME, DEFAULTS, Settings
-from quayside.operators.rows import stack
 from quayside.operators.series import file_labels
 from quayside.plans.fleet import Fleet
 from quayside.session import run_together
-from quayside.sources import manifests, sinks, storage
+from quayside.sources import manifests, sinks
 from quayside.sources.inputs import Locations, Sources
+from quayside.staging import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -145,7 +145,7 @@ class DailyRun:
         left_out = self.fleet.report_unreadable_liens() if name == "bank_segments" else {}
 
         def write() -> sinks.Draft:
-            return sinks.write_draft(getattr(self.fleet, name), self.tables[name])
+            return sinks.Draft(getattr(self.fleet, name), self.tables[name])
 
         if name == "vessel_years":
             draft, left_out = run_together(self.spark, [write, self.fleet.report_unreadable_years])
@@ -174,7 +174,7 @@ def daily_gold_run(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the three gold tables and return the run's manifest."""
-    return DailyRun(spark, locations, output_dir or storage.scratch_folder(spark, "gold"), run_time, settings).run()
+    return DailyRun(spark, locations, output_dir or scratch_folder(spark, "gold"), run_time, settings).run()
 
 
 def gold_backfill(
@@ -184,13 +184,13 @@ def gold_backfill(
     run_dates: Iterable[date] | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Rebuild the gold tables as they stood on past dates, and follow their sizes from date to date.
+    """Rebuild the gold tables as they stood on past dates, and follow their sizes over all dates in the folder.
 
     Each date, by default those of the last three register snapshots, gets its own output folder
     ``<output_dir>/<date>`` and sees only what had arrived by then. The landings carry no arrival
     date, so they are summed once for all dates.
     """
-    root = output_dir or storage.scratch_folder(spark, "backfill")
+    root = output_dir or scratch_folder(spark, "backfill")
     if run_dates is None:
         run_dates = file_labels(Sources(spark, locations).whole("fartoy"), "snapshot_date")[-3:]
     runs = []
@@ -201,5 +201,5 @@ def gold_backfill(
         runs.append(run)
     if runs:
         runs[0].prepare("vessel_years")
-    written = run_together(spark, (run.run for run in runs), at_once=3)
-    return manifests.size_history(stack([manifests.no_manifest(spark), *written]))
+    run_together(spark, (run.run for run in runs), at_once=3)
+    return manifests.size_history(manifests.read_manifests(spark, storage.child(root, "*")))

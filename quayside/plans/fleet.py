@@ -11,7 +11,7 @@ from quayside.operators import accounts, ais, catch, events, gold, liens, peers
 from quayside.session import run_together
 from quayside.sources.inputs import Locations, Sources
 from quayside.sources.schemas import empty_table
-from quayside.sources.sinks import stage
+from quayside.staging import stage
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,8 @@ from quayside.config import DEFAULTS, Settings
 from quayside.operators import gold, peers
 from quayside.plans.fleet import Fleet
 from quayside.sources.inputs import Locations
-from quayside.sources.sinks import output_table, publish, stage_and_measure
+from quayside.sources.sinks import output_table, publish
+from quayside.staging import stage_and_measure
 
 log = logging.getLogger(__name__)
 

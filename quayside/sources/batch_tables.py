@@ -10,9 +10,10 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.operators.joins import lookup
 from quayside.operators.rows import first_per_key, stack
-from quayside.sources import sinks, storage
+from quayside.sources import sinks
 from quayside.sources.schemas import Columns, ddl, empty_table
 
 
@@ -58,7 +59,7 @@ class _Batches:
             return
         folder = storage.child(self.folder, f"batch-{number:012d}-{'full' if full else 'part'}")
         typed = rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in self._stored_columns.items()))
-        sinks.write_draft(typed, folder).publish(**note or {})
+        sinks.Draft(typed, folder).publish(**note or {})
 
 
 class AppendTable(_Batches):

@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.functions.columns import named
 from quayside.operators.rows import stack
-from quayside.sources import storage
 from quayside.sources.schemas import SourceError
 
 # The last ISO date in a name, in a form that Python and Spark read alike.

@@ -7,10 +7,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.config import DEFAULTS, Settings
 from quayside.operators import series
 from quayside.session import run_together
-from quayside.sources import catalog, readers, storage
+from quayside.sources import catalog, readers
 from quayside.sources.schemas import SERIES_COLUMN, SOURCE_COLUMNS, SourceError, empty_table
 
 Locations = str | Mapping[str, str]

@@ -6,8 +6,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.functions.text import utc_stamp
-from quayside.sources import sinks, storage
+from quayside.sources import sinks
 from quayside.sources.schemas import ddl, empty_table
 
 MANIFEST_COLUMNS = {"output": "string", "rows": "bigint", "cols": "int", "uploaded_at": "string"}
@@ -41,14 +42,12 @@ def withdraw_manifest(spark: SparkSession, output_dir: str, day: date) -> None:
     sinks.withdraw(spark, manifest_path(output_dir, day))
 
 
-def no_manifest(spark: SparkSession) -> DataFrame:
-    """A manifest without rows."""
-    return empty_table(spark, MANIFEST_COLUMNS)
-
-
 def read_manifests(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The manifests of all dates in an output folder."""
-    return spark.read.schema(ddl(MANIFEST_COLUMNS)).parquet(storage.child(output_dir, "manifests", "*.parquet"))
+    """The finished manifests of all dates in an output folder, or in all that match a glob pattern."""
+    records = storage.matching(spark, storage.child(output_dir, "manifests", "*.parquet", sinks.RECORD_FILE))
+    if not records:
+        return empty_table(spark, MANIFEST_COLUMNS)
+    return spark.read.schema(ddl(MANIFEST_COLUMNS)).parquet(*(record.rpartition("/")[0] for record in records))
 
 
 def size_history(manifests: DataFrame) -> DataFrame:

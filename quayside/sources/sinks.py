@@ -7,36 +7,26 @@ the table was built from. One job at a time may write a given table.
 """
 
 import logging
-import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.columns import named
-from quayside.sources import storage
+from quayside import storage
+from quayside.staging import scratch_folder, write_and_measure
 
 log = logging.getLogger(__name__)
 
 RECORD_FILE = "_record.json"
 
 
-def _beside(spark: SparkSession, table: str, area: str) -> str:
+def _beside(spark: SparkSession, table: str, area: str) -> tuple[str, str]:
+    """A hidden folder next to ``table``, and a name for the table in it that does not look like a partition."""
     folder, _, name = storage.qualified(spark, table).rpartition("/")
-    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
-    return storage.child(folder, area, f"{name.replace('=', '-')}.{stamp}.{uuid.uuid4().hex[:8]}")
-
-
-def _write(frame: DataFrame, folder: str, partition_by: Sequence[str] = (), **measures: str) -> dict[str, Any]:
-    """Write into a new folder, and take the given aggregates of the rows on their way out."""
-    observation = Observation()
-    observed = frame.observe(observation, *named(**measures)) if measures else frame
-    observed.write.parquet(folder, partitionBy=list(partition_by), compression="snappy")
-    return observation.get if measures else {}
+    return storage.child(folder, area), name.replace("=", "-")
 
 
 def read_back(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -47,7 +37,8 @@ def read_back(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
 def withdraw(spark: SparkSession, table: str) -> None:
     """Take the current version of a table, if any, out of sight and keep it under ``_replaced/``."""
     if storage.exists(spark, table):
-        storage.move(spark, table, _beside(spark, table, "_replaced"))
+        folder, name = _beside(spark, table, "_replaced")
+        storage.move(spark, table, storage.child(folder, f"{name}.{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"))
 
 
 def read_record(spark: SparkSession, table: str) -> dict[str, Any] | None:
@@ -55,15 +46,16 @@ def read_record(spark: SparkSession, table: str) -> dict[str, Any] | None:
     return storage.read_json(spark, storage.child(table, RECORD_FILE))
 
 
-@dataclass(frozen=True)
 class Draft:
-    """The next version of ``table``: completely written to ``folder``, but not yet visible."""
+    """The next version of ``table``. Creating it writes all of ``frame``, but readers do not see it yet."""
 
-    spark: SparkSession
-    table: str
-    folder: str
-    schema: StructType
-    n_rows: int
+    def __init__(self, frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+        self.spark = frame.sparkSession
+        self.table = table
+        self.schema = frame.schema
+        self._workspace = storage.TemporaryFolder(self.spark, *_beside(self.spark, table, "_drafts"))
+        self.folder = storage.child(self._workspace.location, "rows")
+        self.n_rows = write_and_measure(frame, self.folder, partition_by, n="count(*)")["n"]
 
     def read(self) -> DataFrame:
         """The rows of the draft, until it is published."""
@@ -76,6 +68,7 @@ class Draft:
         withdraw(self.spark, self.table)
         storage.move(self.spark, self.folder, self.table)
         storage.write_json(self.spark, storage.child(self.table, RECORD_FILE), record)
+        self.discard()
         log.info("%s: wrote %d rows", self.table, self.n_rows)
         return record
 
@@ -90,19 +83,12 @@ class Draft:
 
     def discard(self) -> None:
         """Remove what is left of the draft. The table is not touched."""
-        storage.remove_own_folder(self.spark, self.folder)
-
-
-def write_draft(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> Draft:
-    """Write the next version of ``table`` out of sight."""
-    spark = frame.sparkSession
-    folder = _beside(spark, table, "_drafts")
-    return Draft(spark, table, folder, frame.schema, _write(frame, folder, partition_by, n="count(*)")["n"])
+        self._workspace.remove()
 
 
 def publish(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace ``table`` with these rows, report their number, and return them as read from there."""
-    write_draft(frame, table, partition_by).publish()
+    Draft(frame, table, partition_by).publish()
     return read_back(frame.sparkSession, table, frame.schema)
 
 
@@ -115,6 +101,11 @@ def publish_screened(frame: DataFrame, table: str, accepted: str, partition_by:
     return publish(screened, table, ["outcome", *partition_by])
 
 
+def publish_year_folders(landings: DataFrame, folder: str) -> None:
+    """Publish landing lines in one ``year=NNNN`` folder per ``file_year``, the form in which they are delivered."""
+    publish(landings.withColumnRenamed("file_year", "year"), folder, ["year"])
+
+
 def read_partitions(table: str, like: DataFrame) -> DataFrame:
     """A partitioned table with the columns of ``like``; without rows if nothing has been written yet."""
     spark = like.sparkSession
@@ -123,21 +114,4 @@ def read_partitions(table: str, like: DataFrame) -> DataFrame:
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job writes the table ``name``: in ``output_dir``, or in a scratch folder if there is none."""
-    return storage.child(output_dir or storage.scratch_folder(spark, "output"), name)
-
-
-def stage_and_measure(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``stage``, and take the given aggregates of the rows in the same pass."""
-    spark = frame.sparkSession
-    folder = storage.child(storage.scratch_folder(spark, "stage"), "rows")
-    measured = _write(frame, folder, **measures)
-    return spark.read.schema(frame.schema).parquet(folder), measured
-
-
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute an intermediate result once, into the shared scratch folder.
-
-    The copy survives the loss of executors and cuts the lineage. Spark also learns its true size,
-    and so broadcasts it in a join if it is small and shuffles it if it is not.
-    """
-    return stage_and_measure(frame)[0]
+    return storage.child(output_dir or scratch_folder(spark, "output"), name)

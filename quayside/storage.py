@@ -1,7 +1,6 @@
 """The few file operations that DataFrames do not offer, through the cluster's Hadoop file systems."""
 
 import json
-import tempfile
 import uuid
 from typing import Any
 
@@ -63,12 +62,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a uniquely named folder that this run created itself."""
-    system, path = _locate(spark, folder)
-    system.delete(path, True)
-
-
 def write_json(spark: SparkSession, location: str, content: dict[str, Any]) -> None:
     """Create a small JSON file that is either absent or complete."""
     unfinished = f"{location}.{uuid.uuid4().hex}"
@@ -93,19 +86,19 @@ def read_json(spark: SparkSession, location: str) -> dict[str, Any] | None:
         stream.close()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new folder that every executor can reach and that lasts until the application ends.
+class TemporaryFolder:
+    """A folder that is created under a new, unique name, and lasts at most until the application ends.
 
-    It lies in the shared folder named by ``spark.checkpoint.dir``. Only a local session may leave
-    that unset, in which case the machine's temporary folder serves.
+    Such folders are the only ones that the library ever removes.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = f"file:{tempfile.gettempdir()}"
-    folder = child(root, f"quayside-{label}-{uuid.uuid4().hex}")
-    system, path = _locate(spark, folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return folder
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.location = child(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._system, self._path = _locate(spark, self.location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside import storage
 from quayside.operators.joins import lookup
-from quayside.sources import storage
 from quayside.sources.readers import date_in_file_name
 from quayside.sources.schemas import SOURCE_COLUMNS, ddl
 

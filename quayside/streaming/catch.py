@@ -8,7 +8,7 @@ from quayside.functions.measures import thousands
 from quayside.operators.catch import sign_holders
 from quayside.operators.joins import lookup
 from quayside.sources.batch_tables import KeyedTable
-from quayside.sources.sinks import stage
+from quayside.staging import stage
 from quayside.streaming.base import StreamJob
 
 OWNER_MONTH = ["orgnr", "month_start"]

@@ -11,7 +11,7 @@ from quayside.operators.joins import lookup
 from quayside.session import run_together
 from quayside.sources.batch_tables import AppendTable, KeyedTable
 from quayside.sources.schemas import SOURCE_COLUMNS
-from quayside.sources.sinks import stage
+from quayside.staging import stage
 from quayside.streaming.base import StreamJob, not_yet_stored
 
 EVENT_COLUMNS = {name: SOURCE_COLUMNS["ledger"][name] for name in EVENT_KEY}

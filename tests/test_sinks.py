@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from quayside.sources import manifests, sinks, storage
+from quayside.sources import manifests, sinks
 from quayside.sources.batch_tables import AppendTable, KeyedTable
+from quayside.staging import scratch_folder
 from tests.builders import values
 
 
@@ -56,7 +57,7 @@ def test_manifests_are_named_and_stamped_in_utc(spark, tmp_path):
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")
 
 
 def test_a_batch_is_appended_once_and_counts_only_when_finished(spark, tmp_path):
