@@ -74,9 +74,9 @@ class CatchYears:
         cells = new.union(kept)
         is_stored = F.col("year").isin(list(catalog.year_folders(self.spark, self.table)))
         unpaired = new.union(replaced).where(is_stored).groupBy(*new.columns).count().where("count = 1")
+        absent_years = cells.union(replaced).where(~is_stored).select("year").distinct()
         affected, seen = stage_and_measure(
-            stack([unpaired.select(catch.VESSEL_YEAR), cells.where(~is_stored).select("year").distinct()]),
-            years="collect_set(year)",
+            stack([unpaired.select(catch.VESSEL_YEAR), absent_years]), years="collect_set(year)"
         )
         years = sorted(seen["years"])
 

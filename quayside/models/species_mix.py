@@ -99,8 +99,9 @@ def fishing_patterns(profiles: DataFrame, n_patterns: int, n_axes: int = CLUSTER
     axes = sorted(row.species for row in weights.orderBy(F.desc("weight"), "species").take(n_axes))
     if axes:
         vectors = stage(_as_vectors(profiles, axes))
-        k_means = KMeans(k=n_patterns, seed=CLUSTERING_SEED, maxIter=50, tol=1e-3, predictionCol="cluster_no")
-        members = k_means.fit(vectors).transform(vectors)
+        # Only the row solver copes with fewer distinct profiles than clusters.
+        k_means = KMeans(k=n_patterns, seed=CLUSTERING_SEED, maxIter=50, tol=1e-3, solver="row")
+        members = k_means.fit(vectors).setPredictionCol("cluster_no").transform(vectors)
     else:
         members = profiles.withColumn("cluster_no", F.lit(0))
 

@@ -100,3 +100,24 @@ def lateness(ledger: DataFrame) -> DataFrame:
             last_file_date="max(last_file_date)",
         )
     )
+
+
+def file_health(ledger: DataFrame, factor: float, weeks: int = 4) -> DataFrame:
+    """One row per day from the first file to the last, with its rows and a ``status``.
+
+    The gold tables count files rather than days, so they hide a gap in the deliveries. A day is
+    ``missing`` without a file, ``small`` or ``large`` if it is more than ``factor`` times off
+    ``usual_rows``, and otherwise ``ok``. The usual size is the median of the files of the same weekday
+    in the ``weeks`` before, so that a weekly rhythm raises no alarm.
+    """
+    earlier = f"PARTITION BY weekday(file_date) ORDER BY file_date RANGE BETWEEN {7 * weeks} PRECEDING AND 1 PRECEDING"
+    files = ledger.groupBy("file_date").agg(*named(n_rows="count(*)"))
+    days = (
+        files.selectExpr("explode(sequence(min(file_date), max(file_date))) AS file_date")
+        .join(files, "file_date", "left")
+        .withColumn("usual_rows", F.expr(f"percentile(n_rows, 0.5D) OVER ({earlier})"))
+        .fillna({"n_rows": 0})
+    )
+    rows, usual = F.col("n_rows"), F.col("usual_rows")
+    status = F.when(rows == 0, "missing").when(rows * factor < usual, "small").when(rows > usual * factor, "large")
+    return days.withColumn("status", status.otherwise("ok"))

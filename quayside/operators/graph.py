@@ -22,10 +22,6 @@ from quayside.staging import stage, stage_and_measure
 EDGES_PER_CHUNK = 500_000
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-
-
 def _kept_together(edges: DataFrame, column: str) -> DataFrame:
     """Bring equal values of ``column`` together as far as a partition holds them.
 
@@ -39,7 +35,8 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
 
     In each pass a node joins the first node, in a fresh pseudo-random order, that it is connected to
     within any chunk, and the graph is contracted accordingly. A constant share of the nodes vanishes
-    per pass, so even a long chain takes a logarithmic number of passes. ``edges`` may be read twice.
+    per pass, so even a long chain takes a logarithmic number of passes. Edges are chunked by ``b``,
+    so it helps to put the shared end there. ``edges`` may be read twice.
     """
 
     def local_leaders(chunk: pd.DataFrame) -> pd.DataFrame:
@@ -56,8 +53,8 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
 
     contractions = []
     for seed in count():
-        drawn = _both_ways(edges).selectExpr("*", f"xxhash64({seed}, a) AS draw_a", f"xxhash64({seed}, b) AS draw_b")
-        offers = map_chunks(_kept_together(drawn, "a"), local_leaders, "node string, leader string", chunk_size)
+        drawn = edges.selectExpr("*", f"xxhash64({seed}, a) AS draw_a", f"xxhash64({seed}, b) AS draw_b")
+        offers = map_chunks(_kept_together(drawn, "b"), local_leaders, "node string, leader string", chunk_size)
         draw = f"xxhash64({seed}, leader)"
         chosen = offers.groupBy("node").agg(
             *named(component=f"min(struct({draw}, leader)).leader", torn="min(leader) != max(leader)")

@@ -4,10 +4,12 @@
 ``figures`` holds one year of ``accounts.key_figures``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.aggregates import total
+from quayside.functions.aggregates import sum_where, total
 from quayside.functions.columns import named
 from quayside.functions.measures import ratio
 from quayside.operators.catch import owned
@@ -145,17 +147,21 @@ def exposure_by_municipality(shares: DataFrame, register: DataFrame) -> DataFram
     )
 
 
-def exposure_by_species(shares: DataFrame, register: DataFrame, landings: DataFrame, year: int) -> DataFrame:
-    """Secured debt per species, with each borrower's debt split like the value of its catch in ``year``."""
-    earnings = (
+def owner_earnings(landings: DataFrame, register: DataFrame, year: int, **by: str) -> DataFrame:
+    """The positive catch value ``nok`` of each owner's vessels in ``year``, split by the named expressions."""
+    return (
         caught_in(landings, year, year)
         .where("fangstverdi > 0")
-        .groupBy("fartoy_id", *named(species="art"))
+        .groupBy("fartoy_id", *named(**by))
         .agg(*named(nok="sum(fangstverdi)"))
         .join(owners_by_landing_id(register), "fartoy_id")
-        .groupBy("orgnr", "species")
+        .groupBy("orgnr", *by)
         .agg(*named(nok="sum(nok)"))
     )
+
+
+def exposure_by_species(shares: DataFrame, earnings: DataFrame) -> DataFrame:
+    """Secured debt per species, with each borrower's debt split like its ``owner_earnings`` by ``species``."""
     return (
         earnings.withColumn("weight", F.expr("nok / sum(nok) OVER (PARTITION BY orgnr)"))
         .join(borrower_debt(shares), "orgnr")
@@ -164,6 +170,54 @@ def exposure_by_species(shares: DataFrame, register: DataFrame, landings: DataFr
     )
 
 
+def price_stress(shares: DataFrame, earnings: DataFrame, figures: DataFrame, drops_pct: Sequence[int]) -> DataFrame:
+    """Per species and fall in its price: the profitable borrowers it would tip into a loss, and their secured debt.
+
+    ``earnings`` is ``owner_earnings`` by ``species``. Catch and costs are taken to stay the same, so
+    all the lost income comes off the net income. That makes it an upper bound for one year.
+    """
+    profits = figures.where("net_income_knok >= 0").selectExpr("orgnr", "net_income_knok * 1000 AS profit_nok")
+    scenarios = (
+        earnings.where("species IS NOT NULL")
+        .join(borrower_debt(shares).join(profits, "orgnr"), "orgnr")
+        .withColumn("price_drop_pct", F.explode(F.lit(list(drops_pct))))
+        .withColumn("tipped", F.expr("nok * price_drop_pct / 100 > profit_nok"))
+    )
+    return scenarios.groupBy("species", "price_drop_pct").agg(
+        *named(
+            n_borrowers="count(*)",
+            lost_income_nok="sum(nok * price_drop_pct / 100)",
+            n_tipped="count_if(tipped)",
+            tipped_total_nok=sum_where("tipped", "total_nok"),
+            tipped_focal_nok=sum_where("tipped", "focal_nok"),
+        )
+    )
+
+
+def borrower_seasonality(borrowers: DataFrame, earnings: DataFrame) -> DataFrame:
+    """How unevenly each borrower earns over the year, for fitting its instalments to its season.
+
+    ``earnings`` is ``owner_earnings`` by ``month``. ``longest_dry_months`` is the longest run of
+    months without income, counted across New Year as if the year repeated itself.
+    """
+    in_order = "OVER (PARTITION BY orgnr ORDER BY month)"
+    next_month = f"coalesce(lead(month) {in_order}, first(month) {in_order} + 12)"
+    seasons = (
+        earnings.withColumn("dry_months", F.expr(f"{next_month} - month - 1"))
+        .groupBy("orgnr")
+        .agg(
+            *named(
+                income_nok="sum(nok)",
+                active_months="count(*)",
+                peak_month="min_by(month, struct(-nok, month))",
+                peak_share="max(nok) / sum(nok)",
+                longest_dry_months="max(dry_months)",
+            )
+        )
+    )
+    return borrowers.join(seasons, "orgnr")
+
+
 def credit_watchlist(
     borrowers: DataFrame, catch: DataFrame, figures: DataFrame, events: DataFrame, year: int
 ) -> DataFrame:

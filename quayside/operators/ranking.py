@@ -69,7 +69,8 @@ def value_ranks(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null ``value``, telling where it stands among the group's rows.
 
     ``n_below``, ``n_equal`` and ``n_above`` count the rows with a smaller, the same and a greater
-    value, and add up to ``n_group``.
+    value, and add up to ``n_group``. A task sees the distinct values of one ``value_band``, which for
+    counts and rounded amounts are few however large the group is.
     """
     counts = frame.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(n="count(*)"))
     return cumulate(counts, keys, value_band(value), [value], sums=["n"]).selectExpr(

@@ -31,7 +31,7 @@ def lien_validation(
     spark: SparkSession, locations: Locations, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the lien rows as accepted or quarantined, and return the quarantined ones with their reason."""
-    screened = liens.screen_liens(Sources(spark, locations).whole("losore"), settings.focal_bank)
+    screened = liens.screen_liens(Fleet(spark, locations).lien_rows, settings.focal_bank)
     written = publish_screened(screened, output_table(spark, output_dir, "screened_liens"), "reason IS NULL")
     return written.where("outcome = 'quarantine'").select(*liens.LIEN_ROW, "reason")
 
@@ -46,6 +46,11 @@ def ledger_lateness(spark: SparkSession, locations: Locations) -> DataFrame:
     return events.lateness(Sources(spark, locations).whole("ledger"))
 
 
+def ledger_file_health(spark: SparkSession, locations: Locations, factor: float = 2.0) -> DataFrame:
+    """Every day of the ledger, marking files that are missing or ``factor`` times off the usual size."""
+    return events.file_health(Sources(spark, locations).whole("ledger"), factor)
+
+
 def callsign_conflicts(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The call signs with several vessels or transmitters, which multiply catch and gold rows."""
     fleet = Fleet(spark, locations, settings)

@@ -1,5 +1,7 @@
 """Jobs about liens, lenders and credit risk."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import DEFAULTS, Settings
@@ -57,8 +59,23 @@ def exposure_by_municipality(spark: SparkSession, locations: Locations, settings
 def exposure_by_species(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """How much secured lending depends on each species, by the borrowers' catch value in the report year."""
     fleet = Fleet(spark, locations, settings)
-    landings = fleet.sources.whole("fangstdata")
-    return lending.exposure_by_species(fleet.current_liens, fleet.register, landings, settings.report_year)
+    return lending.exposure_by_species(fleet.current_liens, fleet.report_year_earnings(species="art"))
+
+
+def species_price_stress(
+    spark: SparkSession, locations: Locations, drops_pct: Sequence[int] = (10, 25, 50), settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The borrowers, and their secured debt, that a fall in the price of each species would tip into a loss."""
+    fleet = Fleet(spark, locations, settings)
+    earnings = fleet.report_year_earnings(species="art")
+    return lending.price_stress(fleet.current_liens, earnings, fleet.report_year_figures, drops_pct)
+
+
+def borrower_seasonality(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+    """The peak month and the longest spell without income of each of the focal bank's fishing borrowers."""
+    fleet = Fleet(spark, locations, settings)
+    borrowers = lending.focal_borrowers(fleet.bank_segments, fleet.register)
+    return lending.borrower_seasonality(borrowers, fleet.report_year_earnings(month="month(siste_fangstdato)"))
 
 
 def portfolio_daily_changes(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,7 +7,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import DEFAULTS, Settings
-from quayside.operators import accounts, ais, catch, events, gold, liens, peers
+from quayside.operators import accounts, ais, catch, events, gold, lending, liens, peers
+from quayside.operators.rows import spread
 from quayside.session import run_together
 from quayside.sources.inputs import Locations, Sources
 from quayside.sources.schemas import empty_table
@@ -64,10 +65,19 @@ class Fleet:
         """One statement per company for the report year."""
         return accounts.key_figures(self.finstat_clean.where(f"year = {self.settings.report_year}")).drop("year")
 
+    def report_year_earnings(self, **by: str) -> DataFrame:
+        """Each owner's catch value in the report year, split by the named expressions."""
+        return lending.owner_earnings(self.sources.whole("fangstdata"), self.register, self.settings.report_year, **by)
+
+    @cached_property
+    def lien_rows(self) -> DataFrame:
+        """The lien rows, on all cores even if they come as one file, because parsing them is costly."""
+        return spread(self.sources.whole("losore"))
+
     @cached_property
     def liens(self) -> DataFrame:
         """The lien rows with their documents parsed."""
-        return liens.parse_liens(self.sources.whole("losore")).drop("full_json")
+        return liens.parse_liens(self.lien_rows).drop("full_json")
 
     @cached_property
     def bank_segments(self) -> DataFrame:
@@ -77,7 +87,7 @@ class Fleet:
     @cached_property
     def current_liens(self) -> DataFrame:
         """Every document's current amount, split among its debtors and creditors."""
-        return liens.current_liens(self.sources.whole("losore"), self.settings.focal_bank)
+        return liens.current_liens(self.lien_rows, self.settings.focal_bank)
 
     @cached_property
     def latest_events(self) -> DataFrame:

@@ -33,22 +33,25 @@ class _Batches:
 
     def batches(self) -> list[Batch]:
         """The finished batches, oldest first."""
-        found = []
-        for record in storage.matching(self.spark, storage.child(self.folder, "batch-*", sinks.RECORD_FILE)):
-            folder = record.rpartition("/")[0]
-            _, number, kind = storage.base_name(folder).split("-")
-            found.append(Batch(int(number), kind == "full", folder))
-        return sorted(found)
+        return self._finished("*")
 
     def has_batch(self, number: int) -> bool:
         """Whether batch ``number`` is finished."""
-        return any(batch.number == number for batch in self.batches())
+        return bool(self._finished(f"{number:012d}"))
 
     def last_record(self) -> dict[str, Any] | None:
         """What the writer noted with the newest batch; None while there is no batch."""
         batches = self.batches()
         return sinks.read_record(self.spark, batches[-1].folder) if batches else None
 
+    def _finished(self, numbers: str) -> list[Batch]:
+        found = []
+        for record in storage.matching(self.spark, storage.child(self.folder, f"batch-{numbers}-*", sinks.RECORD_FILE)):
+            folder = record.rpartition("/")[0]
+            _, number, kind = folder.rsplit("-", 2)
+            found.append(Batch(int(number), kind == "full", folder))
+        return sorted(found)
+
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         if not batches:
             return empty_table(self.spark, self._stored_columns)
@@ -75,7 +78,7 @@ class AppendTable(_Batches):
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
-        return self._scan([batch for batch in self.batches() if batch.number == number])
+        return self._scan(self._finished(f"{number:012d}"))
 
 
 class KeyedTable(_Batches):

@@ -12,11 +12,6 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def base_name(location: str) -> str:
-    """The last part of a location."""
-    return location.rstrip("/").rpartition("/")[2]
-
-
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

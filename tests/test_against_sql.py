@@ -6,7 +6,7 @@ import pytest
 
 from quayside.cli import REPORTS
 from quayside.plans.sql import FOLDER, statement
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, connect
 
 STATED = [name for name in REPORTS if (FOLDER / f"{name}.sql").exists()]
 
@@ -29,3 +29,11 @@ def comparisons(request, spark, data_root, awkward_dir):
 @pytest.mark.parametrize("name", STATED)
 def test_report_equals_its_sql(comparisons, name, data):
     comparisons[name, data].result()
+
+
+@pytest.mark.parametrize(
+    ("name", "n_keys"), [("capacity_utilization", 3), ("catch_in_capacity_order", 3), ("largest_report_files", 2)]
+)
+def test_sorted_reports_come_in_the_order_of_their_sql(spark, awkward_dir, name, n_keys):
+    expected = connect(awkward_dir).sql(statement(name)).fetchall()
+    assert [row[:n_keys] for row in REPORTS[name](spark, awkward_dir).collect()] == [row[:n_keys] for row in expected]
