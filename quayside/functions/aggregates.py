@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import Expression, as_column
 from quayside.functions.measures import rounded
 
+BITS_PER_WORD = 64
+WORDS_PER_YEAR = 6
+
 
 def total(value: Expression) -> Column:
     """The sum of doubles; 0 rather than null when there is no value."""
@@ -22,15 +25,23 @@ def any_flag(condition: Expression) -> Column:
     return F.max(F.when(as_column(condition), 1).otherwise(0))
 
 
+def bit_set(number: str, n_words: int) -> list[str]:
+    """Aggregates that together hold the set of the integers ``number``, as one bit each in words of 64.
+
+    The words can be merged with ``bit_or`` and counted with ``bit_count``. Numbers that are negative,
+    null or beyond the last word are ignored.
+    """
+    bit = f"shiftleft(1L, ({number}) & 63)"
+    return [f"bit_or(if(shiftright({number}, 6) = {word}, {bit}, 0L))" for word in range(n_words)]
+
+
 def distinct_days(day: str) -> Column:
     """The exact number of distinct dates in a group that lies within one calendar year.
 
-    Each day of the year is a bit in one of six words. Unlike ``count(DISTINCT ...)``, this needs no
-    shuffle of its own.
+    Unlike ``count(DISTINCT ...)``, a bit set needs no shuffle of its own.
     """
-    number = f"dayofyear({day})"
-    words = (f"bit_or(if(shiftright({number}, 6) = {word}, shiftleft(1L, {number} & 63), 0L))" for word in range(6))
-    return F.expr(f"bigint({' + '.join(f'bit_count({word})' for word in words)})")
+    counts = (f"bit_count({word})" for word in bit_set(f"dayofyear({day})", WORDS_PER_YEAR))
+    return F.expr(f"bigint({' + '.join(counts)})")
 
 
 def listed(value: Expression, separator: str) -> Column:

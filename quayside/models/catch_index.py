@@ -7,9 +7,22 @@ from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import distinct_days
 from quayside.functions.columns import named
+from quayside.operators.chunks import runs_in_tasks
 from quayside.operators.landings import CATCH_YEAR, caught_in, weighed_lines
 
 
+@runs_in_tasks
+def _solve_gear(equations: pd.DataFrame) -> pd.DataFrame:
+    """Solve one gear's equations for the years that are tied to its first, whose effect is fixed at zero."""
+    diagonal = equations[equations["year"] == equations["other_year"]].sort_values("year")
+    matrix = equations.pivot(index="year", columns="other_year", values="coefficient")
+    tied = np.linalg.matrix_power(matrix.notna().to_numpy(), len(matrix))[0]
+    free = np.flatnonzero(tied)[1:]
+    effects = np.where(tied, 0.0, np.nan)
+    effects[free] = np.linalg.solve(matrix.fillna(0).iloc[free, free], diagonal["deviation"].iloc[free])
+    return diagonal[["gear", "year", "n_vessels"]].assign(catch_index=np.exp(effects))
+
+
 def standardized_catch_index(landings: DataFrame, years: range) -> DataFrame:
     """Per gear and year, catch per landing day relative to the gear's first year, at equal vessels.
 
@@ -18,16 +31,6 @@ def standardized_catch_index(landings: DataFrame, years: range) -> DataFrame:
     per year, whose sums Spark aggregates, so the task that solves a gear sees only years times years
     rows. A year that no chain of shared vessels ties to the first has no index.
     """
-
-    def solve(equations: pd.DataFrame) -> pd.DataFrame:
-        diagonal = equations[equations["year"] == equations["other_year"]].sort_values("year")
-        matrix = equations.pivot(index="year", columns="other_year", values="coefficient")
-        tied = np.linalg.matrix_power(matrix.notna().to_numpy(), len(matrix))[0]
-        free = np.flatnonzero(tied)[1:]
-        effects = np.where(tied, 0.0, np.nan)
-        effects[free] = np.linalg.solve(matrix.fillna(0).iloc[free, free], diagonal["deviation"].iloc[free])
-        return diagonal[["gear", "year", "n_vessels"]].assign(catch_index=np.exp(effects))
-
     rates = (
         weighed_lines(caught_in(landings, years[0], years[-1]))
         .where("redskap_hovedgruppe IS NOT NULL")
@@ -49,4 +52,5 @@ def standardized_catch_index(landings: DataFrame, years: range) -> DataFrame:
             )
         )
     )
-    return equations.groupBy("gear").applyInPandas(solve, "gear string, year int, n_vessels bigint, catch_index double")
+    schema = "gear string, year int, n_vessels bigint, catch_index double"
+    return equations.groupBy("gear").applyInPandas(_solve_gear, schema)

@@ -1,5 +1,7 @@
 """Peers found from what vessels catch: each vessel's nearest neighbours, and a few broad fishing patterns."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import named
-from quayside.operators.chunks import map_chunks
+from quayside.operators.chunks import map_chunks, runs_in_tasks
 from quayside.operators.joins import lookup
 from quayside.operators.rows import task_count, top_per_key
 from quayside.staging import stage, stage_and_measure
@@ -40,6 +42,24 @@ def species_profiles(landings: DataFrame) -> DataFrame:
     )
 
 
+@runs_in_tasks
+def _best_in_run(run: pd.DataFrame, count: int) -> pd.DataFrame:
+    """For each vessel of a run, the ``count`` others in it with the greatest cosine."""
+    run = run.drop_duplicates("fartoy_id")
+    ids = run["fartoy_id"].to_numpy()
+    rows = np.repeat(np.arange(len(ids)), run["species"].map(len))
+    columns, species = pd.factorize(np.concatenate(run["species"].to_list()))
+    matrix = np.zeros((len(ids), len(species)))
+    matrix[rows, columns] = np.concatenate(run["shares"].to_list())
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = np.minimum(matrix @ matrix.T, 1.0)
+    np.fill_diagonal(cosines, -1.0)
+    wanted = min(count, len(ids) - 1)
+    own = np.repeat(np.arange(len(ids)), wanted)
+    peer = np.argpartition(-cosines, wanted, axis=1)[:, :wanted].ravel()
+    return pd.DataFrame({"fartoy_id": ids[own], "peer_id": ids[peer], "similarity": cosines[own, peer]})
+
+
 def similar_vessels(profiles: DataFrame, count: int, run_length: int = VESSELS_PER_RUN) -> DataFrame:
     """For each of the ``species_profiles``, ``count`` others with nearly the greatest cosine similarity.
 
@@ -48,22 +68,6 @@ def similar_vessels(profiles: DataFrame, count: int, run_length: int = VESSELS_P
     the number of vessels, even if most of them fish alike. The similarities are exact; a closer
     vessel outside all three runs can be missed.
     """
-
-    def best_in_run(run: pd.DataFrame) -> pd.DataFrame:
-        run = run.drop_duplicates("fartoy_id")
-        ids = run["fartoy_id"].to_numpy()
-        rows = np.repeat(np.arange(len(ids)), run["species"].map(len))
-        columns, species = pd.factorize(np.concatenate(run["species"].to_list()))
-        matrix = np.zeros((len(ids), len(species)))
-        matrix[rows, columns] = np.concatenate(run["shares"].to_list())
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        cosines = np.minimum(matrix @ matrix.T, 1.0)
-        np.fill_diagonal(cosines, -1.0)
-        wanted = min(count, len(ids) - 1)
-        own = np.repeat(np.arange(len(ids)), wanted)
-        peer = np.argpartition(-cosines, wanted, axis=1)[:, :wanted].ravel()
-        return pd.DataFrame({"fartoy_id": ids[own], "peer_id": ids[peer], "similarity": cosines[own, peer]})
-
     run_length = max(run_length, len(ORDERINGS) * (count + 1))
     profiles, seen = stage_and_measure(profiles.drop("total_kg"), n="count(*)")
     n_runs = seen["n"] * len(ORDERINGS) // run_length
@@ -72,7 +76,8 @@ def similar_vessels(profiles: DataFrame, count: int, run_length: int = VESSELS_P
     placed = profiles.selectExpr("*", f"posexplode(array({', '.join(ORDERINGS)})) AS (ordering, leading)")
     order = ["ordering", "leading", F.expr("floor(shares[0] * 10)"), F.expr("float(get(shares, 1))"), "fartoy_id"]
     in_order = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop("ordering", "leading")
-    found = map_chunks(in_order, best_in_run, "fartoy_id string, peer_id string, similarity double", run_length)
+    schema = "fartoy_id string, peer_id string, similarity double"
+    found = map_chunks(in_order, partial(_best_in_run, count=count), schema, run_length)
     candidates = found.repartition("fartoy_id").dropDuplicates(["fartoy_id", "peer_id"])
     best = top_per_key(candidates, ["fartoy_id"], [F.desc("similarity"), "peer_id"], count, "peer_rank")
     return best.select("fartoy_id", "peer_rank", "peer_id", "similarity")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.aggregates import listed, sum_where
+from quayside.functions.aggregates import BITS_PER_WORD, WORDS_PER_YEAR, bit_set, listed, sum_where
 from quayside.functions.columns import named
 from quayside.functions.measures import rounded, thousands
 from quayside.functions.text import four_digit_year
@@ -19,8 +19,7 @@ from quayside.operators.joins import lookup
 VESSEL_YEAR = ["fartoy_id", "year", "callsign"]
 CATCH_KEY = ["fartoy_id", "orgnr", "year", "callsign"]
 
-BITS_PER_WORD = 64
-DAY_WORDS = [f"days_{word}" for word in range(6)]
+DAY_WORDS = [f"days_{word}" for word in range(WORDS_PER_YEAR)]
 
 
 def lines_in_years(landings: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -55,10 +54,6 @@ def landing_cells(lines: DataFrame, coded_species: Column | None = None) -> Data
     """
     species_no = F.lit(0) if coded_species is None else F.array_position(coded_species, F.col("art"))
     coded = lines.select("*", *named(day="datediff(siste_fangstdato, make_date(year, 1, 1))", species_no=species_no))
-    day_bits = {
-        name: f"bit_or(if(shiftright(day, 6) = {word}, shiftleft(1L, day & 63), 0L))"
-        for word, name in enumerate(DAY_WORDS)
-    }
     return coded.groupBy(
         *VESSEL_YEAR,
         "file_year",
@@ -66,7 +61,7 @@ def landing_cells(lines: DataFrame, coded_species: Column | None = None) -> Data
             note_name="fartoynavn",
             length_group="lengdegruppe",
             gear="redskap_hovedgruppe",
-            other_day=f"if(day < 0 OR day >= {BITS_PER_WORD * len(DAY_WORDS)}, day, NULL)",
+            other_day=f"if(day < 0 OR day >= {BITS_PER_WORD * WORDS_PER_YEAR}, day, NULL)",
             other_species="if(species_no = 0, art, NULL)",
         ),
     ).agg(
@@ -75,8 +70,8 @@ def landing_cells(lines: DataFrame, coded_species: Column | None = None) -> Data
             nok=sum_where("fangstverdi > 0", "fangstverdi"),
             max_crew="max(besetning)",
             gt="max(bruttotonnasje_annen)",
-            species_bits="bit_or(if(species_no > 0, shiftleft(1L, int(species_no) - 1), 0L))",
-            **day_bits,
+            species_bits=bit_set("int(species_no) - 1", 1)[0],
+            **dict(zip(DAY_WORDS, bit_set("day", WORDS_PER_YEAR))),
         )
     )
 

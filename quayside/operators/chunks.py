@@ -1,15 +1,19 @@
-"""Running NumPy code on consecutive rows, a bounded number at a time.
-
-Callers define that code inside a function. Spark then ships it with the job, and the executors
-need only NumPy and pandas.
-"""
+"""Running NumPy code inside tasks, on a bounded number of rows at a time."""
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
+def runs_in_tasks(function: Callable) -> Callable:
+    """Have Spark send this function's code with the job, so that executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
+
+
 def map_chunks(frame: DataFrame, handle: Callable[[pd.DataFrame], pd.DataFrame], schema: str, size: int) -> DataFrame:
     """Apply ``handle`` to every run of ``size`` rows of each partition.
 

@@ -15,7 +15,7 @@ PROCUREMENT = "doffin"
 TRACKED_SOURCES = [VESSEL_EVENTS, ROLE_CHANGES, COMPANY_REGISTER, ANNOUNCEMENTS, PROCUREMENT]
 
 # The sources whose newest event is shown in the portfolio, and the column that shows it.
-EVENT_COLUMNS = {
+LATEST_COLUMNS = {
     VESSEL_EVENTS: "latest_vessel_event",
     ROLE_CHANGES: "latest_roller_event",
     COMPANY_REGISTER: "latest_enheter_event",
@@ -51,12 +51,12 @@ def latest_events(ledger: DataFrame) -> DataFrame:
     """
     newest = {
         name: f"max(if(data_source = '{source}', struct(valid_time, summary), NULL))"
-        for source, name in EVENT_COLUMNS.items()
+        for source, name in LATEST_COLUMNS.items()
     }
     unpacked = [
         column for name in newest for column in (f"{name}.summary AS {name}", f"{name}.valid_time AS {name}_ts")
     ]
-    announced = f"bigint({EVENT_COLUMNS[ANNOUNCEMENTS]} IS NOT NULL) AS kunngj_count_60d"
+    announced = f"bigint({LATEST_COLUMNS[ANNOUNCEMENTS]} IS NOT NULL) AS kunngj_count_60d"
     return tracked(ledger).groupBy("orgnr").agg(*named(**newest)).selectExpr("orgnr", *unpacked, announced)
 
 

@@ -16,7 +16,7 @@ from quayside.functions.measures import age_in, percent_change, ratio, rounded
 from quayside.operators.accounts import AMOUNTS
 from quayside.operators.ais import POSITION_COLUMNS
 from quayside.operators.catch import owned
-from quayside.operators.events import EVENT_COLUMNS
+from quayside.operators.events import LATEST_COLUMNS
 from quayside.operators.joins import lookup
 from quayside.operators.liens import with_segment_label
 from quayside.operators.peers import PEER_GROUP
@@ -38,7 +38,7 @@ ACTIVITY = ["ais_days", "n_positions", "positions_underway", "ais_first_seen", "
 POSITION = list(POSITION_COLUMNS.values())
 LENDING = ["bank_segment", "dnb_belop", "other_belop", "n_liens", "other_bank_names"]
 BENCHMARKS = ["ref_catch_p25", "ref_catch_p50", "ref_catch_p75", "ref_value_p50", "ref_landing_days_p50"]
-EVENTS = [*(column for name in EVENT_COLUMNS.values() for column in (name, f"{name}_ts")), "kunngj_count_60d"]
+EVENTS = [*(column for name in LATEST_COLUMNS.values() for column in (name, f"{name}_ts")), "kunngj_count_60d"]
 CAPACITY_KEY = ["year", "length_group", "gear_type"]
 
 

@@ -2,9 +2,9 @@
 
 A graph is a frame of edges between the text ids ``a`` and ``b``. Both algorithms let Spark cut the
 edges into chunks of bounded size, settle each chunk inside its task, and reconcile the chunks with
-a shuffle. That takes far fewer passes than moving one edge per shuffle. The edges of a hub are
-split over tasks like any other skewed key. Every pass is written to the shared scratch folder, so
-a lost executor costs a part of one pass.
+a shuffle. That takes far fewer passes than moving one edge per shuffle. A node is *torn* while the
+chunks that hold it disagree about it. The edges of a hub are split over tasks like any other skewed
+key. Every pass is staged, so a lost executor costs a part of one pass.
 """
 
 from itertools import count
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from quayside.functions.columns import named
-from quayside.operators.chunks import map_chunks
+from quayside.operators.chunks import map_chunks, runs_in_tasks
 from quayside.operators.joins import lookup
 from quayside.operators.rows import stack
 from quayside.staging import stage, stage_and_measure
@@ -30,6 +30,43 @@ def _kept_together(edges: DataFrame, column: str) -> DataFrame:
     return edges.hint("rebalance", column).sortWithinPartitions(column, "a", "b")
 
 
+def _at_both_ends(chunk: pd.DataFrame, prefix: str = "") -> pd.Series:
+    """The column ``<prefix>a`` followed by the column ``<prefix>b``."""
+    return pd.concat([chunk[f"{prefix}a"], chunk[f"{prefix}b"]], ignore_index=True)
+
+
+@runs_in_tasks
+def _leaders_in_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
+    """For each node, the node with the lowest draw that the chunk's edges connect it to."""
+    ends = _at_both_ends(chunk)
+    ids = pd.Index(ends.take(_at_both_ends(chunk, "draw_").argsort()).unique())
+    a, b = np.split(ids.get_indexer(ends), 2)
+    leader = np.arange(len(ids))
+    while (apart := leader[a] != leader[b]).any():
+        a, b = leader[a[apart]], leader[b[apart]]
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return pd.DataFrame({"node": ids, "leader": ids[leader]})
+
+
+def _choose_leaders(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
+    """Per ``node``: the best leader that any chunk offers, as ``component``, and whether the node is ``torn``."""
+    drawn = edges.selectExpr("*", f"xxhash64({seed}, a) AS draw_a", f"xxhash64({seed}, b) AS draw_b")
+    offers = map_chunks(_kept_together(drawn, "b"), _leaders_in_chunk, "node string, leader string", chunk_size)
+    return offers.groupBy("node").agg(
+        *named(component=f"min(struct(xxhash64({seed}, leader), leader)).leader", torn="min(leader) != max(leader)")
+    )
+
+
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct edges that are left between the leaders."""
+    for end in "ab":
+        edges = lookup(edges, merges.toDF(end, f"new_{end}"), end)
+    between = edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    return between.distinct()
+
+
 def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Every ``node`` of the edges with its ``component``, the id of an arbitrary node of that component.
 
@@ -38,36 +75,13 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     per pass, so even a long chain takes a logarithmic number of passes. Edges are chunked by ``b``,
     so it helps to put the shared end there. ``edges`` may be read twice.
     """
-
-    def local_leaders(chunk: pd.DataFrame) -> pd.DataFrame:
-        ends = pd.concat([chunk["a"], chunk["b"]], ignore_index=True)
-        ids = pd.Index(ends.take(np.concatenate([chunk["draw_a"], chunk["draw_b"]]).argsort()).unique())
-        a, b = np.split(ids.get_indexer(ends), 2)
-        leader = np.arange(len(ids))
-        while (apart := leader[a] != leader[b]).any():
-            a, b = leader[a[apart]], leader[b[apart]]
-            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
-        return pd.DataFrame({"node": ids, "leader": ids[leader]})
-
     contractions = []
     for seed in count():
-        drawn = edges.selectExpr("*", f"xxhash64({seed}, a) AS draw_a", f"xxhash64({seed}, b) AS draw_b")
-        offers = map_chunks(_kept_together(drawn, "b"), local_leaders, "node string, leader string", chunk_size)
-        draw = f"xxhash64({seed}, leader)"
-        chosen = offers.groupBy("node").agg(
-            *named(component=f"min(struct({draw}, leader)).leader", torn="min(leader) != max(leader)")
-        )
-        chosen, measured = stage_and_measure(chosen, n_torn="count_if(torn)")
-        merges = chosen.drop("torn")
-        contractions.append(merges)
+        chosen, measured = stage_and_measure(_choose_leaders(edges, seed, chunk_size), n_torn="count_if(torn)")
+        contractions.append(chosen.drop("torn"))
         if not measured["n_torn"]:
             break
-        for end in "ab":
-            edges = lookup(edges, merges.toDF(end, f"new_{end}"), end)
-        kept = edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges = stage(kept.distinct())
+        edges = stage(_contract(edges, contractions[-1]))
 
     labels = contractions.pop()
     for merges in reversed(contractions):
@@ -77,63 +91,68 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     return stage(labels) if contractions else labels
 
 
+@runs_in_tasks
+def _search_in_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
+    """Carry the distances known so far along the chunk's edges until none improves. Unreached nodes get nulls."""
+    tails, ids = pd.factorize(_at_both_ends(chunk))
+    origins, origin_ids = pd.factorize(_at_both_ends(chunk, "source_"), sort=True)
+    by_tail = tails.argsort()
+    heads = np.roll(tails, len(chunk))[by_tail]
+    degree = np.bincount(tails)
+    first_edge = degree.cumsum() - degree
+
+    # One number orders the labels by distance, then by source.
+    step, unreached = max(len(origin_ids), 1), np.iinfo(np.int64).max
+    label = np.full(len(ids), unreached)
+    known = origins >= 0
+    label[tails[known]] = _at_both_ends(chunk, "distance_")[known].to_numpy(np.int64) * step + origins[known]
+    frontier = np.flatnonzero(label < unreached)
+    while len(frontier):
+        fan = degree[frontier]
+        targets = heads[np.repeat(first_edge[frontier] - fan.cumsum() + fan, fan) + np.arange(fan.sum())]
+        offered = np.repeat(label[frontier], fan) + step
+        better = offered < label[targets]
+        np.minimum.at(label, targets[better], offered[better])
+        frontier = np.unique(targets[better])
+
+    reached = np.flatnonzero(label < unreached)
+    nodes = pd.DataFrame({"node": ids, "component": np.tile(chunk["component"], 2)[by_tail[first_edge]]})
+    return nodes.assign(
+        distance=pd.Series(label[reached] // step, reached, dtype="Int64"),
+        source=pd.Series(origin_ids[label[reached] % step], reached, dtype=object),
+    )
+
+
+def _improve_distances(edges: DataFrame, best: DataFrame, chunk_size: int) -> DataFrame:
+    """Per reached ``node``: the best ``distance`` and ``source`` that any chunk offers, and whether it is ``torn``."""
+    for end in "ab":
+        edges = lookup(edges, best.toDF(end, f"distance_{end}", f"source_{end}"), end)
+    schema = "node string, component string, distance bigint, source string"
+    offers = map_chunks(_kept_together(edges, "component"), _search_in_chunk, schema, chunk_size)
+    offer = "struct(distance IS NULL AS unreached, distance, source)"
+    return (
+        offers.groupBy("node", "component")
+        .agg(*named(best=f"min({offer})", torn=f"min({offer}) != max({offer})"))
+        .where("NOT best.unreached")
+        .select("node", "best.distance", "best.source", "component", "torn")
+    )
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Every ``node`` of the edges that can reach one of ``sources``, with its ``distance`` and the nearest ``source``.
 
     ``sources`` has the single column ``node``. Of equally near sources, the first by code point wins.
     Edges are chunked by component, so a component that fits in a chunk is done in one pass however
-    long its paths are. A larger one goes on until its chunks agree about all the nodes they share.
+    long its paths are. A larger one goes on until none of its nodes is torn.
     """
-
-    def local_search(chunk: pd.DataFrame) -> pd.DataFrame:
-        def at_both_ends(column: str) -> pd.Series:
-            return pd.concat([chunk[f"{column}a"], chunk[f"{column}b"]], ignore_index=True)
-
-        tails, ids = pd.factorize(at_both_ends(""))
-        origins, origin_ids = pd.factorize(at_both_ends("source_"), sort=True)
-        by_tail = tails.argsort()
-        heads = np.roll(tails, len(chunk))[by_tail]
-        degree = np.bincount(tails)
-        first_edge = degree.cumsum() - degree
-
-        # One number orders the labels by distance, then by source.
-        step, unreached = max(len(origin_ids), 1), np.iinfo(np.int64).max
-        label = np.full(len(ids), unreached)
-        known = origins >= 0
-        label[tails[known]] = at_both_ends("distance_")[known].to_numpy(np.int64) * step + origins[known]
-        frontier = np.flatnonzero(label < unreached)
-        while len(frontier):
-            fan = degree[frontier]
-            targets = heads[np.repeat(first_edge[frontier] - fan.cumsum() + fan, fan) + np.arange(fan.sum())]
-            offered = np.repeat(label[frontier], fan) + step
-            better = offered < label[targets]
-            np.minimum.at(label, targets[better], offered[better])
-            frontier = np.unique(targets[better])
-
-        reached = np.flatnonzero(label < unreached)
-        nodes = pd.DataFrame({"node": ids, "component": np.tile(chunk["component"], 2)[by_tail[first_edge]]})
-        return nodes.assign(
-            distance=pd.Series(label[reached] // step, reached, dtype="Int64"),
-            source=pd.Series(origin_ids[label[reached] % step], reached, dtype=object),
-        )
-
     open_edges = lookup(edges, connected_components(edges, chunk_size).toDF("a", "component"), "a")
     best = sources.selectExpr("node", "0L AS distance", "node AS source")
     finished = []
     while True:
-        labelled = open_edges
-        for end in "ab":
-            labelled = lookup(labelled, best.toDF(end, f"distance_{end}", f"source_{end}"), end)
-        schema = "node string, component string, distance bigint, source string"
-        offers = map_chunks(_kept_together(labelled, "component"), local_search, schema, chunk_size)
-        offer = "struct(distance IS NULL AS unreached, distance, source)"
-        chosen = offers.groupBy("node", "component").agg(
-            *named(best=f"min({offer})", torn=f"min({offer}) != max({offer})")
-        )
-        chosen, measured = stage_and_measure(chosen.where("NOT best.unreached"), n_torn="count_if(torn)")
-        best = chosen.select("node", "best.distance", "best.source")
+        chosen, measured = stage_and_measure(_improve_distances(open_edges, best, chunk_size), n_torn="count_if(torn)")
+        best = chosen.select(best.columns)
         if not measured["n_torn"]:
             return stack([*finished, best])
         unsettled = stage(chosen.where("torn").select("component").distinct())
-        finished.append(lookup(chosen, unsettled, "component", "anti").select("node", "best.distance", "best.source"))
+        finished.append(lookup(chosen, unsettled, "component", "anti").select(best.columns))
         open_edges = stage(lookup(open_edges, unsettled, "component", "semi"))

@@ -17,7 +17,7 @@ from quayside.operators.companies import owners_by_landing_id, vessel_counts
 from quayside.operators.joins import lookup
 from quayside.operators.landings import caught_in
 from quayside.operators.ranking import value_ranks
-from quayside.operators.rows import top_per_key
+from quayside.operators.rows import task_count, top_per_key
 from quayside.staging import stage
 
 CREDITORS_PER_BLOCK = 256
@@ -70,16 +70,11 @@ def creditor_market_share(shares: DataFrame, register: DataFrame) -> DataFrame:
     return lookup(creditors.withColumn("market_share", ratio("exposure_nok", market)), ranks, "n_borrowers")
 
 
-def shared_borrower_pairs(shares: DataFrame, creditors_per_block: int = CREDITORS_PER_BLOCK) -> DataFrame:
-    """Per pair of creditors with a borrower in common: shared borrowers, joint liens, and the Jaccard overlap.
+def _block_combinations(ties: DataFrame, creditors_per_block: int) -> DataFrame:
+    """Pack the creditors of each borrower or lien into blocks, and count equal combinations of two blocks.
 
-    The pairs are the result itself. They are not formed per borrower or lien, though: its creditors
-    are packed into blocks of bounded size, identical combinations of blocks are counted, and only
-    the distinct ones are unpacked. A borrower with thousands of creditors is spread over many tasks,
-    and a million borrowers with the same two lenders cost one pair.
+    A block is also combined with itself, and for most borrowers and liens that is all there is.
     """
-    loans = shares.where("creditor_id IS NOT NULL")
-    ties = stage(loans.unpivot("creditor_id", ["orgnr", "dokumentnummer"], "kind", "item").distinct())
     item = ["kind", "item"]
     sizes = ties.groupBy(*item).count().where("count > 1")
     blocks = (
@@ -87,19 +82,28 @@ def shared_borrower_pairs(shares: DataFrame, creditors_per_block: int = CREDITOR
         .groupBy(*item, "n_blocks", *named(block="pmod(hash(creditor_id), n_blocks)"))
         .agg(*named(creditors="sort_array(collect_list(creditor_id))"))
     )
-    combinations = (
+    return (
         blocks.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS partner")
         .groupBy(*item, *named(low="least(block, partner)", high="greatest(block, partner)"))
-        .agg(
-            *named(
-                these="max(if(block <= partner, creditors, NULL))", those="max(if(block >= partner, creditors, NULL))"
-            )
-        )
+        .agg(*named(these="min_by(creditors, block)", those="max_by(creditors, block)"))
         .groupBy("these", "those")
         .agg(*named(borrowers="count_if(kind = 'orgnr')", liens="count_if(kind = 'dokumentnummer')"))
     )
+
+
+def shared_borrower_pairs(shares: DataFrame, creditors_per_block: int = CREDITORS_PER_BLOCK) -> DataFrame:
+    """Per pair of creditors with a borrower in common: shared borrowers, joint liens, and the Jaccard overlap.
+
+    The pairs are the result itself. They are not formed per borrower or lien, though, but per
+    distinct combination of blocks of creditors. A borrower with thousands of creditors is spread
+    over many tasks, and a million borrowers with the same two lenders cost one pair.
+    """
+    loans = shares.where("creditor_id IS NOT NULL")
+    ties = stage(loans.unpivot("creditor_id", ["orgnr", "dokumentnummer"], "kind", "item").distinct())
     pairs = (
-        combinations.selectExpr("borrowers", "liens", "those", "these != those AS apart", "explode(these) AS this")
+        _block_combinations(ties, creditors_per_block)
+        .repartition(task_count(ties), "those", "these")
+        .selectExpr("borrowers", "liens", "those", "these != those AS apart", "explode(these) AS this")
         .selectExpr("borrowers", "liens", "apart", "this", "explode(those) AS that")
         .where("apart OR this < that")
         .groupBy(*named(creditor_a="least(this, that)", creditor_b="greatest(this, that)"))

@@ -38,20 +38,19 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     spark = next(iter(tables.values())).sparkSession
     columns = spark.sql(f"VALUES {', '.join(catalogue)} AS columns(column_no, table_name, column_name)")
-    return (
-        stack([*map(tally, cells_by_type), columns])
+    counts = (
+        stack(map(tally, cells_by_type))
         .groupBy("column_no")
         .agg(
             *named(
-                n_rows="coalesce(sum(n), 0)",
+                n_rows="sum(n)",
                 n_null="sum(if(is_null, n, 0))",
                 n_blank="sum(if(is_blank, n, 0))",
                 n_distinct="count_if(NOT is_null)",
             )
         )
-        .join(F.broadcast(columns), "column_no")
-        .select("table_name", "column_name", "n_rows", "n_null", "n_blank", "n_distinct")
     )
+    return columns.join(counts, "column_no", "left").drop("column_no").fillna(0)
 
 
 def screen_landings(landings: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from quayside.sources.sinks import output_table, publish
 
 def lien_roles(spark: SparkSession, locations: Locations, output_dir: str | None = None) -> DataFrame:
     """Publish the lien documents as a typed table with one row per role."""
-    return publish(liens.lien_roles(Fleet(spark, locations).liens), output_table(spark, output_dir, "lien_roles"))
+    roles = liens.lien_roles(Fleet(spark, locations).parsed_liens)
+    return publish(roles, output_table(spark, output_dir, "lien_roles"))
 
 
 def current_liens(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
@@ -23,7 +24,7 @@ def current_liens(spark: SparkSession, locations: Locations, settings: Settings
 
 def lender_switches(spark: SparkSession, locations: Locations) -> DataFrame:
     """The creditors that joined or left a lien between its snapshots: business won and lost."""
-    return liens.lender_switches(Fleet(spark, locations).liens)
+    return liens.lender_switches(Fleet(spark, locations).parsed_liens)
 
 
 def company_exposure(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
@@ -81,7 +82,7 @@ def borrower_seasonality(spark: SparkSession, locations: Locations, settings: Se
 def portfolio_daily_changes(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The vessels that entered or left the portfolio, or changed owner or lending, since the previous snapshot."""
     fleet = Fleet(spark, locations, settings)
-    return register.portfolio_changes(fleet.sources.whole("fartoy"), fleet.liens, settings.focal_bank)
+    return register.portfolio_changes(fleet.sources.whole("fartoy"), fleet.parsed_liens, settings.focal_bank)
 
 
 def credit_watchlist(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:

@@ -104,7 +104,7 @@ def newest_events(spark: SparkSession, locations: Locations, settings: Settings
 
 def classified_creditors(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """Every creditor role, and whether it counts as the focal bank, another lender, or neither."""
-    return liens.creditor_roles(Fleet(spark, locations).liens, settings.focal_bank)
+    return liens.creditor_roles(Fleet(spark, locations).parsed_liens, settings.focal_bank)
 
 
 def all_callsign_pairs(spark: SparkSession, locations: Locations) -> DataFrame:
@@ -124,13 +124,13 @@ def call_sign_sightings(spark: SparkSession, locations: Locations) -> DataFrame:
 
 def document_amounts(spark: SparkSession, locations: Locations) -> DataFrame:
     """For every lien row: whether its document could be read, its amount, and its number of roles."""
-    parsed = Fleet(spark, locations).liens
+    parsed = Fleet(spark, locations).parsed_liens
     return parsed.selectExpr(*liens.LIEN_ROW, "well_formed", "amount_nok", "array_size(roles) AS n_roles")
 
 
 def document_roles(spark: SparkSession, locations: Locations) -> DataFrame:
     """One row per role in every lien row."""
-    return liens.lien_roles(Fleet(spark, locations).liens).drop("amount_nok")
+    return liens.lien_roles(Fleet(spark, locations).parsed_liens).drop("amount_nok")
 
 
 def stated_catch_years(spark: SparkSession, locations: Locations) -> DataFrame:

@@ -75,14 +75,14 @@ class Fleet:
         return spread(self.sources.whole("losore"))
 
     @cached_property
-    def liens(self) -> DataFrame:
+    def parsed_liens(self) -> DataFrame:
         """The lien rows with their documents parsed."""
         return liens.parse_liens(self.lien_rows).drop("full_json")
 
     @cached_property
     def bank_segments(self) -> DataFrame:
         """Lenders and secured amounts per company."""
-        return liens.bank_segments(self.liens, self.settings.focal_bank)
+        return liens.bank_segments(self.parsed_liens, self.settings.focal_bank)
 
     @cached_property
     def current_liens(self) -> DataFrame:
@@ -153,8 +153,8 @@ class Fleet:
 
     def report_unreadable_liens(self) -> dict[str, int]:
         """Count and log the documents and amounts that cannot be read, keeping the parsed rows for later use."""
-        self.keep("liens")
-        return _report("losore", liens.parse_failures(self.liens))
+        self.keep("parsed_liens")
+        return _report("losore", liens.parse_failures(self.parsed_liens))
 
 
 def _report(source: str, counts: DataFrame) -> dict[str, int]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.functions.columns import named
-from quayside.operators.rows import stack
+from quayside.operators.rows import stack, task_count
 from quayside.sources.schemas import SourceError
 
 # The last ISO date in a name, in a form that Python and Spark read alike.
@@ -52,7 +52,8 @@ def year_folders(spark: SparkSession, folder: str) -> dict[int, str]:
 def stored_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """Path, length and modification time of every data file at these locations. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))
-    return files.drop("content")
+    # Spark would start a task for every large file, although there is nothing to read in it.
+    return files.drop("content").coalesce(task_count(files))
 
 
 def delivery_sizes(spark: SparkSession, folder: str) -> DataFrame:

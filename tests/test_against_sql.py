@@ -37,3 +37,8 @@ def test_report_equals_its_sql(comparisons, name, data):
 def test_sorted_reports_come_in_the_order_of_their_sql(spark, awkward_dir, name, n_keys):
     expected = connect(awkward_dir).sql(statement(name)).fetchall()
     assert [row[:n_keys] for row in REPORTS[name](spark, awkward_dir).collect()] == [row[:n_keys] for row in expected]
+
+
+def test_the_awkward_data_gives_every_report_something_to_show(awkward_dir):
+    with connect(awkward_dir) as connection:
+        assert [name for name in STATED if not connection.sql(statement(name)).fetchall()] == []
