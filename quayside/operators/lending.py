@@ -74,6 +74,7 @@ def _block_combinations(ties: DataFrame, creditors_per_block: int) -> DataFrame:
     """Pack the creditors of each borrower or lien into blocks, and count equal combinations of two blocks.
 
     A block is also combined with itself, and for most borrowers and liens that is all there is.
+    A block that no creditor fell into is null, and later gives no pairs.
     """
     item = ["kind", "item"]
     sizes = ties.groupBy(*item).count().where("count > 1")
@@ -85,7 +86,11 @@ def _block_combinations(ties: DataFrame, creditors_per_block: int) -> DataFrame:
     return (
         blocks.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS partner")
         .groupBy(*item, *named(low="least(block, partner)", high="greatest(block, partner)"))
-        .agg(*named(these="min_by(creditors, block)", those="max_by(creditors, block)"))
+        .agg(
+            *named(
+                these="max(if(block <= partner, creditors, NULL))", those="max(if(block >= partner, creditors, NULL))"
+            )
+        )
         .groupBy("these", "those")
         .agg(*named(borrowers="count_if(kind = 'orgnr')", liens="count_if(kind = 'dokumentnummer')"))
     )
