@@ -35,7 +35,7 @@ def top_per_key(
     """The first ``count`` rows per key in the given order, numbered from 1 in the column ``rank``.
 
     Spark applies the limit within every input partition before it shuffles, so a hot key sends at
-    most ``count`` rows from each.
+    most ``count`` rows from each. By default it does so for counts up to 1000.
     """
     numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(f"{rank} <= {count}")
