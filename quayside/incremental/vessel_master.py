@@ -33,7 +33,7 @@ class VesselMaster:
         return date.fromordinal(batches[-1].number) if batches else None
 
     def merge(self, snapshot: DataFrame, day: date) -> bool:
-        """Upsert the snapshot of ``day``, unless it or a later one is merged already; tell which it was."""
+        """Upsert the snapshot of ``day``. Does nothing, and returns false, if it or a later one is merged already."""
         last = self.last_merged()
         if last and day <= last:
             return False

@@ -110,7 +110,7 @@ class DailyRun:
         return manifests.write_manifest(self.spark, self.output_dir, self.run_time, sizes)
 
     def prepare(self, name: str) -> None:
-        """Bring a single table up to date, ahead of the runs that share it."""
+        """Bring a single table of the first step up to date, ahead of the runs that share it."""
         self._inspect()
         self._provide([name])
 

@@ -1,8 +1,10 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
-from quayside.cli import REPORTS, main
+from quayside.cli import REPORTS, STREAMS, main
 from tests.builders import arrow_table, values, write_file
 
 
@@ -13,6 +15,11 @@ def test_every_report_is_listed_with_a_description(capsys):
     assert all(len(line.split()) > 3 for line in lines)
 
 
+def test_every_report_and_stream_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in [*REPORTS, *STREAMS] if f"`{name}`" not in guide] == []
+
+
 def test_a_report_follows_the_settings_and_is_written(spark, awkward_dir, tmp_path):
     options = ["--sources", awkward_dir, "--output", str(tmp_path), "--accounts-years", "2019-2020"]
     main(["report", "finstat_clean", *options])

@@ -133,6 +133,16 @@ def test_fishing_patterns_are_tight_and_stable(spark, large_dir):
     assert found["squared_distance"].sum() <= 0.55 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
+def test_distances_stay_exact_when_rare_species_are_clustered_as_one(spark, awkward_dir):
+    weights = species_weights(awkward_dir)
+    shares = weights.div(weights.sum(axis=1), axis=0)
+    profiles = species_mix.species_profiles(Sources(spark, awkward_dir).whole("fangstdata"))
+    found = species_mix.fishing_patterns(profiles, 4, n_axes=3).toPandas().set_index("fartoy_id").loc[shares.index]
+    exact = (shares - shares.groupby(found["cluster_no"]).transform("mean")).pow(2).sum(axis=1)
+    assert found["squared_distance"].to_numpy() == pytest.approx(exact.to_numpy(), abs=1e-9)
+    assert found["total_kg"].to_numpy() == pytest.approx(weights.sum(axis=1).to_numpy())
+
+
 def test_imputed_values_beat_the_median_price_on_held_out_lines(spark, large_dir):
     training = f"fangstdata WHERE {PRICED} AND day(siste_fangstdato) <= 24"
     medians = connect(large_dir).sql(f"SELECT art, median(fangstverdi / rundvekt) FROM {training} GROUP BY ALL")
