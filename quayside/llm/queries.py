@@ -3,10 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import storage
+from quayside.llm import pii_candidates, secret_scan
+from quayside.llm.decontamination import find_benchmark_items
+from quayside.llm.documents import tokenizer_file
 from quayside.llm.exact_dedup import exact_duplicates
 from quayside.llm.jaccard_join import near_duplicate_groups
+from quayside.llm.language_id import identify_languages, train_language_model
+from quayside.llm.pii import find_personal_data, train_detector
+from quayside.llm.sentence_pieces import PieceModel, encode_pieces
+from quayside.llm.spans import span_report
 from quayside.llm.substring_dedup import remove_repeated_passages
 from quayside.llm.suffix_dedup import remove_repeated_bytes
+from quayside.llm.token_counts import count_tokens
+
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+# A quarter of the documents is never trained on. One without an id belongs to neither side.
+HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+
+# What ``exact_copies`` returns, for DuckDB.
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -37,3 +58,38 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of identical texts, and whether it is the one that stays."""
     return exact_duplicates(read_table(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the items of ``benchmark.parquet`` of which it has 80% of the five-word shingles."""
+    return find_benchmark_items(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, and whether it was held out from training."""
+    docs = read_table(spark, folder)
+    predicted = identify_languages(docs, train_language_model(docs.where(f"NOT ({HELD_OUT})")))
+    return predicted.selectExpr("doc_id", f"({HELD_OUT}) IS TRUE AS held_out", "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = find_personal_data(read_table(spark, folder), train_detector())
+    return span_report(found, pii_candidates.BASE_KINDS, "bigint(size(spans)) AS n_spans")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials. A document stands for a repository, and its source for the owner."""
+    found = secret_scan.scan_secrets(read_table(spark, folder), owner="source", repository="doc_id")
+    verdicts = [f"bigint(size(filter(spans, span -> span.verdict = '{v}'))) AS n_{v}" for v in ("live", "example")]
+    return span_report(found, secret_scan.BASE_KINDS, *verdicts)
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's length in byte-level tokens, and whether it overflows a context of 512."""
+    return count_tokens(read_table(spark, folder), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), limit=512)
+
+
+def sampled_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document as SentencePiece ids with a tenth of the merges skipped, checked by decoding them."""
+    return encode_pieces(read_table(spark, folder), PieceModel(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir)))
