@@ -1,5 +1,7 @@
 """Reading lien documents, and telling the focal bank from other creditors."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,15 +19,26 @@ DOCUMENT_TYPE = """struct<
         rollegruppetype: string,
         rolleinnehaver: struct<navn: string, organisasjonsnummer: string>>>>"""
 
+# No document can hold this by chance or by design.
+END_MARKER = uuid.uuid4().hex
+
+
+def parse_with_marker(text: Expression) -> Column:
+    """A JSON array of the text and ``END_MARKER``, as a variant; null if that cannot be parsed.
+
+    Spark's parser stops at the end of the first value, and would accept whatever follows it. The
+    marker is the array's second element only if the text is exactly one well-formed value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{END_MARKER}"]')))
+
 
-def parse_document(text: Expression) -> Column:
-    """A lien document as a struct; null unless the text is exactly one well-formed JSON object.
+def document_in(parsed: str) -> Column:
+    """The result of ``parse_with_marker`` as a lien document; null unless the text was one JSON object.
 
-    A part of an unexpected shape becomes null and leaves the rest intact. Spark's parser stops
-    at the end of the first value, so the text is put in a wrapper that trailing text breaks.
+    A part of an unexpected shape becomes null and leaves the rest intact.
     """
-    wrapped = F.concat(F.lit('[{"document":'), as_column(text), F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].document", DOCUMENT_TYPE)
+    is_whole = F.try_variant_get(parsed, "$[1]", "string") == END_MARKER
+    return F.when(is_whole, F.try_variant_get(parsed, "$[0]", DOCUMENT_TYPE))
 
 
 def whole_kroner(amount: Expression) -> Column:

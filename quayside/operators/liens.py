@@ -10,9 +10,10 @@ from quayside.functions.aggregates import any_flag, listed, sum_where
 from quayside.functions.columns import named
 from quayside.functions.liens import (
     CREDITOR_GROUP,
+    document_in,
     is_focal,
     is_other_lender,
-    parse_document,
+    parse_with_marker,
     segment_label,
     whole_kroner,
 )
@@ -26,11 +27,14 @@ LIEN_ROW = ["orgnr", "dokumentnummer", "snapshot_date"]
 def parse_liens(losore: DataFrame) -> DataFrame:
     """Every lien row with its document read: ``well_formed``, ``amount_text``, ``amount_nok`` and ``roles``.
 
-    A claim can list several amounts; the first is the one that is secured.
+    A claim can list several amounts; the first is the one that is secured. JSON may repeat a key, and
+    the last value then counts. Spark accepts that only by a session option, which is turned on here.
     """
-    # Coming out of a generator, the document is parsed once. As a plain column, it would be parsed
+    losore.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Coming out of a generator, each step is computed once. As a plain column, it would be computed
     # again in each filter that Spark pushes towards the scan.
-    parsed = losore.select("*", F.explode(F.array(parse_document("full_json"))).alias("document"))
+    parsed = losore.select("*", F.explode(F.array(parse_with_marker("full_json"))).alias("parsed"))
+    parsed = parsed.select("*", F.explode(F.array(document_in("parsed"))).alias("document"))
     amount = "get(document.krav.belop, 0).belop"
     return parsed.select(
         *losore.columns,

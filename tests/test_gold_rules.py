@@ -52,6 +52,19 @@ def test_amounts_are_rounded_and_broken_documents_give_no_roles(spark):
     assert [amount for _, amount in rows] == [13, -13, 25_000_000, None, None, None]
 
 
+def test_only_exactly_one_json_object_is_well_formed(spark):
+    whole = lien_document(100, (LISTED, None))
+    # Deliberately broken for the test, each in a way that could close or continue a wrapper around it.
+    broken = [whole + tail for tail in (',"x":1', "}] junk", '},{"a":1', ",1", ',"x"]', "]")]
+    broken += [f"[{whole}]", "null", ""]
+    sound = [f" {whole}\n", whole[:-1] + ', "merknad": "a", "merknad": "b"}']
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    rows = frame(spark, "losore", *({"full_json": text} for text in broken + sound), orgnr="1", dokumentnummer="D")
+    reasons = dict(values(liens.screen_liens(rows, DNB), "full_json", "reason"))
+    assert reasons == dict.fromkeys(broken, "bad_json") | dict.fromkeys(sound)
+    assert values(segments_of(spark, *broken, *sound), "dnb_belop") == [(100,), (100,)]
+
+
 def test_another_bank_can_be_the_focal_one(spark):
     bank = FocalBank(ids=(UNLISTED,), name_pattern="ø.y", label="Øy")
     creditors = [(UNLISTED, "A"), ("1", "Ø.Y Bank"), ("1", "Øxy Bank"), (LISTED, "DNB")]
