@@ -1,5 +1,6 @@
 """What a well-used vessel of a given size catches."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +12,53 @@ from quayside.staging import stage
 
 FEATURES = ["1", "ln(length)", "ln(engine_power_kw)"]
 RIDGE = 1e-3
-REWEIGHTINGS = 3
-SMALLEST_RESIDUAL = 0.05
+# The pinball loss is rounded off within about this distance of the surface, so that it has a curvature.
+SMOOTHING = 0.01
+LEAST_CURVATURE = 1e-3
+STEP_SIZES = [0.0, *(2.0**-halvings for halvings in range(20))]
+TOLERANCE = 1e-7
+MOST_STEPS = 200
+
+
+def _residual(coefficients: np.ndarray) -> str:
+    return f"(ln(tonnes) - {linear_form(coefficients, FEATURES)})"
+
+
+def _losses(vessels: DataFrame, coefficients: np.ndarray, direction: np.ndarray, level: float) -> np.ndarray:
+    """The summed loss after each of ``STEP_SIZES`` along ``direction``."""
+    error = f"{_residual(coefficients)} - step * {linear_form(direction, FEATURES)}"
+    loss = f"greatest({level}D * e, ({level}D - 1) * e) + {SMOOTHING}D * log1p(exp(-abs(e) / {SMOOTHING}D))"
+    tried = vessels.withColumn("step", F.explode(F.lit(STEP_SIZES))).select("step", *named(e=error))
+    sums = dict(tried.groupBy("step").agg(F.sum(F.expr(loss))).collect())
+    return np.array([sums.get(step, 0.0) for step in STEP_SIZES])
+
+
+def _quantile_regression(vessels: DataFrame, level: float) -> np.ndarray:
+    """Newton steps from the least-squares fit, until the loss no longer improves."""
+    coefficients = least_squares(vessels, FEATURES, "ln(tonnes)", RIDGE)
+    for _ in range(MOST_STEPS):
+        placed = vessels.select("*", *named(side=f"tanh({_residual(coefficients)} / {2 * SMOOTHING}D)"))
+        curvature = f"((1 - side * side) / {4 * SMOOTHING}D + {LEAST_CURVATURE}D)"
+        direction = least_squares(placed, FEATURES, f"({level}D + (side - 1) / 2) / {curvature}", RIDGE, curvature)
+        losses = _losses(vessels, coefficients, direction, level)
+        coefficients = coefficients + STEP_SIZES[losses.argmin()] * direction
+        if losses.min() >= losses[0] * (1 - TOLERANCE):
+            return coefficients
+    raise ArithmeticError(f"the capacity frontier did not converge in {MOST_STEPS} steps")
 
 
 def capacity_frontier(landings: DataFrame, register: DataFrame, year: int, level: float) -> DataFrame:
     """Each vessel's tonnes in ``year`` against the ``level`` quantile for its length and engine power.
 
-    This is a quantile regression of log catch on log length and log power. Reweighted least squares
-    finds the slopes; the surface is then shifted so that a share ``level`` of the vessels lies
-    on or below it.
+    This is a quantile regression of log catch on log length and log power, fitted to convergence.
+    The surface is then shifted so that a share ``level`` of the vessels lies on or below it.
     """
     lines = weighed_lines(caught_in(landings, year, year))
     caught = lines.groupBy("fartoy_id").agg(*named(tonnes=thousands("sum(rundvekt)")))
     measured = register.where("length > 0 AND engine_power_kw > 0").withColumn("fartoy_id", F.expr("string(vessel_id)"))
     vessels = stage(measured.join(caught, "fartoy_id").select("vessel_id", "length", "engine_power_kw", "tonnes"))
 
-    weight = "1D"
-    for _ in range(1 + REWEIGHTINGS):
-        surface = linear_form(least_squares(vessels, FEATURES, "ln(tonnes)", RIDGE, weight), FEATURES)
-        residual = f"(ln(tonnes) - {surface})"
-        weight = f"if({residual} > 0, {level}D, 1 - {level}D) / greatest(abs({residual}), {SMALLEST_RESIDUAL}D)"
-
-    shift = vessels.agg(F.percentile_approx(F.expr(residual), level)).first()[0] or 0.0
-    rated = vessels.withColumn("capacity_tonnes", F.exp(F.expr(surface) + shift))
+    coefficients = _quantile_regression(vessels, level)
+    shift = vessels.agg(F.percentile_approx(F.expr(_residual(coefficients)), level)).first()[0] or 0.0
+    rated = vessels.withColumn("capacity_tonnes", F.exp(F.expr(linear_form(coefficients, FEATURES)) + shift))
     return rated.withColumn("utilization", F.expr("tonnes / capacity_tonnes"))

@@ -1,19 +1,19 @@
 """Peers found from what vessels catch: each vessel's nearest neighbours, and a few broad fishing patterns."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quayside.functions.columns import named
-from quayside.operators.chunks import map_chunks, runs_in_tasks
+from quayside.operators.chunks import runs_in_tasks
 from quayside.operators.joins import lookup
-from quayside.operators.rows import task_count, top_per_key
-from quayside.staging import stage, stage_and_measure
+from quayside.operators.ranking import numbered
+from quayside.operators.rows import top_per_key
+from quayside.staging import stage, stage_and_measure, stage_as
 
 # Ways to sort vessels so that similar ones come close: by their leading species in order of weight,
 # by the two leading ones in either order, and by the three leading ones in any order.
@@ -23,11 +23,10 @@ ORDERINGS = [
     "concat(sort_array(slice(species, 1, 3)), slice(species, 1, 1))",
 ]
 VESSELS_PER_RUN = 512
-FEWEST_RUNS_PER_TASK = 2
-MOST_RUNS_PER_TASK = 500
 
-CLUSTERING_SPECIES = 256
-CLUSTERING_SEED = 1
+# k-means can settle on a poor split, so it is started from each of these and the tightest result is kept.
+CLUSTERING_SEEDS = (1, 2, 3)
+ENTRIES = "inline(arrays_zip(species, shares))"
 
 
 def species_profiles(landings: DataFrame) -> DataFrame:
@@ -45,73 +44,77 @@ def species_profiles(landings: DataFrame) -> DataFrame:
 @runs_in_tasks
 def _best_in_run(run: pd.DataFrame, count: int) -> pd.DataFrame:
     """For each vessel of a run, the ``count`` others in it with the greatest cosine."""
-    run = run.drop_duplicates("fartoy_id")
+    run = run.drop_duplicates("fartoy_id").sort_values("fartoy_id")
     ids = run["fartoy_id"].to_numpy()
     rows = np.repeat(np.arange(len(ids)), run["species"].map(len))
     columns, species = pd.factorize(np.concatenate(run["species"].to_list()))
     matrix = np.zeros((len(ids), len(species)))
     matrix[rows, columns] = np.concatenate(run["shares"].to_list())
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    cosines = np.minimum(matrix @ matrix.T, 1.0)
+    # Rounding keeps the order in which weights were summed from deciding a tie.
+    cosines = (matrix @ matrix.T).round(10)
     np.fill_diagonal(cosines, -1.0)
     wanted = min(count, len(ids) - 1)
     own = np.repeat(np.arange(len(ids)), wanted)
-    peer = np.argpartition(-cosines, wanted, axis=1)[:, :wanted].ravel()
+    peer = np.argsort(-cosines, axis=1, kind="stable")[:, :wanted].ravel()
     return pd.DataFrame({"fartoy_id": ids[own], "peer_id": ids[peer], "similarity": cosines[own, peer]})
 
 
 def similar_vessels(profiles: DataFrame, count: int, run_length: int = VESSELS_PER_RUN) -> DataFrame:
     """For each of the ``species_profiles``, ``count`` others with nearly the greatest cosine similarity.
 
-    This is a sorted-neighbourhood search. The vessels are sorted in each of ``ORDERINGS``, and each
-    picks its best matches from the run of ``run_length`` vessels it falls in. The work is linear in
-    the number of vessels, even if most of them fish alike. The similarities are exact; a closer
-    vessel outside all three runs can be missed.
+    This is a sorted-neighbourhood search. All vessels are numbered in each of ``ORDERINGS`` and cut
+    into runs of ``run_length`` that overlap by half, so each meets at least half a run on either side.
+    The work is linear in the number of vessels, even if most of them fish alike, and the result does
+    not depend on the partitioning. The similarities are exact; a closer vessel can be missed.
     """
-    run_length = max(run_length, len(ORDERINGS) * (count + 1))
-    profiles, seen = stage_and_measure(profiles.drop("total_kg"), n="count(*)")
-    n_runs = seen["n"] * len(ORDERINGS) // run_length
-    n_tasks = max(1, n_runs // MOST_RUNS_PER_TASK, min(task_count(profiles), n_runs // FEWEST_RUNS_PER_TASK))
-
-    placed = profiles.selectExpr("*", f"posexplode(array({', '.join(ORDERINGS)})) AS (ordering, leading)")
-    order = ["ordering", "leading", F.expr("floor(shares[0] * 10)"), F.expr("float(get(shares, 1))"), "fartoy_id"]
-    in_order = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop("ordering", "leading")
-    schema = "fartoy_id string, peer_id string, similarity double"
-    found = map_chunks(in_order, partial(_best_in_run, count=count), schema, run_length)
-    candidates = found.repartition("fartoy_id").dropDuplicates(["fartoy_id", "peer_id"])
+
+    def best_in_run(run: pd.DataFrame) -> pd.DataFrame:
+        return _best_in_run(run, count)
+
+    half = max(run_length // 2, len(ORDERINGS) * (count + 1))
+    orderings = f"posexplode(array({', '.join(ORDERINGS)})) AS (ordering, leading)"
+    by_shares = [F.expr("floor(float(shares[0] * 10))"), F.expr("float(get(shares, 1))")]
+    order = ["ordering", "leading", *by_shares, "fartoy_id"]
+    placed = numbered(stage(profiles.drop("total_kg")).selectExpr("*", orderings), order, "place")
+    runs = placed.selectExpr(
+        "fartoy_id", "species", "shares", f"explode(array(place div {half}, place div {half} + 1)) AS run"
+    )
+    found = runs.groupBy("run").applyInPandas(best_in_run, "fartoy_id string, peer_id string, similarity double")
+    pairs = found.repartition("fartoy_id").groupBy("fartoy_id", "peer_id")
+    candidates = pairs.agg(*named(similarity="max(similarity)"))
     best = top_per_key(candidates, ["fartoy_id"], [F.desc("similarity"), "peer_id"], count, "peer_rank")
     return best.select("fartoy_id", "peer_rank", "peer_id", "similarity")
 
 
-def _as_vectors(profiles: DataFrame, axes: list[str]) -> DataFrame:
-    """Add ``features``: the share of each species in ``axes``, then the share of all the others together."""
-    places = F.transform(F.lit(axes), lambda name: F.array_position("species", name).cast("int") - 1)
-    listed = F.transform(places, lambda place: F.coalesce(F.get("shares", place), F.lit(0.0)))
-    others = F.filter("shares", lambda _, place: ~F.get("species", place).isin(axes))
-    rest = F.aggregate(others, F.lit(0.0), lambda so_far, share: so_far + share)
-    return profiles.withColumn("features", array_to_vector(F.array_append(listed, rest)))
-
+def _as_vectors(profiles: DataFrame) -> DataFrame:
+    """Add ``features``, the shares as a sparse vector with an axis for every species."""
+    entries = profiles.selectExpr("fartoy_id", "total_kg", ENTRIES)
+    axes = numbered(entries.select("species").distinct(), ["species"], "axis")
+    mixes = (
+        lookup(entries, axes, "species")
+        .groupBy("fartoy_id", "total_kg")
+        .agg(*named(mix="sort_array(collect_list(struct(int(axis) AS axis, species, shares)))"))
+    )
+    sparse = f"struct(0Y AS type, {axes.count()} AS size, mix.axis AS indices, mix.shares AS values) AS features"
+    vectors = mixes.selectExpr("fartoy_id", "total_kg", "mix.species", "mix.shares", sparse)
+    return stage_as(vectors, StructType([*profiles.schema, StructField("features", VectorUDT())]))
 
-def fishing_patterns(profiles: DataFrame, n_patterns: int, n_axes: int = CLUSTERING_SPECIES) -> DataFrame:
-    """Each of the ``species_profiles`` with its k-means cluster and its squared distance to the cluster's mean.
 
-    While the clusters are learned, any species beyond the ``n_axes`` weightiest count as one, which
-    keeps the vectors small whatever the landing notes call a species. The distances keep all apart.
-    """
-    profiles = stage(profiles)
-    entries = "inline(arrays_zip(species, shares))"
-    weights = profiles.selectExpr(entries).groupBy("species").agg(*named(weight="sum(shares * shares)"))
-    axes = sorted(row.species for row in weights.orderBy(F.desc("weight"), "species").take(n_axes))
-    if axes:
-        vectors = stage(_as_vectors(profiles, axes))
+def fishing_patterns(profiles: DataFrame, n_patterns: int) -> DataFrame:
+    """Each of the ``species_profiles`` with its k-means cluster and its squared distance to the cluster's mean."""
+    profiles, seen = stage_and_measure(profiles, n="count(*)")
+    if seen["n"]:
+        vectors = _as_vectors(profiles)
         # Only the row solver copes with fewer distinct profiles than clusters.
-        k_means = KMeans(k=n_patterns, seed=CLUSTERING_SEED, maxIter=50, tol=1e-3, solver="row")
-        members = k_means.fit(vectors).setPredictionCol("cluster_no").transform(vectors)
+        k_means = KMeans(k=n_patterns, maxIter=1000, tol=1e-3, solver="row", predictionCol="cluster_no")
+        fits = (k_means.setSeed(seed).fit(vectors) for seed in CLUSTERING_SEEDS)
+        members = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)
     else:
         members = profiles.withColumn("cluster_no", F.lit(0))
 
     # |profile - mean|² is |mean|² plus share * (share - 2 * mean) over the vessel's own species.
-    shares = members.selectExpr("fartoy_id", "total_kg", "cluster_no", entries)
+    shares = members.selectExpr("fartoy_id", "total_kg", "cluster_no", ENTRIES)
     in_cluster = "OVER (PARTITION BY cluster_no)"
     means = (
         shares.groupBy("cluster_no", "species")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import Expression, as_column, named
 from quayside.operators.joins import lookup
-from quayside.staging import stage_and_measure
+from quayside.staging import stage, stage_and_measure
 
 BANDS_PER_LOG_UNIT = 256
 SPLITS_PER_PASS = 1024
@@ -65,6 +65,14 @@ def cumulate(
     )
 
 
+def numbered(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place, from 0, in the order of the whole frame. It is reproducible if ``order`` leaves no ties."""
+    in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = stage(in_order.select("*", *named(piece="spark_partition_id()", serial="monotonically_increasing_id()")))
+    shifts = rows.groupBy("piece").agg(*named(shift="sum(count(*)) OVER (ORDER BY piece) - count(*) - min(serial)"))
+    return lookup(rows, shifts, "piece").selectExpr(*frame.columns, f"serial + shift AS {name}")
+
+
 def value_ranks(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null ``value``, telling where it stands among the group's rows.
 

@@ -16,11 +16,18 @@ def standardized_catch_index(spark: SparkSession, locations: Locations, settings
 
 
 def similar_vessels(
-    spark: SparkSession, locations: Locations, count: int = 5, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    locations: Locations,
+    count: int = 5,
+    run_length: int = species_mix.VESSELS_PER_RUN,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """For each vessel, ``count`` peers with the most similar species mix in the report year."""
+    """For each vessel, ``count`` peers with the most similar species mix in the report year.
+
+    A greater ``run_length`` misses fewer of the true peers, and costs in proportion.
+    """
     landings = caught_in(Sources(spark, locations).whole("fangstdata"), settings.report_year, settings.report_year)
-    return species_mix.similar_vessels(species_mix.species_profiles(landings), count)
+    return species_mix.similar_vessels(species_mix.species_profiles(landings), count, run_length)
 
 
 def fishing_pattern_clusters(spark: SparkSession, locations: Locations, n_patterns: int = 6) -> DataFrame:

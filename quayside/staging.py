@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from quayside import storage
 from quayside.functions.columns import named
@@ -51,3 +52,10 @@ def stage(frame: DataFrame) -> DataFrame:
     Spark then knows its true size, and so broadcasts it in a join only if it really is small.
     """
     return stage_and_measure(frame)[0]
+
+
+def stage_as(frame: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``stage``, but read the copy with other types that are stored alike, such as a vector for its struct."""
+    folder = storage.child(scratch_folder(frame.sparkSession, "stage"), "rows")
+    write_and_measure(frame, folder)
+    return frame.sparkSession.read.schema(schema).parquet(folder)

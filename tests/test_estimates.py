@@ -112,6 +112,15 @@ def test_similar_vessels_are_nearly_the_true_neighbours(spark, folder):
     assert (found["similarity"] >= best_possible - 0.01).mean() >= 0.97
 
 
+def test_peers_do_not_depend_on_the_partitioning(spark, large_dir, configure):
+    def peers(n_partitions: int) -> list[tuple]:
+        configure({"spark.sql.shuffle.partitions": str(n_partitions)})
+        return values(estimates.similar_vessels(spark, large_dir, run_length=40))
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same_rows(peers(2), peers(11))
+
+
 @pytest.mark.parametrize("n_vessels", [1, 3])
 def test_a_tiny_fleet_gets_all_the_other_vessels(spark, n_vessels):
     lines = [{"fartoy_id": str(n), "art": f"S{n}", "rundvekt": 1.0} for n in range(n_vessels)]
@@ -133,11 +142,24 @@ def test_fishing_patterns_are_tight_and_stable(spark, large_dir):
     assert found["squared_distance"].sum() <= 0.55 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
-def test_distances_stay_exact_when_rare_species_are_clustered_as_one(spark, awkward_dir):
+def test_separate_fleets_are_told_apart_however_many_species_they_catch(spark):
+    draw = np.random.default_rng(1)
+    lines = [
+        {"fartoy_id": f"{fleet}-{vessel}", "art": f"{fleet}-{species}", "rundvekt": draw.uniform(1, 3)}
+        for fleet in range(6)
+        for vessel in range(20)
+        for species in range(64)
+    ]
+    found = species_mix.fishing_patterns(species_mix.species_profiles(frame(spark, "fangstdata", *lines)), 6)
+    pairs = {(row.fartoy_id[0], row.cluster_no) for row in found.collect()}
+    assert len(pairs) == len({cluster for _, cluster in pairs}) == 6
+
+
+def test_distances_to_the_cluster_means_are_exact_on_odd_lines(spark, awkward_dir):
     weights = species_weights(awkward_dir)
     shares = weights.div(weights.sum(axis=1), axis=0)
     profiles = species_mix.species_profiles(Sources(spark, awkward_dir).whole("fangstdata"))
-    found = species_mix.fishing_patterns(profiles, 4, n_axes=3).toPandas().set_index("fartoy_id").loc[shares.index]
+    found = species_mix.fishing_patterns(profiles, 4).toPandas().set_index("fartoy_id").loc[shares.index]
     exact = (shares - shares.groupby(found["cluster_no"]).transform("mean")).pow(2).sum(axis=1)
     assert found["squared_distance"].to_numpy() == pytest.approx(exact.to_numpy(), abs=1e-9)
     assert found["total_kg"].to_numpy() == pytest.approx(weights.sum(axis=1).to_numpy())
@@ -211,6 +233,11 @@ def test_the_frontier_covers_nine_in_ten_and_beats_a_constant(spark, large_dir):
     assert pinball(np.log(rated["utilization"])) <= 0.75 * pinball(logs - logs.quantile(0.9))
     assert rated.groupby(["length", "engine_power_kw"])["capacity_tonnes"].nunique().max() == 1
 
+    errors, sizes = np.log(rated["utilization"]), np.log(rated[["length", "engine_power_kw"]])
+    for tilt in np.random.default_rng(0).normal(0, 0.05, (200, 2)):
+        tilted = errors - sizes @ tilt
+        assert pinball(tilted - tilted.quantile(0.9)) >= pinball(errors) * (1 - 1e-4)
+
 
 def test_a_planted_anomaly_scores_highest_and_is_explained(spark):
     draw = np.random.default_rng(2)
