@@ -2,5 +2,5 @@
 
 from quayside.config import DEFAULTS, FocalBank, Settings
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 __all__ = ["DEFAULTS", "FocalBank", "Settings"]

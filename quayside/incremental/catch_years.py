@@ -1,6 +1,7 @@
 """The yearly catch table, kept current as year files of landings are delivered."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +12,53 @@ from quayside.operators import catch
 from quayside.operators.joins import lookup
 from quayside.operators.rows import stack
 from quayside.operators.series import file_labels
-from quayside.sources import catalog, sinks
+from quayside.sources import sinks
 from quayside.sources.schemas import SOURCE_COLUMNS, empty_table
 from quayside.staging import stage_and_measure
 
 log = logging.getLogger(__name__)
 
+# Sums of doubles depend on the order of the lines, so cells are compared by an exact digest of the amounts instead.
+INEXACT_SUMS = ("kg", "nok")
+AMOUNTS_DIGEST = "sum(cast(xxhash64(rundvekt, rundvekt IS NULL, fangstverdi) AS decimal(20, 0)))"
+
+
+class YearCells:
+    """The mergeable cells of each year file, stored so that its landings need not be read again."""
+
+    def __init__(self, spark: SparkSession, folder: str, years: Sequence[int]) -> None:
+        self.spark = spark
+        self.years = years
+        self.table = storage.child(folder, "cells")
+        self._species_file = storage.child(folder, "species.json")
+
+    def read(self) -> DataFrame:
+        """The stored cells."""
+        return sinks.read_partitions(self.table, self._condense(empty_table(self.spark, SOURCE_COLUMNS["fangstdata"])))
+
+    def draft(self, delivery: DataFrame) -> sinks.Draft:
+        """The cells of some complete year files, to be published as partitions by ``file_year``."""
+        return sinks.Draft(self._condense(delivery, self._coded_species(delivery)), self.table, ["file_year"])
+
+    def _condense(self, landings: DataFrame, coded_species: Column | None = None) -> DataFrame:
+        lines = catch.lines_in_years(landings, self.years)
+        return catch.landing_cells(lines, coded_species, n_lines="count(*)", amounts_digest=AMOUNTS_DIGEST)
+
+    def _coded_species(self, delivery: DataFrame) -> Column:
+        """The species that the cells hold as bits: chosen from the first delivery, and the same ever after."""
+        stored = storage.read_json(self.spark, self._species_file)
+        if stored is None:
+            stored = catch.common_species(delivery).first().asDict()
+            storage.write_json(self.spark, self._species_file, stored)
+        return F.lit(stored["species"]).cast("array<string>")
+
 
 class CatchYears:
     """``catch_agg`` with ``last_file_year``, stored by catch year.
 
-    Distinct counts and rounded sums cannot be updated from the table itself. So each delivery's
-    mergeable cells are stored beside it, and a row is rebuilt from those: earlier landings are
-    never read again. ``register`` gives the owners of the rows that a delivery affects.
+    Distinct counts and rounded sums cannot be updated from the table itself, so a row is rebuilt
+    from the ``YearCells`` beside it. The table records who held each call sign when it was written.
+    If ``register`` says otherwise, the next merge credits all stored cells anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str, register: DataFrame, settings: Settings = DEFAULTS) -> None:
@@ -31,17 +66,15 @@ class CatchYears:
         self.register = register
         self.years = settings.catch_years
         self.table = storage.child(folder, "catch_agg")
-        self.cells = storage.child(folder, "cells")
-        self.species_file = storage.child(folder, "species.json")
+        self.cells = YearCells(spark, folder, self.years)
 
     def read(self) -> DataFrame:
         """The stored table."""
-        no_lines = catch.lines_in_years(empty_table(self.spark, SOURCE_COLUMNS["fangstdata"]), self.years)
-        return sinks.read_partitions(self.table, like=self._rows(catch.landing_cells(no_lines)))
+        return sinks.read_partitions(self.table, like=self._rows(self.cells.read()))
 
     def merged_files(self) -> list[int]:
         """The year files that the table covers, oldest first."""
-        return [int(folder.rpartition("=")[2]) for folder in storage.matching(self.spark, f"{self.cells}/file_year=*")]
+        return sinks.partition_values(self.spark, self.cells.table)
 
     def merge(self, landings: DataFrame) -> list[int]:
         """Merge in the complete files of one or more ``file_year``, and return the catch years that changed.
@@ -52,28 +85,30 @@ class CatchYears:
         """
         delivery = landings.where(f"file_year BETWEEN {self.years[0]} AND {self.years[-1]}")
         file_years = file_labels(delivery, "file_year")
-        cells = catch.landing_cells(catch.lines_in_years(delivery, self.years), self._coded_species(delivery))
-        draft = sinks.Draft(cells, self.cells, ["file_year"])
+        draft, stored, redelivered = self.cells.draft(delivery), self.cells.read(), F.col("file_year").isin(file_years)
 
-        new, redelivered = draft.read(), F.col("file_year").isin(file_years)
-        stored = sinks.read_partitions(self.cells, like=new)
-        years, rows = self._upsert(new, replaced=stored.where(redelivered), kept=stored.where(~redelivered))
+        holders = catch.sign_holders(self.register).selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first()[0]
+        same_holders = (sinks.read_record(self.spark, self.table) or {}).get("holders") == holders
+        usable = sinks.partition_values(self.spark, self.table) if same_holders else []
+        years, rows = self._upsert(draft.read(), stored.where(redelivered), stored.where(~redelivered), usable)
         log.info("year files %s change the catch years %s", file_years, years)
         if years:
-            sinks.Draft(rows, self.table, ["year"]).publish_partitions("year", years)
+            sinks.Draft(rows, self.table, ["year"]).publish_partitions("year", years, holders=holders)
             draft.publish_partitions("file_year", file_years)
         else:
             draft.discard()
         return years
 
-    def _upsert(self, new: DataFrame, replaced: DataFrame, kept: DataFrame) -> tuple[list[int], DataFrame]:
+    def _upsert(
+        self, new: DataFrame, replaced: DataFrame, kept: DataFrame, usable_years: list[int]
+    ) -> tuple[list[int], DataFrame]:
         """The catch years that change when the ``new`` cells take the place of ``replaced``, and all their rows.
 
-        A year that is not stored, because it is new or a stop interrupted its replacement, is built in full.
+        A year whose stored rows are not usable, because it is new or the register has changed, is built in full.
         """
-        cells = new.union(kept)
-        is_stored = F.col("year").isin(list(catalog.year_folders(self.spark, self.table)))
-        unpaired = new.union(replaced).where(is_stored).groupBy(*new.columns).count().where("count = 1")
+        cells, is_stored = new.union(kept), F.col("year").isin(usable_years)
+        compared = new.union(replaced).where(is_stored).drop(*INEXACT_SUMS)
+        unpaired = compared.groupBy(*compared.columns).count().where("count = 1")
         absent_years = cells.union(replaced).where(~is_stored).select("year").distinct()
         affected, seen = stage_and_measure(
             stack([unpaired.select(catch.VESSEL_YEAR), absent_years]), years="collect_set(year)"
@@ -87,13 +122,5 @@ class CatchYears:
         rebuilt = self._rows(cells.where(~is_stored).union(by_affected_key(cells, "semi")))
         return years, stack([rebuilt, by_affected_key(sinks.read_partitions(self.table, like=rebuilt), "anti")])
 
-    def _coded_species(self, delivery: DataFrame) -> Column:
-        """The species that the cells hold as bits: chosen from the first delivery, and the same ever after."""
-        stored = storage.read_json(self.spark, self.species_file)
-        if stored is None:
-            stored = catch.common_species(delivery).first().asDict()
-            storage.write_json(self.spark, self.species_file, stored)
-        return F.lit(stored["species"]).cast("array<string>")
-
     def _rows(self, cells: DataFrame) -> DataFrame:
         return catch.credit_owners(catch.merge_cells(cells), self.register, "last_file_year")

@@ -31,10 +31,10 @@ def lines_in_years(landings: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def unreadable_years(landings: DataFrame) -> DataFrame:
-    """One row that counts the lines whose ``fangstar`` is not a year, and which ``lines_in_years`` leaves out."""
+    """One row that counts all lines, and those that ``lines_in_years`` leaves out as their ``fangstar`` is no year."""
     lines = landings.groupBy("fangstar").agg(*named(n="count(*)"))
     lost = sum_where(four_digit_year("fangstar").isNull(), "n")
-    return lines.agg(F.coalesce(lost, F.lit(0)).alias("lines_with_unreadable_year"))
+    return lines.agg(*named(lines="coalesce(sum(n), 0)", lines_with_unreadable_year=F.coalesce(lost, F.lit(0))))
 
 
 def common_species(landings: DataFrame) -> DataFrame:
@@ -43,14 +43,14 @@ def common_species(landings: DataFrame) -> DataFrame:
     return frequent.limit(BITS_PER_WORD).agg(*named(species="sort_array(collect_list(struct(count, art)), false).art"))
 
 
-def landing_cells(lines: DataFrame, coded_species: Column | None = None) -> DataFrame:
+def landing_cells(lines: DataFrame, coded_species: Column | None = None, **further: str) -> DataFrame:
     """Condense lines into partial totals that can be merged without losing the distinct counts.
 
     Every aggregate is a fixed-width number, which keeps this pass in Spark's compiled hash
     aggregation; sets or maxima of text would make it sort all lines. Texts are therefore grouping
     keys. The days of the catch year, and the species in the array ``coded_species``, are one bit
     each. Any other day or species is a grouping key too, so the array affects only the speed.
-    Cells can be merged if they were made with the same array.
+    Cells can be merged if they were made with the same array. ``further`` names more aggregates.
     """
     species_no = F.lit(0) if coded_species is None else F.array_position(coded_species, F.col("art"))
     coded = lines.select("*", *named(day="datediff(siste_fangstdato, make_date(year, 1, 1))", species_no=species_no))
@@ -72,6 +72,7 @@ def landing_cells(lines: DataFrame, coded_species: Column | None = None) -> Data
             gt="max(bruttotonnasje_annen)",
             species_bits=bit_set("int(species_no) - 1", 1)[0],
             **dict(zip(DAY_WORDS, bit_set("day", WORDS_PER_YEAR))),
+            **further,
         )
     )
 

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.config import DEFAULTS, Settings
 from quayside.operators import accounts, events, liens, linkage, quality
@@ -20,6 +21,13 @@ def source_column_profile(spark: SparkSession, locations: Locations) -> DataFram
     return quality.column_profile(dict(zip(SOURCE_COLUMNS, tables)))
 
 
+def source_intake_report(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+    """The files and rows that the daily run takes from each source, so that an empty delivery stands out."""
+    fleet = Fleet(spark, locations, settings)
+    n_pairs = F.when(F.col("source") == "nsr", fleet.callsign_mmsi_pairs.agg(F.count("*")).scalar())
+    return fleet.sources.intake().withColumns({"is_empty": F.col("n_rows") == 0, "n_pairs": n_pairs})
+
+
 def landings_validation(spark: SparkSession, locations: Locations, output_dir: str | None = None) -> DataFrame:
     """Write the landing lines as accepted or quarantined, by year folder, and return the totals per status."""
     screened = quality.screen_landings(Sources(spark, locations).whole("fangstdata"))
@@ -79,8 +87,6 @@ def gold_key_audit(spark: SparkSession, locations: Locations, settings: Settings
     """The keys that occur more than once in ``fleet_panel`` and ``portfolio_vessel``."""
     fleet = Fleet(spark, locations, settings)
     fleet.keep("catch_agg", "positions", "finstat_clean", "register")
-    # These three are grouped by the keys on which they are joined, so they cannot repeat a row.
-    fleet.leave_out("bank_segments", "latest_events", "ref_groups")
     return quality.repeated_gold_keys(fleet.fleet_panel, fleet.portfolio_vessel)
 
 

@@ -3,15 +3,17 @@
 Layout of the output folder::
 
     fleet_panel/  portfolio_vessel/  capacity_utilization/
-    manifests/<date>.parquet/
+    manifests/<date>/
     intermediate/<table>/
     _attempts/<date>/<number>.json
 
 Every table records the source files, settings and library version it was built from, and is kept
 while they are the same. That one rule gives both a restart after a stop and an incremental rerun.
+It also holds for each year folder of the landings, so new landings do not make the run read old ones.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime, time
 from functools import partial
@@ -20,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside import __version__, storage
 from quayside.config import DEFAULT_RUN_TIME, DEFAULTS, Settings
+from quayside.incremental.catch_years import YearCells
+from quayside.operators.catch import merge_cells
+from quayside.operators.rows import stack
 from quayside.operators.series import file_labels
 from quayside.plans.fleet import Fleet
 from quayside.session import run_together
@@ -102,10 +107,11 @@ class DailyRun:
         for source, seen in self._fingerprints.items():
             log.info("%s: %d bytes in %d file(s)", source, seen["bytes"], seen["files"])
         self._attempt = self._note_attempt()
-        if not all(map(self._is_current, GOLD_TABLES)):
+        if all(map(self._is_current, GOLD_TABLES)):
+            log.info("no source has changed")
+        else:
             self.fleet.sources.check()
-            for step in STEPS:
-                self._provide(step)
+            run_together(self.spark, [self._report_intake, self._provide_all])
         sizes = {name: (self.records[name]["rows"], self.records[name]["cols"]) for name in GOLD_TABLES}
         return manifests.write_manifest(self.spark, self.output_dir, self.run_time, sizes)
 
@@ -127,6 +133,18 @@ class DailyRun:
     def _is_current(self, name: str) -> bool:
         return self.records.get(name, {}).get("built_from") == self._built_from(name)
 
+    def _report_intake(self) -> None:
+        """Log the rows of all sources but the landings, whose count is in the record of ``vessel_years``."""
+        for taken in self.fleet.sources.intake(name for name in self._fingerprints if name != "fangstdata").collect():
+            dates = " to ".join(dict.fromkeys(filter(None, (taken.first_file, taken.last_file))))
+            _report_rows(taken.source, taken.n_rows, f", dated {dates}" if dates else "")
+
+    def _provide_all(self) -> None:
+        for step in STEPS:
+            self._provide(step)
+            if "vessel_years" in step:
+                _report_rows("fangstdata", self.records["vessel_years"]["lines"])
+
     def _provide(self, names: list[str]) -> None:
         """Make these stored tables current, and let later tables read them. Gold tables appear in the order given."""
         stale = [name for name in names if not self._is_current(name)]
@@ -138,7 +156,7 @@ class DailyRun:
                 manifests.withdraw_manifest(self.spark, self.output_dir, self.run_time.date())
                 self._publish(name, draft)
         for name in names:
-            setattr(self.fleet, name, self.spark.read.schema(self.records[name]["schema"]).parquet(self.tables[name]))
+            setattr(self.fleet, name, sinks.read_version(self.spark, self.tables[name], self.records[name]))
 
     def _build(self, name: str) -> sinks.Draft:
         """Write a table's draft. An intermediate table is published at once, so that a failure elsewhere keeps it."""
@@ -147,14 +165,38 @@ class DailyRun:
         def write() -> sinks.Draft:
             return sinks.Draft(getattr(self.fleet, name), self.tables[name])
 
-        if name == "vessel_years":
-            draft, left_out = run_together(self.spark, [write, self.fleet.report_unreadable_years])
-        else:
+        if name != "vessel_years":
+            draft = write()
+        elif folders := self.fleet.sources.year_fingerprints():
+            left_out = self._condense_changed_years(folders)
             draft = write()
+        else:
+            draft, left_out = run_together(self.spark, [write, self.fleet.report_unreadable_years])
         if name in INTERMEDIATE_TABLES:
             self._publish(name, draft, **left_out)
         return draft
 
+    def _condense_changed_years(self, folders: dict[str, dict]) -> dict[str, int]:
+        """Let ``vessel_years`` come from stored cells, renewed where a year folder changed. Returns line counts."""
+        cells = YearCells(self.spark, f"{self.tables['vessel_years']}_by_file", self.fleet.settings.catch_years)
+        stored = (sinks.read_record(self.spark, cells.table) or {}).get("files", {})
+        origins = {year: self._built_from("vessel_years") | {"fangstdata": seen} for year, seen in folders.items()}
+        files = {year: file for year, file in stored.items() if file["built_from"] == origins.get(year)}
+        changed = [year for year in origins if self.rebuild or year not in files]
+
+        deliveries = [self.fleet.sources.year_folders([int(year)]) for year in changed]
+        condense = partial(cells.draft, stack(deliveries or [self.fleet.sources.landings.limit(0)]))
+        counting = (partial(self.fleet.report_unreadable_years, delivery) for delivery in deliveries)
+        draft, *counts = run_together(self.spark, [condense, *counting])
+        files |= {year: {"built_from": origins[year], "counts": own} for year, own in zip(changed, counts)}
+        draft.publish_partitions("file_year", [*changed, *(stored.keys() - origins.keys())], files=files)
+
+        self.fleet.vessel_years = merge_cells(cells.read())
+        totals = Counter()
+        for file in files.values():
+            totals.update(file["counts"])
+        return totals
+
     def _publish(self, name: str, draft: sinks.Draft, **left_out: int) -> None:
         self.records[name] = draft.publish(attempt=self._attempt, built_from=self._built_from(name), **left_out)
         self.rebuilt.add(name)
@@ -166,6 +208,10 @@ class DailyRun:
         return attempt
 
 
+def _report_rows(source: str, n_rows: int, files: str = "") -> None:
+    log.log(logging.INFO if n_rows else logging.WARNING, "%s: %d rows%s", source, n_rows, files)
+
+
 def daily_gold_run(
     spark: SparkSession,
     locations: Locations,

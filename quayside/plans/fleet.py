@@ -11,7 +11,6 @@ from quayside.operators import accounts, ais, catch, events, gold, lending, lien
 from quayside.operators.rows import spread
 from quayside.session import run_together
 from quayside.sources.inputs import Locations, Sources
-from quayside.sources.schemas import empty_table
 from quayside.staging import stage
 
 log = logging.getLogger(__name__)
@@ -142,23 +141,18 @@ class Fleet:
 
         run_together(self.spark, (partial(store, name) for name in names))
 
-    def leave_out(self, *names: str) -> None:
-        """Replace these tables by empty ones, for a job that uses neither their columns nor their rows."""
-        for name in names:
-            setattr(self, name, empty_table(self.spark, dict(getattr(self, name).dtypes)))
-
-    def report_unreadable_years(self) -> dict[str, int]:
-        """Count and log the landing lines that are left out because their catch year is not a year."""
-        return _report("fangstdata", catch.unreadable_years(self.sources.landings))
+    def report_unreadable_years(self, landings: DataFrame | None = None) -> dict[str, int]:
+        """Count the landing ``lines``, by default all, and log those that are left out for want of a catch year."""
+        counts = catch.unreadable_years(self.sources.landings if landings is None else landings).first().asDict()
+        return {"lines": counts.pop("lines"), **_report("fangstdata", counts)}
 
     def report_unreadable_liens(self) -> dict[str, int]:
         """Count and log the documents and amounts that cannot be read, keeping the parsed rows for later use."""
         self.keep("parsed_liens")
-        return _report("losore", liens.parse_failures(self.parsed_liens))
+        return _report("losore", liens.parse_failures(self.parsed_liens).first().asDict())
 
 
-def _report(source: str, counts: DataFrame) -> dict[str, int]:
-    faults = counts.first().asDict()
+def _report(source: str, faults: dict[str, int]) -> dict[str, int]:
     if any(faults.values()):
         log.warning("%s: %s", source, ", ".join(f"{n} {fault.replace('_', ' ')}" for fault, n in faults.items()))
     return faults

@@ -7,7 +7,7 @@ does nothing, which is what lets a restarted job repeat its last step without do
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import storage
@@ -23,6 +23,7 @@ class Batch(NamedTuple):
     number: int
     full: bool
     folder: str
+    record: sinks.Record
 
 
 class _Batches:
@@ -30,6 +31,8 @@ class _Batches:
         self.spark = spark
         self.folder = folder
         self._stored_columns = stored_columns
+        # A finished batch never changes, so its record is read only once.
+        self._known: dict[str, Batch] = {}
 
     def batches(self) -> list[Batch]:
         """The finished batches, oldest first."""
@@ -42,15 +45,14 @@ class _Batches:
     def last_record(self) -> dict[str, Any] | None:
         """What the writer noted with the newest batch; None while there is no batch."""
         batches = self.batches()
-        return sinks.read_record(self.spark, batches[-1].folder) if batches else None
+        return batches[-1].record if batches else None
 
     def _finished(self, numbers: str) -> list[Batch]:
-        found = []
-        for record in storage.matching(self.spark, storage.child(self.folder, f"batch-{numbers}-*", sinks.RECORD_FILE)):
-            folder = record.rpartition("/")[0]
-            _, number, kind = folder.rsplit("-", 2)
-            found.append(Batch(int(number), kind == "full", folder))
-        return sorted(found)
+        tables = sinks.recorded_tables(self.spark, storage.child(self.folder, f"batch-{numbers}-*"))
+        for table in tables - self._known.keys():
+            (_, number, kind), record = table.rsplit("-", 2), sinks.read_record(self.spark, table)
+            self._known[table] = Batch(int(number), kind == "full", storage.child(table, *record["folders"]), record)
+        return [self._known[table] for table in tables]
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         if not batches:
@@ -84,9 +86,10 @@ class AppendTable(_Batches):
 class KeyedTable(_Batches):
     """A table with one row per key, in which each batch inserts, updates and deletes rows.
 
-    A batch stores only its changes, so that its cost follows the change and not the table. Every
-    ``rewrite_every`` batches the table is written in full, which bounds what a reader has to
-    combine. Null key values count as equal. Batch numbers must ascend.
+    A batch stores only its changes, so that its cost follows the change and not the table. The table
+    is written in full once there are ``rewrite_every`` batches and they have doubled what is stored. So
+    rewriting costs no more than the changes that led to it, however long the history. Null key values
+    count as equal. Batch numbers must ascend.
     """
 
     def __init__(
@@ -96,14 +99,17 @@ class KeyedTable(_Batches):
         self.keys = list(keys)
         self.rewrite_every = rewrite_every
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, where: Column | str = "true"
+    ) -> DataFrame:
         """The table as it is, or as it was before batch ``before``.
 
-        ``matching`` has some of the key columns, and narrows the table to the rows that agree with
-        one of its rows before their versions are compared.
+        Two things narrow it before the versions of a row are compared. ``matching`` has some of the key
+        columns, and keeps the rows that agree with one of its own. ``where`` is applied in the scan;
+        if it holds for one version of a row, it must hold for all later ones.
         """
         batches = self._since_rewrite(before)
-        versions = self._scan(batches)
+        versions = self._scan(batches).where(where)
         if matching is not None:
             versions = lookup(versions, matching, matching.columns, "semi", nulls_match=True)
         return self._current(versions, len(batches)).drop("batch_no", "is_deleted")
@@ -116,7 +122,8 @@ class KeyedTable(_Batches):
         deleted = F.col("is_deleted") if "is_deleted" in changes.columns else F.lit(False)
         rows = changes.withColumns({"batch_no": F.lit(number), "is_deleted": deleted})
         earlier = self._since_rewrite(number)
-        full = len(earlier) >= self.rewrite_every
+        sizes = [batch.record["rows"] for batch in earlier]
+        full = len(sizes) >= self.rewrite_every and sum(sizes) >= 2 * sizes[0]
         if full:
             rows = self._current(stack([self._scan(earlier), rows]), len(earlier) + 1)
         self._commit(number, rows, full, note)

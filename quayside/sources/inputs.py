@@ -1,6 +1,6 @@
 """The eight sources as one object, whichever way each of them is laid out in storage."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import cached_property, partial
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.config import DEFAULTS, Settings
+from quayside.functions.columns import named
 from quayside.operators import series
+from quayside.operators.rows import stack
 from quayside.session import run_together
 from quayside.sources import catalog, readers
 from quayside.sources.schemas import SERIES_COLUMN, SOURCE_COLUMNS, SourceError, empty_table
@@ -18,6 +20,8 @@ Locations = str | Mapping[str, str]
 
 # The column that tells when a row became known, for the sources that have one.
 ARRIVAL_COLUMN = {"fartoy": "snapshot_date", "losore": "snapshot_date", "nsr": "file_date", "ledger": "file_date"}
+# For each series, the property of ``Sources`` that holds its chosen files.
+SELECTIONS = {"fartoy": "register", "fangstdata": "landings", "nsr": "static_reports", "ledger": "recent_events"}
 
 
 def locations_under(folder: str) -> dict[str, str]:
@@ -81,9 +85,13 @@ class Sources:
         """The landing lines filed under the catch years."""
         years = self.settings.catch_years
         if self._is_delivery_folder("fangstdata"):
-            return readers.read_year_folders(self.spark, self._location("fangstdata"), years)
+            return self.year_folders(years)
         return self.whole("fangstdata").where(f"file_year BETWEEN {years[0]} AND {years[-1]}")
 
+    def year_folders(self, years: Iterable[int]) -> DataFrame:
+        """The landing lines in the folders of these years. No other folder is opened."""
+        return readers.read_year_folders(self.spark, self._location("fangstdata"), years)
+
     @cached_property
     def static_reports(self) -> DataFrame:
         """The largest static-report files: by bytes in a folder of files, by rows in a single table."""
@@ -98,12 +106,36 @@ class Sources:
             return self._read_selected("ledger", readers.read_intact_deliveries)
         return series.latest_files(self.whole("ledger"), "file_date", self.settings.ledger_files)
 
+    def chosen(self, source: str) -> DataFrame:
+        """The part of a source that the gold tables are built from."""
+        return getattr(self, SELECTIONS[source]) if source in SELECTIONS else self.whole(source)
+
     def check(self) -> None:
         """Open all that the gold tables read, so that a missing source or column stops a run before its work begins."""
-        selections = ["register", "landings", "static_reports", "recent_events"]
-        opening = [partial(getattr, self, name) for name in selections]
-        opening += [partial(self.whole, source) for source in SOURCE_COLUMNS if source not in SERIES_COLUMN]
-        run_together(self.spark, opening)
+        run_together(self.spark, (partial(self.chosen, source) for source in SOURCE_COLUMNS))
+
+    def intake(self, sources: Iterable[str] = SOURCE_COLUMNS) -> DataFrame:
+        """Per ``source``: the number of chosen files, the first and last of them, and their raw rows."""
+
+        def files_of(source: str) -> DataFrame:
+            if source not in SERIES_COLUMN:
+                return self.chosen(source).selectExpr("string(NULL) AS file", "count(*) AS count")
+            return self.chosen(source).groupBy(SERIES_COLUMN[source]).count().toDF("file", "count")
+
+        totals = named(
+            n_files="count(*)",
+            first_file="string(min(file))",
+            last_file="string(max(file))",
+            n_rows="nvl(sum(count), 0)",
+        )
+        return stack(files_of(source).select(F.lit(source).alias("source"), *totals) for source in sources)
+
+    def year_fingerprints(self) -> dict[str, dict]:
+        """Size and digest of each chosen year folder of the landings; nothing if they are a single table."""
+        if not self._is_delivery_folder("fangstdata"):
+            return {}
+        folders = {path.rpartition("=")[2]: [path] for path in self._selected_paths("fangstdata")}
+        return catalog.fingerprints(self.spark, folders)
 
     def fingerprints(self) -> dict[str, dict]:
         """Per source: size and digest of the files that the gold tables would be built from, and any cut-off date."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.functions.text import utc_stamp
 from quayside.sources import sinks
-from quayside.sources.schemas import ddl, empty_table
+from quayside.sources.schemas import ddl
 
 MANIFEST_COLUMNS = {"output": "string", "rows": "bigint", "cols": "int", "uploaded_at": "string"}
 
@@ -21,7 +21,7 @@ def in_utc(run_time: datetime) -> datetime:
 
 def manifest_path(output_dir: str, day: date) -> str:
     """Where the manifest of a date lies."""
-    return storage.child(output_dir, "manifests", f"{day}.parquet")
+    return storage.child(output_dir, "manifests", str(day))
 
 
 def write_manifest(
@@ -44,10 +44,12 @@ def withdraw_manifest(spark: SparkSession, output_dir: str, day: date) -> None:
 
 def read_manifests(spark: SparkSession, output_dir: str) -> DataFrame:
     """The finished manifests of all dates in an output folder, or in all that match a glob pattern."""
-    records = storage.matching(spark, storage.child(output_dir, "manifests", "*.parquet", sinks.RECORD_FILE))
-    if not records:
-        return empty_table(spark, MANIFEST_COLUMNS)
-    return spark.read.schema(ddl(MANIFEST_COLUMNS)).parquet(*(record.rpartition("/")[0] for record in records))
+    folders = [
+        storage.child(table, *record["folders"])
+        for table in sinks.recorded_tables(spark, storage.child(output_dir, "manifests", "*"))
+        if (record := sinks.read_record(spark, table))
+    ]
+    return spark.read.schema(ddl(MANIFEST_COLUMNS)).parquet(*folders)
 
 
 def size_history(manifests: DataFrame) -> DataFrame:

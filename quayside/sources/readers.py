@@ -1,23 +1,29 @@
 """Readers for the ways in which the sources are delivered. All return the declared columns."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
-from pathlib import PurePosixPath
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, NumericType, StructType
 
 from quayside.functions.columns import named
 from quayside.operators.rows import stack
 from quayside.session import run_together
 from quayside.sources import catalog
-from quayside.sources.schemas import SERIES_COLUMN, SourceError, conform
+from quayside.sources.schemas import SERIES_COLUMN, SOURCE_COLUMNS, SourceError, conform
+from quayside.staging import stage
 
 log = logging.getLogger(__name__)
 
+# How Spark says that a file has no valid footer, and that a folder has no file.
+NOT_PARQUET = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
+
 
 def read_table(spark: SparkSession, location: str, source: str, *, exact_types: bool = False) -> DataFrame:
     """A source that is stored as one Parquet table."""
@@ -30,14 +36,44 @@ def date_in_file_name() -> Column:
     return F.regexp_extract("_metadata.file_path", catalog.DATE_IN_NAME, 1).try_cast("date")
 
 
-def read_deliveries(
-    spark: SparkSession, paths: Sequence[str], source: str, *, exact_types: bool = False, keep_extra: bool = False
-) -> DataFrame:
+def _stored_schema(spark: SparkSession, path: str) -> StructType:
+    return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path).schema
+
+
+def _scans(spark: SparkSession, schemas: Mapping[str, StructType], **options: bool) -> list[DataFrame]:
+    """One scan for each set of deliveries that are stored alike."""
+    alike = defaultdict(list)
+    for path, schema in schemas.items():
+        alike[schema].append(path)
+    return [
+        spark.read.schema(schema).options(recursiveFileLookup=True, **options).parquet(*paths)
+        for schema, paths in alike.items()
+    ]
+
+
+def _as_one_table(scans: Sequence[DataFrame], source: str, exact_types: bool, keep_extra: bool) -> DataFrame:
+    """Cast each scan on its own, then match columns by name. An extra one whose types do not mix becomes text."""
+    declared, series, types = SOURCE_COLUMNS[source], SERIES_COLUMN[source], defaultdict(set)
+    for field in (field for scan in scans for field in scan.schema):
+        types[field.name.lower()] |= {field.dataType} - {NullType()}
+    numeric = {name for name, kinds in types.items() if all(isinstance(kind, NumericType) for kind in kinds)}
+    mixed = {name for name, kinds in types.items() if len(kinds) > 1} - numeric
+
+    def conformed(scan: DataFrame) -> DataFrame:
+        own = {name.lower(): name for name in scan.columns}
+        changes = {name: F.lit(None).cast(declared[name]) for name in (declared.keys() & types.keys()) - own.keys()}
+        changes |= {own[name]: F.col(f"`{name}`").cast("string") for name in (mixed & own.keys()) - declared.keys()}
+        stated_date = F.col(series).cast("string").try_cast("date") if series in own else F.lit(None)
+        changes[series] = F.coalesce(date_in_file_name(), stated_date)
+        return conform(scan.withColumns(changes), source, exact_types=exact_types, keep_extra=keep_extra)
+
+    return stack(map(conformed, scans))
+
+
+def read_deliveries(spark: SparkSession, paths: Sequence[str], source: str, *, exact_types: bool = False) -> DataFrame:
     """Dated files as one table. Columns are matched by name and are null where a file lacks them."""
-    stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths)
-    series = SERIES_COLUMN[source]
-    dated = F.coalesce(date_in_file_name(), series) if series in stored.columns else date_in_file_name()
-    return conform(stored.withColumn(series, dated), source, exact_types=exact_types, keep_extra=keep_extra)
+    schemas = run_together(spark, (partial(_stored_schema, spark, path) for path in paths))
+    return _as_one_table(_scans(spark, dict(zip(paths, schemas))), source, exact_types, keep_extra=False)
 
 
 def read_each_delivery(spark: SparkSession, paths: Sequence[str], source: str) -> DataFrame:
@@ -102,51 +138,36 @@ def read_intact_deliveries(
 ) -> DataFrame:
     """Like ``read_deliveries``, but a delivery that is damaged anywhere is reported and left out whole.
 
-    Spark's ``ignoreCorruptFiles`` alone would keep the rows before the damage, and say nothing.
+    Spark's ``ignoreCorruptFiles`` alone would keep the rows before the damage, and say nothing. So the
+    files are decoded once, into a staged table, and its rows are held against what the footers promise.
     """
-    rows = {PurePosixPath(urlsplit(path).path): 0 for path in paths}
-    damaged = set()
-    for piece, n_rows in _rows_per_piece(spark, paths).items():
-        delivery = next(place for place in (piece, *piece.parents) if place in rows)
-        if n_rows is None:
-            damaged.add(delivery)
-        else:
-            rows[delivery] += n_rows
-    for delivery in sorted(damaged):
+    found = zip(paths, run_together(spark, (partial(_schema_if_parquet, spark, path) for path in paths)))
+    schemas = {path: schema for path, schema in found if schema is not None}
+    if not schemas:
+        raise SourceError(f"source {source} has no readable file")
+    # The path of a piece, up to the name of the delivery that it belongs to.
+    depth = f"{paths[0]}/".count(".parquet/")
+    label = named(_delivery=f"substring_index(_metadata.file_path || '/', '.parquet/', {depth}) || '.parquet'")
+    scans = [scan.select("*", *label) for scan in _scans(spark, schemas, ignoreCorruptFiles=True)]
+    rows = stage(_as_one_table(scans, source, exact_types, keep_extra=True))
+
+    promised = dict(stack(scan.select("_delivery") for scan in scans).groupBy("_delivery").count().collect())
+    decoded = dict(rows.groupBy("_delivery").count().collect())
+    damaged = [delivery for delivery, n_rows in promised.items() if decoded.get(delivery) != n_rows]
+    for delivery in sorted([*(paths - schemas.keys()), *map(unquote, damaged)]):
         log.warning("%s: skipping unreadable file %s", source, delivery)
-    intact = {path: n_rows for path, (delivery, n_rows) in zip(paths, rows.items()) if delivery not in damaged}
-    if not intact:
+    if len(damaged) == len(schemas):
         raise SourceError(f"source {source} has no readable file")
-    log.info("%s: %d rows from %d of %d files", source, sum(intact.values()), len(intact), len(paths))
-    return read_deliveries(spark, list(intact), source, exact_types=exact_types, keep_extra=keep_extra)
+    n_rows = sum(n_rows for delivery, n_rows in decoded.items() if delivery not in damaged)
+    log.info("%s: %d rows from %d of %d files", source, n_rows, len(schemas) - len(damaged), len(paths))
+    intact = rows.where(~F.col("_delivery").isin(damaged)).drop("_delivery")
+    return intact if keep_extra else intact.select(*SOURCE_COLUMNS[source])
 
 
-def _read_leniently(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
-    """Whatever can be read of these files; None if not one of them has a Parquet footer."""
+def _schema_if_parquet(spark: SparkSession, path: str) -> StructType | None:
     try:
-        return spark.read.options(ignoreCorruptFiles=True, mergeSchema=True, recursiveFileLookup=True).parquet(*paths)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        return _stored_schema(spark, path)
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(condition in str(error) for condition in NOT_PARQUET):
             raise
         return None
-
-
-def _rows_per_piece(spark: SparkSession, paths: Sequence[str]) -> dict[PurePosixPath, int | None]:
-    """The row count of each stored file; None if fewer rows can be decoded than its footer promises."""
-    stored = _read_leniently(spark, paths)
-    if stored is None:
-        return {PurePosixPath(urlsplit(path).path): None for path in paths}
-
-    def place(uri: str) -> PurePosixPath:
-        return PurePosixPath(unquote(urlsplit(uri).path))
-
-    # The first branch touches only the footers; the second has to decode every column.
-    filled = " + ".join(f"int(`{name}` IS NOT NULL)" for name in stored.columns)
-    promised = stored.selectExpr("_metadata.file_path AS piece", "1 AS promised", "0 AS decoded")
-    decoded = stored.selectExpr("_metadata.file_path AS piece", "0 AS promised", f"least(1, 1 + {filled}) AS decoded")
-    counts = stack([promised, decoded]).groupBy("piece").agg(*named(promised="sum(promised)", decoded="sum(decoded)"))
-    result = {place(row.piece): row.promised if row.promised == row.decoded else None for row in counts.collect()}
-    for uri in stored.inputFiles():
-        if place(uri) not in result:
-            result[place(uri)] = None if _read_leniently(spark, [unquote(uri)]) is None else 0
-    return result

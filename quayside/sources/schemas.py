@@ -128,4 +128,7 @@ def _cast(name: str, stored_type: str, declared_type: str) -> str:
     # An id stored as a floating-point number must become '987654321' rather than '9.87654321E8'.
     numeric_id = declared_type == "string" and stored_type in ("float", "double")
     value = f"cast({name} AS bigint)" if numeric_id else name
+    # A column of nothing but nulls is often stored as integers, which have no direct cast to a time.
+    if stored_type == "int" and declared_type in ("date", "timestamp_ntz"):
+        value = f"string({name})"
     return f"cast({value} AS {declared_type}) AS {name}"

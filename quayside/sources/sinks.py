@@ -1,49 +1,88 @@
-"""Writing tables so that a reader never meets half of one.
+"""Writing tables so that a reader always finds a whole one, also on storage that cannot move folders.
 
-A table is written as Snappy Parquet into a hidden draft folder beside its final place, and renamed
-when it is complete. The version it replaces is kept under ``_replaced/``, from where it can be
-moved back. A small record is added last; it marks the table as finished and tells later runs what
-the table was built from. One job at a time may write a given table.
+Layout of a table::
+
+    version-<id>/rows/     Snappy Parquet, written once and never moved
+    _records/<number>.json
+
+The record with the highest number names the folders that make up the table, and tells later runs
+what it was built from. Adding that one small file is all that publishing does, so a stop at any
+step leaves the old version or the new. One job at a time may write a given table.
 """
 
 import logging
 from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside import storage
+from quayside.operators.rows import stack
 from quayside.staging import scratch_folder, write_and_measure
 
 log = logging.getLogger(__name__)
 
-RECORD_FILE = "_record.json"
+RECORDS = "_records"
+Record = dict[str, Any]
 
 
-def _beside(spark: SparkSession, table: str, area: str) -> tuple[str, str]:
-    """A hidden folder next to ``table``, and a name for the table in it that does not look like a partition."""
-    folder, _, name = storage.qualified(spark, table).rpartition("/")
-    return storage.child(folder, area), name.replace("=", "-")
+def _record_files(spark: SparkSession, table: str) -> list[str]:
+    return storage.matching(spark, storage.child(table, RECORDS, "*.json"))
 
 
-def read_back(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """A table of known schema, with its columns in that order even if it is partitioned or empty."""
-    return spark.read.schema(schema).parquet(table).selectExpr(*(f"`{name}`" for name in schema.names))
+def _add_record(spark: SparkSession, table: str, record: Record) -> None:
+    last = max((int(file.rpartition("/")[2].removesuffix(".json")) for file in _record_files(spark, table)), default=0)
+    storage.write_json(spark, storage.child(table, RECORDS, f"{last + 1:010d}.json"), record)
 
 
-def withdraw(spark: SparkSession, table: str) -> None:
-    """Take the current version of a table, if any, out of sight and keep it under ``_replaced/``."""
-    if storage.exists(spark, table):
-        folder, name = _beside(spark, table, "_replaced")
-        storage.move(spark, table, storage.child(folder, f"{name}.{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"))
+def _version_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def recorded_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """The tables that match a glob pattern and have ever been published, in name order."""
+    return sorted({file.rpartition(f"/{RECORDS}/")[0] for file in _record_files(spark, pattern)})
+
+
+def read_record(spark: SparkSession, table: str) -> Record | None:
+    """The record of a table's current version; None if it has none."""
+    files = _record_files(spark, table)
+    return (storage.read_json(spark, files[-1]) or None) if files else None
+
+
+def read_version(spark: SparkSession, table: str, record: Record) -> DataFrame:
+    """The rows that a record names. They stay readable when the table is replaced."""
+    versions = [
+        spark.read.schema(record["schema"])
+        .option("basePath", storage.child(table, version, "rows"))
+        .parquet(*(storage.child(table, folder) for folder in folders))
+        for version, folders in groupby(sorted(record["folders"]), _version_of)
+    ]
+    rows = stack(versions) if versions else spark.read.schema(record["schema"]).parquet()
+    return rows.selectExpr(*(f"`{name}`" for name in record["columns"]))
 
 
-def read_record(spark: SparkSession, table: str) -> dict[str, Any] | None:
-    """The record of a finished table; None if the table is absent or unfinished."""
-    return storage.read_json(spark, storage.child(table, RECORD_FILE))
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a table."""
+    record = read_record(spark, table)
+    if record is None:
+        raise FileNotFoundError(f"no table is published at {table}")
+    return read_version(spark, table, record)
+
+
+def unused_versions(spark: SparkSession, table: str) -> list[str]:
+    """The folders of replaced versions and abandoned drafts, which may be deleted once no job reads or writes them."""
+    used = set(map(_version_of, (read_record(spark, table) or {}).get("folders", ())))
+    versions = storage.matching(spark, storage.child(table, "version-*"))
+    return [folder for folder in versions if folder.rpartition("/")[2] not in used]
+
+
+def withdraw(spark: SparkSession, table: str) -> None:
+    """Leave a table without a current version."""
+    if read_record(spark, table):
+        _add_record(spark, table, {})
 
 
 class Draft:
@@ -52,44 +91,44 @@ class Draft:
     def __init__(self, frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = frame.sparkSession
         self.table = table
-        self.schema = frame.schema
-        self._workspace = storage.TemporaryFolder(self.spark, *_beside(self.spark, table, "_drafts"))
-        self.folder = storage.child(self._workspace.location, "rows")
-        self.n_rows = write_and_measure(frame, self.folder, partition_by, n="count(*)")["n"]
-
-    def read(self) -> DataFrame:
-        """The rows of the draft, until it is published."""
-        return read_back(self.spark, self.folder, self.schema)
-
-    def publish(self, **notes: Any) -> dict[str, Any]:
+        self._version = storage.TemporaryFolder(self.spark, table, "version")
+        self._rows = f"{self._version.location.rpartition('/')[2]}/rows"
+        self._record = {
+            "rows": write_and_measure(frame, storage.child(table, self._rows), partition_by, n="count(*)")["n"],
+            "cols": len(frame.columns),
+            "columns": frame.columns,
+            "schema": ", ".join(f"`{name}` {kind}" for name, kind in frame.dtypes),
+            "folders": [self._rows],
+        }
+
+    def read(self, spark: SparkSession | None = None) -> DataFrame:
+        """The rows of the draft, by default in the session that wrote them."""
+        return read_version(spark or self.spark, self.table, self._record)
+
+    def publish(self, **notes: Any) -> Record:
         """Make this the current version, report its size, and return its record, which includes ``notes``."""
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self.schema)
-        record = {"rows": self.n_rows, "cols": len(self.schema), "schema": columns, **notes}
-        withdraw(self.spark, self.table)
-        storage.move(self.spark, self.folder, self.table)
-        storage.write_json(self.spark, storage.child(self.table, RECORD_FILE), record)
-        self.discard()
-        log.info("%s: wrote %d rows", self.table, self.n_rows)
-        return record
-
-    def publish_partitions(self, column: str, values: Iterable[int]) -> None:
-        """Replace only the partitions ``column=<value>``. One that the draft has no rows for is left empty."""
-        for name in (f"{column}={value}" for value in values):
-            written, partition = storage.child(self.folder, name), storage.child(self.table, name)
-            withdraw(self.spark, partition)
-            if storage.exists(self.spark, written):
-                storage.move(self.spark, written, partition)
-        self.discard()
+        self._version.keep()
+        _add_record(self.spark, self.table, self._record | notes)
+        log.info("%s: wrote %d rows", self.table, self._record["rows"])
+        return self._record | notes
+
+    def publish_partitions(self, column: str, values: Iterable[int], **notes: Any) -> Record:
+        """Replace only the partitions ``column=<value>``, all at once. One without rows in the draft is left empty."""
+        names = [f"{column}={value}" for value in values]
+        current = (read_record(self.spark, self.table) or {}).get("folders", ())
+        kept = [folder for folder in current if folder.rpartition("/")[2] not in names]
+        written = [f"{self._rows}/{name}" for name in names]
+        filled = [folder for folder in written if storage.exists(self.spark, storage.child(self.table, folder))]
+        return self.publish(folders=kept + filled, rows=None, **notes)
 
     def discard(self) -> None:
-        """Remove what is left of the draft. The table is not touched."""
-        self._workspace.remove()
+        """Remove a draft that will not be published."""
+        self._version.remove()
 
 
 def publish(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace ``table`` with these rows, report their number, and return them as read from there."""
-    Draft(frame, table, partition_by).publish()
-    return read_back(frame.sparkSession, table, frame.schema)
+    return read_version(frame.sparkSession, table, Draft(frame, table, partition_by).publish())
 
 
 def publish_screened(frame: DataFrame, table: str, accepted: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -101,15 +140,20 @@ def publish_screened(frame: DataFrame, table: str, accepted: str, partition_by:
     return publish(screened, table, ["outcome", *partition_by])
 
 
-def publish_year_folders(landings: DataFrame, folder: str) -> None:
-    """Publish landing lines in one ``year=NNNN`` folder per ``file_year``, the form in which they are delivered."""
-    publish(landings.withColumnRenamed("file_year", "year"), folder, ["year"])
+def write_year_folders(landings: DataFrame, folder: str) -> None:
+    """Write landing lines into a new folder as they are delivered: one ``year=NNNN`` folder per ``file_year``."""
+    write_and_measure(landings.withColumnRenamed("file_year", "year"), folder, ["year"])
+
+
+def partition_values(spark: SparkSession, table: str) -> list[int]:
+    """The partitions of a table that is published by partition, ascending."""
+    return sorted(int(folder.rpartition("=")[2]) for folder in (read_record(spark, table) or {}).get("folders", ()))
 
 
 def read_partitions(table: str, like: DataFrame) -> DataFrame:
-    """A partitioned table with the columns of ``like``; without rows if nothing has been written yet."""
-    spark = like.sparkSession
-    return read_back(spark, table, like.schema) if storage.exists(spark, table) else like.limit(0)
+    """A table with the columns of ``like``; without rows if nothing has been published yet."""
+    record = read_record(like.sparkSession, table)
+    return read_version(like.sparkSession, table, record) if record else like.limit(0)
 
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> str:

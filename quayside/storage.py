@@ -82,7 +82,7 @@ def read_json(spark: SparkSession, location: str) -> dict[str, Any] | None:
 
 
 class TemporaryFolder:
-    """A folder that is created under a new, unique name, and lasts at most until the application ends.
+    """A folder that is created under a new, unique name, and unless it is kept lasts until the application ends.
 
     Such folders are the only ones that the library ever removes.
     """
@@ -93,6 +93,10 @@ class TemporaryFolder:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def keep(self) -> None:
+        """Let the folder outlast the application."""
+        self._system.cancelDeleteOnExit(self._path)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._path, True)

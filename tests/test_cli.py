@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from quayside.cli import REPORTS, STREAMS, main
+from quayside.sources.sinks import read_published
 from tests.builders import arrow_table, values, write_file
 
 
@@ -23,7 +24,7 @@ def test_every_report_and_stream_is_documented():
 def test_a_report_follows_the_settings_and_is_written(spark, awkward_dir, tmp_path):
     options = ["--sources", awkward_dir, "--output", str(tmp_path), "--accounts-years", "2019-2020"]
     main(["report", "finstat_clean", *options])
-    written = spark.read.parquet(str(tmp_path / "reports/finstat_clean"))
+    written = read_published(spark, str(tmp_path / "reports/finstat_clean"))
     assert set(values(written, "year")) == {(2019,), (2020,)}
 
 

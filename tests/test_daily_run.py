@@ -1,9 +1,13 @@
 """The daily run from files to files: repeated, stopped, changed and backdated."""
 
+import logging
+import os
+import re
 import shutil
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +25,7 @@ RUN_TIME = datetime(2026, 2, 28, 8)
 
 def assert_gold_tables(spark, output: Path, sources: str) -> None:
     for name in GOLD_TABLES:
-        assert_matches_sql(spark.read.parquet(str(output / name)), statement(name), sources)
+        assert_matches_sql(sinks.read_published(spark, str(output / name)), statement(name), sources)
 
 
 def as_delivered(sources: str, root: Path, names: list[str]) -> dict[str, str]:
@@ -44,12 +48,13 @@ def test_a_run_publishes_three_tables_and_a_rerun_doubles_nothing(spark, awkward
     rerun = DailyRun(spark, awkward_dir, str(tmp_path), RUN_TIME.replace(hour=15), rebuild=True)
     assert values(rerun.run(), "uploaded_at") == [("2026-02-28T15:00:00Z",)] * 3
     assert rerun.rebuilt >= set(GOLD_TABLES)
-    assert [path.name for path in tmp_path.glob("manifests/*.parquet")] == ["2026-02-28.parquet"]
+    assert [path.name for path in tmp_path.glob("manifests/*")] == ["2026-02-28"]
     assert_gold_tables(spark, tmp_path, awkward_dir)
 
-    pieces = sorted(tmp_path.glob("capacity_utilization/*.parquet"))
+    (folder,) = sinks.read_record(spark, str(tmp_path / "capacity_utilization"))["folders"]
+    pieces = sorted(tmp_path.glob(f"capacity_utilization/{folder}/*.parquet"))
     keys = [list(row.values())[:3] for piece in pieces for row in pq.read_table(piece).to_pylist()]
-    assert keys == sorted(keys, key=lambda key: [(value is None, value) for value in key])
+    assert keys and keys == sorted(keys, key=lambda key: [(value is None, value) for value in key])
 
 
 def test_a_stopped_run_is_completed_by_the_next(spark, awkward_dir, tmp_path):
@@ -59,7 +64,8 @@ def test_a_stopped_run_is_completed_by_the_next(spark, awkward_dir, tmp_path):
 
     with pytest.raises(InterruptedError):
         DailyRun(spark, awkward_dir, str(tmp_path), RUN_TIME, before_publish=stop_at_portfolio).run()
-    assert {path.name for path in tmp_path.glob("[a-z]*")} == {"fleet_panel", "intermediate"}
+    assert [name for name in GOLD_TABLES if sinks.read_record(spark, str(tmp_path / name))] == ["fleet_panel"]
+    assert not (tmp_path / "manifests").exists()
 
     panel = file_versions(tmp_path / "fleet_panel")
     manifest = DailyRun(spark, awkward_dir, str(tmp_path), RUN_TIME).run()
@@ -89,6 +95,45 @@ def test_only_tables_with_changed_sources_are_rebuilt_from_delivery_folders(spar
     assert_gold_tables(spark, output, awkward_dir)
 
 
+def spoil_rows(file: Path) -> None:
+    """Made-up damage that makes any read of the rows fail, but leaves footer, size and time as they were."""
+    content, before = file.read_bytes(), file.stat()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    file.write_bytes(content[:4] + b"\xff" * (len(content) - 4 - footer) + content[-footer:])
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_new_landings_do_not_make_the_run_read_other_years(spark, awkward_dir, tmp_path):
+    locations, output = as_delivered(awkward_dir, tmp_path, ["fangstdata"]), tmp_path / "gold"
+    newest = tmp_path / "fangstdata/year=2025/part-0.parquet"
+    complete = pq.ParquetFile(newest).read()
+    write_file(newest, complete[:10])
+    DailyRun(spark, locations, str(output), RUN_TIME).run()
+    for file in tmp_path.glob("fangstdata/*/*.parquet"):
+        spoil_rows(file)
+    write_file(newest, complete)
+    run = DailyRun(spark, locations, str(output), RUN_TIME)
+    run.run()
+    assert_gold_tables(spark, output, awkward_dir)
+    assert run.records["vessel_years"]["lines"] == len(connect(awkward_dir).sql(statement("landings_in_scope")))
+
+
+def test_a_run_reports_its_intake_and_takes_retyped_ledger_files(spark, awkward_dir, tmp_path, caplog):
+    event = {"orgnr": ["000000001"], "data_source": ["roller"], "valid_time": [datetime(2026, 1, 1)]}
+    for day, more in enumerate([{"summary": [None], "extra": [1]}, {"summary": ["text"], "extra": [1.5]}], 1):
+        write_file(tmp_path / f"ledger/2026-01-0{day}.parquet", pa.table(event | more))
+    locations = locations_under(awkward_dir) | {
+        "ledger": str(tmp_path / "ledger"),
+        "ais_live": write_file(tmp_path / "ais_live.parquet", arrow_table("ais_live", [])),
+    }
+    with caplog.at_level(logging.INFO, "quayside"):
+        DailyRun(spark, locations, str(tmp_path / "gold"), RUN_TIME).run()
+    assert all(re.search(rf" {source}: \d+ rows", caplog.text) for source in locations)
+    assert re.search(r"fartoy: \d+ rows, dated 2026-02-28", caplog.text)
+    assert "ledger: 2 rows, dated 2026-01-01 to 2026-01-02" in caplog.text
+    assert ("quayside.plans.daily", logging.WARNING, "ais_live: 0 rows") in caplog.record_tuples
+
+
 def test_a_backfill_sees_only_what_had_arrived(spark, awkward_dir, tmp_path):
     days = [date(2024, 3, 1), date(2026, 2, 27)]
     history = gold_backfill(spark, awkward_dir, str(tmp_path / "gold"), reversed(days))

@@ -1,5 +1,6 @@
 """Stored tables that are merged delivery by delivery end up like a full rebuild."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -12,7 +13,7 @@ from quayside.incremental.vessel_master import VesselMaster
 from quayside.plans import merges
 from quayside.plans.sql import statement
 from quayside.sources.inputs import Sources
-from quayside.sources.sinks import withdraw
+from quayside.sources.sinks import Draft
 from tests.awkward_data import LEDGER_FILES, SNAPSHOTS
 from tests.builders import file_versions, frame, values
 from tests.comparison import assert_matches_sql
@@ -22,9 +23,10 @@ def test_merged_year_files_equal_the_full_table(spark, awkward_dir, tmp_path):
     sources = Sources(spark, awkward_dir)
     landings, table = sources.whole("fangstdata"), CatchYears(spark, str(tmp_path), sources.register)
     table.merge(landings.where("file_year != 2025"))
-    untouched = file_versions(tmp_path / "catch_agg/year=2023")
+    (untouched,) = tmp_path.glob("catch_agg/*/rows/year=2023")
+    versions = file_versions(untouched)
     assert table.merge(landings.where("file_year = 2025")) == [2021, 2024, 2025]
-    assert file_versions(tmp_path / "catch_agg/year=2023") == untouched
+    assert list(tmp_path.glob("catch_agg/*/rows/year=2023")) == [untouched] and file_versions(untouched) == versions
     assert_matches_sql(table.read().drop("last_file_year"), statement("catch_agg"), awkward_dir)
 
     everything = file_versions(tmp_path)
@@ -46,21 +48,41 @@ def test_a_corrected_year_file_replaces_its_earlier_version(spark, tmp_path):
     assert values(table.read(), *columns) == [(2024, 0.1, 1, 2, 2025)]
 
 
-def test_a_stop_between_withdrawing_a_year_and_replacing_it_loses_nothing(spark, tmp_path, monkeypatch):
+def test_a_changed_register_renews_the_owners_of_all_years(spark, awkward_dir, tmp_path):
+    sources = Sources(spark, awkward_dir)
+    former = sources.register.withColumn("orgnr", F.lit("999999999"))
+    CatchYears(spark, str(tmp_path), former).merge(sources.landings)
+    table = CatchYears(spark, str(tmp_path), sources.register)
+    table.merge(sources.landings.where("file_year = 2025"))
+    assert_matches_sql(table.read().drop("last_file_year"), statement("catch_agg"), awkward_dir)
+
+
+def test_the_same_fractional_weights_in_other_files_change_nothing(spark, tmp_path):
+    draw = random.Random(1)
+    weights = [{"rundvekt": draw.random() * 1000, "fangstverdi": draw.random()} for _ in range(500)]
+    lines = frame(spark, "fangstdata", *weights, fangstar="2024", file_year=2024)
+    table = CatchYears(spark, str(tmp_path), frame(spark, "fartoy"))
+    assert table.merge(lines.coalesce(1)) == [2024]
+    assert table.merge(lines.repartition(4, "rundvekt")) == []
+    assert table.merge(lines.withColumn("rundvekt", F.expr("rundvekt + 1e-9"))) == [2024]
+
+
+def test_a_stop_between_storing_the_rows_and_their_cells_loses_nothing(spark, tmp_path, monkeypatch):
     def lines(file_year, fartoy_id):
         return frame(spark, "fangstdata", {}, fangstar="2024", file_year=file_year, fartoy_id=fartoy_id)
 
-    def withdraw_and_stop(*arguments):
-        withdraw(*arguments)
+    def publish_and_stop(*arguments, publish=Draft.publish_partitions, **notes):
+        publish(*arguments, **notes)
         raise InterruptedError
 
     table = CatchYears(spark, str(tmp_path), frame(spark, "fartoy"))
     table.merge(lines(2024, "early"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr("quayside.sources.sinks.withdraw", withdraw_and_stop)
+        patch.setattr(Draft, "publish_partitions", publish_and_stop)
         table.merge(lines(2025, "late"))
     table.merge(lines(2025, "late"))
     assert values(table.read(), "fartoy_id") == [("early",), ("late",)]
+    assert table.merged_files() == [2024, 2025]
 
 
 def test_an_expired_winner_gives_way_or_takes_its_key_with_it(spark, tmp_path):

@@ -1,12 +1,14 @@
 """Publishing tables, and tables that grow by batches."""
 
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from quayside import storage
 from quayside.sources import manifests, sinks
 from quayside.sources.batch_tables import AppendTable, KeyedTable
 from quayside.staging import scratch_folder
@@ -15,12 +17,13 @@ from tests.builders import values
 
 def test_publishing_replaces_a_table_and_keeps_the_version_before(spark, tmp_path):
     table = str(tmp_path / "numbers")
-    sinks.publish(spark.range(5), table)
-    assert sinks.publish(spark.range(3), table).count() == spark.read.parquet(table).count() == 3
-    assert sinks.read_record(spark, table) == {"rows": 3, "cols": 1, "schema": "`id` bigint"}
-    (replaced,) = (tmp_path / "_replaced").iterdir()
-    assert spark.read.parquet(str(replaced)).count() == 5
-    largest = max((tmp_path / "numbers").glob("*.parquet"), key=lambda piece: piece.stat().st_size)
+    opened_earlier = sinks.publish(spark.range(5), table)
+    assert sinks.publish(spark.range(3), table).count() == sinks.read_published(spark, table).count() == 3
+    record = sinks.read_record(spark, table)
+    assert (record["rows"], record["cols"], record["schema"]) == (3, 1, "`id` bigint")
+    (replaced,) = sinks.unused_versions(spark, table)
+    assert spark.read.parquet(f"{replaced}/rows").count() == opened_earlier.count() == 5
+    largest = max(Path(table, *record["folders"]).glob("*.parquet"), key=lambda piece: piece.stat().st_size)
     assert pq.read_metadata(largest).row_group(0).column(0).compression == "SNAPPY"
 
 
@@ -29,7 +32,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     sinks.publish(spark.range(5), table)
     with pytest.raises(PySparkException):
         sinks.publish(spark.range(100).selectExpr("if(id = 99, raise_error('made to fail'), id) AS id"), table)
-    assert spark.read.parquet(table).count() == 5
+    assert sinks.read_published(spark, table).count() == 5
+
+
+@pytest.mark.parametrize(("record_arrives", "n_rows"), [(False, 5), (True, 3)])
+def test_a_stop_while_publishing_leaves_a_whole_table(spark, tmp_path, monkeypatch, record_arrives, n_rows):
+    table, move = str(tmp_path / "numbers"), storage.move
+
+    def move_and_stop(spark, source, target):
+        assert not storage.is_folder(spark, source)
+        if record_arrives:
+            move(spark, source, target)
+        raise InterruptedError
+
+    sinks.publish(spark.range(5), table)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "move", move_and_stop)
+        sinks.publish(spark.range(3), table)
+    assert sinks.read_published(spark, table).count() == n_rows
+    sinks.publish(spark.range(3), table)
+    assert sinks.read_published(spark, table).count() == 3
 
 
 def test_an_empty_partitioned_table_reads_back_with_its_columns(spark, tmp_path):
@@ -40,15 +62,16 @@ def test_an_empty_partitioned_table_reads_back_with_its_columns(spark, tmp_path)
 
 def test_screened_rows_land_in_two_readable_tables(spark, tmp_path):
     sinks.publish_screened(spark.range(5).selectExpr("nullif(id, 4) AS id"), str(tmp_path / "t"), "id < 3")
-    assert values(spark.read.parquet(str(tmp_path / "t/outcome=accepted"))) == [(0,), (1,), (2,)]
-    assert values(spark.read.parquet(str(tmp_path / "t/outcome=quarantine"))) == [(None,), (3,)]
+    (folder,) = tmp_path.glob("t/version-*/rows")
+    assert values(spark.read.parquet(str(folder / "outcome=accepted"))) == [(0,), (1,), (2,)]
+    assert values(spark.read.parquet(str(folder / "outcome=quarantine"))) == [(None,), (3,)]
 
 
 def test_manifests_are_named_and_stamped_in_utc(spark, tmp_path):
     after_local_midnight = datetime(2026, 3, 1, 0, 30, 5, 999, tzinfo=timezone(timedelta(hours=1)))
     manifests.write_manifest(spark, str(tmp_path), after_local_midnight, {"panel": (7, 2)})
     manifests.write_manifest(spark, str(tmp_path), datetime(2026, 3, 29, 2, 30), {"panel": (9, 2)})
-    assert (tmp_path / "manifests/2026-02-28.parquet").is_dir()
+    assert (tmp_path / "manifests/2026-02-28").is_dir()
     both = manifests.read_manifests(spark, str(tmp_path))
     assert values(both, "uploaded_at") == [("2026-02-28T23:30:05Z",), ("2026-03-29T02:30:00Z",)]
     assert values(manifests.size_history(both), "rows", "rows_change") == [(7, None), (9, 2)]
@@ -75,7 +98,7 @@ def test_a_keyed_table_upserts_and_deletes_across_a_rewrite(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], rewrite_every=2)
     steps = [
         ("('a', 1, false), (NULL, 1, false), ('b', 1, false)", [(None, 1), ("a", 1), ("b", 1)]),
-        ("('a', NULL, true), (NULL, 2, false)", [(None, 2), ("b", 1)]),
+        ("('a', NULL, true), (NULL, 2, false), ('b', 2, false)", [(None, 2), ("b", 2)]),
         ("('b', NULL, true), ('c', 3, false)", [(None, 2), ("c", 3)]),
         ("('a', 4, false)", [(None, 2), ("a", 4), ("c", 3)]),
     ]
@@ -85,3 +108,10 @@ def test_a_keyed_table_upserts_and_deletes_across_a_rewrite(spark, tmp_path):
     assert [batch.full for batch in table.batches()] == [False, False, True, False]
     assert values(table.read(before=2)) == steps[1][1]
     assert values(table.read(matching=spark.sql("VALUES ('a'), (NULL) AS wanted(key)"))) == [(None, 2), ("a", 4)]
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], rewrite_every=2)
+    for number, size in enumerate([100, 1, 1, 1]):
+        table.merge(number, spark.range(size))
+    assert not any(batch.full for batch in table.batches()) and table.read().count() == 100

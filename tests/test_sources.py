@@ -96,6 +96,24 @@ def test_recent_files_are_matched_by_name_and_an_unreadable_one_is_not_replaced(
     assert "3 rows from 3 of 5 files" in caplog.text
 
 
+def test_columns_may_change_their_types_between_files(spark, tmp_path):
+    changed = [
+        {"summary": ["plain"], "count": [1], "code": [7]},
+        {"summary": [None], "valid_time": [None], "count": [2.5], "code": ["x"]},
+        {"summary": [12], "count": [None]},
+    ]
+    for day, columns in zip(DAYS, changed):
+        usual = event_file("")
+        write_file(tmp_path / f"{day}.parquet", pa.table(dict(zip(usual.column_names, usual.columns)) | columns))
+    recent = readers.read_recent_files(spark, str(tmp_path), 60)
+    assert dict(recent.dtypes) == SOURCE_COLUMNS["ledger"] | {"count": "double", "code": "string"}
+    assert values(recent, "file_date", "summary", "count", "code") == [
+        (DAYS[0], "plain", 1.0, "7"),
+        (DAYS[1], None, 2.5, "x"),
+        (DAYS[2], "12", None, None),
+    ]
+
+
 def test_a_file_that_is_damaged_halfway_is_dropped_whole(spark, tmp_path):
     write_file(tmp_path / f"{DAYS[0]}.parquet", event_file("sound"))
     damaged = tmp_path / f"{DAYS[1]}.parquet"
