@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the files of the ledger and the landings.
 
-Events can arrive years late and must still count, so no job drops rows behind a watermark. Their
-memory lies in stored tables instead, which each micro-batch updates exactly once. The results do
-not depend on how the files fall into batches, or on restarts.
+Events can arrive years late and must still count, so no job drops rows behind a watermark. Repeats
+are recognised in Spark's state store, and results lie in stored tables, which each micro-batch
+updates exactly once. They do not depend on the order of the files, on batches, or on restarts.
 """

@@ -1,20 +1,19 @@
-"""What all streaming jobs share: the file stream, the checkpoint, and recognising repeated deliveries."""
+"""What all streaming jobs share: the file stream, the checkpoint, and the handling of each micro-batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside import storage
-from quayside.operators.joins import lookup
 from quayside.sources.readers import date_in_file_name
 from quayside.sources.schemas import SOURCE_COLUMNS, ddl
+from quayside.sources.sinks import Draft
 
 
 def read_stream(spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear at any depth below ``folder``, oldest first, with the declared columns."""
+    """The Parquet files that appear at any depth below ``folder``, in any order, with the declared columns."""
     columns = SOURCE_COLUMNS[source]
     reader = spark.readStream.schema(ddl(columns)).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     if files_per_batch:
@@ -25,17 +24,6 @@ def read_stream(spark: SparkSession, folder: str, source: str, files_per_batch:
     return rows
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key, which includes ``valid_time``, is not in ``stored``.
-
-    A repeat has the time of its original, so stored rows that are older than anything in the batch
-    are left out. The result is sorted by time, which lets later scans skip such rows unread.
-    """
-    earliest = rows.agg(F.min("valid_time")).scalar()
-    candidates = stored.where(F.isnull("valid_time") | (F.col("valid_time") >= earliest)).select(*keys)
-    return lookup(rows, candidates, keys, "anti", nulls_match=True).sortWithinPartitions("valid_time")
-
-
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoint lie together in ``folder``.
 
@@ -43,6 +31,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -62,7 +51,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job: at an interval such as ``"5 minutes"``, or without one until the files at hand are done."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._take_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", self.path("_checkpoint")).start()
 
@@ -73,3 +62,14 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         """The location of one of the job's tables."""
         return storage.child(self.folder, name)
+
+    def _take_batch(self, batch: DataFrame, number: int) -> None:
+        if not self.keeps_state:
+            self.process(batch, number)
+            return
+        # Spark saves its state only if the batch is run to its end, even when that batch is a repeat.
+        copy = Draft(batch, self.path("_batch"))
+        try:
+            self.process(copy.read(self.spark), number)
+        finally:
+            copy.discard()

@@ -12,28 +12,34 @@ from quayside.session import run_together
 from quayside.sources.batch_tables import AppendTable, KeyedTable
 from quayside.sources.schemas import SOURCE_COLUMNS
 from quayside.staging import stage
-from quayside.streaming.base import StreamJob, not_yet_stored
+from quayside.streaming.base import StreamJob
 
 EVENT_COLUMNS = {name: SOURCE_COLUMNS["ledger"][name] for name in EVENT_KEY}
 ALERT_COLUMNS = EVENT_COLUMNS | {"dnb_belop": "bigint", "n_vessels": "bigint"}
 
 
 class LedgerIngest(StreamJob):
-    """Appends every event once, however often it is delivered, and quarantines the rows without a company.
+    """Stores every event once, however often it is delivered, and quarantines the rows without a company.
 
-    ``first_file_date`` is the earliest file of the batch that first brought the event.
+    Spark's state holds each event's ``first_file_date``, so an older file that is read late corrects it.
     """
 
+    output_mode = "update"
+    keeps_state = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.events = AppendTable(spark, self.path("events"), EVENT_COLUMNS | {"first_file_date": "date"})
+        self.events = KeyedTable(spark, self.path("events"), EVENT_COLUMNS | {"first_file_date": "date"}, EVENT_KEY)
         self.quarantine = AppendTable(spark, self.path("quarantine"), SOURCE_COLUMNS["ledger"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        events = stream.where("orgnr IS NOT NULL").groupBy(*EVENT_KEY).agg(*named(file_date="min(file_date)"))
+        return events.unionByName(stream.where("orgnr IS NULL"))
+
     def process(self, batch: DataFrame, number: int) -> None:
-        events = batch.where("orgnr IS NOT NULL").groupBy(*EVENT_KEY).agg(*named(first_file_date="min(file_date)"))
-        new = not_yet_stored(events, self.events.read(before=number), EVENT_KEY)
+        events = batch.where("orgnr IS NOT NULL").withColumnRenamed("file_date", "first_file_date")
         nameless = batch.where("orgnr IS NULL")
-        writes = [partial(self.events.append, number, new), partial(self.quarantine.append, number, nameless)]
+        writes = [partial(self.events.merge, number, events), partial(self.quarantine.append, number, nameless)]
         run_together(self.spark, writes)
 
     def result(self) -> DataFrame:
@@ -47,6 +53,7 @@ class LatestEvents(StreamJob):
     """
 
     output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -57,11 +64,7 @@ class LatestEvents(StreamJob):
         return per_key.agg(*named(newest="max(struct(valid_time, summary))", n_rows="count(*)"))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        if self.latest.has_batch(number):
-            # A repeated batch must still be run to its end, or Spark does not save the state it leads to.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.latest.merge(number, batch.select(*COMPANY_SOURCE, "newest.*", "n_rows"))
+        self.latest.merge(number, batch.select(*COMPANY_SOURCE, "newest.*", "n_rows"))
 
     def result(self) -> DataFrame:
         return self.latest.read()
@@ -73,17 +76,18 @@ class BorrowerAlerts(StreamJob):
     ``watched`` is the result of ``lending.focal_borrowers``. It is fixed when the job is created.
     """
 
+    keeps_state = True
+
     def __init__(self, spark: SparkSession, folder: str, watched: DataFrame) -> None:
         super().__init__(spark, folder)
         self.watched = stage(watched)
         self.alerts = AppendTable(spark, self.path("alerts"), ALERT_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("data_source").isin(ANNOUNCEMENTS, VESSEL_EVENTS)).select(EVENT_KEY)
+        return stream.where(F.col("data_source").isin(ANNOUNCEMENTS, VESSEL_EVENTS)).select(EVENT_KEY).distinct()
 
     def process(self, batch: DataFrame, number: int) -> None:
-        alerts = lookup(batch, self.watched, "orgnr", "inner").distinct()
-        self.alerts.append(number, not_yet_stored(alerts, self.alerts.read(before=number), EVENT_KEY))
+        self.alerts.append(number, lookup(batch, self.watched, "orgnr", "inner"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import named
 from quayside.operators.events import ANNOUNCEMENTS, EVENT_KEY, ROLE_CHANGES
-from quayside.operators.joins import lookup
 from quayside.operators.ranking import cumulate
 from quayside.operators.rows import stack
 from quayside.session import run_together
 from quayside.sources.batch_tables import AppendTable, KeyedTable
 from quayside.sources.schemas import SOURCE_COLUMNS
-from quayside.streaming.base import StreamJob, not_yet_stored
-from quayside.streaming.events import EVENT_COLUMNS
+from quayside.streaming.base import StreamJob
+from quayside.streaming.vicinity import Vicinity
 
 ACTIVITY_COLUMNS = {"day": "date", "data_source": "string", "orgnr": "string", "n_rows": "bigint"}
 WINDOW_COLUMNS = {"window_start": "date", "data_source": "string", "n_rows": "bigint", "n_companies": "bigint"}
@@ -78,29 +77,28 @@ class EventBursts(StreamJob):
     """Finds runs of at least ``min_events`` events of one company, each less than ``gap_hours`` after the last.
 
     Shorter runs are stored too, since a late event can extend one or join two. A batch merges its
-    new events with the stored runs of their companies, not with all their earlier events.
+    new events with the stored runs near them, not with all earlier events.
     """
 
+    keeps_state = True
+
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 72, min_events: int = 3) -> None:
         super().__init__(spark, folder)
         self.gap_hours = gap_hours
         self.min_events = min_events
-        self.events = AppendTable(spark, self.path("events"), EVENT_COLUMNS)
         self.bursts = KeyedTable(spark, self.path("bursts"), BURST_COLUMNS, ["orgnr", "first_time"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("orgnr IS NOT NULL AND valid_time IS NOT NULL").select(EVENT_KEY)
+        return stream.where("orgnr IS NOT NULL AND valid_time IS NOT NULL").select(EVENT_KEY).distinct()
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.events.append(number, not_yet_stored(batch.distinct(), self.events.read(before=number), EVENT_KEY))
-        new = self.events.read_batch(number)
-
         # Events within one clock hour always share a burst, so the busiest company has a few rows per hour.
-        hours = new.groupBy("orgnr", "data_source", F.expr("date(valid_time)"), F.hour("valid_time")).agg(
+        hours = batch.groupBy("orgnr", "data_source", F.expr("date(valid_time)"), F.hour("valid_time")).agg(
             *named(first_time="min(valid_time)", last_time="max(valid_time)", n_events="count(*)")
         )
         fresh = hours.withColumn("sources", F.expr("array_compact(array(data_source))")).select(*BURST_COLUMNS)
-        stored = self.bursts.read(before=number, matching=new.select("orgnr").distinct())
+        is_near = Vicinity(batch, self.gap_hours).may_reach("first_time", "last_time")
+        stored = self.bursts.read(before=number, where=is_near)
         self.bursts.merge(number, self._changes(stack([fresh, stored.withColumn("is_stored", F.lit(True))])))
 
     def _changes(self, spans: DataFrame) -> DataFrame:
@@ -134,31 +132,31 @@ class EventBursts(StreamJob):
         return long_enough.withColumn("n_sources", F.expr("bigint(size(sources))")).drop("sources")
 
 
-def announcements_after_role_changes(moments: DataFrame, hours: int) -> DataFrame:
-    """From distinct role-change and announcement times: the announcements with a role change in the ``hours`` before.
+def announcements_after_role_changes(moments: DataFrame, new: DataFrame, hours: int) -> DataFrame:
+    """Of distinct ``moments``: the announcements with a role change and a ``new`` moment in the ``hours`` before.
 
     A role change raises a counter and lowers it again when its time is up, so an announcement reads
     its count off a running sum. No pair of events is ever formed, however busy the company.
     """
-    roles = moments.where(f"data_source = '{ROLE_CHANGES}'").selectExpr(
-        "orgnr",
-        f"""stack(2,
-            valid_time, 1, 1L, valid_time,
-            valid_time + INTERVAL {hours} HOURS, 3, -1L, NULL
-        ) AS (moment, turn, step, changed_at)""",
-    )
+
+    def while_in_force(events: DataFrame, counter: str) -> DataFrame:
+        ends = f"valid_time + INTERVAL {hours} HOURS"
+        return events.selectExpr("orgnr", f"stack(2, valid_time, 1, 1L, {ends}, 3, -1L) AS (moment, turn, {counter})")
+
+    roles = while_in_force(moments.where(f"data_source = '{ROLE_CHANGES}'"), "step")
+    roles = roles.withColumn("changed_at", F.expr("if(step = 1, moment, NULL)"))
     announcements = moments.where(f"data_source = '{ANNOUNCEMENTS}'").selectExpr(
-        "orgnr", "valid_time AS moment", "2 AS turn", "0L AS step"
+        "orgnr", "valid_time AS moment", "2 AS turn"
     )
     swept = cumulate(
-        stack([roles, announcements]),
+        stack([roles, announcements, while_in_force(new, "news")]).fillna(0, ["step", "news"]),
         keys=["orgnr"],
         piece="unix_date(date(moment)) * 24L + hour(moment)",
         order=["moment", "turn"],
-        sums=["step"],
+        sums=["step", "news"],
         maxima=["changed_at"],
     )
-    return swept.where("turn = 2 AND running_step > 0").selectExpr(
+    return swept.where("turn = 2 AND running_step > 0 AND running_news > 0").selectExpr(
         "orgnr", "moment AS announced_at", "running_changed_at AS role_changed_at", "running_step AS n_role_times"
     )
 
@@ -166,6 +164,8 @@ def announcements_after_role_changes(moments: DataFrame, hours: int) -> DataFram
 class RoleChangeAnnouncements(StreamJob):
     """Matches announcements with the changes in the company's roles up to ``hours`` before, whichever arrives first."""
 
+    keeps_state = True
+
     def __init__(self, spark: SparkSession, folder: str, hours: int = 336) -> None:
         super().__init__(spark, folder)
         self.hours = hours
@@ -174,18 +174,15 @@ class RoleChangeAnnouncements(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         both_sides = stream.where(F.col("data_source").isin(ROLE_CHANGES, ANNOUNCEMENTS))
-        return both_sides.where("orgnr IS NOT NULL AND valid_time IS NOT NULL").select(*MOMENT_COLUMNS)
+        return both_sides.where("orgnr IS NOT NULL AND valid_time IS NOT NULL").select(*MOMENT_COLUMNS).distinct()
 
     def process(self, batch: DataFrame, number: int) -> None:
-        new = not_yet_stored(batch.distinct(), self.moments.read(before=number), list(MOMENT_COLUMNS))
-        self.moments.append(number, new)
+        self.moments.append(number, batch)
 
-        # A new moment can only affect its company's announcements from that time on.
-        touched = self.moments.read_batch(number).groupBy("orgnr").agg(*named(since="min(valid_time)"))
-        relevant = lookup(self.moments.read(before=number + 1), touched, "orgnr", "inner").where(
-            f"valid_time >= if(data_source = '{ROLE_CHANGES}', since - INTERVAL {self.hours} HOURS, since)"
-        )
-        self.matches.merge(number, announcements_after_role_changes(relevant, self.hours))
+        # A new moment affects the announcements up to ``hours`` after it, and those look back as far again.
+        is_near = Vicinity(batch, self.hours).may_reach("valid_time", "valid_time")
+        near = self.moments.read(before=number + 1).where(is_near)
+        self.matches.merge(number, announcements_after_role_changes(near, batch, self.hours))
 
     def result(self) -> DataFrame:
         return self.matches.read()

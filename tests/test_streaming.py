@@ -1,6 +1,7 @@
 """Each streaming job, interrupted and restarted, against a brute-force version over all rows at once."""
 
 import os
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -14,6 +15,7 @@ from quayside.streaming.base import StreamJob, read_stream
 from quayside.streaming.catch import CatchTotals
 from quayside.streaming.events import BorrowerAlerts, LatestEvents, LedgerIngest
 from quayside.streaming.patterns import EventBursts, EventWindows, RoleChangeAnnouncements
+from quayside.streaming.vicinity import Vicinity
 from tests.builders import arrow_table, values, write_file
 from tests.comparison import assert_same_rows
 
@@ -48,11 +50,12 @@ def run_with_a_crash(job: StreamJob, inbox: Path, source: str, rows: list[dict])
     return job.result().collect()
 
 
-def test_ingest_stores_each_event_once(spark, tmp_path, ledger):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_ingest_stores_each_event_once(spark, tmp_path, ledger, newest_first):
     in_order = sorted(ledger, key=lambda row: row["file_date"])
     job = LedgerIngest(spark, str(tmp_path / "job"))
     first_seen = {event_of(row): row["file_date"] for row in reversed(in_order) if row["orgnr"] is not None}
-    stored = run_with_a_crash(job, tmp_path / "inbox", "ledger", in_order)
+    stored = run_with_a_crash(job, tmp_path / "inbox", "ledger", in_order[::-1] if newest_first else in_order)
     assert_same_rows(stored, [(*event, day) for event, day in first_seen.items()])
     assert_same_rows(job.quarantine.read().collect(), [list(row.values()) for row in ledger if row["orgnr"] is None])
 
@@ -84,7 +87,7 @@ def test_windows_count_rows_and_companies(spark, tmp_path, ledger):
     assert job.quarantine.read().count() == n_set_aside
 
 
-def test_late_events_extend_and_join_bursts(spark, tmp_path, ledger):
+def bursts_in(ledger: list[dict]) -> list[tuple]:
     dated = {event for event in map(event_of, ledger) if event[0] is not None and event[3]}
     bursts = []
     for orgnr, source, _, time in sorted(dated, key=lambda event: (event[0], event[3])):
@@ -92,21 +95,59 @@ def test_late_events_extend_and_join_bursts(spark, tmp_path, ledger):
             bursts.append((orgnr, [], set()))
         bursts[-1][1].append(time)
         bursts[-1][2].add(source)
-    expected = [(orgnr, t[0], t[-1], len(t), len(sources - {None})) for orgnr, t, sources in bursts if len(t) >= 3]
-    job = EventBursts(spark, str(tmp_path / "job"))
-    assert_same_rows(run_with_a_crash(job, tmp_path / "inbox", "ledger", ledger), expected)
+    return [(orgnr, t[0], t[-1], len(t), len(sources - {None})) for orgnr, t, sources in bursts if len(t) >= 3]
 
 
-def test_announcements_match_role_changes_whichever_comes_first(spark, tmp_path, ledger):
+def matches_in(ledger: list[dict]) -> list[tuple]:
     moments = {(orgnr, source, time) for orgnr, source, _, time in map(event_of, ledger) if orgnr is not None and time}
-    expected = []
+    matches = []
     for orgnr, source, announced in moments:
         earliest = announced - timedelta(hours=336)
         changes = [time for *key, time in moments if key == [orgnr, "roller"] and earliest <= time <= announced]
         if source == "kunngjoring" and changes:
-            expected.append((orgnr, announced, max(changes), len(changes)))
+            matches.append((orgnr, announced, max(changes), len(changes)))
+    return matches
+
+
+def test_late_events_extend_and_join_bursts(spark, tmp_path, ledger):
+    job = EventBursts(spark, str(tmp_path / "job"))
+    assert_same_rows(run_with_a_crash(job, tmp_path / "inbox", "ledger", ledger), bursts_in(ledger))
+
+
+def test_announcements_match_role_changes_whichever_comes_first(spark, tmp_path, ledger):
     job = RoleChangeAnnouncements(spark, str(tmp_path / "job"))
-    assert_same_rows(run_with_a_crash(job, tmp_path / "inbox", "ledger", ledger), expected)
+    assert_same_rows(run_with_a_crash(job, tmp_path / "inbox", "ledger", ledger), matches_in(ledger))
+
+
+@pytest.mark.parametrize(("kind", "expected"), [(EventBursts, bursts_in), (RoleChangeAnnouncements, matches_in)])
+def test_the_history_that_a_batch_meets_does_not_grow(spark, tmp_path, monkeypatch, configure, kind, expected):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    draw, ledger, n_met = random.Random(1), [], []
+    for number in range(20):
+        days = [60 * number + draw.uniform(0, 10) for _ in range(40)] + [draw.uniform(0, 60 * number), -30 * number]
+        rows = [
+            {
+                "orgnr": str(draw.randrange(10)),
+                "data_source": draw.choice(["roller", "kunngjoring"]),
+                "summary": None,
+                "valid_time": datetime(2022, 1, 1) + timedelta(day),
+            }
+            for day in days
+        ]
+        ledger += rows
+        path = write_file(tmp_path / f"inbox/{number}.parquet", arrow_table("ledger", rows + ledger[::20]))
+        os.utime(path, (number, number))
+    job = kind(spark, str(tmp_path / "job"))
+    history = job.bursts if kind is EventBursts else job.moments
+
+    def counting(*arguments, may_reach=Vicinity.may_reach):
+        n_met.append(history.read().where(may_reach(*arguments)).count())
+        return may_reach(*arguments)
+
+    monkeypatch.setattr(Vicinity, "may_reach", counting)
+    job.catch_up(read_stream(spark, str(tmp_path / "inbox"), "ledger", files_per_batch=1))
+    assert_same_rows(job.result().collect(), expected(ledger))
+    assert len(n_met) == 20 and max(n_met) < history.read().count() / 10
 
 
 def test_watched_companies_are_alerted_once(spark, tmp_path, ledger):
