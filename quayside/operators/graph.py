@@ -12,14 +12,16 @@ from itertools import count
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions.columns import named
 from quayside.operators.chunks import map_chunks, runs_in_tasks
 from quayside.operators.joins import lookup
-from quayside.operators.rows import stack
-from quayside.staging import stage, stage_and_measure
+from quayside.sources.batch_tables import AppendTable
+from quayside.staging import scratch_folder, stage, stage_and_measure
 
 EDGES_PER_CHUNK = 500_000
+LABEL_COLUMNS = {"node": "string", "distance": "bigint", "source": "string", "found_in": "bigint"}
 
 
 def _kept_together(edges: DataFrame, column: str) -> DataFrame:
@@ -67,6 +69,17 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return between.distinct()
 
 
+def _contractions(edges: DataFrame, chunk_size: int) -> list[DataFrame]:
+    """Each pass's ``node`` and ``component``, the leader that it joins. The leaders are the next pass's nodes."""
+    contractions = []
+    for seed in count():
+        chosen, measured = stage_and_measure(_choose_leaders(edges, seed, chunk_size), n_torn="count_if(torn)")
+        contractions.append(chosen.drop("torn"))
+        if not measured["n_torn"]:
+            return contractions
+        edges = stage(_contract(edges, contractions[-1]))
+
+
 def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Every ``node`` of the edges with its ``component``, the id of an arbitrary node of that component.
 
@@ -75,14 +88,7 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     per pass, so even a long chain takes a logarithmic number of passes. Edges are chunked by ``b``,
     so it helps to put the shared end there. ``edges`` may be read twice.
     """
-    contractions = []
-    for seed in count():
-        chosen, measured = stage_and_measure(_choose_leaders(edges, seed, chunk_size), n_torn="count_if(torn)")
-        contractions.append(chosen.drop("torn"))
-        if not measured["n_torn"]:
-            break
-        edges = stage(_contract(edges, contractions[-1]))
-
+    contractions = _contractions(edges, chunk_size)
     labels = contractions.pop()
     for merges in reversed(contractions):
         labels = lookup(merges, labels.toDF("component", "final"), "component").selectExpr(
@@ -91,22 +97,31 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     return stage(labels) if contractions else labels
 
 
+def _in_neighbourhoods(edges: DataFrame, chunk_size: int) -> DataFrame:
+    """The edges with a ``chunk`` number, cut from an order in which those that are contracted together are adjacent."""
+    traced = edges.selectExpr("a", "b", "b AS node", "array(b) AS leaders")
+    for merges in _contractions(edges, chunk_size):
+        traced = lookup(traced, merges, "node").selectExpr(
+            "a", "b", "nvl(component, node) AS node", "array_prepend(leaders, nvl(component, node)) AS leaders"
+        )
+    in_order = traced.repartitionByRange("leaders", "a").sortWithinPartitions("leaders", "a")
+    return in_order.selectExpr("a", "b", f"monotonically_increasing_id() div {chunk_size} AS chunk")
+
+
 @runs_in_tasks
-def _search_in_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
-    """Carry the distances known so far along the chunk's edges until none improves. Unreached nodes get nulls."""
+def _search_in_chunk(chunk: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
+    """Carry the distances of ``seeds`` along the chunk's edges until none improves."""
     tails, ids = pd.factorize(_at_both_ends(chunk))
-    origins, origin_ids = pd.factorize(_at_both_ends(chunk, "source_"), sort=True)
-    by_tail = tails.argsort()
-    heads = np.roll(tails, len(chunk))[by_tail]
+    origins, origin_ids = pd.factorize(seeds["source"], sort=True)
+    heads = np.roll(tails, len(chunk))[tails.argsort()]
     degree = np.bincount(tails)
     first_edge = degree.cumsum() - degree
 
     # One number orders the labels by distance, then by source.
-    step, unreached = max(len(origin_ids), 1), np.iinfo(np.int64).max
+    step, unreached = len(origin_ids), np.iinfo(np.int64).max
     label = np.full(len(ids), unreached)
-    known = origins >= 0
-    label[tails[known]] = _at_both_ends(chunk, "distance_")[known].to_numpy(np.int64) * step + origins[known]
-    frontier = np.flatnonzero(label < unreached)
+    frontier = ids.get_indexer(seeds["node"])
+    label[frontier] = seeds["distance"].to_numpy() * step + origins
     while len(frontier):
         fan = degree[frontier]
         targets = heads[np.repeat(first_edge[frontier] - fan.cumsum() + fan, fan) + np.arange(fan.sum())]
@@ -116,43 +131,42 @@ def _search_in_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
         frontier = np.unique(targets[better])
 
     reached = np.flatnonzero(label < unreached)
-    nodes = pd.DataFrame({"node": ids, "component": np.tile(chunk["component"], 2)[by_tail[first_edge]]})
-    return nodes.assign(
-        distance=pd.Series(label[reached] // step, reached, dtype="Int64"),
-        source=pd.Series(origin_ids[label[reached] % step], reached, dtype=object),
+    distances, nearest = np.divmod(label[reached], step)
+    return pd.DataFrame(
+        {"node": ids[reached], "distance": distances, "source": origin_ids[nearest], "found_in": seeds["chunk"][0]}
     )
 
 
-def _improve_distances(edges: DataFrame, best: DataFrame, chunk_size: int) -> DataFrame:
-    """Per reached ``node``: the best ``distance`` and ``source`` that any chunk offers, and whether it is ``torn``."""
-    for end in "ab":
-        edges = lookup(edges, best.toDF(end, f"distance_{end}", f"source_{end}"), end)
-    schema = "node string, component string, distance bigint, source string"
-    offers = map_chunks(_kept_together(edges, "component"), _search_in_chunk, schema, chunk_size)
-    offer = "struct(distance IS NULL AS unreached, distance, source)"
-    return (
-        offers.groupBy("node", "component")
-        .agg(*named(best=f"min({offer})", torn=f"min({offer}) != max({offer})"))
-        .where("NOT best.unreached")
-        .select("node", "best.distance", "best.source", "component", "torn")
-    )
+def _best_labels(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(*named(best="min(struct(distance, source, found_in))")).select("node", "best.*")
+
+
+def _improvements(edges: DataFrame, seeds: DataFrame, known: DataFrame) -> DataFrame:
+    """The labels that the chunks of ``seeds`` lead to, where no ``known`` one is as good."""
+    active = lookup(edges, seeds.select("chunk").distinct(), "chunk", "semi")
+    offers = active.groupBy("chunk").cogroup(seeds.groupBy("chunk")).applyInPandas(_search_in_chunk, known.schema)
+    rivals = lookup(known, active.selectExpr("explode(array(a, b)) AS node").distinct(), "node", "semi")
+    return _best_labels(offers.union(rivals.withColumn("found_in", F.lit(None)))).where("found_in IS NOT NULL")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Every ``node`` of the edges that can reach one of ``sources``, with its ``distance`` and the nearest ``source``.
 
     ``sources`` has the single column ``node``. Of equally near sources, the first by code point wins.
-    Edges are chunked by component, so a component that fits in a chunk is done in one pass however
-    long its paths are. A larger one goes on until none of its nodes is torn.
+    The edges are written once, in chunks of neighbours. A pass searches only the chunks with a node
+    that has just improved elsewhere, crosses each however long its paths are, and stores only the
+    labels that improve. The passes go on until none does.
     """
-    open_edges = lookup(edges, connected_components(edges, chunk_size).toDF("a", "component"), "a")
-    best = sources.selectExpr("node", "0L AS distance", "node AS source")
-    finished = []
-    while True:
-        chosen, measured = stage_and_measure(_improve_distances(open_edges, best, chunk_size), n_torn="count_if(torn)")
-        best = chosen.select(best.columns)
-        if not measured["n_torn"]:
-            return stack([*finished, best])
-        unsettled = stage(chosen.where("torn").select("component").distinct())
-        finished.append(lookup(chosen, unsettled, "component", "anti").select(best.columns))
-        open_edges = stage(lookup(open_edges, unsettled, "component", "semi"))
+    edges = stage(_in_neighbourhoods(edges, chunk_size))
+    places = stage(edges.selectExpr("explode(array(a, b)) AS node", "chunk").distinct())
+    labels = AppendTable(edges.sparkSession, scratch_folder(edges.sparkSession, "distances"), LABEL_COLUMNS)
+    frontier = sources.selectExpr("node", "0L AS distance", "node AS source", "-1L AS found_in")
+    for number in count():
+        seeds, seen = stage_and_measure(
+            lookup(places, frontier, "node", "inner").where("chunk != found_in"), low="min(chunk)", high="max(chunk)"
+        )
+        if seen["low"] is None:
+            return _best_labels(labels.read()).drop("found_in")
+        nearby = edges.where(F.col("chunk").between(seen["low"], seen["high"]))
+        labels.append(number, _improvements(nearby, seeds, labels.read()))
+        frontier = labels.read_batch(number)

@@ -7,6 +7,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+from quayside.operators import graph
 from quayside.operators.edit_distance import close_pairs
 from quayside.operators.graph import connected_components, nearest_sources
 from quayside.operators.lending import shared_borrower_pairs
@@ -153,3 +154,16 @@ def test_nearest_sources_by_distance_then_name(spark, chunk_size, chain_length):
         edge_frame(spark, edges), spark.createDataFrame(zip(sources), "node string"), chunk_size
     )
     assert_same_rows(found.collect(), [(node, *label) for node, label in search(edges, sources).items()])
+
+
+def test_a_chain_is_searched_a_chunk_at_a_time_from_its_frontier(spark, monkeypatch):
+    edges, chunks_per_pass = [(str(n * 37 % 101), str((n + 1) * 37 % 101)) for n in range(80)], []
+
+    def noting(edges, seeds, known, improvements=graph._improvements):
+        chunks_per_pass.append(len({row.chunk for row in seeds.collect()}))
+        return improvements(edges, seeds, known)
+
+    monkeypatch.setattr(graph, "_improvements", noting)
+    found = nearest_sources(edge_frame(spark, edges), spark.sql("SELECT '0' AS node"), chunk_size=10)
+    assert_same_rows(found.collect(), [(node, *label) for node, label in search(edges, ["0"]).items()])
+    assert len(chunks_per_pass) <= len(edges) / 2 and max(chunks_per_pass) == 1
