@@ -17,7 +17,7 @@ from quayside.operators.accounts import AMOUNTS
 from quayside.operators.ais import POSITION_COLUMNS
 from quayside.operators.catch import owned
 from quayside.operators.events import LATEST_COLUMNS
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, lookup_many
 from quayside.operators.liens import with_segment_label
 from quayside.operators.peers import PEER_GROUP
 
@@ -59,12 +59,12 @@ def with_owner_facts(vessels: DataFrame, owners: DataFrame, events: DataFrame) -
 
 def with_same_year_accounts(catch: DataFrame, accounts: DataFrame) -> DataFrame:
     """Vessel-years with their owner's accounts of the same year."""
-    return lookup(catch, accounts, ["orgnr", "year"])
+    return lookup_many(catch, accounts, ["orgnr", "year"])
 
 
 def with_accounts_of(rows: DataFrame, accounts: DataFrame, year: int) -> DataFrame:
     """Rows with their company's accounts of one given year."""
-    return lookup(rows, accounts.where(f"year = {year}").drop("year"), "orgnr")
+    return lookup_many(rows, accounts.where(f"year = {year}").drop("year"), "orgnr")
 
 
 def vessel_profiles(register: DataFrame, age_year: int) -> DataFrame:
@@ -86,7 +86,7 @@ def against_prior_year(catch: DataFrame, accounts: DataFrame, year: int) -> Data
         "net_income_knok AS prior_net_income_knok",
     )
     current = owned(catch).where(f"year = {year}").select("fartoy_id", "orgnr", *CATCH)
-    return lookup(current, prior, "fartoy_id")
+    return lookup_many(current, prior, "fartoy_id")
 
 
 def with_own_catch(vessels: DataFrame, catch: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def efficiency_ratios() -> list[Column]:
 def fleet_panel(catch: DataFrame, accounts: DataFrame, positions: DataFrame, owners: DataFrame) -> DataFrame:
     """The owned rows of ``catch_agg`` with AIS activity, same-year accounts, position and bank segment."""
     rows = with_same_year_accounts(owned(catch), accounts)
-    rows = lookup(rows, positions.drop("mmsi"), "callsign")
+    rows = lookup_many(rows, positions.drop("mmsi"), "callsign")
     rows = lookup(rows, owners, "orgnr")
     return rows.selectExpr(*catch.columns, *ACTIVITY, *AMOUNTS, *POSITION, *LENDING)
 
@@ -135,7 +135,7 @@ def portfolio_vessel(
     results = against_prior_year(catch, accounts, year)
     results = lookup(results, benchmarks.withColumnRenamed("gear_type", "primary_gear"), PEER_GROUP)
 
-    vessels = lookup(vessel_profiles(owned(register), settings.age_year), positions, "callsign")
+    vessels = lookup_many(vessel_profiles(owned(register), settings.age_year), positions, "callsign")
     vessels = with_own_catch(with_accounts_of(vessels, accounts, year), results)
     return with_owner_facts(vessels, owners, events).select(
         *IDENTITY,

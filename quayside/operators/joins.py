@@ -1,4 +1,4 @@
-"""The equi-join used wherever one key may hold a large part of the rows."""
+"""The equi-joins used wherever one key may hold a large part of the rows."""
 
 import zlib
 from collections.abc import Sequence
@@ -6,6 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is dealt into as many parts, if it is among the ``HOT_KEYS`` most frequent.
+PARTS_PER_HOT_KEY = 1000
+HOT_KEYS = 100
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -31,3 +35,23 @@ def lookup(
     ]
     renamed = table.withColumnsRenamed(dict(zip(keys, theirs)))
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*theirs)
+
+
+def lookup_many(rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """A left ``lookup`` in a table that may itself have a large part of its rows on one key.
+
+    Adaptive execution cannot split the right side of a left join. So the rows of that side's most
+    frequent keys are salted, and a row that looks one up goes to each of its parts. Those copies are
+    fewer than the matches they find. The key columns of ``table`` are read twice.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    key = F.struct(*keys)
+    frequent = table.dropna(subset=keys).groupBy(*keys).count().where(f"count > {PARTS_PER_HOT_KEY}")
+    hottest = frequent.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).agg(F.collect_list(key))
+    is_hot = F.array_contains(hottest.scalar(), key)
+    own_part = F.expr(f"1 + pmod(hash(*, spark_partition_id()), {PARTS_PER_HOT_KEY})")
+    salted = table.withColumn("salt", F.when(is_hot, own_part).otherwise(0))
+    copies = rows.withColumn("salt", is_hot.cast("int"))
+    copies = copies.withColumn("salt", F.expr(f"explode(sequence(salt, salt * {PARTS_PER_HOT_KEY}))"))
+    joined = lookup(copies, salted.withColumn("is_match", F.lit(True)), [*keys, "salt"])
+    return joined.where("is_match OR salt = 0").drop("salt", "is_match")

@@ -1,13 +1,15 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
-from quayside.operators.joins import lookup
-from quayside.plans import credit, fishing, owners
+from quayside.operators.joins import lookup, lookup_many
+from quayside.plans import audits, credit, fishing, owners
 from quayside.plans.fleet import Fleet
+from tests.builders import values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -39,6 +41,23 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, configure
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_key_in_the_looked_up_table_is_spread_over_tasks(spark, configure):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    accounts = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, nullif(id, 5)) AS orgnr", "id AS amount")
+    accounts = accounts.union(spark.range(2000).selectExpr("3L", "0L"))
+    vessels = spark.sql("VALUES (1, 0L), (2, 0L), (3, 3L), (4, 4L), (5, 5L), (6, NULL) AS vessels(vessel, orgnr)")
+    joined = lookup_many(vessels, accounts, "orgnr")
+    assert values(joined) == values(vessels.join(accounts, "orgnr", "left"), *joined.columns)
+    placed = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    tasks = Counter(row.task for row in placed if row.orgnr == 0)
+    assert max(tasks.values()) < tasks.total() / 5
+
+
+def test_the_key_audit_reads_the_liens_and_the_ledger(spark, awkward_dir):
+    plan = audits.gold_key_audit(spark, awkward_dir)._jdf.queryExecution().analyzed().toString()
+    assert "full_json" in plan and "data_source" in plan
+
+
 def test_the_panel_forces_no_broadcast_and_stays_in_the_jvm(spark, awkward_dir, configure, plan_of):
     configure(NO_BROADCASTS)
     plan = plan_of(Fleet(spark, awkward_dir).capacity_utilization)
