@@ -1,12 +1,16 @@
 """Catch seen per owner rather than per vessel."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from quayside.functions.aggregates import total
 from quayside.functions.columns import named
 from quayside.functions.measures import ratio
 from quayside.operators.catch import owned
 from quayside.operators.events import ANNOUNCEMENTS
 from quayside.operators.joins import lookup
+from quayside.operators.landings import CATCH_YEAR, caught_in
 from quayside.operators.ranking import value_ranks
 from quayside.operators.rows import stack
 
@@ -111,3 +115,36 @@ def catch_around_announcements(ledger: DataFrame, landings: DataFrame, register:
         "announced",
     )
     return around.where("announced").drop("announced")
+
+
+def catch_value_drivers(landings: DataFrame, register: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Each owner's change in catch value from one year to the next, split so that the parts add up.
+
+    For a species caught in both years, ``volume_nok`` is the change in weight at the earlier price and
+    ``price_nok`` the change in price on the later weight. Other species are ``gained_nok`` or ``dropped_nok``.
+    """
+    lines = caught_in(landings, years[0], years[-1]).where("rundvekt > 0 AND fangstverdi > 0")
+    sold = lines.groupBy("fartoy_id", "art", *named(year=CATCH_YEAR)).agg(
+        *named(kg="sum(rundvekt)", nok="sum(fangstverdi)")
+    )
+    both_years = """stack(2,
+        year, kg, nok, NULL, NULL,
+        year + 1, NULL, NULL, kg, nok
+    ) AS (year, kg, nok, old_kg, old_nok)"""
+    species = (
+        lookup(sold, owners_by_landing_id(register), "fartoy_id", "inner")
+        .selectExpr("orgnr", "art", both_years)
+        .where(f"year BETWEEN {years[0] + 1} AND {years[-1]}")
+        .groupBy("orgnr", "year", "art")
+        .agg(*named(kg="sum(kg)", nok="sum(nok)", old_kg="sum(old_kg)", old_nok="sum(old_nok)"))
+    )
+    return species.groupBy("orgnr", "year").agg(
+        *named(
+            prior_nok=total("old_nok"),
+            volume_nok=total("(kg - old_kg) * (old_nok / old_kg)"),
+            price_nok=total("(nok / kg - old_nok / old_kg) * kg"),
+            gained_nok=total("if(old_nok IS NULL, nok, 0)"),
+            dropped_nok=total("if(nok IS NULL, old_nok, 0)"),
+            value_nok=total("nok"),
+        )
+    )

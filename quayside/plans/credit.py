@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import DEFAULTS, Settings
-from quayside.operators import lending, liens, networks, register
+from quayside.operators import creditors, lending, liens, networks, register
 from quayside.plans.fleet import Fleet
-from quayside.sources.inputs import Locations
+from quayside.sources.inputs import Locations, Sources
 from quayside.sources.sinks import output_table, publish
 
 
@@ -27,6 +27,16 @@ def lender_switches(spark: SparkSession, locations: Locations) -> DataFrame:
     return liens.lender_switches(Fleet(spark, locations).parsed_liens)
 
 
+def creditor_resolution(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every spelling of a creditor tied to one lender, with the numbers and names that its roles lack."""
+    return creditors.resolve_creditors(Fleet(spark, locations, settings).parsed_liens, settings.focal_bank)
+
+
+def lending_book_rollforward(spark: SparkSession, locations: Locations) -> DataFrame:
+    """Each lender's secured lending at every month's end, with the way from opening to closing balance."""
+    return creditors.book_rollforward(Sources(spark, locations).whole("losore"))
+
+
 def company_exposure(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """Each company's secured debt, the focal bank's part of it, and its size against the company's assets."""
     fleet = Fleet(spark, locations, settings)

@@ -27,6 +27,12 @@ def catch_by_owner_as_of(spark: SparkSession, locations: Locations) -> DataFrame
     return register.catch_by_owner_as_of(sources.whole("fangstdata"), sources.whole("fartoy"), sources.register)
 
 
+def catch_value_drivers(spark: SparkSession, locations: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each owner's yearly change in catch value, explained by volume, price, and species taken up or dropped."""
+    sources = Sources(spark, locations)
+    return companies.catch_value_drivers(sources.whole("fangstdata"), sources.register, settings.catch_years)
+
+
 def fleet_structure(spark: SparkSession, locations: Locations) -> DataFrame:
     """Size, age and engine power of each municipality's fleet in every register snapshot."""
     return register.fleet_structure(Sources(spark, locations).whole("fartoy"))
