@@ -1,6 +1,6 @@
 """Preparing text for training language models: deduplication, filtering, scanning and tokenizing.
 
-An operator takes a frame of documents with the columns ``doc_id`` and ``text``. It reads no other
+An operator takes a frame of documents with an integer ``doc_id`` and a ``text``. It reads no other
 column unless it says so, so further columns may have any name. A null text counts as empty, and
 an empty frame gives an empty result. ``queries`` applies each operator to a folder of tables.
 """

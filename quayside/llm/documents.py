@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import as_column
 from quayside.llm.arrays import slices_by_bytes
 from quayside.operators.rows import top_per_key
 from quayside.staging import stage_and_measure
@@ -21,7 +22,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text as operators see it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
 def ids_and_texts(docs: DataFrame, *others: Column) -> DataFrame:

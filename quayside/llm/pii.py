@@ -29,7 +29,9 @@ Example = tuple[str, Sequence[Span]]
 
 def _labelled_candidates(examples: Iterable[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features, label and kind of all proposals. Only one with the very kind and ends of a true span is right."""
-    rows = [(features(text, span), span in truth, span.kind) for text, truth in examples for span in candidate_spans(text)]
+    rows = [
+        (features(text, span), span in truth, span.kind) for text, truth in examples for span in candidate_spans(text)
+    ]
     if not rows:
         raise ValueError("too few of the examples hold anything that looks like personal data")
     return tuple(map(np.array, zip(*rows)))
@@ -43,7 +45,9 @@ class Detector:
         held_out, labels, kinds = _labelled_candidates(examples[: len(examples) // 4])
         self._curve = calibrate(self._trees.margins(held_out), labels)
         scores = self._scores(held_out)
-        self.thresholds = {kind: threshold_for(precision, scores[kinds == kind], labels[kinds == kind]) for kind in KINDS}
+        self.thresholds = {
+            kind: threshold_for(precision, scores[kinds == kind], labels[kinds == kind]) for kind in KINDS
+        }
 
     def find(self, texts: Sequence[str]) -> list[list[tuple[Span, bool, float]]]:
         """For each text its spans, by start and then kind, with whether each is a base span and its score."""
@@ -79,8 +83,10 @@ def train_detector(labelled: DataFrame | None = None, max_examples: int = 4000,
     """
     if labelled is None:
         return Detector(list(made_up_examples(max_examples)), precision)
-    rows = labelled.select(whole_text().alias("text"), "spans").orderBy(F.xxhash64("text")).limit(max_examples).collect()
-    examples = [(text, [Span(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in rows]
+    rows = labelled.select(whole_text().alias("text"), "spans").orderBy(F.xxhash64("text")).limit(max_examples)
+    examples = [
+        (text, [Span(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in rows.collect()
+    ]
     return Detector(examples, precision)
 
 

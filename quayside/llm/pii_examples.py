@@ -23,7 +23,10 @@ SHAPES = {
         *("+# (###) ###-####", "+## ## #### ####", "+## ### ## ###", "+###########", "(###) ###-####"),
         *("###-###-####", "###.###.####", "0# ## ## ## ##", "0### #######", "0## #### ####"),
     ),
-    "iban": ("DE00 #### #### #### #### ##", "NO00###########", "ES00 #### #### #### #### ####", "FR00#######################"),
+    "iban": (
+        *("DE00 #### #### #### #### ##", "NO00###########"),
+        *("ES00 #### #### #### #### ####", "FR00#######################"),
+    ),
     "ssn": ("###-##-####",),
     "other": (
         *("Y-M-D", "D.M.Y", "M/D/Y", "Y-M-D D:##:##", "YMD######", "Y-Y", "1#########", "1############", "#########"),

@@ -15,6 +15,7 @@ from quayside.llm.spans import span_report
 from quayside.llm.substring_dedup import remove_repeated_passages
 from quayside.llm.suffix_dedup import remove_repeated_bytes
 from quayside.llm.token_counts import count_tokens
+from quayside.operators.rows import spread
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -68,7 +69,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, and whether it was held out from training."""
     docs = read_table(spark, folder)
-    predicted = identify_languages(docs, train_language_model(docs.where(f"NOT ({HELD_OUT})")))
+    predicted = identify_languages(spread(docs), train_language_model(docs.where(f"NOT ({HELD_OUT})")))
     return predicted.selectExpr("doc_id", f"({HELD_OUT}) IS TRUE AS held_out", "lang_pred", "score")
 
 
@@ -87,9 +88,9 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's length in byte-level tokens, and whether it overflows a context of 512."""
-    return count_tokens(read_table(spark, folder), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), limit=512)
+    return count_tokens(spread(read_table(spark, folder)), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), limit=512)
 
 
 def sampled_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document as SentencePiece ids with a tenth of the merges skipped, checked by decoding them."""
-    return encode_pieces(read_table(spark, folder), PieceModel(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir)))
+    return encode_pieces(spread(read_table(spark, folder)), PieceModel(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir)))

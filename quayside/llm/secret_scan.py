@@ -126,4 +126,4 @@ def scan_secrets(
         .groupBy("row")
         .agg(*named(spans=f"sort_array(collect_list(struct(place, {span}))).span"))
     )
-    return scanned.select("row", "doc_id").join(spans, "row", "left").selectExpr("doc_id", "nvl(spans, array()) AS spans")
+    return scanned.join(spans, "row", "left").selectExpr("doc_id", "nvl(spans, array()) AS spans")

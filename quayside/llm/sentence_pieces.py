@@ -20,10 +20,12 @@ from sentencepiece import SentencePieceProcessor
 from quayside.llm import arrays
 from quayside.llm.documents import ids_and_texts, map_batches
 from quayside.llm.words import BASE
-from quayside.operators.rows import spread
 
 SPACE_MARK = "▁"
 BATCH_BYTES = 256 << 10
+# A text that is longer than a batch is merged in stretches of about this length, which bounds the working memory.
+STRETCH_CHARS = 2 * BATCH_BYTES
+LOOKAHEAD_CHARS = 1024
 # Segments up to each of these lengths go through their agendas side by side. A longer one has a heap.
 AGENDA_WIDTHS = (4, 8, 12, 24, 64)
 ABSORBED = -1
@@ -74,22 +76,37 @@ class PieceModel:
         marked = [f" {text}" if text else "" for text in texts.to_pylist()]
         offsets = arrays.offsets_of(np.array([len(text) for text in marked]))
         codes = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4")
-        position_keys = np.repeat(keys - offsets[:-1].view(np.uint64) * BASE, np.diff(offsets))
-        position_keys += np.arange(len(codes), dtype=np.uint64) * BASE
-        chain = _Chain(self, self._character_ids.take(codes, mode="clip").astype(np.int64), position_keys, dropout)
-        chain.merge_all(offsets)
-        left = np.flatnonzero(chain.symbols != ABSORBED)
-        return self._with_byte_fallback(chain.symbols[left], codes[left], np.searchsorted(left, offsets))
+        symbols, start = self._character_ids.take(codes, mode="clip"), 0
+        while start < len(symbols):
+            end = self._next_border(symbols, start + STRETCH_CHARS)
+            borders = np.clip(offsets, start, end) - start
+            position_keys = np.repeat(keys - offsets[:-1].view(np.uint64) * BASE, np.diff(borders))
+            position_keys += np.arange(start, end, dtype=np.uint64) * BASE
+            chain = _Chain(self, symbols[start:end].astype(np.int64), position_keys, dropout)
+            chain.merge_all(borders)
+            symbols[start:end], start = chain.symbols, end
+        left = np.flatnonzero(symbols != ABSORBED)
+        return self._with_byte_fallback(symbols[left], codes[left], np.searchsorted(left, offsets))
 
     def decode(self, piece_ids: pa.Array) -> pa.Array:
         """The UTF-8 bytes of each list of ids. Control pieces give nothing, and null or unknown ids give U+FFFD."""
         ids = piece_ids.flatten().fill_null(self._unknown).to_numpy()
-        data, bounds = arrays.to_bytes(self._spellings.take(np.where((ids >= 0) & (ids < self.none), ids, self._unknown)))
+        ids = np.where((ids >= 0) & (ids < self.none), ids, self._unknown)
+        data, bounds = arrays.to_bytes(self._spellings.take(ids))
         offsets = bounds[arrays.offsets_of(piece_ids.value_lengths().fill_null(0).to_numpy())]
         firsts = offsets[:-1][np.diff(offsets) > 0]
         marks = firsts[data[firsts] == ord(" ")]
         return arrays.from_bytes(np.delete(data, marks), offsets - np.searchsorted(marks, offsets))
 
+    def _next_border(self, characters: np.ndarray, start: int) -> int:
+        """The first position from ``start`` on that no piece can span."""
+        for at in range(start, len(characters), LOOKAHEAD_CHARS):
+            ahead = characters[at - 1 : at + LOOKAHEAD_CHARS].astype(np.int64)
+            joinable = self.look_up(ahead[:-1], ahead[1:])[1]
+            if not joinable.all():
+                return at + int(joinable.argmin())
+        return len(characters)
+
     def _with_byte_fallback(self, ids: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Spell the characters that have no piece by their bytes."""
         missing = np.flatnonzero(ids == self.none)
@@ -97,7 +114,7 @@ class PieceModel:
         follows = (spelled & 0xC0) == 0x80
         ids[missing] = self._byte_ids[spelled[~follows]]
         after = missing[np.cumsum(~follows)[follows] - 1]
-        ids = np.insert(ids.astype(np.int32), after + 1, self._byte_ids[spelled[follows]])
+        ids = np.insert(ids, after + 1, self._byte_ids[spelled[follows]])
         return arrays.to_lists(ids, offsets + np.searchsorted(after, offsets))
 
 
@@ -197,7 +214,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed
             "lossless": pc.equal(model.decode(piece_ids), batch["text"].cast(pa.binary())),
         }
 
-    keyed = spread(ids_and_texts(docs)).withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
+    keyed = ids_and_texts(docs).withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
     schema = "doc_id bigint, piece_ids array<int>, n_pieces bigint, lossless boolean"
     return map_batches(keyed, encode, schema, BATCH_BYTES)
 

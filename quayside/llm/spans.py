@@ -31,6 +31,7 @@ def span_report(found: DataFrame, base_kinds: Sequence[str], *others: str) -> Da
     def joined(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    counts = [f"bigint(size(filter(spans, span -> span.base AND span.kind = '{kind}'))) AS n_{kind}" for kind in base_kinds]
-    digest = f"sha2({joined('filter(spans, span -> span.base)')}, 256) AS base_sha256"
+    base = "filter(spans, span -> span.base)"
+    counts = [f"bigint(size(filter({base}, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in base_kinds]
+    digest = f"sha2({joined(base)}, 256) AS base_sha256"
     return found.select("doc_id", *map(F.expr, [*counts, digest, f"{joined('spans')} AS spans", *others]))

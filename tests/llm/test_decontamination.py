@@ -39,7 +39,8 @@ def test_matches_equal_brute_force(spark, percent, block_bytes):
 
 def test_a_reformatted_item_is_still_dropped(spark):
     item = "Which of these fjords is the deepest in the west?"
-    docs = documents(spark, [(1, "“" + "!!\n".join(item.upper().split())), (2, item[:28]), (None, None), (2, item[:28])])
+    shouted = "“" + "!!\n".join(item.upper().split())
+    docs = documents(spark, [(1, shouted), (2, item[:28]), (None, None), (2, item[:28])])
     kept = drop_contaminated(docs, benchmark(spark, [(None, item)]))
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id") == Counter([(2,), (2,), (None,)])

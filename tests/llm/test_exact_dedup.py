@@ -1,8 +1,12 @@
 import random
 from collections import Counter
 
+import duckdb
+
+from quayside.llm.__main__ import main
 from quayside.llm.cuckoo import CuckooFilter
 from quayside.llm.exact_dedup import Shard, TextIndex, drop_exact_duplicates, exact_duplicates
+from quayside.llm.queries import EXACT_COPIES_SQL
 from tests.llm.corpora import bag, documents, sha256, tangled_rows
 
 
@@ -64,3 +68,9 @@ def test_one_row_of_each_text_stays_with_its_columns(spark):
 
 def test_no_documents(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
+
+
+def test_the_written_report_equals_its_sql(spark, sample_dir, tmp_path):
+    main(["exact_copies", "--corpus", sample_dir, "--output", str(tmp_path / "copies")])
+    expected = duckdb.read_parquet(f"{sample_dir}/documents.parquet").query("documents", EXACT_COPIES_SQL)
+    assert bag(spark.read.parquet(str(tmp_path / "copies")), *expected.columns) == Counter(expected.fetchall())

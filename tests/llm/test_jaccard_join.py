@@ -38,8 +38,8 @@ def test_the_tree_prunes_but_misses_no_similar_set():
     for query in range(0, 300, 7):
         survivors = set(tree.search(points[query], 85).tolist())
         mine = set(sets[query])
-        assert {n for n, other in enumerate(map(set, sets)) if 100 * len(mine & other) >= 85 * len(mine | other)} <= survivors
-        assert len(survivors) <= 10
+        similar = {n for n, other in enumerate(map(set, sets)) if 100 * len(mine & other) >= 85 * len(mine | other)}
+        assert similar <= survivors and len(survivors) <= 10
 
 
 @pytest.mark.parametrize(
@@ -64,7 +64,8 @@ def test_a_large_family_in_many_blocks_loses_no_link(spark):
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     words, draw = [f"t{n}" for n in range(40)], random.Random(4)
     long = prose(draw, 40_000)
-    texts = [words[:20], words[:17], words[20:40], words[20:36], [long], [long, "end"], [long, prose(draw, 9000, 10**6)]]
+    texts = [words[:20], words[:17], words[20:40], words[20:36]]
+    texts += [[long], [long, "end"], [long, prose(draw, 9000, 10**6)]]
     found = near_duplicate_groups(documents(spark, list(enumerate(map(" ".join, texts)))), 1, 85)
     assert dict(found.select("doc_id", "component_id").collect()) == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 4, 6: 6}
 

@@ -72,7 +72,8 @@ def test_merged_runs_are_in_byte_order():
 )
 def test_repeated_bytes_equal_brute_force(spark, width, sizes):
     rows = tangled_rows(width)
-    assert bag(remove_repeated_bytes(documents(spark, rows), width, **sizes), "*") == without_repeated_bytes(rows, width)
+    found = remove_repeated_bytes(documents(spark, rows), width, **sizes)
+    assert bag(found, "*") == without_repeated_bytes(rows, width)
 
 
 @pytest.mark.parametrize("width, sizes", [(13, {}), (13, {"bundle_bytes": 1500}), (4, {"bundle_bytes": 5000})])

@@ -19,14 +19,16 @@ from quayside.llm.spans import span_report
 from tests.llm.corpora import bag, documents, odd_rows, sha256
 
 
-def luhn(digits):
-    return sum(int(d) if n % 2 == 0 else int(d) * 2 - 9 * (int(d) > 4) for n, d in enumerate(digits[::-1])) % 10 == 0
+def is_card(match):
+    digits = [int(digit) for digit in reversed(match[0]) if digit.isdigit()]
+    checksum = sum(digit * 2 - 9 * (digit > 4) if place % 2 else digit for place, digit in enumerate(digits))
+    return 12 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 PERSONAL = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match[0].split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda match: 12 <= len(digits := re.sub("[ -]", "", match[0])) <= 19 and luhn(digits)),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= sum(map(str.isdigit, match[0])) <= 15),
 }
 SECRET = {
@@ -40,7 +42,8 @@ SECRET = {
 
 
 def plain_spans(rules, text):
-    found = [(kind, *m.span()) for kind, (pattern, ok) in rules.items() for m in re.finditer(pattern, text or "") if ok(m)]
+    matches = [(kind, match) for kind, (pattern, _) in rules.items() for match in re.finditer(pattern, text or "")]
+    found = [(kind, *match.span()) for kind, match in matches if rules[kind][1](match)]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -58,7 +61,10 @@ def jumbled_rows(fragments):
     return [(n, "".join(draw.choices(fragments, k=40))) for n in range(400)] + odd_rows(draw)
 
 
-NUMBER_PARTS = [*"a_@.. -+(🐟٣", "b@c.d", "1.", "25.", "0255.", "256.", "7", "0000", "4111 1111 1111 1111", "+47 5551234"]
+NUMBER_PARTS = [
+    *"a_@.. -+(🐟٣",
+    *("b@c.d", "1.", "25.", "0255.", "256.", "7", "0000", "4111 1111 1111 1111", "+47 5551234"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -128,8 +134,8 @@ def test_secret_report_keeps_every_base_span(spark):
 def test_ownership_separates_examples_from_live_keys(spark):
     copied, leaked, manual = "ghp_" + "q8Zr2LmW0xT5vB9nK3", "ghp_" + "Hs7Yd1PcE6uJ4gA0wN", "AKIA" + "Q7W2E9R4T6Y1U8I3"
     rows = [(n, f"{copied} {manual}") for n in range(6)] + [(n, leaked) for n in (10, 10, 11, 12, 13, 14, None)]
-    docs = documents(spark, [*rows, (20, "password = changeme")]).withColumn("team", F.expr("if(doc_id < 10, doc_id, NULL)"))
-    spans = scan_secrets(docs, "team", "doc_id").selectExpr("inline(spans)")
+    docs = documents(spark, [*rows, (20, "password = changeme")])
+    spans = scan_secrets(docs, F.expr("if(doc_id < 10, doc_id, NULL)"), "doc_id").selectExpr("inline(spans)")
     assert bag(spans, "kind", "verdict", "n_repositories", "n_owners") == Counter(
         {("access", "example", 6, 6): 6, ("vendor", "live", 6, 1): 7, ("assign", "placeholder", 1, 1): 1}
     )

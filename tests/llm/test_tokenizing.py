@@ -88,6 +88,13 @@ def test_both_kinds_of_agenda_skip_the_same_merges(model, sample_rows, monkeypat
     assert encoded(model, texts, 0.3) == side_by_side
 
 
+def test_merging_in_stretches_changes_no_piece(model, sample_rows, monkeypatch):
+    texts = [text for _, text in sample_rows[:10]] + ["", "a" * 3000]
+    at_once = encoded(model, texts, 0.3)
+    monkeypatch.setattr(sentence_pieces, "STRETCH_CHARS", 500)
+    assert encoded(model, texts, 0.3) == at_once
+
+
 def test_a_merge_is_skipped_at_the_stated_rate(model):
     n_pieces = len(encoded(model, [" ".join("a" * 20_000)], 0.25).values)
     assert n_pieces / 20_000 - 1 == pytest.approx(0.25, abs=0.01)
