@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from quayside.sources.schemas import SOURCE_COLUMNS
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -21,12 +19,10 @@ SPARK_TYPES = {
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each source that the folder has."""
+    """An in-process DuckDB with a view for each table that the folder has."""
     connection = duckdb.connect()
-    for source in SOURCE_COLUMNS:
-        path = Path(folder, f"{source}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(source)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
