@@ -29,7 +29,8 @@ NUMBER_GENERATORS = [
         ("ssn", r"[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}"),
     ]
 ]
-DOMAIN = re.compile(r"(?:@|\[at\]|\(at\)| at ) ?[\w-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]{1,63}){1,5}")
+AT, DOT = r"(?:@|\[at\]|\(at\)| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
+DOMAIN = re.compile(rf"{AT} ?(?:[\w-]{{1,63}}{DOT}){{1,5}}[^\W\d_]{{2,24}}\b")
 MAILBOX = re.compile(r"[\w.%+-]{1,64} ?\Z")
 
 # Words that announce each kind of personal data, and words that go with numbers of other kinds.

@@ -32,7 +32,7 @@ SHAPES = {
         *("Y-M-D", "D.M.Y", "M/D/Y", "Y-M-D D:##:##", "YMD######", "Y-Y", "1#########", "1############", "#########"),
         *("978-#-###-#####-#", "978##########", "#.##.####", "##.######", "####.##", "# ### ###", "##.###.###"),
         *("### ### ## ####", "## ## ### ## ### ##", "Y Y Y Y", "###-###", "#####-####", "HH:HH:HH:HH:HH:HH"),
-        *("W-############", "0.################", "W at W.T", "W at W.W", "W@#.##.#", "XK##############", "########"),
+        *("W-############", "0.################", "W at W.T", "W at W.W", "XK##############", "########"),
     ),
 }
 # These say nothing by their form. The word before them decides what they are.

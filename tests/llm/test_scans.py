@@ -102,6 +102,7 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
         "Please call 202-555-0143 today": "Please call [PHONE] today",
         "🐟 paid with 4111 1111 1111 1112 from 2001:db8::8a2e:73 today": "🐟 paid with [CARD] from [IP] today",
         "Reach +1 (202) 555-0143 192.168.120.200 now": "Reach [PHONE] [IP] now",
+        "The server at 192.0.2.44 is down": "The server at [IP] is down",
         "Account DE89 3704 0044 0532 0130 00 is closed": "Account [IBAN] is closed",
     }
     harmless = ["Your order 202-555-0143 has shipped", "Landed at noon on 2024-03-17 with 1 250 000 kg", "", None]
@@ -132,6 +133,7 @@ def test_secret_report_keeps_every_base_span(spark):
 
 
 def test_ownership_separates_examples_from_live_keys(spark):
+    # Made up for the test; none of these keys was ever issued.
     copied, leaked, manual = "ghp_" + "q8Zr2LmW0xT5vB9nK3", "ghp_" + "Hs7Yd1PcE6uJ4gA0wN", "AKIA" + "Q7W2E9R4T6Y1U8I3"
     rows = [(n, f"{copied} {manual}") for n in range(6)] + [(n, leaked) for n in (10, 10, 11, 12, 13, 14, None)]
     docs = documents(spark, [*rows, (20, "password = changeme")])
