@@ -123,6 +123,11 @@ class TextIndex:
         stored = self.rows.where(F.col("kind") == STORED)
         return stored.select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
 
+    def look_up(self, docs: DataFrame) -> DataFrame:
+        """For each row: ``doc_id`` and the ``groups`` entry of its text, with a null size if that is not live."""
+        rows = ids_and_texts(docs).select("doc_id", F.sha2("text", 256).alias("text_sha256"))
+        return lookup(rows, settle(self.groups()), "text_sha256")
+
     def _changed(self, docs: DataFrame, kind: int) -> "TextIndex":
         n_shards = self.n_shards
 
@@ -153,8 +158,7 @@ def exact_duplicates(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFra
     any other. Rows that tie for the largest id, as repeated rows do, all count and are all ``kept``.
     """
     index = TextIndex.empty(docs.sparkSession, shards_for(docs, shard_bytes)).insert(docs)
-    rows = ids_and_texts(docs).select("doc_id", F.sha2("text", 256).alias("text_sha256"))
-    return lookup(rows, settle(index.groups()), "text_sha256").select(
+    return index.look_up(docs).select(
         "doc_id", "keep_id", "group_size", *named(kept="doc_id <=> keep_id"), "text_sha256"
     )
 

@@ -55,6 +55,8 @@ def test_a_stored_index_takes_insertions_and_deletions(spark, tmp_path):
     assert bag(index.groups(), "*") == Counter(
         [(sha256("text 0"), 900, 2), (sha256("text 1"), 901, 3), (sha256("text 2"), 7, 1)]
     )
+    arrivals = documents(spark, [(1, "text 1"), (2, "text 3")])
+    assert dict(index.look_up(arrivals).select("doc_id", "group_size").collect()) == {1: 3, 2: None}
 
 
 def test_one_row_of_each_text_stays_with_its_columns(spark):
