@@ -1,11 +1,14 @@
-"""Comparing every fingerprint of a corpus with all equal ones, at a few bytes of shuffle each.
+"""Comparing every fingerprint of a corpus with all equal ones, without shuffling their positions.
 
 A corpus has about as many fingerprints as words. A Spark row for each, with its document and
 position, would be several times larger than the text. So documents are staged in *bundles* of a
-few megabytes. A bundle reduces its fingerprints to the distinct ones and sends them, packed and
-without positions, to *buckets* by value. Each bucket returns one byte per fingerprint, and the
-bundle finds the positions again from its own text. However frequent a fingerprint is, its bucket
-gets it at most once from each bundle, and there are as many buckets as the corpus needs.
+few megabytes. A bundle reduces its fingerprints to the distinct ones and sends them to *buckets* by
+value, in one packed row per bucket. Each bucket returns one byte per fingerprint, and the bundle
+finds the positions again from its own text. However frequent a fingerprint is, its bucket gets it
+at most once from each bundle, and there are as many buckets as the corpus needs.
+
+The packed rows get shorter as the buckets get more. From about a terabyte on, most hold a single
+fingerprint, and the cost per word stays at that of one narrow row each way.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,17 +17,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import changes, from_bytes, to_bytes
 from quayside.llm.documents import BATCH_BYTES, LAST_RANK, ids_and_texts, map_batches, settle, settle_and_measure
-from quayside.operators.rows import spread, task_count
+from quayside.operators.rows import stack, task_count
 
 BUNDLES_PER_BUCKET = 3
 # 32 bits of a fingerprint besides those that chose its bucket; its count in the bundle; and a flag in the top bit.
 TALLY = np.dtype([("tag", "<u4"), ("count", "u1")])
 INDEXED = 128
+ROW_IN_PARTITION = f"monotonically_increasing_id() % {1 << 33}"
 
 
 @dataclass(frozen=True)
@@ -60,15 +64,24 @@ def _note_values(note: pa.ListScalar) -> np.ndarray:
     return values.to_numpy() if pa.types.is_integer(values.type) else to_bytes(values)[0]
 
 
+def _dealt_in_turn(rows: DataFrame, number: str, n_numbers: int) -> GroupedData:
+    """Group by a serial number. The groups are few and large, so a hash would fill the partitions unevenly."""
+    n_partitions = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_numbers)
+    return rows.repartitionById(n_partitions, number).groupBy(number)
+
+
 class Corpus:
     """Documents staged in numbered bundles, which stay the same when a task is run again."""
 
     def __init__(self, docs: DataFrame, bundle_bytes: int = BATCH_BYTES) -> None:
-        packed = map_batches(spread(ids_and_texts(docs)), _pack, "packed binary, n_bytes bigint", bundle_bytes)
-        numbered = packed.withColumn("bundle", F.monotonically_increasing_id())
-        staged, measured = settle_and_measure(numbered, n_bytes="coalesce(sum(n_bytes), 0)")
-        self._bundles = staged.select("bundle", "packed")
-        self._n_buckets = task_count(docs) + measured["n_bytes"] // (BUNDLES_PER_BUCKET * bundle_bytes)
+        packed = map_batches(ids_and_texts(docs), _pack, "packed binary, n_bytes bigint", bundle_bytes)
+        placed = packed.selectExpr("*", "spark_partition_id() AS split", f"{ROW_IN_PARTITION} AS place")
+        staged, seen = settle_and_measure(
+            placed, n_bytes="nvl(sum(n_bytes), 0)", n_splits="nvl(max(split), 0) + 1", width="nvl(max(place), 0) + 1"
+        )
+        self._bundles = staged.selectExpr(f"int(split * {seen['width']} + place) AS bundle", "packed")
+        self._n_numbers = seen["n_splits"] * seen["width"]
+        self._n_buckets = task_count(docs) + seen["n_bytes"] // (BUNDLES_PER_BUCKET * bundle_bytes)
 
     def map(self, handle: Callable[..., dict], schema: str, *notes: DataFrame) -> DataFrame:
         """The columns that ``handle`` makes of each bundle.
@@ -82,10 +95,14 @@ class Corpus:
                 for number, packed, *lists in zip(*batch.columns):
                     yield pa.record_batch(handle(_unpack(number, packed), *map(_note_values, lists)))
 
-        rows = self._bundles
-        for note in notes:
-            rows = rows.join(note, "bundle", "left")
-        return rows.toDF(*(f"column_{place}" for place in range(len(rows.columns)))).mapInArrow(each_bundle, schema)
+        if not notes:
+            return self._bundles.mapInArrow(each_bundle, schema)
+        parts = [self._bundles]
+        for place, note in enumerate(notes):
+            parts.append(note.toDF("bundle", *(f"{name}_{place}" for name in note.columns[1:])))
+        rows = stack(parts)
+        together = (F.first(name, ignorenulls=True).alias(name) for name in rows.columns[1:])
+        return _dealt_in_turn(rows, "bundle", self._n_numbers).agg(*together).mapInArrow(each_bundle, schema)
 
     def consult(self, ask: Callable, answer: Callable, record: np.dtype, *notes: DataFrame) -> DataFrame:
         """A note with one byte for each record that a bundle sends, in the order of the records.
@@ -97,18 +114,19 @@ class Corpus:
 
         def send(bundle: Bundle, *values: np.ndarray) -> dict:
             hashes, records = ask(bundle, *values)
-            buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.int64)
+            buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.int32)
             firsts = np.flatnonzero(changes(buckets))
             packed = from_bytes(records.view(np.uint8), np.append(firsts, len(records)) * record.itemsize)
-            return {"bucket": buckets[firsts], "bundle": np.full(len(firsts), bundle.number), "packed": packed}
+            sender = np.full(len(firsts), bundle.number, np.int32)
+            return {"bucket": buckets[firsts], "bundle": sender, "packed": packed}
 
         def reply(bucket: pa.Table) -> pa.Table:
             data, offsets = to_bytes(bucket["packed"].combine_chunks())
             answers = answer(data.view(record)).astype(np.uint8)
             return bucket.set_column(2, "packed", from_bytes(answers, offsets // record.itemsize))
 
-        schema = "bucket bigint, bundle bigint, packed binary"
-        replies = self.map(send, schema, *notes).groupBy("bucket").applyInArrow(reply, schema)
+        schema = "bucket int, bundle int, packed binary"
+        replies = _dealt_in_turn(self.map(send, schema, *notes), "bucket", n_buckets).applyInArrow(reply, schema)
         in_order = F.expr("sort_array(collect_list(struct(bucket, packed))).packed AS answers")
         return settle(replies.groupBy("bundle").agg(in_order))
 

@@ -211,7 +211,7 @@ def remove_repeated_bytes(
         _find_repeats(corpus, min_bytes, shard_bytes)
         .groupBy("bundle")
         .agg(F.expr("sort_array(collect_list(struct(offset, length))) AS ranges"))
-        .select("bundle", "ranges.offset", "ranges.length")
+        .selectExpr("int(bundle)", "ranges.offset", "ranges.length")
     )
     schema = (
         "doc_id bigint, n_bytes bigint, n_removed bigint, removed array<struct<start bigint, end bigint>>, kept binary"
