@@ -30,19 +30,25 @@ def lines_in_years(landings: DataFrame, years: Sequence[int]) -> DataFrame:
     )
 
 
-def unreadable_years(landings: DataFrame) -> DataFrame:
-    """One row that counts all lines, and those that ``lines_in_years`` leaves out as their ``fangstar`` is no year."""
-    lines = landings.groupBy("fangstar").agg(*named(n="count(*)"))
-    lost = sum_where(four_digit_year("fangstar").isNull(), "n")
-    return lines.agg(*named(lines="coalesce(sum(n), 0)", lines_with_unreadable_year=F.coalesce(lost, F.lit(0))))
-
-
 def common_species(landings: DataFrame) -> DataFrame:
     """One row with an array of as many ``species`` as a word has bits. The most frequent come first."""
     frequent = landings.where("art IS NOT NULL").groupBy("art").count().orderBy(F.desc("count"), "art")
     return frequent.limit(BITS_PER_WORD).agg(*named(species="sort_array(collect_list(struct(count, art)), false).art"))
 
 
+def census(landings: DataFrame) -> DataFrame:
+    """From one scan, a row with the ``common_species``, the number of ``lines``, and those ``without_year``."""
+    lost = sum_where(four_digit_year("fangstar").isNull(), "count")
+    per_species = landings.groupBy("art", "fangstar").count().rollup("art")
+    counts = per_species.agg(*named(is_total="grouping(art) = 1", n="sum(count)", lost=lost))
+    leading = counts.where("is_total OR art IS NOT NULL").orderBy(F.desc("is_total"), F.desc("n"), "art")
+    return leading.limit(1 + BITS_PER_WORD).selectExpr(
+        "array_compact(sort_array(collect_list(struct(n, art)), false).art) AS species",
+        "coalesce(max(n), 0) AS lines",
+        "coalesce(max(lost), 0) AS without_year",
+    )
+
+
 def landing_cells(lines: DataFrame, coded_species: Column | None = None, **further: str) -> DataFrame:
     """Condense lines into partial totals that can be merged without losing the distinct counts.
 
@@ -97,9 +103,10 @@ def merge_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def vessel_years(landings: DataFrame, years: Sequence[int]) -> DataFrame:
+def vessel_years(landings: DataFrame, years: Sequence[int], coded_species: Column | None = None) -> DataFrame:
     """One unrounded row per vessel, catch year and call sign. It depends on the landings alone."""
-    return merge_cells(landing_cells(lines_in_years(landings, years), common_species(landings).scalar()))
+    species = common_species(landings).scalar() if coded_species is None else coded_species
+    return merge_cells(landing_cells(lines_in_years(landings, years), species))
 
 
 def sign_holders(register: DataFrame) -> DataFrame:

@@ -161,17 +161,10 @@ class DailyRun:
     def _build(self, name: str) -> sinks.Draft:
         """Write a table's draft. An intermediate table is published at once, so that a failure elsewhere keeps it."""
         left_out = self.fleet.report_unreadable_liens() if name == "bank_segments" else {}
-
-        def write() -> sinks.Draft:
-            return sinks.Draft(getattr(self.fleet, name), self.tables[name])
-
-        if name != "vessel_years":
-            draft = write()
-        elif folders := self.fleet.sources.year_fingerprints():
-            left_out = self._condense_changed_years(folders)
-            draft = write()
-        else:
-            draft, left_out = run_together(self.spark, [write, self.fleet.report_unreadable_years])
+        if name == "vessel_years":
+            folders = self.fleet.sources.year_fingerprints()
+            left_out = self._condense_changed_years(folders) if folders else self.fleet.report_unreadable_years()
+        draft = sinks.Draft(getattr(self.fleet, name), self.tables[name])
         if name in INTERMEDIATE_TABLES:
             self._publish(name, draft, **left_out)
         return draft

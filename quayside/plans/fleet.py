@@ -4,7 +4,8 @@ import logging
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.config import DEFAULTS, Settings
 from quayside.operators import accounts, ais, catch, events, gold, lending, liens, peers
@@ -28,6 +29,7 @@ class Fleet:
         self.spark = spark
         self.settings = settings
         self.sources = Sources(spark, locations, settings, as_of)
+        self._coded_species: Column | None = None
 
     @cached_property
     def register(self) -> DataFrame:
@@ -37,7 +39,7 @@ class Fleet:
     @cached_property
     def vessel_years(self) -> DataFrame:
         """Catch per vessel, year and call sign, before it meets the register."""
-        return catch.vessel_years(self.sources.landings, self.settings.catch_years)
+        return catch.vessel_years(self.sources.landings, self.settings.catch_years, self._coded_species)
 
     @cached_property
     def catch_agg(self) -> DataFrame:
@@ -142,9 +144,13 @@ class Fleet:
         run_together(self.spark, (partial(store, name) for name in names))
 
     def report_unreadable_years(self, landings: DataFrame | None = None) -> dict[str, int]:
-        """Count the landing ``lines``, by default all, and log those that are left out for want of a catch year."""
-        counts = catch.unreadable_years(self.sources.landings if landings is None else landings).first().asDict()
-        return {"lines": counts.pop("lines"), **_report("fangstdata", counts)}
+        """Count the landing ``lines``, by default all, and log those that are left out for want of a catch year.
+
+        The same scan finds the frequent species, which saves ``vessel_years`` a scan of its own.
+        """
+        seen = catch.census(self.sources.landings if landings is None else landings).first()
+        self._coded_species = F.lit(seen.species).cast("array<string>")
+        return {"lines": seen.lines, **_report("fangstdata", {"lines_with_unreadable_year": seen.without_year})}
 
     def report_unreadable_liens(self) -> dict[str, int]:
         """Count and log the documents and amounts that cannot be read, keeping the parsed rows for later use."""

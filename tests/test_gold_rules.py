@@ -65,6 +65,12 @@ def test_only_exactly_one_json_object_is_well_formed(spark):
     assert values(segments_of(spark, *broken, *sound), "dnb_belop") == [(100,), (100,)]
 
 
+def test_the_census_counts_lines_and_ranks_species(spark):
+    lines = [{"art": "Sei"}, {"art": "Torsk"}, {"art": "Torsk", "fangstar": "24"}, {"fangstar": None}, {}, {}]
+    assert catch.census(frame(spark, "fangstdata", *lines, **LINE)).first() == (["Torsk", "Sei"], 6, 2)
+    assert catch.census(frame(spark, "fangstdata")).first() == ([], 0, 0)
+
+
 def test_another_bank_can_be_the_focal_one(spark):
     bank = FocalBank(ids=(UNLISTED,), name_pattern="ø.y", label="Øy")
     creditors = [(UNLISTED, "A"), ("1", "Ø.Y Bank"), ("1", "Øxy Bank"), (LISTED, "DNB")]
