@@ -37,13 +37,21 @@ def lookup(
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*theirs)
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup_many(rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """A left ``lookup`` in a table that may itself have a large part of its rows on one key.
 
     Adaptive execution cannot split the right side of a left join. So the rows of that side's most
     frequent keys are salted, and a row that looks one up goes to each of its parts. Those copies are
-    fewer than the matches they find. The key columns of ``table`` are read twice.
+    fewer than the matches they find. The key columns of ``table`` are read twice. A table that
+    Spark will broadcast is not shuffled at all, and is left as it is.
     """
+    if _will_be_broadcast(table):
+        return lookup(rows, table, keys)
     keys = [keys] if isinstance(keys, str) else list(keys)
     key = F.struct(*keys)
     frequent = table.dropna(subset=keys).groupBy(*keys).count().where(f"count > {PARTS_PER_HOT_KEY}")
