@@ -40,11 +40,13 @@ def forward_backward(odds: np.ndarray, offsets: np.ndarray, steps: np.ndarray) -
     forward[slots] = odds
     backward, ones = forward.copy(), np.ones_like(steps)
 
-    bounds = list(zip(firsts.tolist(), firsts[1:].tolist(), firsts[2:].tolist()))
-    for previous, start, end in bounds:
+    firsts, positions_ahead = firsts.tolist(), range(1, len(firsts) - 1)
+    for position in positions_ahead:
+        previous, start, end = firsts[position - 1 : position + 2]
         before = forward[previous : previous + end - start]
         forward[start:end] *= before.dot(steps) / before.dot(ones)
-    for previous, start, end in reversed(bounds):
+    for position in reversed(positions_ahead):
+        previous, start, end = firsts[position - 1 : position + 2]
         after = backward[start:end]
         backward[previous : previous + end - start] *= after.dot(steps.T) / after.dot(ones)
 

@@ -17,7 +17,6 @@ from quayside.llm import arrays
 from quayside.llm.crf import N_FEATURES, ChainModel, Sequences
 from quayside.llm.documents import ids_and_texts, text_function, whole_text
 from quayside.llm.words import Words, span_hashes
-from quayside.operators.rows import top_per_key
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -118,16 +117,18 @@ def train_language_model(
     Without any such row the model knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    drawn = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).selectExpr(
-        "lang",
-        "xxhash64(text) AS draw",
-        f"substr(text, 1 + pmod(draw, greatest(length(text) - {excerpt_chars}, 0) + 1), {excerpt_chars}) AS excerpt",
-    )
-    sample = top_per_key(drawn.distinct(), ["lang"], ["draw", "excerpt"], per_language, "place")
+    drawn = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    drawn = drawn.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts"))
+    # The draws of a language are evenly spread, so a row knows its place among them without any sorting.
+    placed = drawn.join(F.broadcast(sizes.orderBy(F.desc("n_texts"), "lang").limit(max_documents)), "lang")
+    lucky = placed.withColumn("place", F.expr("draw * n_texts")).where(F.col("place") <= per_language)
+    start = f"1 + pmod(hash(text), greatest(length(text) - {excerpt_chars}, 0) + 1)"
+    excerpts = lucky.selectExpr("place", "lang", f"substr(text, {start}, {excerpt_chars}) AS excerpt").distinct()
     samples = {}
-    for row in sample.orderBy("place", "lang").limit(max_documents).collect():
+    for row in excerpts.orderBy(*excerpts.columns).limit(max_documents).collect():
         samples.setdefault(row.lang, []).append(row.excerpt)
-    return LanguageModel(samples)
+    return LanguageModel({language: texts[:per_language] for language, texts in samples.items()})
 
 
 def _prediction(model: LanguageModel) -> Column:
