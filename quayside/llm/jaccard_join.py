@@ -5,14 +5,16 @@ One tree cannot hold a corpus, so sets are first dealt into *cells*, in a way th
 1. Shingles are ordered by their frequency in the whole corpus, rarest first. Similar sets share one
    of their first few shingles, their *prefix*. A set whose prefix occurs nowhere else is done, and
    equal sets go on as one.
-2. All holders of a prefix shingle meet in the cell of the most typical one among them, its *host*.
+2. The holders of a prefix shingle that are of a like size meet in the cell of the most typical one
+   among them, its *host*.
 3. A task indexes a cell's count vectors in an R-tree, searches it with each of them, and verifies
    the survivors on the sets themselves. Sets that are already connected are not compared.
-4. A cell too large for a task is cut into blocks, each with the host. What is not connected to
-   the host after that is searched in every block of the cell.
+4. A large cell is cut into blocks, each with the host. A *stray*, which is not connected to the host
+   after that, is searched in more and more of the blocks, until it is or has seen them all.
 """
 
 import hashlib
+import math
 from functools import partial
 
 import numpy as np
@@ -33,6 +35,9 @@ from quayside.operators.joins import lookup
 from quayside.operators.rows import first_per_key
 
 SETS_PER_BLOCK = 2000
+SMALLEST_BLOCK = 100
+# In each pass, the strays have seen this many times more blocks.
+REACH_GROWTH = 32
 # A large set takes the room of several in a block.
 ROOM = "1 + n_shingles / 1000"
 
@@ -83,17 +88,22 @@ def _describe(width: int, percent: int, bundle: Bundle, tally: np.ndarray) -> di
 def _cell_members(sets: DataFrame, percent: int) -> DataFrame:
     """Each ``set_key`` with the ``host`` of every cell in which it may find a partner."""
     holders = sets.selectExpr("set_key", "n_shingles", "n_unique", "typicality", "posexplode(prefix) AS (place, token)")
-    hosts = holders.groupBy("token").agg(
+    # Similar sets differ in size by less than a band, so each is entered in its own band and the next.
+    band = f"floor(ln(n_shingles) / {math.log(101 / percent)}D)"
+    holders = holders.withColumn("band", F.expr(f"explode(array({band}, {band} + 1))"))
+    hosts = holders.groupBy("token", "band").agg(
         *named(host="max(struct(typicality, set_key)).set_key", smallest="min(n_shingles)", n_holders="count(*)")
     )
     # Two sets share nothing ahead of their first common shingle, so the rest must be enough for a link.
     within_reach = f"(100 + {percent}) * (n_shingles - n_unique - place) >= {percent} * (n_shingles + smallest)"
-    met = lookup(holders, hosts.where("n_holders > 1"), "token", "inner").where(within_reach)
+    met = lookup(holders, hosts.where("n_holders > 1"), ["token", "band"], "inner").where(within_reach)
     return met.select("host", "set_key", "n_shingles").distinct()
 
 
 def _block_counts(members: DataFrame, name: str, sets_per_block: int) -> DataFrame:
-    return members.groupBy("host").agg(F.expr(f"ceil(sum({ROOM}) / {sets_per_block}) AS {name}"))
+    """Blocks grow with the root of a cell's size, as work within one is quadratic and every one must be visited."""
+    capacity = f"least(greatest(2 * sqrt(sum({ROOM})), {SMALLEST_BLOCK}), {sets_per_block})"
+    return members.groupBy("host").agg(F.expr(f"ceil(sum({ROOM}) / {capacity}) AS {name}"))
 
 
 def _own_block(count: str) -> str:
@@ -143,30 +153,39 @@ def _with_component(rows: DataFrame, components: DataFrame, key: str = "set_key"
     return lookup(rows, components.toDF(key, name), key).withColumn(name, F.coalesce(name, key))
 
 
-def _visits_of_strays(members: DataFrame, components: DataFrame, sets_per_block: int) -> DataFrame:
-    """Places at which the sets that are not connected to their host meet every block of its cell."""
-    labelled = settle(_with_component(_with_component(members, components), components, "host", "host_component"))
-    is_stray = "component != host_component"
-    visited = lookup(labelled, _block_counts(labelled.where(is_stray), "n_visits", sets_per_block), "host", "inner")
-    at_home = _places(visited, _own_block("n_blocks"), f"explode({_all_blocks('n_visits')})", True, False)
-    away = _places(visited.where(is_stray), f"explode({_all_blocks('n_blocks')})", _own_block("n_visits"), False, True)
-    return at_home.union(away)
+def _strays(members: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = _with_component(_with_component(members, components), components, "host", "host_component")
+    return labelled.where("component != host_component")
+
+
+def _visits(members: DataFrame, strays: DataFrame, blocks: range, sets_per_block: int) -> DataFrame:
+    """Places at which all strays of a cell meet the members of these of its blocks."""
+    n_visits, home = _block_counts(strays, "n_visits", sets_per_block), _own_block("n_blocks")
+    residents = lookup(members.where(f"{home} BETWEEN {blocks[0]} AND {blocks[-1]}"), n_visits, "host", "inner")
+    tour = f"explode(sequence({blocks[0]}L, least({blocks[-1]}L, n_blocks - 1)))"
+    away = _places(lookup(strays, n_visits, "host"), tour, _own_block("n_visits"), indexed=False, searching=True)
+    return away.union(_places(residents, home, f"explode({_all_blocks('n_visits')})", indexed=True, searching=False))
 
 
 def _components(sets: DataFrame, percent: int, sets_per_block: int) -> DataFrame:
     """The ``component`` of each set (``node``) that is linked with another."""
     members = settle(_cell_members(sets, percent))
-    cells, measured = settle_and_measure(
-        _block_counts(members, "n_blocks", sets_per_block), n_cut="count_if(n_blocks > 1)"
-    )
+    cells, largest = settle_and_measure(_block_counts(members, "n_blocks", sets_per_block), n="nvl(max(n_blocks), 0)")
     members = lookup(members, cells, "host")
     block = f"explode(if(set_key = host, {_all_blocks('n_blocks')}, array({_own_block('n_blocks')})))"
-    places = _places(members.withColumn("component", F.col("set_key")), block, "0L", True, True)
+    places = _places(members.withColumn("component", F.col("set_key")), block, "0L", indexed=True, searching=True)
     components = connected_components(_search_blocks(places, sets, percent))
-    if not measured["n_cut"]:
-        return components
-    visits = _visits_of_strays(members.where("n_blocks > 1"), components, sets_per_block)
-    return connected_components(_search_blocks(visits, sets, percent).union(components))
+
+    blocks = range(REACH_GROWTH)
+    while largest["n"] > max(blocks.start, 1):
+        members = members.where(f"n_blocks > {max(blocks.start, 1)}")
+        strays, found = settle_and_measure(_strays(members, components), n="count(*)")
+        if not found["n"]:
+            break
+        visits = _visits(_with_component(members, components), strays, blocks, sets_per_block)
+        components = connected_components(_search_blocks(visits, sets, percent).union(components))
+        blocks = range(blocks.stop, blocks.stop * REACH_GROWTH)
+    return components
 
 
 def near_duplicate_groups(

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quayside.llm import queries
+from quayside.llm import jaccard_join, queries
 from quayside.llm.count_tree import CountTree, count_vectors
 from quayside.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import bag, documents, edited, prose, tangled_rows
@@ -51,7 +51,8 @@ def test_groups_equal_brute_force(spark, width, percent, sizes):
     assert bag(found, *COLUMNS) == brute_force(rows, width, percent)
 
 
-def test_a_large_family_in_many_blocks_loses_no_link(spark):
+def test_a_large_family_in_many_blocks_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "REACH_GROWTH", 3)
     draw = random.Random(3)
     texts = [prose(draw, 150)]
     for _ in range(200):
