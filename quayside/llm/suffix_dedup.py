@@ -51,7 +51,8 @@ def _anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
         least = np.minimum(least[:-step], least[step:])
         reach += step
     firsts = np.flatnonzero(arrays.changes(least))
-    return firsts, hashes[least[firsts] % (1 << bits)]
+    # Least hashes are all small numbers. Scrambled again, they spread evenly over buckets and shards.
+    return firsts, arrays.mix(hashes[least[firsts] % (1 << bits)])
 
 
 def _anchors(bundle: Bundle, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -81,10 +82,11 @@ def _shared_passages(length: int, bundle: Bundle, tally: np.ndarray) -> dict:
     shared = frequency_levels(anchors, tally) > 0
     ends = ends[np.roll(opens, -1) & shared]
     anchors, starts, rows = (column[opens & shared] for column in (anchors, starts, rows))
-    sizes = ends - starts + length - 1
+    text = data.tobytes()
+    passages = [text[start : end + length - 1] for start, end in zip(starts.tolist(), ends.tolist())]
     return {
         "anchor": anchors.view(np.int64),
-        "passage": arrays.from_bytes(data[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes)),
+        "passage": pa.array(passages, pa.binary()),
         "rank": bundle.ranks[rows],
         "start": starts - offsets[rows],
         "bundle": np.full(len(starts), bundle.number),
