@@ -2,13 +2,9 @@
 
 A corpus has about as many fingerprints as words. A Spark row for each, with its document and
 position, would be several times larger than the text. So documents are staged in *bundles* of a
-few megabytes. A bundle reduces its fingerprints to the distinct ones and sends them to *buckets* by
-value, in one packed row per bucket. Each bucket returns one byte per fingerprint, and the bundle
-finds the positions again from its own text. However frequent a fingerprint is, its bucket gets it
-at most once from each bundle, and there are as many buckets as the corpus needs.
-
-The packed rows get shorter as the buckets get more. From about a terabyte on, most hold a single
-fingerprint, and the cost per word stays at that of one narrow row each way.
+few megabytes. A bundle reduces its fingerprints to the distinct ones and sends them through an
+``Exchange``, with as many buckets as the corpus needs. It gets back one byte per fingerprint, and
+finds the positions again from its own text.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,11 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import changes, from_bytes, to_bytes
+from quayside.llm.arrays import to_bytes
 from quayside.llm.documents import BATCH_BYTES, LAST_RANK, ids_and_texts, map_batches, settle, settle_and_measure
+from quayside.llm.exchange import PACKETS, Exchange, Question, dealt_in_turn
 from quayside.operators.rows import stack, task_count
 
 BUNDLES_PER_BUCKET = 3
@@ -64,10 +61,20 @@ def _note_values(note: pa.ListScalar) -> np.ndarray:
     return values.to_numpy() if pa.types.is_integer(values.type) else to_bytes(values)[0]
 
 
-def _dealt_in_turn(rows: DataFrame, number: str, n_numbers: int) -> GroupedData:
-    """Group by a serial number. The groups are few and large, so a hash would fill the partitions unevenly."""
-    n_partitions = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_numbers)
-    return rows.repartitionById(n_partitions, number).groupBy(number)
+def _levels_in_bucket(records: np.ndarray) -> np.ndarray:
+    tags = pd.factorize(np.ascontiguousarray(records["tag"]))[0]
+    totals = np.bincount(tags, records["count"] % INDEXED)
+    indexed = np.bincount(tags, records["count"] >= INDEXED) > 0
+    return (np.ceil(np.log2(totals)) * indexed)[tags]
+
+
+def _summed(records: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    merged, totals = records[firsts], np.add.reduceat(records["count"] % INDEXED, firsts, dtype=np.int64)
+    merged["count"] = np.minimum(totals, INDEXED - 1) | np.maximum.reduceat(records["count"] & INDEXED, firsts)
+    return merged, np.zeros(len(records), np.uint8)
+
+
+HOW_FREQUENT = Question(TALLY, ("tag",), _levels_in_bucket, _summed)
 
 
 class Corpus:
@@ -102,33 +109,22 @@ class Corpus:
             parts.append(note.toDF("bundle", *(f"{name}_{place}" for name in note.columns[1:])))
         rows = stack(parts)
         together = (F.first(name, ignorenulls=True).alias(name) for name in rows.columns[1:])
-        return _dealt_in_turn(rows, "bundle", self._n_numbers).agg(*together).mapInArrow(each_bundle, schema)
+        return dealt_in_turn(rows, "bundle", self._n_numbers).agg(*together).mapInArrow(each_bundle, schema)
 
-    def consult(self, ask: Callable, answer: Callable, record: np.dtype, *notes: DataFrame) -> DataFrame:
-        """A note with one byte for each record that a bundle sends, in the order of the records.
+    def consult(self, ask: Callable, question: Question, *notes: DataFrame) -> DataFrame:
+        """A note with the byte that answers each record that a bundle sends, in the order of the records.
 
-        ``ask`` is called like the handler of ``map``. It returns sorted 64-bit hashes and a record for
-        each. ``answer`` gets all records of a range of hashes, and returns a byte for each.
+        ``ask`` is called like the handler of ``map``. It returns sorted 64-bit hashes and a record for each.
         """
-        n_buckets = self._n_buckets
+        exchange = Exchange(question, self._n_buckets)
 
         def send(bundle: Bundle, *values: np.ndarray) -> dict:
             hashes, records = ask(bundle, *values)
-            buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.int32)
-            firsts = np.flatnonzero(changes(buckets))
-            packed = from_bytes(records.view(np.uint8), np.append(firsts, len(records)) * record.itemsize)
-            sender = np.full(len(firsts), bundle.number, np.int32)
-            return {"bucket": buckets[firsts], "bundle": sender, "packed": packed}
-
-        def reply(bucket: pa.Table) -> pa.Table:
-            data, offsets = to_bytes(bucket["packed"].combine_chunks())
-            answers = answer(data.view(record)).astype(np.uint8)
-            return bucket.set_column(2, "packed", from_bytes(answers, offsets // record.itemsize))
-
-        schema = "bucket int, bundle int, packed binary"
-        replies = _dealt_in_turn(self.map(send, schema, *notes), "bucket", n_buckets).applyInArrow(reply, schema)
-        in_order = F.expr("sort_array(collect_list(struct(bucket, packed))).packed AS answers")
-        return settle(replies.groupBy("bundle").agg(in_order))
+            return exchange.packets(bundle.number, hashes >> 32, records)
+
+        replies = exchange.replies(self.map(send, PACKETS, *notes))
+        in_order = F.expr("sort_array(collect_list(struct(node, packed))).packed AS answers")
+        return settle(replies.groupBy(F.col("sender").alias("bundle")).agg(in_order))
 
     def tally(self, fingerprints: Callable[[Bundle], tuple[np.ndarray, np.ndarray | None]]) -> DataFrame:
         """A note on how often each fingerprint occurs in the whole corpus, to be read with ``frequency_levels``.
@@ -145,14 +141,7 @@ class Corpus:
             records["count"][slice(None) if indexed is None else np.searchsorted(distinct, np.sort(indexed))] |= INDEXED
             return distinct, records
 
-        return self.consult(ask, _levels_in_bucket, TALLY)
-
-
-def _levels_in_bucket(records: np.ndarray) -> np.ndarray:
-    tags = pd.factorize(np.ascontiguousarray(records["tag"]))[0]
-    totals = np.bincount(tags, records["count"] % INDEXED)
-    indexed = np.bincount(tags, records["count"] >= INDEXED) > 0
-    return (np.ceil(np.log2(totals)) * indexed)[tags]
+        return self.consult(ask, HOW_FREQUENT)
 
 
 def frequency_levels(hashes: np.ndarray, tally: np.ndarray) -> np.ndarray:

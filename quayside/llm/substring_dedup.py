@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from quayside.llm import arrays
 from quayside.llm.bundles import Bundle, Corpus, frequency_levels
 from quayside.llm.documents import BATCH_BYTES
+from quayside.llm.exchange import Question
 from quayside.llm.words import Words, span_hashes
 
 # The 128-bit digest of an extension's words, and the first document of a bundle that has them.
@@ -81,6 +82,15 @@ def _has_earlier(extensions: np.ndarray) -> np.ndarray:
     return ranks > arrays.least_in_group(ranks, pd.factorize(high * len(high) + low)[0])
 
 
+def _earliest(extensions: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    merged = extensions[firsts]
+    merged["rank"] = np.minimum.reduceat(extensions["rank"], firsts)
+    return merged, extensions["rank"] > np.repeat(merged["rank"], np.diff(firsts, append=len(extensions)))
+
+
+SEEN_EARLIER = Question(EXTENSION, ("high", "low"), _has_earlier, _earliest)
+
+
 def _cut(window: int, bundle: Bundle, tally: np.ndarray, earlier_elsewhere: np.ndarray) -> dict:
     words = Words(bundle.texts)
     found = _extend_hits(window, words, bundle.ranks, tally)
@@ -113,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, bundle_bytes:
         raise ValueError("min_words must be positive")
     corpus = Corpus(docs, bundle_bytes)
     hits = corpus.tally(partial(_probes_and_blocks, min_words))
-    earlier = corpus.consult(partial(_offer_extensions, min_words), _has_earlier, EXTENSION, hits)
+    earlier = corpus.consult(partial(_offer_extensions, min_words), SEEN_EARLIER, hits)
     schema = (
         "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start bigint, end bigint>>, kept string"
     )
