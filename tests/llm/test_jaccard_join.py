@@ -1,6 +1,5 @@
 import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,26 +7,9 @@ import pytest
 from quayside.llm import jaccard_join, queries
 from quayside.llm.count_tree import CountTree, count_vectors
 from quayside.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tests.llm.brute_force import GROUP_COLUMNS, jaccard_groups
 from tests.llm.corpora import bag, documents, edited, prose, tangled_rows
 
-COLUMNS = ("doc_id", "n_shingles", "component_id", "group_size")
-
-
-def brute_force(rows, width, percent):
-    sets = []
-    for _, text in rows:
-        words = (text or "").encode().lower().split()
-        sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()})
-    label = list(range(len(rows)))
-    for a, b in combinations(range(len(rows)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            label = [label[a] if own == label[b] else own for own in label]
-    found = Counter()
-    for (doc_id, _), shingles, own in zip(rows, sets, label):
-        ids = [row[0] for row, other in zip(rows, label) if other == own]
-        found[doc_id, len(shingles), min(set(ids) - {None}, default=None), len(ids)] += 1
-    return found
-
 
 def test_the_tree_prunes_but_misses_no_similar_set():
     draw = np.random.default_rng(0)
@@ -48,7 +30,7 @@ def test_the_tree_prunes_but_misses_no_similar_set():
 def test_groups_equal_brute_force(spark, width, percent, sizes):
     rows = tangled_rows(percent, 150)
     found = near_duplicate_groups(documents(spark, rows), width, percent, **sizes)
-    assert bag(found, *COLUMNS) == brute_force(rows, width, percent)
+    assert bag(found, *GROUP_COLUMNS) == jaccard_groups(rows, width, percent)
 
 
 def test_a_large_family_in_many_blocks_loses_no_link(spark, monkeypatch):
@@ -59,7 +41,7 @@ def test_a_large_family_in_many_blocks_loses_no_link(spark, monkeypatch):
         texts.append(edited(draw, draw.choice([texts[0], draw.choice(texts)]), draw.randrange(1, 5)))
     rows = list(enumerate(texts))
     found = near_duplicate_groups(documents(spark, rows), 4, 85, sets_per_block=10)
-    assert bag(found, *COLUMNS) == brute_force(rows, 4, 85)
+    assert bag(found, *GROUP_COLUMNS) == jaccard_groups(rows, 4, 85)
 
 
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
@@ -86,4 +68,4 @@ def test_no_documents(spark):
 
 
 def test_report_on_the_sample_corpus(spark, sample_dir, sample_rows):
-    assert bag(queries.near_duplicates(spark, sample_dir), *COLUMNS) == brute_force(sample_rows, 4, 85)
+    assert bag(queries.near_duplicates(spark, sample_dir), *GROUP_COLUMNS) == jaccard_groups(sample_rows, 4, 85)

@@ -1,9 +1,7 @@
 """Suffix-array and fixed-block deduplication against brute force."""
 
-import math
 import random
 from collections import Counter
-from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
@@ -15,40 +13,10 @@ from quayside.llm import queries
 from quayside.llm.substring_dedup import remove_repeated_passages
 from quayside.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from quayside.llm.suffix_dedup import remove_repeated_bytes
+from tests.llm.brute_force import without_repeated_bytes, without_repeated_words
 from tests.llm.corpora import bag, documents, prose, sha256, tangled_rows
 
 
-def brute_force(rows, split, width, within_document):
-    """Per row: id, size, number removed, removed ranges, and the items that stay."""
-    sequences = [(doc_id, split((text or "").encode())) for doc_id, text in rows]
-
-    def windows(doc_id, items):
-        for start in range(len(items) - width + 1):
-            yield start, items[start : start + width], (math.inf if doc_id is None else doc_id, start * within_document)
-
-    first = {}
-    for doc_id, items in sequences:
-        for _, window, when in windows(doc_id, items):
-            first[window] = min(when, first.get(window, when))
-    for doc_id, items in sequences:
-        gone = [False] * len(items)
-        for start, window, when in windows(doc_id, items):
-            if first[window] < when:
-                gone[start : start + width] = [True] * width
-        runs = [list(run) for is_gone, run in groupby(range(len(items)), gone.__getitem__) if is_gone]
-        kept = [item for item, is_gone in zip(items, gone) if not is_gone]
-        yield doc_id, len(items), sum(gone), tuple((run[0], run[-1] + 1) for run in runs), kept
-
-
-def without_repeated_bytes(rows, width):
-    return Counter((*row, bytes(kept)) for *row, kept in brute_force(rows, bytes, width, True))
-
-
-def without_repeated_words(rows, width):
-    found = brute_force(rows, lambda text: tuple(text.split()), width, False)
-    return Counter((*row, b" ".join(kept).decode()) for *row, kept in found)
-
-
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([0, 1, 97, 255]), min_size=1, max_size=60), st.integers(1, 6), st.integers(1, 40))
 def test_suffix_array_and_common_prefixes(unit, repeats, limit):
