@@ -11,11 +11,15 @@ One tree cannot hold a corpus, so sets are first dealt into *cells*, in a way th
    the survivors on the sets themselves. Sets that are already connected are not compared.
 4. A large cell is cut into blocks, each with the host. A *stray*, which is not connected to the host
    after that, is searched in more and more of the blocks, until it is or has seen them all.
+
+That is enough for the groups. To list the links themselves, every two blocks of a cell meet instead.
 """
 
 import hashlib
 import math
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +49,14 @@ DESCRIPTION = (
     "doc_id bigint, text_sha256 string, n_shingles bigint, set_key string, "
     "n_unique bigint, typicality bigint, prefix array<bigint>, shingles binary"
 )
+LINK = pa.struct({"set_key_a": pa.string(), "set_key_b": pa.string(), "n_shared": pa.int64(), "n_union": pa.int64()})
+
+
+class SimilarPairs(NamedTuple):
+    """A join's result, in which documents with equal sets count as one. ``similar_pairs`` names the columns."""
+
+    members: DataFrame
+    links: DataFrame
 
 
 def _shingle_sets(width: int, bundle: Bundle) -> tuple[np.ndarray, np.ndarray]:
@@ -114,15 +126,24 @@ def _all_blocks(count: str) -> str:
     return f"sequence(0L, {count} - 1)"
 
 
-def _links_in_block(percent: int, block: pa.Table) -> pa.Table:
-    """Edges that connect the components of all similar pairs of an ``indexed`` and a ``searching`` set."""
-    sets = [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in block["shingles"]]
-    names, known = np.unique(block["component"].to_numpy(), return_inverse=True)
+def _sets_in(block: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in block["shingles"]]
+
+
+def _survivors(block: pa.Table, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each ``searching`` row, with the ``indexed`` rows that the R-tree cannot rule out as its partners."""
     indexed, searching = (np.flatnonzero(block[role].to_numpy()) for role in ("indexed", "searching"))
-    points, leader = count_vectors(sets), np.arange(len(names))
+    points = count_vectors(sets)
     tree = CountTree(points[indexed])
     for query in searching:
-        survivors = indexed[tree.search(points[query], percent)]
+        yield query, indexed[tree.search(points[query], percent)]
+
+
+def _links_in_block(percent: int, block: pa.Table) -> pa.Table:
+    """Edges that connect the components of all similar pairs of an ``indexed`` and a ``searching`` set."""
+    names, known = np.unique(block["component"].to_numpy(), return_inverse=True)
+    sets, leader = _sets_in(block), np.arange(len(names))
+    for query, survivors in _survivors(block, sets, percent):
         for other in survivors[leader[known[survivors]] != leader[known[query]]]:
             mine, theirs = leader[known[query]], leader[known[other]]
             if mine != theirs and _similar(sets[query], sets[other], percent):
@@ -131,9 +152,25 @@ def _links_in_block(percent: int, block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(names[joined], pa.string()), "b": pa.array(names[leader[joined]], pa.string())})
 
 
+def _pairs_in_block(percent: int, block: pa.Table) -> pa.Table:
+    """Every similar pair of an ``indexed`` and a ``searching`` set, once."""
+    sets, keys, is_indexed, pairs = _sets_in(block), block["set_key"].to_pylist(), block["indexed"].to_numpy(), []
+    for query, survivors in _survivors(block, sets, percent):
+        for other in survivors[survivors < query] if is_indexed[query] else survivors:
+            n_shared, n_union = _shared_and_union(sets[query], sets[other])
+            if 100 * n_shared >= percent * n_union:
+                pairs.append((*sorted((keys[query], keys[other])), n_shared, n_union))
+    return pa.Table.from_struct_array(pa.array(pairs, LINK))
+
+
+def _shared_and_union(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
+    n_shared = np.count_nonzero(one.take(np.searchsorted(one, other), mode="clip") == other)
+    return n_shared, len(one) + len(other) - n_shared
+
+
 def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    overlap = np.count_nonzero(one.take(np.searchsorted(one, other), mode="clip") == other)
-    return 100 * overlap >= percent * (len(one) + len(other) - overlap)
+    n_shared, n_union = _shared_and_union(one, other)
+    return 100 * n_shared >= percent * n_union
 
 
 def _search_blocks(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -188,6 +225,60 @@ def _components(sets: DataFrame, percent: int, sets_per_block: int) -> DataFrame
     return components
 
 
+def _all_links(sets: DataFrame, percent: int, sets_per_block: int) -> DataFrame:
+    """The ``LINK`` of every two similar sets. Where two blocks of a cell meet, the lower one is indexed."""
+
+    def search(block: pa.Table) -> pa.Table:
+        return _pairs_in_block(percent, block)
+
+    members = settle(_cell_members(sets, percent))
+    members = lookup(members, _block_counts(members, "n_blocks", sets_per_block), "host")
+    meetings = members.selectExpr("*", f"{_own_block('n_blocks')} AS own", f"explode({_all_blocks('n_blocks')}) AS met")
+    roles = named(block="least(own, met)", visit="greatest(own, met)", indexed="own <= met", searching="own >= met")
+    filled = lookup(meetings.select("host", "set_key", *roles), sets.select("set_key", "shingles"), "set_key", "inner")
+    schema = "set_key_a string, set_key_b string, n_shared bigint, n_union bigint"
+    return filled.groupBy("host", "block", "visit").applyInArrow(search, schema).distinct()
+
+
+def _rows_and_sets(
+    docs: DataFrame, shingle_words: int, min_percent: int, bundle_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``DESCRIPTION`` of every row, and that of each distinct set that may have a partner."""
+    if shingle_words < 1 or not 0 < min_percent <= 100:
+        raise ValueError("shingle_words must be positive, and min_percent between 1 and 100")
+    corpus = Corpus(docs, bundle_bytes)
+    tally = corpus.tally(lambda bundle: (_shingle_sets(shingle_words, bundle)[0], None))
+    described = settle(corpus.map(partial(_describe, shingle_words, min_percent), DESCRIPTION, tally))
+    sets = described.where("shingles IS NOT NULL").drop("doc_id", "text_sha256").dropDuplicates(["set_key"])
+    return described, settle(sets)
+
+
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    sets_per_block: int = SETS_PER_BLOCK,
+    bundle_bytes: int = BATCH_BYTES,
+) -> SimilarPairs:
+    """Every link between two different sets, with sets and links as in ``near_duplicate_groups``.
+
+    ``members`` has one row for each input row: ``doc_id``, ``n_shingles`` and the ``set_key`` that equal
+    sets share. ``links`` has one row for each pair of similar sets: ``set_key_a`` before ``set_key_b``,
+    ``n_shared``, ``n_union``, and the smallest id with each set as ``doc_id_a`` and ``doc_id_b``.
+
+    Copies and repeated rows make no pairs, however many there are. A null or blank text has no links,
+    a set that only rows without an id have has a null id, and very long texts are compared whole.
+    Variants of one text can have quadratically many links, so use the groups where those are enough.
+    """
+    described, sets = _rows_and_sets(docs, shingle_words, min_percent, bundle_bytes)
+    members = described.select("doc_id", "n_shingles", "set_key")
+    firsts = members.groupBy("set_key").agg(F.min("doc_id"))
+    links = _all_links(sets, min_percent, sets_per_block)
+    for side in "ab":
+        links = lookup(links, firsts.toDF(f"set_key_{side}", f"doc_id_{side}"), f"set_key_{side}")
+    return SimilarPairs(members, links)
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -206,13 +297,7 @@ def near_duplicate_groups(
     or shared, ``group_key`` tells groups apart; it is only good within one result. ``component_id`` is
     null if no row of the group has an id. Very long texts are compared whole.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("shingle_words must be positive, and min_percent between 1 and 100")
-    corpus = Corpus(docs, bundle_bytes)
-    tally = corpus.tally(lambda bundle: (_shingle_sets(shingle_words, bundle)[0], None))
-    described = settle(corpus.map(partial(_describe, shingle_words, min_percent), DESCRIPTION, tally))
-    sets = settle(described.where("shingles IS NOT NULL").drop("doc_id", "text_sha256").dropDuplicates(["set_key"]))
-
+    described, sets = _rows_and_sets(docs, shingle_words, min_percent, bundle_bytes)
     rows = described.select("doc_id", "text_sha256", "n_shingles", "set_key")
     rows = _with_component(rows, _components(sets, min_percent, sets_per_block), name="group_key")
     groups = rows.groupBy("group_key").agg(*named(component_id="min(doc_id)", group_size="count(*)"))

@@ -38,12 +38,27 @@ def without_repeated_words(rows, width):
     return Counter((*row, b" ".join(kept).decode()) for *row, kept in found)
 
 
+def shingle_set(text, width):
+    words = (text or "").encode().lower().split()
+    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))) - {()}
+
+
+def jaccard_links(rows, width, percent):
+    """For every two similar sets: the smallest ids that have them, and the sizes of their intersection and union."""
+    holders = {}
+    for doc_id, text in rows:
+        holders.setdefault(shingle_set(text, width), set()).add(doc_id)
+    first = {shingles: min(ids - {None}, default=None) for shingles, ids in holders.items()}
+    return Counter(
+        (frozenset((first[a], first[b])), len(a & b), len(a | b))
+        for a, b in combinations(first, 2)
+        if 100 * len(a & b) >= percent * len(a | b)
+    )
+
+
 def jaccard_groups(rows, width, percent):
     """The ``GROUP_COLUMNS`` of each row, from a comparison of all pairs."""
-    sets = []
-    for _, text in rows:
-        words = (text or "").encode().lower().split()
-        sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()})
+    sets = [shingle_set(text, width) for _, text in rows]
     label = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):

@@ -6,8 +6,8 @@ import pytest
 
 from quayside.llm import jaccard_join, queries
 from quayside.llm.count_tree import CountTree, count_vectors
-from quayside.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
-from tests.llm.brute_force import GROUP_COLUMNS, jaccard_groups
+from quayside.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from tests.llm.brute_force import GROUP_COLUMNS, jaccard_groups, jaccard_links, shingle_set
 from tests.llm.corpora import bag, documents, edited, prose, tangled_rows
 
 
@@ -44,6 +44,26 @@ def test_a_large_family_in_many_blocks_loses_no_link(spark, monkeypatch):
     assert bag(found, *GROUP_COLUMNS) == jaccard_groups(rows, 4, 85)
 
 
+@pytest.mark.parametrize("width, percent, sizes", [(4, 85, {}), (2, 70, {"sets_per_block": 4})])
+def test_pairs_equal_brute_force(spark, width, percent, sizes):
+    draw = random.Random(6)
+    original, long = prose(draw, 120), prose(draw, 20_000)
+    variants = [edited(draw, original, draw.randrange(4)) for _ in range(40)] + [long, f"{long} end"]
+    rows = [*tangled_rows(percent), *enumerate(variants, 6000), (None, f"{original} end")]
+    members, links = similar_pairs(documents(spark, rows), width, percent, **sizes)
+    found = Counter((frozenset((row.doc_id_a, row.doc_id_b)), row.n_shared, row.n_union) for row in links.collect())
+    assert found == jaccard_links(rows, width, percent) and len(found) > 40
+    set_sizes = Counter((doc_id, len(shingle_set(text, width))) for doc_id, text in rows)
+    assert bag(members, "doc_id", "n_shingles") == set_sizes
+
+
+def test_copies_share_a_set_and_make_no_pairs(spark):
+    text = prose(random.Random(7), 104)
+    members, links = similar_pairs(documents(spark, [*((n, text) for n in range(500)), (500, f"{text} more")]))
+    assert bag(members.groupBy("set_key").count(), "count") == Counter([(500,), (1,)])
+    assert bag(links, "n_shared", "n_union") == Counter([(100, 101)])
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     words, draw = [f"t{n}" for n in range(40)], random.Random(4)
     long = prose(draw, 40_000)
@@ -65,6 +85,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+    assert [part.count() for part in similar_pairs(documents(spark, []))] == [0, 0]
 
 
 def test_report_on_the_sample_corpus(spark, sample_dir, sample_rows):
