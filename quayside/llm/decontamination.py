@@ -20,9 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import named
 from quayside.llm import arrays
 from quayside.llm.documents import ids_and_texts, settle, text_function, whole_text
 from quayside.llm.words import Words
+from quayside.operators.joins import lookup
+from quayside.operators.rows import stack
 
 # Only this much of a benchmark is indexed and sent to the tasks at a time.
 BLOCK_BYTES = 16 << 20
@@ -103,16 +106,33 @@ class ItemIndex:
         return matches
 
 
-def _searches(benchmark: DataFrame, width: int, percent: int, block_bytes: int) -> Iterator[Column]:
-    """For each block of the benchmark, a column with the items of that block in ``text``."""
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("shingle_words must be positive, and min_percent between 1 and 100")
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt by a hash into blocks of about ``block_bytes``."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     size = items.selectExpr(f"coalesce(sum(octet_length(text) + {BYTES_PER_ITEM}L), 0)").first()[0]
     n_blocks = size // block_bytes + 1
-    for block in range(n_blocks):
-        index = ItemIndex(items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").toArrow(), width, percent)
-        yield text_function(index.search, "array<struct<item_id bigint, containment double>>")("text")
+    return [items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}") for block in range(n_blocks)]
+
+
+def _search(docs: DataFrame, carried: Column, blocks: list[DataFrame], width: int, percent: int) -> DataFrame:
+    """For each row, ``carried`` and its ``matches``. Only the hits of a block are kept for the pass of the last one."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("shingle_words must be positive, and min_percent between 1 and 100")
+
+    def matches_in(block: DataFrame) -> Column:
+        index = ItemIndex(block.toArrow(), width, percent)
+        return text_function(index.search, "array<struct<item_id bigint, containment double>>")("text").alias("matches")
+
+    *earlier, last = blocks
+    if not earlier:
+        return docs.select(carried, matches_in(last))
+    # The digest tells apart rows that share an id, and the id spreads the copies of a text over tasks.
+    row_key = F.concat_ws(" ", "doc_id", F.sha2(whole_text(), 256)).alias("row_key")
+    searched = (docs.select(row_key, matches_in(block)) for block in earlier)
+    hits = stack(settle(rows.where("size(matches) > 0").distinct()) for rows in searched)
+    per_row = settle(hits.groupBy("row_key").agg(*named(earlier="flatten(collect_list(matches))")))
+    found = lookup(docs.select(carried, row_key, matches_in(last)), per_row, "row_key")
+    return found.withColumn("matches", F.expr("concat(nvl(earlier, array()), matches)"))
 
 
 def find_benchmark_items(
@@ -121,16 +141,14 @@ def find_benchmark_items(
     """The items of ``benchmark`` (``item_id``, ``text``) that each document contains to ``min_percent`` or more.
 
     Each input row gives one row: ``doc_id``, ``contaminated``, ``n_items``, the greatest ``containment`` (0
-    without a match), and all ``matches`` by item id. The corpus is never shuffled. It is read once for
-    every ``block_bytes`` of benchmark, and a very long text is searched whole.
+    without a match), and all ``matches`` by item id. Texts are neither shuffled nor copied. They are read
+    once for every ``block_bytes`` of benchmark, and a very long one is searched whole.
 
     Case and punctuation are ignored. A text with fewer words than a shingle is a single shingle, so
     such an item matches only a document of just those words. A null or wordless text matches nothing.
     Null and repeated document ids pass through, a repeated item counts once, and a null item id is reported.
     """
-    found = ids_and_texts(docs, F.array().alias("matches"))
-    for block, search in enumerate(_searches(benchmark, shingle_words, min_percent, block_bytes)):
-        found = (settle(found) if block else found).withColumn("matches", F.concat("matches", search))
+    found = _search(ids_and_texts(docs), F.col("doc_id"), _blocks(benchmark, block_bytes), shingle_words, min_percent)
     return found.selectExpr(
         "doc_id",
         "size(matches) > 0 AS contaminated",
@@ -144,6 +162,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_percent: int = 80, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_benchmark_items`` finds nothing."""
-    for block, search in enumerate(_searches(benchmark, shingle_words, min_percent, block_bytes)):
-        docs = (settle(docs) if block else docs).where(F.size(search) == 0)
-    return docs
+    found = _search(docs, F.struct("*").alias("document"), _blocks(benchmark, block_bytes), shingle_words, min_percent)
+    return found.where("size(matches) = 0").select("document.*")

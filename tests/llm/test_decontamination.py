@@ -4,7 +4,9 @@ from collections import Counter
 import pytest
 import regex
 
+from quayside.llm import decontamination
 from quayside.llm.decontamination import drop_contaminated, find_benchmark_items
+from quayside.llm.documents import settle
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose
 
 
@@ -37,15 +39,43 @@ def test_matches_equal_brute_force(spark, percent, block_bytes):
     assert bag(found, "*") == expected
 
 
-def test_a_reformatted_item_is_still_dropped(spark):
+@pytest.mark.parametrize("block_bytes", [10**6, 30])
+def test_a_reformatted_item_is_still_dropped(spark, block_bytes):
     item = "Which of these fjords is the deepest in the west?"
     shouted = "“" + "!!\n".join(item.upper().split())
     docs = documents(spark, [(1, shouted), (2, item[:28]), (None, None), (2, item[:28])])
-    kept = drop_contaminated(docs, benchmark(spark, [(None, item)]))
+    kept = drop_contaminated(docs, benchmark(spark, [(None, item)]), block_bytes=block_bytes)
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id") == Counter([(2,), (2,), (None,)])
 
 
+def test_rows_that_share_an_id_are_judged_apart_in_every_block(spark):
+    draw = random.Random(3)
+    items, clean = list(enumerate(prose(draw, 20) for _ in range(12))), prose(draw, 50)
+    rows = [(doc_id, text) for doc_id in (1, None) for text in (clean, clean, None, *(text for _, text in items))]
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, items), block_bytes=700)
+    assert bag(kept, "doc_id", "text") == Counter(row for row in rows if row[1] in (clean, None))
+
+
+def test_a_benchmark_of_many_blocks_neither_copies_nor_shuffles_the_texts(spark, monkeypatch, capsys):
+    staged = []
+
+    def recording(frame):
+        staged.append(settle(frame))
+        return staged[-1].hint("merge")
+
+    monkeypatch.setattr(decontamination, "settle", recording)
+    draw = random.Random(4)
+    items = list(enumerate(prose(draw, 20) for _ in range(12)))
+    rows = [(0, " ".join(text for _, text in items)), *((doc_id, prose(draw, 50)) for doc_id in range(1, 100))]
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, items), block_bytes=700)
+    assert bag(found, "n_items") == Counter({(12,): 1, (0,): 99})
+    assert len(staged) > 1 and all(table.count() <= 1 for table in staged)
+    found.explain("formatted")
+    shuffled = regex.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text" in columns or "document" in columns for columns in shuffled)
+
+
 def test_no_documents_or_no_items(spark):
     assert find_benchmark_items(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     found = find_benchmark_items(documents(spark, [(1, "a")]), benchmark(spark, []))
