@@ -11,14 +11,14 @@ from quayside.llm.pii_candidates import COMMON_TOP_LEVEL_DOMAINS, CUES, KINDS, i
 from quayside.llm.spans import Span
 
 # In a shape, # is a digit, H a hexadecimal digit, W a word, T a top-level domain, O a number up to 255,
-# Y a year, M a month and D a day. Card numbers come with and without a right check digit, as typed ones do.
+# Y a year, M a month, D a day and I the two digits with which a card network's numbers begin.
 SHAPES = {
     "email": (
         *("W@W.T", "W.##@W#.W.T", "Wé@W.T", "W @ W.T", "W[at]W.T", "W.W [at] W [dot] T"),
         *("W(at)W(dot)T", "W (at) W.T", "W at W dot T"),
     ),
     "ip": ("O.O.O.O", "O[.]O[.]O[.]O", "O dot O dot O dot O", "2HHH:HHH::HHHH:HH", "2HHH:HHHH:HHH:H:HHHH:HH:HHHH:HHHH"),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "3### ###### #####", "3##############"),
+    "card": ("I##############", "I## #### #### ####", "I##-####-####-####", "3### ###### #####", "3##############"),
     "phone": (
         *("+# (###) ###-####", "+## ## #### ####", "+## ### ## ###", "+###########", "(###) ###-####"),
         *("###-###-####", "###.###.####", "0# ## ## ## ##", "0### #######", "0## #### ####"),
@@ -33,6 +33,7 @@ SHAPES = {
         *("978-#-###-#####-#", "978##########", "#.##.####", "##.######", "####.##", "# ### ###", "##.###.###"),
         *("### ### ## ####", "## ## ### ## ### ##", "Y Y Y Y", "###-###", "#####-####", "HH:HH:HH:HH:HH:HH"),
         *("W-############", "0.################", "W at W.T", "W at W.W", "XK##############", "########"),
+        *("###############", "################", "##################"),
     ),
 }
 # These say nothing by their form. The word before them decides what they are.
@@ -41,6 +42,10 @@ AMBIGUOUS_SHAPES = {
     "ssn": ("#########", "### ## ####"),
     "other": ("################", "############", "###-###-####", "####-####-####", "###-##-####", "##########"),
 }
+# Mastercard, Visa and Discover.
+CARD_PREFIXES = (*range(22, 28), *range(40, 50), *range(51, 56), 60, 65)
+# This share of card numbers is mistyped, and so has a random check digit.
+MISTYPED_CARDS = 0.3
 
 
 def _word(draw: random.Random) -> str:
@@ -57,12 +62,13 @@ def _value(draw: random.Random, kind: str, shape: str) -> str:
         "Y": lambda: str(draw.randint(1950, 2030)),
         "M": lambda: f"{draw.randint(1, 12):02}",
         "D": lambda: f"{draw.randint(1, 28):02}",
+        "I": lambda: str(draw.choice(CARD_PREFIXES)),
     }
     country = shape[:2] if kind == "iban" else ""
     value = country + "".join(fillers[mark]() if mark in fillers else mark for mark in shape[len(country) :])
     if kind == "iban":
         return f"{country}{98 - iban_remainder(value):02}{value[4:]}"
-    if kind == "card" and draw.random() < 0.5:
+    if kind == "card" and draw.random() >= MISTYPED_CARDS:
         start = "".join(filter(str.isdigit, value[:-1]))
         return value[:-1] + next(digit for digit in string.digits if passes_luhn(start + digit))
     return value

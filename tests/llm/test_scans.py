@@ -96,6 +96,14 @@ def test_held_out_precision_and_recall(detector):
     assert np.mean([span in [own[0] for own in found] for truth, found in pairs for span in truth]) >= 0.95
 
 
+def test_sixteen_digits_need_more_than_their_length_to_be_a_card(detector):
+    draw = random.Random(2)
+    numbers = [f"{draw.choice('1789')}{draw.randrange(10**15):015}" for _ in range(100)]
+    unchecked = [number for number in numbers if not pii_candidates.passes_luhn(number)]
+    assert not any(detector.find([f"filed under {number} last week" for number in unchecked]))
+    assert all(detector.find(["paid by card 4111111111111112 last week", "filed 77 4111111111111111 last week"]))
+
+
 def test_format_and_context_decide_what_is_redacted(spark, detector):
     cases = {
         "Write to kari [at] example [dot] org or ola@example.org.": "Write to [EMAIL] or [EMAIL].",
