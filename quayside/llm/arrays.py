@@ -96,8 +96,13 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, offsets:
 
 def slices_by_bytes(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Cut rows into runs of at most ``limit`` bytes. A longer row is a run of its own."""
-    offsets, start = to_bytes(texts)[1], 0
-    while start < len(texts):
+    return slices_by_size(to_bytes(texts)[1], limit)
+
+
+def slices_by_size(offsets: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows into runs of at most ``limit`` values. A longer row is a run of its own."""
+    start = 0
+    while start < len(offsets) - 1:
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop

@@ -1,6 +1,7 @@
 """A linear-chain conditional random field over hashed features, for many sequences at once."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,9 @@ from quayside.llm import arrays
 N_FEATURES = 1 << 17
 LEARNING_RATE = 0.1
 TRANSITION_RATE = 0.5
+# Tokens times labels in one pass of forward-backward, which bounds its working memory.
+CELLS_PER_PASS = 1 << 21
+MARGINS_PER_STRETCH = 4
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,16 @@ def forward_backward(odds: np.ndarray, offsets: np.ndarray, steps: np.ndarray) -
     return _normalised(forward / odds * backward), expected
 
 
+def reach(transitions: np.ndarray) -> int:
+    """The distance beyond which tokens change each other's probabilities by less than rounding does.
+
+    By Birkhoff's theorem, each step shrinks the projective distance between any two messages by the
+    factor ``tanh(spread / 2)``, whatever the tokens are. After one step it is at most ``2 * spread``.
+    """
+    spread = max(float(np.ptp(transitions)), 1.0)
+    return 1 + math.ceil(math.log(2 * spread / np.finfo(float).eps) / (2 * math.atanh(math.exp(-spread))))
+
+
 class ChainModel:
     """Weights of each feature for each label, and of each label following another."""
 
@@ -66,10 +80,27 @@ class ChainModel:
 
     def infer(self, batch: Sequences) -> tuple[np.ndarray, np.ndarray]:
         """The result of ``forward_backward`` under this model."""
-        scores = np.stack([np.bincount(batch.holders, row[batch.features]) for row in self.weights])
-        # The floor keeps every label possible, however long and telling a word is.
-        odds = np.exp(np.maximum(scores - scores.max(axis=0), -100)).T.copy()
-        return forward_backward(odds.take(batch.tokens, axis=0), batch.offsets, np.exp(self.transitions))
+        return forward_backward(self._odds(batch).take(batch.tokens, axis=0), batch.offsets, np.exp(self.transitions))
+
+    def probabilities(self, batch: Sequences) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The row and the label probabilities of every token, in order and a bounded number at a time.
+
+        A long sequence is cut into stretches. Each is inferred with all tokens within ``reach`` of it,
+        and so gets the probabilities that ``infer`` gives.
+        """
+        odds, steps, margin = self._odds(batch), np.exp(self.transitions), reach(self.transitions)
+        stretch = MARGINS_PER_STRETCH * margin
+        firsts = arrays.offsets_of((np.diff(batch.offsets) + stretch - 1) // stretch)
+        rows = arrays.owners(firsts)
+        starts = batch.offsets[rows] + (np.arange(len(rows)) - firsts[rows]) * stretch
+        lead, left = np.minimum(starts - batch.offsets[rows], margin), batch.offsets[rows + 1] - starts
+        lengths, widths = np.minimum(left, stretch), lead + np.minimum(left, stretch + margin)
+        for some in arrays.slices_by_size(arrays.offsets_of(widths), CELLS_PER_PASS // len(steps)):
+            tokens = batch.tokens[arrays.ranges(starts[some] - lead[some], widths[some])]
+            offsets = arrays.offsets_of(widths[some])
+            inferred = forward_backward(odds.take(tokens, axis=0), offsets, steps)[0]
+            own = arrays.ranges(offsets[:-1] + lead[some], lengths[some])
+            yield np.repeat(rows[some], lengths[some]), inferred.take(own, axis=0)
 
     def fit(self, batches: Iterable[tuple[Sequences, np.ndarray]]) -> None:
         """Raise the conditional likelihood of the labels, with one AdaGrad step per batch."""
@@ -86,3 +117,8 @@ class ChainModel:
             np.add.at(gradient, (labels[later - 1], labels[later]), 1)
             transition_squares += gradient**2
             self.transitions += TRANSITION_RATE * gradient / np.sqrt(transition_squares)
+
+    def _odds(self, batch: Sequences) -> np.ndarray:
+        scores = np.stack([np.bincount(batch.holders, row[batch.features]) for row in self.weights])
+        # The floor keeps every label possible, however long and telling a word is.
+        return np.exp(np.maximum(scores - scores.max(axis=0), -100)).T.copy()

@@ -65,9 +65,12 @@ class LanguageModel:
     def label_words(self, texts: pa.Array) -> pa.Array:
         """For each text, its words with the likeliest language of each and its probability."""
         words = _letter_words(texts)
-        probabilities = self.chain.infer(self._sequences(words))[0]
-        names = self._names(probabilities.argmax(axis=1))
-        labels = arrays.to_structs(word=words.values, lang=names, probability=probabilities.max(axis=1))
+        best, chances = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for _, probabilities in self.chain.probabilities(self._sequences(words)):
+            best.append(probabilities.argmax(axis=1))
+            chances.append(probabilities.max(axis=1))
+        names = self._names(np.concatenate(best))
+        labels = arrays.to_structs(word=words.values, lang=names, probability=np.concatenate(chances))
         return arrays.to_lists(labels, words.offsets)
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -76,8 +79,12 @@ class LanguageModel:
         filled = np.flatnonzero(words.counts > 0)
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages and len(filled):
-            totals = np.add.reduceat(self.chain.infer(self._sequences(words))[0], words.offsets[filled])
-            best[filled], scores[filled] = totals.argmax(axis=1), totals.max(axis=1) / words.counts[filled]
+            totals = np.zeros((len(texts), len(self.languages)))
+            for rows, probabilities in self.chain.probabilities(self._sequences(words)):
+                firsts = np.flatnonzero(arrays.changes(rows))
+                totals[rows[firsts]] += np.add.reduceat(probabilities, firsts)
+            shares = totals[filled] / words.counts[filled, None]
+            best[filled], scores[filled] = shares.argmax(axis=1), shares.max(axis=1)
         return arrays.to_structs(lang_pred=self._names(best), score=scores.round(9))
 
     def _names(self, labels: np.ndarray) -> pa.Array:

@@ -3,11 +3,12 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm import queries
-from quayside.llm.crf import forward_backward
+from quayside.llm import arrays, crf, queries
+from quayside.llm.crf import ChainModel, Sequences, forward_backward
 from quayside.llm.language_id import drop_unidentified, identify_languages, label_words, train_language_model
 from tests.llm.corpora import bag, documents
 
@@ -44,6 +45,32 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], transitions)
 
 
+@pytest.mark.parametrize("stickiness, evidence", [(0, 1), (2, 0.001), (3, 0.1), (2, 30)])
+def test_bounded_passes_give_the_probabilities_of_whole_sequences(monkeypatch, stickiness, evidence):
+    draw, chain = np.random.default_rng(1), ChainModel(3)
+    chain.weights[:, :50] = evidence * draw.normal(size=(3, 50))
+    chain.transitions = stickiness * (np.eye(3) + draw.random((3, 3)) / 10)
+    stretch = crf.MARGINS_PER_STRETCH * crf.reach(chain.transitions)
+    offsets = arrays.offsets_of(np.array([0, 1, stretch, stretch + 1, 0, 20 * stretch + 7, 5, 0]))
+    batch = Sequences(draw.integers(50, size=offsets[-1]), offsets, np.arange(50), np.arange(50))
+    whole, sizes = chain.infer(batch)[0], []
+
+    def recording(odds, *others):
+        sizes.append(odds.size)
+        return forward_backward(odds, *others)
+
+    monkeypatch.setattr(crf, "CELLS_PER_PASS", 12 * stretch)
+    monkeypatch.setattr(crf, "forward_backward", recording)
+    rows, probabilities = map(np.concatenate, zip(*chain.probabilities(batch)))
+    assert np.array_equal(rows, arrays.owners(offsets))
+    assert np.allclose(probabilities, whole, rtol=1e-12, atol=0)
+    assert max(sizes) <= 12 * stretch
+
+
+def test_words_of_a_batch_without_any(model):
+    assert model.label_words(pa.array(["", "42"])).to_pylist() == [[], []]
+
+
 def test_held_out_documents_are_right_without_their_labels(spark, corpus, tmp_path):
     masked = corpus.withColumn("lang", F.expr(f"if({queries.HELD_OUT}, 'hidden', lang)"))
     masked.write.parquet(str(tmp_path / "documents.parquet"))
