@@ -6,6 +6,8 @@ the distinct parts of the batch with the tokenizer's own library, and returns on
 
 import json
 import os
+import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,11 @@ BATCH_BYTES = 6 << 20
 BYTES_PER_CALL = 64 << 10
 # The last bytes of all white space in UTF-8. A cut after one might split a run of white space.
 SPACE_ENDINGS = sorted({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
+# Latin, Cyrillic, kana, Han and Hangul letters, and punctuation, which every version of Unicode classes alike.
+LETTER = "A-Za-zА-яぁ-んァ-ン一-龥가-힣"
+PUNCTUATION = r"!-/:-@\[-`{-~、。，！？"
+# Two characters that the byte-level pattern never puts into one word.
+WORD_END = re.compile(rf"[{LETTER}][\t\n\r 0-9{PUNCTUATION}]|[0-9][\t\n\r {LETTER}{PUNCTUATION}]")
 
 
 class _JsonTokenizer:
@@ -43,8 +50,24 @@ class _JsonTokenizer:
             and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in setup["added_tokens"])
         )
         self.cut_before = b" \n" if plain_byte_level else b""
+        self._special_strings = [token["content"] for token in setup["added_tokens"]]
 
     def lengths(self, texts: list[str]) -> list[int]:
+        if len(texts) == 1 and self.cut_before:
+            return [sum(self._encoded_lengths([part])[0] for part in self._cut_at_word_ends(texts[0]))]
+        return self._encoded_lengths(texts)
+
+    def _cut_at_word_ends(self, text: str) -> Iterator[str]:
+        """Parts of a long stretch without spaces, such as Chinese prose, minified code or encoded data."""
+        start, at = 0, BYTES_PER_CALL
+        while match := WORD_END.search(text, at):
+            at = match.start() + 1
+            if not any(match[0] in special for special in self._special_strings):
+                yield text[start:at]
+                start, at = at, at + BYTES_PER_CALL
+        yield text[start:]
+
+    def _encoded_lengths(self, texts: list[str]) -> list[int]:
         # Spark already runs a task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from quayside.llm import sentence_pieces
+from quayside.llm import sentence_pieces, token_counts
 from quayside.llm.documents import tokenizer_file
 from quayside.llm.queries import BYTE_VOCABULARY, PIECE_VOCABULARY
 from quayside.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
@@ -56,6 +56,31 @@ def test_cutting_changes_no_count(counter_and_encoder, texts):
     assert counter(pa.array(texts)).to_pylist() == [len(encode(text)) for text in texts]
 
 
+@pytest.mark.parametrize("bytes_per_call", [0, 1, 7])
+def test_cutting_between_spaces_changes_no_count(counter_and_encoder, monkeypatch, bytes_per_call):
+    monkeypatch.setattr(token_counts, "BYTES_PER_CALL", bytes_per_call)
+    draw, (counter, encode) = random.Random(bytes_per_call), counter_and_encoder
+    fragments = [*FRAGMENTS, "'ll", "'re", "。", "，", "の", "я", "한", "²", "_", "\u0301", "7", "x"]
+    texts = ["".join(draw.choices(fragments, k=30)) for _ in range(300)]
+    assert counter(pa.array(texts)).to_pylist() == [len(encode(text)) for text in texts]
+
+
+@pytest.mark.parametrize("unit", ["鱼在海里。", '{"id":17},', "aGk9+Zm8/", "12\t", "a<|endoftext|>b,"])
+def test_a_long_text_without_spaces_reaches_the_library_in_parts(monkeypatch, unit):
+    path, text, sizes = tokenizer_file(BYTE_VOCABULARY), unit * 2000, []
+    counter = TokenCounter(path)
+    encode = counter._tokenizer._encoded_lengths
+
+    def recording(parts):
+        sizes.extend(map(len, parts))
+        return encode(parts)
+
+    monkeypatch.setattr(token_counts, "BYTES_PER_CALL", 100)
+    monkeypatch.setattr(counter._tokenizer, "_encoded_lengths", recording)
+    assert counter(pa.array([text])).to_pylist() == [len(Tokenizer.from_file(str(path)).encode(text))]
+    assert max(sizes) < 120
+
+
 def test_counts_of_odd_and_very_long_documents(spark):
     path = tokenizer_file(BYTE_VOCABULARY)
     rows = [*tangled_rows(1), (1, prose(random.Random(1), 50_000)), (2, " a" * 512), (3, " a" * 513)]
