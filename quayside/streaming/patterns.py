@@ -97,9 +97,9 @@ class EventBursts(StreamJob):
             *named(first_time="min(valid_time)", last_time="max(valid_time)", n_events="count(*)")
         )
         fresh = hours.withColumn("sources", F.expr("array_compact(array(data_source))")).select(*BURST_COLUMNS)
-        is_near = Vicinity(batch, self.gap_hours).may_reach("first_time", "last_time")
-        stored = self.bursts.read(before=number, where=is_near)
-        self.bursts.merge(number, self._changes(stack([fresh, stored.withColumn("is_stored", F.lit(True))])))
+        with Vicinity(batch, self.gap_hours) as vicinity:
+            stored = self.bursts.read(before=number, where=vicinity.may_reach("first_time", "last_time"))
+            self.bursts.merge(number, self._changes(stack([fresh, stored.withColumn("is_stored", F.lit(True))])))
 
     def _changes(self, spans: DataFrame) -> DataFrame:
         """Join up close spans: the bursts that gained events, and deletions of the stored ones they swallow."""
@@ -180,9 +180,9 @@ class RoleChangeAnnouncements(StreamJob):
         self.moments.append(number, batch)
 
         # A new moment affects the announcements up to ``hours`` after it, and those look back as far again.
-        is_near = Vicinity(batch, self.hours).may_reach("valid_time", "valid_time")
-        near = self.moments.read(before=number + 1).where(is_near)
-        self.matches.merge(number, announcements_after_role_changes(near, batch, self.hours))
+        with Vicinity(batch, self.hours) as vicinity:
+            near = self.moments.read(before=number + 1).where(vicinity.may_reach("valid_time", "valid_time"))
+            self.matches.merge(number, announcements_after_role_changes(near, batch, self.hours))
 
     def result(self) -> DataFrame:
         return self.matches.read()

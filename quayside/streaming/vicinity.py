@@ -1,6 +1,9 @@
 """Narrowing a stream's stored history to what lies near a batch, in the scan and so before any shuffle."""
 
+from typing import Self
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ class Vicinity:
 
     Time is cut into periods of ``hours``. An event sets a bit, by hash, for its company in its own
     period and in the two beside it. The map may let further rows through, but never too few.
+
+    The map is a broadcast variable, which the end of a ``with`` block releases. As a literal it would be
+    copied into every plan, and every description of a plan, that Spark keeps.
     """
 
     def __init__(self, events: DataFrame, hours: int) -> None:
@@ -23,25 +29,36 @@ class Vicinity:
         self._n_words = min(WORDS_PER_EVENT * events.count() + 1, MOST_WORDS)
         period = self._period("valid_time")
         cells = events.select("orgnr", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        word, bit = self._place(F.col("period"))
+        number = self._bit_number(F.col("period"))
+        word = (number / BITS_PER_WORD).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % BITS_PER_WORD)
         filled = cells.groupBy(*named(word=word)).agg(*named(bits=F.bit_or(bit))).toArrow()
         words = np.zeros(self._n_words, np.int64)
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        self._words = F.from_json(F.lit(str(words.tolist())), "array<bigint>")
+        self._words = events.sparkSession.sparkContext.broadcast(words)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._words.destroy()
 
     def may_reach(self, first_time: str, last_time: str) -> Column:
         """Whether a row's ``orgnr`` may have an event near the time between these two columns."""
+        words = self._words
 
-        def is_set(period: Column) -> Column:
-            word, bit = self._place(period)
-            return F.get(self._words, word).bitwiseAND(bit) != 0
+        @F.arrow_udf("boolean")
+        def any_is_set(numbers: pa.Array) -> pa.Array:
+            word, bit = np.divmod(numbers.flatten().to_numpy(), BITS_PER_WORD)
+            is_set = (words.value[word] >> bit) & 1 == 1
+            rows = numbers.value_parent_indices().to_numpy()
+            return pa.array(np.bincount(rows[is_set], minlength=len(numbers)) > 0)
 
-        return F.exists(F.sequence(self._period(first_time), self._period(last_time)), is_set)
+        periods = F.sequence(self._period(first_time), self._period(last_time))
+        return any_is_set(F.transform(periods, self._bit_number))
 
     def _period(self, time: str) -> Column:
         return F.expr(f"floor((unix_date(date({time})) * 24L + hour({time})) / {self._hours})")
 
-    def _place(self, period: Column) -> tuple[Column, Column]:
-        number = F.pmod(F.xxhash64("orgnr", period), F.lit(self._n_words * BITS_PER_WORD)).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % BITS_PER_WORD)
-        return (number / BITS_PER_WORD).cast("int"), bit
+    def _bit_number(self, period: Column) -> Column:
+        return F.pmod(F.xxhash64("orgnr", period), F.lit(self._n_words * BITS_PER_WORD)).cast("int")

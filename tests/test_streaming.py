@@ -150,6 +150,22 @@ def test_the_history_that_a_batch_meets_does_not_grow(spark, tmp_path, monkeypat
     assert len(n_met) == 20 and max(n_met) < history.read().count() / 10
 
 
+def test_a_large_batch_narrows_the_history_without_enlarging_the_plan(spark):
+    events = spark.range(5000).selectExpr("string(id) AS orgnr", "timestamp_ntz'2025-06-01' AS valid_time")
+    spans = events.selectExpr(
+        "*", "stack(3, 'before', -3, -3, 'around', -30, 30, 'far', 90, 90) AS (kind, first_day, last_day)"
+    ).selectExpr(
+        "orgnr",
+        "kind",
+        "valid_time + make_dt_interval(first_day) AS first_time",
+        "valid_time + make_dt_interval(last_day) AS last_time",
+    )
+    near = spans.where(Vicinity(events, 72).may_reach("first_time", "last_time"))
+    kinds = Counter(row.kind for row in near.collect())
+    assert kinds["before"] == kinds["around"] == 5000 and kinds["far"] < 50
+    assert len(near._jdf.queryExecution().toString()) < 20_000
+
+
 def test_watched_companies_are_alerted_once(spark, tmp_path, ledger):
     watched = spark.sql("VALUES ('000000001', 500L, 2L) AS watched(orgnr, dnb_belop, n_vessels)")
     events = {event_of(row) for row in ledger if row["data_source"] in ("kunngjoring", "fiskeridir_vessel")}
