@@ -4,8 +4,11 @@ Such a copy cuts the lineage and, unlike a cached one, survives the loss of exec
 """
 
 import tempfile
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +16,12 @@ from pyspark.sql.types import StructType
 from quayside import storage
 from quayside.functions.columns import named
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 32
+
+_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_settings_lock = threading.Lock()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a new folder that every executor can reach and that lasts until the application ends.
@@ -28,13 +37,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.TemporaryFolder(spark, root, f"quayside-{label}").location
 
 
+@contextmanager
+def _one_open_file_per_folder(spark: SparkSession) -> Iterator[None]:
+    """Let a partitioned write pass each row straight to its file. By default a task first sorts all its rows.
+
+    A task that reaches ``OPEN_FILES_PER_TASK`` folders still sorts the rest. Spark reads the setting both to
+    plan a write and to run it, so of writes that overlap, only the last to end restores the session's value.
+    """
+    with _settings_lock:
+        earlier = _earlier_settings.setdefault(spark, [])
+        earlier.append(spark.conf.get(OPEN_FILES_SETTING))
+        spark.conf.set(OPEN_FILES_SETTING, max(int(earlier[-1]), OPEN_FILES_PER_TASK))
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(OPEN_FILES_SETTING, earlier.pop())
+
+
 def write_and_measure(
     frame: DataFrame, folder: str, partition_by: Sequence[str] = (), **measures: str
 ) -> dict[str, Any]:
     """Write Snappy Parquet into a new folder, and take the given aggregates of the rows on their way out."""
     observation = Observation()
     observed = frame.observe(observation, *named(**measures)) if measures else frame
-    observed.write.parquet(folder, partitionBy=list(partition_by), compression="snappy")
+    with _one_open_file_per_folder(frame.sparkSession) if partition_by else nullcontext():
+        observed.write.parquet(folder, partitionBy=list(partition_by), compression="snappy")
     return observation.get if measures else {}
 
 

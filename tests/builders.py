@@ -33,6 +33,20 @@ def frame(spark: SparkSession, source: str, *rows: dict, **shared) -> DataFrame:
     return spark.createDataFrame(arrow_table(source, (shared | row for row in rows)), ddl(SOURCE_COLUMNS[source]))
 
 
+def watchful_landings(spark: SparkSession, folder: Path, years: list[int]) -> DataFrame:
+    """One task's landings, 64 lines a year. ``besetning`` counts the files begun below ``folder`` before a line."""
+    # The lines are so long that no buffer holds them all, so the last is made after the first were consumed.
+    lines = arrow_table("fangstdata", ({"file_year": year, "fartoynavn": "x" * 250_000} for year in years))
+    place = lines.schema.get_field_index("besetning")
+
+    def produce(_):
+        for _ in range(64):
+            n_files = pa.array([len(list(folder.rglob("part-*")))] * len(years), pa.int32())
+            yield from lines.set_column(place, "besetning", n_files).to_batches()
+
+    return spark.range(1, numPartitions=1).mapInArrow(produce, ddl(SOURCE_COLUMNS["fangstdata"]))
+
+
 def write_file(path: Path, table: pa.Table) -> str:
     """Write one Parquet file, and the folders above it."""
     path.parent.mkdir(parents=True, exist_ok=True)

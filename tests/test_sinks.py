@@ -1,5 +1,6 @@
 """Publishing tables, and tables that grow by batches."""
 
+from contextlib import ExitStack
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from quayside import storage
+from quayside import staging, storage
 from quayside.sources import manifests, sinks
 from quayside.sources.batch_tables import AppendTable, KeyedTable
 from quayside.staging import scratch_folder
-from tests.builders import values
+from tests.builders import values, watchful_landings
 
 
 def test_publishing_replaces_a_table_and_keeps_the_version_before(spark, tmp_path):
@@ -67,6 +68,29 @@ def test_screened_rows_land_in_two_readable_tables(spark, tmp_path):
     assert values(spark.read.parquet(str(folder / "outcome=quarantine"))) == [(None,), (3,)]
 
 
+def test_a_task_writes_its_year_folders_without_holding_all_its_lines(spark, tmp_path):
+    folder, years = tmp_path / "landings", [2024, 2020, 2023]
+    sinks.write_year_folders(watchful_landings(spark, folder, years), str(folder))
+    written = spark.read.parquet(str(folder)).groupBy("year")
+    assert values(written.count()) == [(2020, 64), (2023, 64), (2024, 64)]
+    assert values(written.max("besetning")) == [(2020, 3), (2023, 3), (2024, 3)]
+
+
+def test_a_task_may_meet_more_folders_than_it_keeps_open(spark, tmp_path):
+    rows = spark.range(500, numPartitions=1).selectExpr(f"id % {staging.OPEN_FILES_PER_TASK + 8} AS part", "id")
+    assert values(sinks.publish(rows, str(tmp_path / "t"), ["part"])) == values(rows)
+
+
+def test_the_last_of_overlapping_writes_restores_the_session(spark):
+    before = spark.conf.get(staging.OPEN_FILES_SETTING)
+    with ExitStack() as first:
+        first.enter_context(staging._one_open_file_per_folder(spark))
+        with staging._one_open_file_per_folder(spark):
+            first.close()
+            assert int(spark.conf.get(staging.OPEN_FILES_SETTING)) == staging.OPEN_FILES_PER_TASK
+    assert spark.conf.get(staging.OPEN_FILES_SETTING) == before
+
+
 def test_manifests_are_named_and_stamped_in_utc(spark, tmp_path):
     after_local_midnight = datetime(2026, 3, 1, 0, 30, 5, 999, tzinfo=timezone(timedelta(hours=1)))
     manifests.write_manifest(spark, str(tmp_path), after_local_midnight, {"panel": (7, 2)})
