Repeat less work when the daily run restarts (gold_publish_object_store)

Symptom: Every restart opened all sources and counted seven of them again for the log, and a stop in one gold table threw away the finished draft of the table built beside it.
Evidence: At sf0.1 the eight attempts read 4,552,957 rows in 210 Parquet scans and 482 stages. Counting took 2.08 million of those rows; portfolio_vessel was built five times and capacity_utilization six.
Fix: A restart does only what is unfinished. Row counts are recorded with the files they came from and logged from there until those change, no source is opened once the intermediate tables stand, and each gold table is published before the next begins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1816 -> 1209 s, shuffle 4.62 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.09 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 164 -> 164 MB; at 6 GB of input CPU 5161 -> 3773 s, shuffle 32.50 -> 29.51 GB, spill 0.00 -> 0.00 GB, read 17.98 -> 16.32 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 287 -> 287 MB.

@@ -6,10 +6,12 @@ Layout of the output folder::
     manifests/<date>/
     intermediate/<table>/
     _attempts/<date>/<number>.json
+    _intake/<source>/
 
 Every table records the source files, settings and library version it was built from, and is kept
 while they are the same. That one rule gives both a restart after a stop and an incremental rerun.
-It also holds for each year folder of the landings, so new landings do not make the run read old ones.
+It also holds for each year folder of the landings, so new landings do not make the run read old ones,
+and for the row counts in the log, so a source is counted again only when it has changed.
 """
 
 import logging
@@ -30,6 +32,7 @@ from quayside.plans.fleet import Fleet
 from quayside.session import run_together
 from quayside.sources import manifests, sinks
 from quayside.sources.inputs import Locations, Sources
+from quayside.sources.schemas import SOURCE_COLUMNS
 from quayside.staging import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -54,14 +57,19 @@ GOLD_TABLES = {
     "capacity_utilization": PANEL_SOURCES,
 }
 
-# The tables of one step are built side by side, from those of the steps before.
+# The tables of one step are built side by side, from those of the steps before. Each gold table has a step
+# of its own, so that a stop in one does not throw away the unpublished draft of another.
 STEPS = [
     ["vessel_years", "register", "bank_segments", "callsign_mmsi_pairs", "finstat_clean", "latest_events"],
     ["catch_agg", "owner_facts", "positions"],
     ["fleet_panel", "ref_groups"],
-    ["portfolio_vessel", "capacity_utilization"],
+    ["portfolio_vessel"],
+    ["capacity_utilization"],
 ]
 
+# The landings need no count of their own: it is in the record of ``vessel_years``.
+COUNTED_SOURCES = [source for source in SOURCE_COLUMNS if source != "fangstdata"]
+
 SCHEDULED_TIME = time(8, 0, tzinfo=UTC)
 
 
@@ -96,6 +104,7 @@ class DailyRun:
         self.before_publish = before_publish
         self.tables = {name: storage.child(output_dir, "intermediate", name) for name in INTERMEDIATE_TABLES}
         self.tables |= {name: storage.child(output_dir, name) for name in GOLD_TABLES}
+        self.intakes = {source: storage.child(output_dir, "_intake", source) for source in COUNTED_SOURCES}
         self.records: dict[str, dict] = {}
         self.rebuilt: set[str] = set()
         self._fingerprints: dict[str, dict] = {}
@@ -110,7 +119,9 @@ class DailyRun:
         if all(map(self._is_current, GOLD_TABLES)):
             log.info("no source has changed")
         else:
-            self.fleet.sources.check()
+            # Gold tables read only the intermediate tables, so once those stand, no source has to be opened.
+            if not all(map(self._is_current, INTERMEDIATE_TABLES)):
+                self.fleet.sources.check()
             run_together(self.spark, [self._report_intake, self._provide_all])
         sizes = {name: (self.records[name]["rows"], self.records[name]["cols"]) for name in GOLD_TABLES}
         return manifests.write_manifest(self.spark, self.output_dir, self.run_time, sizes)
@@ -126,7 +137,9 @@ class DailyRun:
         self.records = {name: record for name, record in found.items() if record and not self.rebuild}
 
     def _built_from(self, name: str) -> dict:
-        sources = (INTERMEDIATE_TABLES | GOLD_TABLES)[name]
+        return self._origin(*(INTERMEDIATE_TABLES | GOLD_TABLES)[name])
+
+    def _origin(self, *sources: str) -> dict:
         files = {source: self._fingerprints[source] for source in sources}
         return {"version": __version__, "settings": repr(self.fleet.settings), **files}
 
@@ -134,10 +147,19 @@ class DailyRun:
         return self.records.get(name, {}).get("built_from") == self._built_from(name)
 
     def _report_intake(self) -> None:
-        """Log the rows of all sources but the landings, whose count is in the record of ``vessel_years``."""
-        for taken in self.fleet.sources.intake(name for name in self._fingerprints if name != "fangstdata").collect():
-            dates = " to ".join(dict.fromkeys(filter(None, (taken.first_file, taken.last_file))))
-            _report_rows(taken.source, taken.n_rows, f", dated {dates}" if dates else "")
+        for source, taken in self._intake(COUNTED_SOURCES).items():
+            dates = " to ".join(dict.fromkeys(filter(None, (taken["first_file"], taken["last_file"]))))
+            _report_rows(source, taken["n_rows"], f", dated {dates}" if dates else "")
+
+    def _intake(self, sources: Iterable[str]) -> dict[str, dict]:
+        """The rows and chosen files of each source: as recorded if it has not changed, otherwise counted anew."""
+        found = {source: sinks.read_record(self.spark, self.intakes[source]) or {} for source in sources}
+        stale = [source for source in found if self.rebuild or found[source].get("built_from") != self._origin(source)]
+        if stale:
+            for taken in self.fleet.sources.intake(stale).collect():
+                folder, origin = self.intakes[taken.source], self._origin(taken.source)
+                found[taken.source] = sinks.write_record(self.spark, folder, built_from=origin, **taken.asDict())
+        return found
 
     def _provide_all(self) -> None:
         for step in STEPS:

@@ -52,6 +52,12 @@ def read_record(spark: SparkSession, table: str) -> Record | None:
     return (storage.read_json(spark, files[-1]) or None) if files else None
 
 
+def write_record(spark: SparkSession, folder: str, **facts: Any) -> Record:
+    """Store facts that come without rows, for ``read_record`` to find at ``folder``, and return them."""
+    _add_record(spark, folder, facts)
+    return facts
+
+
 def read_version(spark: SparkSession, table: str, record: Record) -> DataFrame:
     """The rows that a record names. They stay readable when the table is replaced."""
     versions = [

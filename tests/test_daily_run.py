@@ -4,7 +4,10 @@ import logging
 import os
 import re
 import shutil
+from collections.abc import Callable
+from contextlib import suppress
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +19,7 @@ from quayside.plans.daily import GOLD_TABLES, DailyRun, daily_gold_run, gold_bac
 from quayside.plans.sql import statement
 from quayside.sources import sinks
 from quayside.sources.inputs import ARRIVAL_COLUMN, locations_under
-from quayside.sources.schemas import SERIES_COLUMN, SourceError
+from quayside.sources.schemas import SERIES_COLUMN, SOURCE_COLUMNS, SourceError
 from tests.builders import arrow_table, file_versions, values, write_file
 from tests.comparison import assert_matches_sql, connect
 
@@ -134,6 +137,44 @@ def test_a_run_reports_its_intake_and_takes_retyped_ledger_files(spark, awkward_
     assert ("quayside.plans.daily", logging.WARNING, "ais_live: 0 rows") in caplog.record_tuples
 
 
+def logged_intake(caplog, job: Callable[[], object]) -> list[tuple[int, str]]:
+    """Run a job, which may be stopped, and return the level and text of each row count that it logs for a source."""
+    caplog.clear()
+    with caplog.at_level(logging.INFO, "quayside"), suppress(InterruptedError):
+        job()
+    return sorted((level, text) for _, level, text in caplog.record_tuples if re.match(r"\w+: \d+ rows", text))
+
+
+def test_a_restart_logs_the_same_intake_without_reading_a_source(spark, awkward_dir, tmp_path, caplog):
+    sources, output = Path(shutil.copytree(awkward_dir, tmp_path / "sources")), tmp_path / "gold"
+
+    def stop_at_portfolio(name, draft):
+        if name == "portfolio_vessel":
+            raise InterruptedError
+
+    attempt = partial(DailyRun, spark, str(sources), str(output), RUN_TIME)
+    first = logged_intake(caplog, attempt(before_publish=stop_at_portfolio).run)
+    abandoned = file_versions(output / "capacity_utilization")
+    for source in SOURCE_COLUMNS:
+        spoil_rows(sources / f"{source}.parquet")
+    assert logged_intake(caplog, attempt().run) == first
+    assert len(first) == len(SOURCE_COLUMNS) and not abandoned
+    assert_gold_tables(spark, output, awkward_dir)
+
+
+def test_only_a_changed_source_is_counted_again(spark, awkward_dir, tmp_path, caplog):
+    sources = Path(shutil.copytree(awkward_dir, tmp_path / "sources"))
+    write_file(sources / "ais_live.parquet", arrow_table("ais_live", []))
+    attempt = partial(DailyRun, spark, str(sources), str(tmp_path / "gold"), RUN_TIME)
+    unchanged = [line for line in logged_intake(caplog, attempt().run) if not line[1].startswith("ledger")]
+    assert (logging.WARNING, "ais_live: 0 rows") in unchanged
+
+    spoil_rows(sources / "nsr.parquet")
+    write_file(sources / "ledger.parquet", arrow_table("ledger", [{"file_date": date(2026, 1, 1)}] * 2))
+    recounted = (logging.INFO, "ledger: 2 rows, dated 2026-01-01")
+    assert logged_intake(caplog, attempt().run) == sorted([*unchanged, recounted])
+
+
 def test_a_backfill_sees_only_what_had_arrived(spark, awkward_dir, tmp_path):
     days = [date(2024, 3, 1), date(2026, 2, 27)]
     history = gold_backfill(spark, awkward_dir, str(tmp_path / "gold"), reversed(days))
