@@ -31,7 +31,7 @@ from quayside.operators.series import file_labels
 from quayside.plans.fleet import Fleet
 from quayside.session import run_together
 from quayside.sources import manifests, sinks
-from quayside.sources.inputs import Locations, Sources
+from quayside.sources.inputs import ARRIVAL_COLUMN, Locations, Sources
 from quayside.sources.schemas import SOURCE_COLUMNS
 from quayside.staging import scratch_folder
 
@@ -70,6 +70,10 @@ STEPS = [
 # The landings need no count of their own: it is in the record of ``vessel_years``.
 COUNTED_SOURCES = [source for source in SOURCE_COLUMNS if source != "fangstdata"]
 
+# What has no arrival date is the same on every date of a backfill.
+UNDATED_SOURCES = [source for source in COUNTED_SOURCES if source not in ARRIVAL_COLUMN]
+UNDATED_TABLES = [name for name, sources in INTERMEDIATE_TABLES.items() if ARRIVAL_COLUMN.keys().isdisjoint(sources)]
+
 SCHEDULED_TIME = time(8, 0, tzinfo=UTC)
 
 
@@ -108,6 +112,7 @@ class DailyRun:
         self.records: dict[str, dict] = {}
         self.rebuilt: set[str] = set()
         self._fingerprints: dict[str, dict] = {}
+        self._later_liens: DataFrame | None = None
         self._attempt = 0
 
     def run(self) -> DataFrame:
@@ -126,10 +131,21 @@ class DailyRun:
         sizes = {name: (self.records[name]["rows"], self.records[name]["cols"]) for name in GOLD_TABLES}
         return manifests.write_manifest(self.spark, self.output_dir, self.run_time, sizes)
 
-    def prepare(self, name: str) -> None:
-        """Bring a single table of the first step up to date, ahead of the runs that share it."""
+    def prepare(self, earlier: list["DailyRun"], shared_dir: str) -> None:
+        """Do once what this run has in common with runs over the same sources as of ``earlier`` dates.
+
+        Undated tables and counts go to ``shared_dir``. This date's liens include those of the others,
+        so they are parsed for all.
+        """
+        for run in (*earlier, self):
+            run.tables |= {name: storage.child(shared_dir, "intermediate", name) for name in UNDATED_TABLES}
+            run.intakes |= {source: storage.child(shared_dir, "_intake", source) for source in UNDATED_SOURCES}
         self._inspect()
-        self._provide([name])
+        self._intake(UNDATED_SOURCES)
+        self._provide([*UNDATED_TABLES, "bank_segments"])
+        if "bank_segments" in self.rebuilt:
+            for run in earlier:
+                run._later_liens = self.fleet.parsed_liens
 
     def _inspect(self) -> None:
         self._fingerprints = self.fleet.sources.fingerprints()
@@ -182,7 +198,7 @@ class DailyRun:
 
     def _build(self, name: str) -> sinks.Draft:
         """Write a table's draft. An intermediate table is published at once, so that a failure elsewhere keeps it."""
-        left_out = self.fleet.report_unreadable_liens() if name == "bank_segments" else {}
+        left_out = self.fleet.report_unreadable_liens(self._later_liens) if name == "bank_segments" else {}
         if name == "vessel_years":
             folders = self.fleet.sources.year_fingerprints()
             left_out = self._condense_changed_years(folders) if folders else self.fleet.report_unreadable_years()
@@ -248,8 +264,8 @@ def gold_backfill(
     """Rebuild the gold tables as they stood on past dates, and follow their sizes over all dates in the folder.
 
     Each date, by default those of the last three register snapshots, gets its own output folder
-    ``<output_dir>/<date>`` and sees only what had arrived by then. The landings carry no arrival
-    date, so they are summed once for all dates.
+    ``<output_dir>/<date>`` and sees only what had arrived by then. Landings and accounts carry no
+    arrival date, so their tables are built once for all dates. The liens are parsed once as well.
     """
     root = output_dir or scratch_folder(spark, "backfill")
     if run_dates is None:
@@ -257,10 +273,8 @@ def gold_backfill(
     runs = []
     for day in sorted(set(run_dates)):
         run_time = datetime.combine(day, SCHEDULED_TIME)
-        run = DailyRun(spark, locations, storage.child(root, str(day)), run_time, settings, as_of=day)
-        run.tables["vessel_years"] = storage.child(root, "intermediate", "vessel_years")
-        runs.append(run)
+        runs.append(DailyRun(spark, locations, storage.child(root, str(day)), run_time, settings, as_of=day))
     if runs:
-        runs[0].prepare("vessel_years")
+        runs[-1].prepare(runs[:-1], root)
     run_together(spark, (run.run for run in runs), at_once=3)
     return manifests.size_history(manifests.read_manifests(spark, storage.child(root, "*")))

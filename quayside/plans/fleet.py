@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.config import DEFAULTS, Settings
 from quayside.operators import accounts, ais, catch, events, gold, lending, liens, peers
 from quayside.operators.rows import spread
+from quayside.operators.series import file_labels
 from quayside.session import run_together
 from quayside.sources.inputs import Locations, Sources
 from quayside.staging import stage
@@ -152,9 +153,18 @@ class Fleet:
         self._coded_species = F.lit(seen.species).cast("array<string>")
         return {"lines": seen.lines, **_report("fangstdata", {"lines_with_unreadable_year": seen.without_year})}
 
-    def report_unreadable_liens(self) -> dict[str, int]:
-        """Count and log the documents and amounts that cannot be read, keeping the parsed rows for later use."""
-        self.keep("parsed_liens")
+    def report_unreadable_liens(self, later_liens: DataFrame | None = None) -> dict[str, int]:
+        """Count and log the documents and amounts that cannot be read, keeping the parsed rows for later use.
+
+        ``later_liens`` are the kept ``parsed_liens`` of the same source as of a later date. If they are given,
+        the undated rows and the snapshots that this fleet sees are taken from there instead of being parsed again.
+        """
+        if later_liens is None:
+            self.keep("parsed_liens")
+        else:
+            day = F.unix_date("snapshot_date")
+            seen = file_labels(self.sources.whole("losore").select(day.alias("day")), "day")
+            self.parsed_liens = later_liens.where(day.isNull() | day.isin(seen))
         return _report("losore", liens.parse_failures(self.parsed_liens).first().asDict())
 
 

@@ -9,18 +9,20 @@ from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from quayside.operators import liens
 from quayside.plans.daily import GOLD_TABLES, DailyRun, daily_gold_run, gold_backfill
 from quayside.plans.sql import statement
 from quayside.sources import sinks
 from quayside.sources.inputs import ARRIVAL_COLUMN, locations_under
 from quayside.sources.schemas import SERIES_COLUMN, SOURCE_COLUMNS, SourceError
-from tests.builders import arrow_table, file_versions, values, write_file
+from tests.builders import arrow_table, file_versions, lien_document, values, write_file
 from tests.comparison import assert_matches_sql, connect
 
 RUN_TIME = datetime(2026, 2, 28, 8)
@@ -191,6 +193,31 @@ def test_a_backfill_sees_only_what_had_arrived(spark, awkward_dir, tmp_path):
     assert values(history) == sorted(expected)
 
 
+def test_a_backfill_cleans_the_accounts_and_parses_the_liens_once(spark, awkward_dir, tmp_path, monkeypatch):
+    days, output = [date(2024, 3, 1), date(2025, 3, 1), date(2026, 3, 1)], tmp_path / "gold"
+    # Made-up liens, one of them deliberately malformed. The amounts tell which rows a date has seen.
+    lien = {"orgnr": "000000001", "dokumentnummer": "1"}
+    amounts = [(None, 1), (days[1], 10), (days[1], 10), (date(2025, 3, 2), 100), (date(2026, 3, 2), 1000)]
+    rows = [lien | {"snapshot_date": day, "full_json": lien_document(nok, ("2", "Bank"))} for day, nok in amounts]
+    rows += [lien | {"snapshot_date": days[1], "full_json": "{"}, {}]
+    locations = locations_under(awkward_dir)
+    locations["losore"] = write_file(tmp_path / "losore.parquet", arrow_table("losore", rows))
+    monkeypatch.setattr(liens, "parse_liens", Mock(wraps=liens.parse_liens))
+
+    gold_backfill(spark, locations, str(output), days)
+    for day, secured, malformed in zip(days, [1, 21, 121], [1, 2, 2]):
+        segments = str(output / f"{day}/intermediate/bank_segments")
+        assert values(sinks.read_published(spark, segments), "other_belop") == [(secured,)]
+        assert sinks.read_record(spark, segments)["malformed_documents"] == malformed
+
+    written = file_versions(output / str(days[0])) | file_versions(output / "intermediate")
+    assert len(gold_backfill(spark, locations, str(output), days[1:]).collect()) == 9
+    assert file_versions(output / str(days[0])) | file_versions(output / "intermediate") == written
+    assert liens.parse_liens.call_count == 1
+    assert len(list(output.rglob("finstat_clean/version-*"))) == 1
+    assert len(list(output.rglob("_intake/finstat/_records/*.json"))) == 1
+
+
 def test_a_missing_source_stops_the_run_before_anything_is_written(spark, awkward_dir, tmp_path):
     locations = locations_under(awkward_dir) | {"ais_live": str(tmp_path / "absent.parquet")}
     with pytest.raises(SourceError, match="ais_live is missing"):
