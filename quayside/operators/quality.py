@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import named
@@ -53,6 +53,23 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return columns.join(counts, "column_no", "left").drop("column_no").fillna(0)
 
 
+def observe_intake(series: DataFrame, file_column: str, seen: Observation) -> DataFrame:
+    """The same rows. The job that reads them leaves their ``n_rows``, ``first_file`` and ``last_file`` in ``seen``.
+
+    Spark counts a task's rows again if it has to repeat the task. ``is_exact`` is then false, because
+    more rows were the first of their partition than there are partitions.
+    """
+    # The lower 33 bits of this id number the rows of a partition.
+    place = named(part_no="spark_partition_id()", row_no=f"monotonically_increasing_id() % {2**33}")
+    measures = named(
+        n_rows="count(*)",
+        first_file=f"string(min({file_column}))",
+        last_file=f"string(max({file_column}))",
+        is_exact="count_if(row_no = 0) = size(collect_set(part_no))",
+    )
+    return series.select("*", *place).observe(seen, *measures).drop("part_no", "row_no")
+
+
 def screen_landings(landings: DataFrame) -> DataFrame:
     """Every landing line with ``status``: its first fault, ``repeat`` for a further copy of a sound line, or ``ok``."""
     status = (

@@ -20,19 +20,20 @@ from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime, time
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from quayside import __version__, storage
 from quayside.config import DEFAULT_RUN_TIME, DEFAULTS, Settings
 from quayside.incremental.catch_years import YearCells
 from quayside.operators.catch import merge_cells
+from quayside.operators.quality import observe_intake
 from quayside.operators.rows import stack
 from quayside.operators.series import file_labels
 from quayside.plans.fleet import Fleet
 from quayside.session import run_together
 from quayside.sources import manifests, sinks
-from quayside.sources.inputs import ARRIVAL_COLUMN, Locations, Sources
-from quayside.sources.schemas import SOURCE_COLUMNS
+from quayside.sources.inputs import ARRIVAL_COLUMN, SELECTIONS, Locations, Sources
+from quayside.sources.schemas import SERIES_COLUMN, SOURCE_COLUMNS
 from quayside.staging import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -69,6 +70,8 @@ STEPS = [
 
 # The landings need no count of their own: it is in the record of ``vessel_years``.
 COUNTED_SOURCES = [source for source in SOURCE_COLUMNS if source != "fangstdata"]
+# These tables read all the chosen files of a series, which is therefore counted while they are built.
+SERIES_OF = {"register": "fartoy", "callsign_mmsi_pairs": "nsr", "latest_events": "ledger"}
 
 # What has no arrival date is the same on every date of a backfill.
 UNDATED_SOURCES = [source for source in COUNTED_SOURCES if source not in ARRIVAL_COLUMN]
@@ -112,6 +115,7 @@ class DailyRun:
         self.records: dict[str, dict] = {}
         self.rebuilt: set[str] = set()
         self._fingerprints: dict[str, dict] = {}
+        self._counts: dict[str, dict] = {}
         self._later_liens: DataFrame | None = None
         self._attempt = 0
 
@@ -127,7 +131,7 @@ class DailyRun:
             # Gold tables read only the intermediate tables, so once those stand, no source has to be opened.
             if not all(map(self._is_current, INTERMEDIATE_TABLES)):
                 self.fleet.sources.check()
-            run_together(self.spark, [self._report_intake, self._provide_all])
+            self._provide_all()
         sizes = {name: (self.records[name]["rows"], self.records[name]["cols"]) for name in GOLD_TABLES}
         return manifests.write_manifest(self.spark, self.output_dir, self.run_time, sizes)
 
@@ -141,7 +145,7 @@ class DailyRun:
             run.tables |= {name: storage.child(shared_dir, "intermediate", name) for name in UNDATED_TABLES}
             run.intakes |= {source: storage.child(shared_dir, "_intake", source) for source in UNDATED_SOURCES}
         self._inspect()
-        self._intake(UNDATED_SOURCES)
+        self._count(UNDATED_SOURCES)
         self._provide([*UNDATED_TABLES, "bank_segments"])
         if "bank_segments" in self.rebuilt:
             for run in earlier:
@@ -151,6 +155,8 @@ class DailyRun:
         self._fingerprints = self.fleet.sources.fingerprints()
         found = {name: sinks.read_record(self.spark, table) for name, table in self.tables.items()}
         self.records = {name: record for name, record in found.items() if record and not self.rebuild}
+        counts = {source: sinks.read_record(self.spark, folder) for source, folder in self.intakes.items()}
+        self._counts = {source: record for source, record in counts.items() if record and not self.rebuild}
 
     def _built_from(self, name: str) -> dict:
         return self._origin(*(INTERMEDIATE_TABLES | GOLD_TABLES)[name])
@@ -163,25 +169,35 @@ class DailyRun:
         return self.records.get(name, {}).get("built_from") == self._built_from(name)
 
     def _report_intake(self) -> None:
-        for source, taken in self._intake(COUNTED_SOURCES).items():
+        self._count(COUNTED_SOURCES)
+        for source in COUNTED_SOURCES:
+            taken = self._counts[source]
             dates = " to ".join(dict.fromkeys(filter(None, (taken["first_file"], taken["last_file"]))))
             _report_rows(source, taken["n_rows"], f", dated {dates}" if dates else "")
+        _report_rows("fangstdata", self.records["vessel_years"]["lines"])
 
-    def _intake(self, sources: Iterable[str]) -> dict[str, dict]:
-        """The rows and chosen files of each source: as recorded if it has not changed, otherwise counted anew."""
-        found = {source: sinks.read_record(self.spark, self.intakes[source]) or {} for source in sources}
-        stale = [source for source in found if self.rebuild or found[source].get("built_from") != self._origin(source)]
+    def _count(self, sources: Iterable[str]) -> None:
+        """Find the rows and chosen files of those sources that have changed since they were last counted."""
+        stale = [source for source in sources if self._counts.get(source, {}).get("built_from") != self._origin(source)]
         if stale:
             for taken in self.fleet.sources.intake(stale).collect():
-                folder, origin = self.intakes[taken.source], self._origin(taken.source)
-                found[taken.source] = sinks.write_record(self.spark, folder, built_from=origin, **taken.asDict())
-        return found
+                self._record_count(taken.source, taken.asDict())
+
+    def _record_count(self, source: str, taken: dict) -> None:
+        folder, facts = self.intakes[source], {name: taken[name] for name in ("n_rows", "first_file", "last_file")}
+        self._counts[source] = sinks.write_record(self.spark, folder, built_from=self._origin(source), **facts)
+
+    def _observe(self, source: str) -> Observation:
+        """Let the next job that reads the chosen files of a series count them."""
+        sources, seen = self.fleet.sources, Observation()
+        setattr(sources, SELECTIONS[source], observe_intake(sources.chosen(source), SERIES_COLUMN[source], seen))
+        return seen
 
     def _provide_all(self) -> None:
         for step in STEPS:
             self._provide(step)
             if "vessel_years" in step:
-                _report_rows("fangstdata", self.records["vessel_years"]["lines"])
+                self._report_intake()
 
     def _provide(self, names: list[str]) -> None:
         """Make these stored tables current, and let later tables read them. Gold tables appear in the order given."""
@@ -202,9 +218,13 @@ class DailyRun:
         if name == "vessel_years":
             folders = self.fleet.sources.year_fingerprints()
             left_out = self._condense_changed_years(folders) if folders else self.fleet.report_unreadable_years()
+        seen = self._observe(SERIES_OF[name]) if name in SERIES_OF else None
         draft = sinks.Draft(getattr(self.fleet, name), self.tables[name])
         if name in INTERMEDIATE_TABLES:
             self._publish(name, draft, **left_out)
+        # Spark drops the observation from a plan that turns out empty. Such a source gets a count of its own.
+        if seen and self.records[name]["rows"] and seen.get["is_exact"]:
+            self._record_count(SERIES_OF[name], seen.get)
         return draft
 
     def _condense_changed_years(self, folders: dict[str, dict]) -> dict[str, int]:

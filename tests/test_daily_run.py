@@ -15,12 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 
 from quayside.operators import liens
+from quayside.operators.quality import observe_intake
 from quayside.plans.daily import GOLD_TABLES, DailyRun, daily_gold_run, gold_backfill
 from quayside.plans.sql import statement
 from quayside.sources import sinks
-from quayside.sources.inputs import ARRIVAL_COLUMN, locations_under
+from quayside.sources.inputs import ARRIVAL_COLUMN, Sources, locations_under
 from quayside.sources.schemas import SERIES_COLUMN, SOURCE_COLUMNS, SourceError
 from tests.builders import arrow_table, file_versions, lien_document, values, write_file
 from tests.comparison import assert_matches_sql, connect
@@ -177,6 +179,33 @@ def test_only_a_changed_source_is_counted_again(spark, awkward_dir, tmp_path, ca
     assert logged_intake(caplog, attempt().run) == sorted([*unchanged, recounted])
 
 
+def test_a_backfill_counts_the_series_while_it_builds_their_tables(spark, awkward_dir, tmp_path, caplog, monkeypatch):
+    day, counted_apart, intake = date(2026, 2, 27), [], Sources.intake
+    # These reports give no pair of call sign and transmitter, but still count.
+    reports = write_file(tmp_path / "nsr.parquet", arrow_table("nsr", [{"file_date": day}] * 3))
+    locations = locations_under(awkward_dir) | {"nsr": reports}
+    fartoy, ledger = Sources(spark, locations, as_of=day).intake(["fartoy", "ledger"]).orderBy("source").collect()
+    monkeypatch.setattr(Sources, "intake", lambda self, names: counted_apart.extend(names) or intake(self, names))
+
+    logged = logged_intake(caplog, partial(gold_backfill, spark, locations, str(tmp_path / "gold"), [day]))
+    assert {text for _, text in logged} >= {
+        f"fartoy: {fartoy.n_rows} rows, dated {fartoy.last_file}",
+        f"ledger: {ledger.n_rows} rows, dated {ledger.first_file} to {ledger.last_file}",
+        f"nsr: 3 rows, dated {day}",
+    }
+    assert sorted(counted_apart) == ["ais_live", "ais_stats", "finstat", "losore", "nsr"]
+
+
+def test_a_count_from_repeated_tasks_is_not_taken_for_exact(spark):
+    series = spark.range(100, numPartitions=4).selectExpr("date'2026-01-01' AS file_date", "id").where("id >= 30")
+    once, twice = Observation(), Observation()
+    observe_intake(series, "file_date", once).repartition(2, "id").collect()
+    # To find the bounds of the ranges, Spark runs the tasks before this shuffle an extra time.
+    observe_intake(series, "file_date", twice).repartitionByRange(2, "id").collect()
+    assert once.get == {"n_rows": 70, "first_file": "2026-01-01", "last_file": "2026-01-01", "is_exact": True}
+    assert twice.get["n_rows"] > 70 and not twice.get["is_exact"]
+
+
 def test_a_backfill_sees_only_what_had_arrived(spark, awkward_dir, tmp_path):
     days = [date(2024, 3, 1), date(2026, 2, 27)]
     history = gold_backfill(spark, awkward_dir, str(tmp_path / "gold"), reversed(days))
